@@ -15,7 +15,7 @@ ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def parse_day(text: Column) -> Column:
     """The date, if `text` is a real day written exactly yyyy-MM-dd; otherwise null."""
-    return F.when(text.rlike(ISO_DAY), text.try_cast("date"))
+    return F.when(text.rlike(ISO_DAY), F.try_to_date(text))
 
 
 def parse_day_strict(text: Column) -> Column:

@@ -18,6 +18,10 @@ from loanbook.sources.tables import read_book
 STAGES = ("clean", "publish", "report")
 
 
+class StageNotReady(RuntimeError):
+    """A stage was asked for whose input has not been produced yet."""
+
+
 class Refresh:
     """The job from `source` to the subfolders `clean`, `tables` and `report` of `folder`."""
 
@@ -36,17 +40,16 @@ class Refresh:
         done = record["done"] if record.get("input") == version else {}
         due = [only] if only else [stage for stage in STAGES if stage not in done]
         if "clean" not in [*done, *due]:
-            raise RuntimeError(f"the clean stage must finish for this input before {only}")
+            raise StageNotReady(f"the clean stage must finish for this input before {only}")
         if "publish" in done:
             publish.register_tables(self.spark, self.table_folder, **done["publish"])
 
         actions = dict(zip(STAGES, (self._clean, self._publish, self._report)))
         for stage in due:
-            action = actions[stage]
             # The other stages read what cleaning writes, so cleaning anew outdates them.
             done = {} if stage == "clean" else {s: done[s] for s in done if s != stage}
             self._journal.append({"input": version, "done": done})
-            done[stage] = action()
+            done[stage] = actions[stage]()
             self._journal.append({"input": version, "done": done})
         return due
 

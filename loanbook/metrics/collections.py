@@ -17,12 +17,24 @@ from loanbook.schemas import LOANS, REPAYMENTS, SEQ
 METHODS = ("NACH", "UPI", "Cheque", "Cash", "NEFT")
 
 
-def collected_by_month(book: Book, dimension: str) -> DataFrame:
-    """`(dimension, month, collected)`, with months as running numbers and nulls included."""
+def collected_by_month(book: Book, *dimensions: str) -> DataFrame:
+    """`sum_by_month` over all of a book's payments."""
+    payments = book.select(REPAYMENTS, *dimensions, "payment_date", "amount_paid")
+    return sum_by_month(payments, *dimensions)
+
+
+def sum_by_month(payments: DataFrame, *groups: Column | str) -> DataFrame:
+    """`(*groups, month, collected)`, with months as running numbers and nulls included.
+
+    The month is given as an aggregate. That keeps later filters on it up here, on a few rows;
+    pushed down, they would parse the date of every payment several times more.
+    """
     return (
-        book.select(REPAYMENTS, dimension, "payment_date", "amount_paid")
-        .groupBy(dimension, month_of("payment_date").alias("month"))
-        .agg(F.sum("amount_paid").alias("collected"))
+        payments.groupBy(*groups, month_of("payment_date").alias("_month"))
+        .agg(
+            month_of(F.max("payment_date")).alias("month"), F.sum("amount_paid").alias("collected")
+        )
+        .drop("_month")
     )
 
 
@@ -106,12 +118,12 @@ def recovery_curves(book: Book, through: date = REPORTING_MONTH) -> DataFrame:
         .filter(cohort <= last)
         .withColumn("months_on_book", F.explode(F.sequence(F.lit(0), last - cohort)))
     )
-    age = F.when(paid_in <= last, F.greatest(paid_in - cohort, F.lit(0)))
+    payments = book.select(REPAYMENTS, "disbursement_date", "payment_date", "amount_paid")
     collected = (
-        book.select(REPAYMENTS, "disbursement_date", "payment_date", "amount_paid")
-        .withColumns({"cohort": month_of("disbursement_date"), "month": month_of("payment_date")})
-        .groupBy("cohort", age.alias("months_on_book"))
-        .agg(F.sum("amount_paid").alias("collected"))
+        sum_by_month(payments, month_of("disbursement_date").alias("cohort"))
+        .filter(paid_in <= last)
+        .groupBy("cohort", F.greatest(paid_in - cohort, F.lit(0)).alias("months_on_book"))
+        .agg(F.sum("collected").alias("collected"))
     )
     so_far = F.sum("collected").over(Window.partitionBy("cohort").orderBy("months_on_book"))
     return (

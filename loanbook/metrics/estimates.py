@@ -22,8 +22,9 @@ HLL_BITS = 15
 """2 ** 15 registers give distinct counts a standard error of 0.6%."""
 
 HEAVY_SHARE = 0.0015
-TRACKED_ACCOUNTS = 10_000
-"""A frequent-items sketch of this size miscounts by less than 0.03% of the rows."""
+TRACKED_ACCOUNTS = 20_000
+LISTED_ACCOUNTS = 5_000
+"""A frequent-items sketch of these sizes miscounts by at most about 0.03% of its rows."""
 
 MERGE_GROUPS = 64
 
@@ -100,28 +101,20 @@ def heavy_accounts(raw: Extracts) -> DataFrame:
 
 
 def _frequent(rows: DataFrame, key: str) -> DataFrame:
-    """Sketch `key` in every task, then merge the sketches in two steps, not all in one task."""
-    size, most = F.lit(TRACKED_ACCOUNTS), F.lit(round(2 / HEAVY_SHARE))
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most)
+    """Sketch `key` in every task, merge the sketches in groups, and add up the groups' counts."""
+    sketch = F.expr(f"approx_top_k({key}, {LISTED_ACCOUNTS}, {TRACKED_ACCOUNTS})")
     return (
         rows.filter(F.col(key).isNotNull())
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col(key), size).alias("sketch"),
-        )
-        .agg(
-            F.sum("rows").alias("table_rows"),
-            F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
-        )
-        .select(F.inline(top).alias("account_id", "estimated_rows"), "table_rows")
+        .agg(F.inline(sketch).alias("account_id", "rows"))
+        .groupBy("account_id")
+        .agg(F.sum("rows").alias("estimated_rows"))
+        .withColumn("table_rows", rows.agg(F.count(key)).scalar())
         .filter(F.col("estimated_rows") >= F.col("table_rows") * HEAVY_SHARE)
     )
 
 
-def preview_sample(
-    book: Book, one_in: int = 10, at_least: int = 200, seed: int = 42
-) -> DataFrame:
+def preview_sample(book: Book, one_in: int = 10, at_least: int = 200, seed: int = 42) -> DataFrame:
     """A repeatable sample of each segment's active loans, with the `weight` of each."""
 
     def quota(population: Column) -> Column:

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.functions.dates import day_literal, month_label, month_number, month_of
-from loanbook.functions.numbers import or_zero, percent, rounded_quotient, total, whole_times
+from loanbook.functions.numbers import (
+    as_double,
+    or_zero,
+    percent,
+    rounded_quotient,
+    total,
+    whole_times,
+)
 from loanbook.functions.risk import AS_OF, REPORTING_MONTH
+from loanbook.metrics.collections import sum_by_month
 from loanbook.metrics.portfolio import active_loans
 from loanbook.operators.groups import stack
 from loanbook.operators.reshape import record
@@ -69,21 +77,17 @@ def due_by_month(loans: DataFrame, dimension: str) -> DataFrame:
 def collection_efficiency(book: Book, through: date = REPORTING_MONTH) -> DataFrame:
     """Collected against due, per month and loan type, for the loans that have a schedule."""
     due = due_by_month(book.select(LOANS, "loan_type", *TERMS), "loan_type")
-    collected = (
-        book.select(REPAYMENTS, "payment_date", "amount_paid", "loan_type", *TERMS)
-        .filter(has_term() & F.col("disbursement_date").isNotNull())
-        .groupBy("loan_type", month_of("payment_date").alias("month"))
-        .agg(F.sum("amount_paid").alias("amount_collected"))
-    )
+    payments = book.select(REPAYMENTS, "payment_date", "amount_paid", "loan_type", *TERMS)
+    scheduled = payments.filter(has_term() & F.col("disbursement_date").isNotNull())
     return (
-        stack([due, collected])
+        stack([due, sum_by_month(scheduled, "loan_type")])
         .filter(F.col("month") <= month_number(through))
         .groupBy(month_label(F.col("month")).alias("month"), "loan_type")
         .agg(
             total("instalments_due").alias("instalments_due"),
             total("amount_due").cast("double").alias("amount_due"),
-            total("amount_collected").cast("double").alias("amount_collected"),
-            percent(total("amount_collected"), total("amount_due")).alias("efficiency_pct"),
+            total("collected").cast("double").alias("amount_collected"),
+            percent(total("collected"), total("amount_due")).alias("efficiency_pct"),
         )
     )
 
@@ -132,52 +136,49 @@ def outstanding_balance(book: Book, through: date = REPORTING_MONTH) -> DataFram
     Payments are summed per month first, so a loan's row grows with the calendar and not with its
     number of payments. Those dated before the first month count in it.
     """
-    last = month_number(through)
+    last, first = month_number(through), F.col("first_month")
+    entry = F.struct("month", as_double("collected"))
     monthly = (
-        book.payments_to_match("loan_id", "payment_date", "amount_paid")
-        .groupBy("loan_id", month_of("payment_date").alias("month"))
-        .agg(F.sum("amount_paid").cast("double").alias("amount"))
+        sum_by_month(book.payments_to_match("loan_id", "payment_date", "amount_paid"), "loan_id")
+        .filter(F.col("month") <= last)
         .groupBy("loan_id")
-        .agg(F.sort_array(F.collect_list(F.struct("month", "amount"))).alias("paid"))
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("paid"))
     )
     loans = (
         book.select(LOANS, "loan_id", "principal_amount", "interest_rate", "disbursement_date")
         .withColumn("first_month", month_of("disbursement_date") + 1)
-        .filter(F.col("loan_id").isNotNull() & (F.col("principal_amount") > 0))
-        .filter(F.col("first_month") <= last + 1)
+        .filter(F.col("loan_id").isNotNull() & (F.col("principal_amount") > 0) & (first <= last + 1))
     )
     return (
         loans.join(monthly, "loan_id", "left")
-        .select("loan_id", F.inline(F.array(_roll_forward(last))))
+        .select("loan_id", F.inline(F.array(_roll_forward(first, last, F.col("paid")))))
         .withColumn("paid_off_month", month_label(F.col("paid_off_month")))
     )
 
 
-def _roll_forward(last: int) -> Column:
-    """Fold the months from `first_month` through `last` into a loan's closing position."""
-    first, never = F.col("first_month"), F.lit(None).cast("int")
-
-    def paid_in(month: Column) -> Column:
-        def add(so_far: Column, entry: Column) -> Column:
-            counts_now = (entry.month == month) | ((month == first) & (entry.month < first))
-            return F.when(counts_now, so_far + entry.amount).otherwise(so_far)
+def _roll_forward(first: Column, last: int, paid: Column) -> Column:
+    """Fold the months from `first` through `last` into a loan's closing position."""
+    early = F.map_values(F.map_filter(paid, lambda month, _: month <= first))
+    paid_by_first = F.aggregate(early, F.lit(0.0), lambda so_far, amount: so_far + amount)
 
-        return or_zero(F.aggregate("paid", F.lit(0.0), add))
-
-    def advance(position: Column, step: Column) -> Column:
+    def advance(position: Column, month: Column) -> Column:
         interest = position.balance * or_zero("interest_rate") / 1200
-        balance = position.balance + interest - step.amount
-        settled = balance < PAID_OFF_BELOW
+        payment = or_zero(F.when(month == first, paid_by_first).otherwise(paid[month]))
         after = record(
-            balance=F.when(settled, 0.0).otherwise(balance),
-            interest_accrued=position.interest_accrued + interest,
-            paid_off_month=F.when(settled, step.month),
+            balance=position.balance + interest - payment,
+            interest=position.interest + interest,
+            month=month,
+        )
+        return F.when(position.balance < PAID_OFF_BELOW, position).otherwise(after)
+
+    def close(position: Column) -> Column:
+        settled = position.balance < PAID_OFF_BELOW
+        return record(
+            balance=F.when(settled, 0.0).otherwise(position.balance),
+            interest_accrued=position.interest,
+            paid_off_month=F.when(settled, position.month),
         )
-        return F.when(position.paid_off_month.isNull(), after).otherwise(position)
 
-    opening = record(
-        balance=F.col("principal_amount").cast("double"), interest_accrued=0.0, paid_off_month=never
-    )
-    months = F.sequence(first, F.lit(last))
-    steps = F.transform(months, lambda month: record(month=month, amount=paid_in(month)))
-    return F.when(first > last, opening).otherwise(F.aggregate(steps, opening, advance))
+    opening = record(balance=F.col("principal_amount").cast("double"), interest=0.0, month=first)
+    months = F.when(first <= last, F.sequence(first, F.lit(last))).otherwise(F.array())
+    return F.aggregate(months, opening, advance, close)

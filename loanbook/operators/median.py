@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.operators.ordering import BLOCK, magnitude_block
+from loanbook.sources.scratch import stash
+
+FEW_VALUES = 10_000
 
 SKETCH_ACCURACY = 10_000
 """The rank of an approximate median is off by at most one part in this many."""
@@ -37,11 +40,21 @@ def medians_of_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, value: Column) -> float | None:
-    """The median of the non-null values, or None if there are none."""
-    counts = rows.groupBy(value.cast("double").alias("value")).agg(F.count("*").alias("rows"))
-    named = counts.filter(F.col("value").isNotNull()).withColumn("name", F.lit("value"))
-    return medians_of_counts(named).agg(F.max("median")).first()[0]
+def exact_median(rows: DataFrame, value: Column, few: int = FEW_VALUES) -> float | None:
+    """The median of the non-null values, or None if there are none.
+
+    Up to `few` distinct values, as scores and tenors have, their counts are ranked in one step.
+    """
+    counts = (
+        rows.groupBy(value.cast("double").alias("value"))
+        .agg(F.count("*").alias("rows"))
+        .filter(F.col("value").isNotNull())
+    )
+    at_once = F.percentile("value", 0.5, F.col("rows"))
+    distinct, median = counts.limit(few + 1).agg(F.count("*"), at_once).first()
+    if distinct <= few:
+        return median
+    return medians_of_counts(stash(counts.withColumn("name", F.lit("")))).first().median
 
 
 def sketched_median(value: Column) -> Column:

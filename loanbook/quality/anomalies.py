@@ -35,11 +35,11 @@ def orphan_keys(book: CleanedBook) -> DataFrame:
 
 
 def _missing_parents(book: CleanedBook, table: Table) -> DataFrame:
-    key = table.parent.key
-    clean_ids = book.select(table.parent, key)
-    raw_ids = book.source[table.parent].select(key, F.lit(True).alias("extracted")).distinct()
+    key, found = table.parent.key, F.lit(True)
+    clean_ids = book.select(table.parent, key).withColumn("clean", found)
+    raw_ids = book.source[table.parent].select(key, found.alias("extracted")).distinct()
     folded = fold_ascii(F.col(key))
-    similar_ids = clean_ids.select(folded.alias("folded"), F.lit(True).alias("similar")).distinct()
+    similar_ids = clean_ids.select(folded.alias("folded"), found.alias("similar")).distinct()
     cause = (
         F.when(F.col(key).isNull(), "null_key")
         .when(F.col("extracted"), "parent_removed")
@@ -50,7 +50,9 @@ def _missing_parents(book: CleanedBook, table: Table) -> DataFrame:
         book.first_rows(table)
         .groupBy(key)
         .agg(F.count("*").alias("orphan_rows"), total(table.money).alias("amount"))
-        .join(clean_ids, key, "left_anti")
+        # Spark may move an anti join below the aggregate, where a pooled loan would skew it.
+        .join(clean_ids, key, "left")
+        .filter(F.col("clean").isNull())
         .join(raw_ids, key, "left")
         .withColumn("folded", folded)
         .join(similar_ids, "folded", "left")

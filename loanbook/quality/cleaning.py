@@ -93,7 +93,7 @@ class CleanedBook(Book):
     """The clean view of raw extracts, computed when it is read.
 
     With `approximate`, missing scores and tenors get a sketched median instead of the exact one.
-    Either is computed at most once, when its column is first selected.
+    Either is computed when its column is first selected, and then remembered.
     """
 
     def __init__(self, raw: Extracts, *, approximate: bool = False):
