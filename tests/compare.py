@@ -1,10 +1,13 @@
-"""Compare a DataFrame with the result of a DuckDB statement, in any order of rows."""
+"""Build small DataFrames, and compare results with each other or with DuckDB in any row order."""
 
 import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanbook.sources.tables import INPUTS
 
@@ -30,6 +33,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A small DataFrame, handed over through Arrow so that reading it needs no Python worker."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
