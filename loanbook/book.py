@@ -68,7 +68,7 @@ class Book(ABC):
 
     def _join_parent(self, table: Table, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Keep the rows that have a parent, and add those of `columns` that are not their own."""
-        inherited = [name for name in columns if name not in table.columns]
+        inherited = table.inherited(columns)
         parents = self.select(table.parent, table.parent.key, *inherited)
         return self.source.links[table].join(rows, parents, "inner" if inherited else "left_semi")
 
@@ -81,7 +81,7 @@ class StoredBook(Book):
 
     def select(self, table: Table, *columns: str) -> DataFrame:
         rows = self.source[table]
-        if set(columns) - set(table.columns):
+        if table.inherited(columns):
             rows = self._join_parent(table, rows, columns)
         return rows.select(*(columns or table.columns))
 

@@ -1,33 +1,39 @@
 """Clean a loan book, report on it, query it, and keep it current."""
 
-import argparse
 import inspect
+import logging
+import typing
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook import sql
 from loanbook.book import Book, Selection, SlicedBook
+from loanbook.errors import LoanbookError
 from loanbook.jobs.clean import clean_portfolio, read_quality_report
 from loanbook.jobs.exports import read_headline, write_stakeholder_report
-from loanbook.jobs.refresh import STAGES, Refresh, StageNotReady
+from loanbook.jobs.refresh import STAGES, Refresh
 from loanbook.metrics import dashboard
-from loanbook.plans.catalog import AREAS, PLANS, plans_of
+from loanbook.plans.catalog import AREAS, PLANS, options_of, plans_of
 from loanbook.quality.cleaning import CleanedBook
-from loanbook.quality.profile import UnreadableDates, strict_load
+from loanbook.quality.profile import strict_load
 from loanbook.schemas import TABLES
-from loanbook.session import build_session
+from loanbook.session import build_session, fit_shuffles
 from loanbook.sources.csv_files import read_csv_book
-from loanbook.sources.raw_files import MissingColumns, RawFiles
+from loanbook.sources.files import total_bytes
+from loanbook.sources.raw_files import RawFiles
+from loanbook.sources.store import Store
 from loanbook.sources.tables import read_book
 
-Command = Callable[[SparkSession, argparse.Namespace], list[DataFrame]]
-
+SHOWN_ROWS = 60
 SHOWN_WIDTH = 48
 
 
-def clean(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+def clean(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Clean the raw extracts into three CSV tables and a quality report."""
     raw = _raw_files(spark, args).read()
     if args.strict_dates:
@@ -37,23 +43,22 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     return [read_quality_report(spark, args.output), counts]
 
 
-def refresh(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+def refresh(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Clean, publish and report, resuming after the stages that this input has finished."""
     job = Refresh(_raw_files(spark, args), args.output)
     print("stages run:", ", ".join(job.run(args.stage)) or "none")
     return [] if args.stage else [job.summary()]
 
 
-def report(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+def report(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Write the stakeholder report."""
     lines = write_stakeholder_report(_book(spark, args), args.output)
     return [read_headline(spark, args.output), lines]
 
 
-def show(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+def show(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Show the dashboard's headline figures, chart data and loans for a selection."""
-    book = _book(spark, args)
-    selection = Selection(args.segments, args.states, args.loan_types)
+    book, selection = _book(spark, args), _selection(args)
     return [
         dashboard.kpis(book, selection),
         dashboard.charts(book, selection).orderBy("chart", "label"),
@@ -61,33 +66,54 @@ def show(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     ]
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+def query(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Run SQL against the clean tables customers, loans and repayments."""
-    script = args.sql or Path(args.file).read_text(encoding="utf-8")
+    script = Path(args.file).read_text(encoding="utf-8") if args.file else args.sql
     return sql.run_script(_book(spark, args), script)
 
 
-def run(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+def run(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Run one of the ready-made plans; `loanbook plans` lists them."""
-    options = {"output": args.output} if args.output else {}
-    result = PLANS[args.plan](spark, args.input, **options)
+    plan, options = PLANS[args.plan], {}
+    for option in options_of(plan):
+        if option.annotation is not Selection:
+            options[option.name] = getattr(args, option.name)
+        elif _selection(args) != Selection():
+            options[option.name] = _selection(args)
+    result = plan(spark, args.input, **options)
     if not args.save:
         return [result]
     result.write.parquet(args.save)
-    return [spark.read.parquet(args.save)]
+    return [spark.read.schema(result.schema).parquet(args.save)]
+
+
+def unused(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    """List the folders that a feed's stored tables no longer need. Nothing is removed."""
+    for path in Store(spark, args.input).unused_parts():
+        print(path)
+    return []
 
 
-def _raw_files(spark: SparkSession, args: argparse.Namespace) -> RawFiles:
-    options = {"multiline": not args.one_line_rows, "missing_labels": args.missing_labels}
-    return RawFiles(spark, args.input, args.format, options)
+def _raw_files(spark: SparkSession, args: Namespace) -> RawFiles:
+    return RawFiles(
+        spark,
+        args.input,
+        args.format,
+        multiline=not args.one_line_rows,
+        missing_labels=args.missing_labels,
+    )
 
 
-def _book(spark: SparkSession, args: argparse.Namespace) -> Book:
+def _book(spark: SparkSession, args: Namespace) -> Book:
     if not args.is_clean:
         return CleanedBook(_raw_files(spark, args).read())
     return (read_csv_book if args.format == "csv" else read_book)(spark, args.input)
 
 
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.segments, args.states, args.loan_types)
+
+
 def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
@@ -99,44 +125,86 @@ def _print_plans() -> None:
             print(f"  {name:30}{_summary(plan)}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loanbook", description=__doc__)
-    commands = parser.add_subparsers(dest="name", required=True)
-    commands.add_parser("plans", help="List the ready-made plans.")
+def day_or_month(text: str) -> date:
+    """A day written yyyy-MM-dd, or the first day of a month written yyyy-MM."""
+    return date.fromisoformat(f"{text}-01" if text.count("-") == 1 else text)
+
+
+def _add_flag(parser: ArgumentParser, name: str, text: str | None = None) -> None:
+    parser.add_argument(name, action="store_true", help=text)
+
+
+def _add_input(parser: ArgumentParser, text: str) -> None:
+    parser.add_argument("input", help=text)
+    parser.add_argument("--rows", type=int, default=SHOWN_ROWS, help="how many rows to show")
 
-    def add(command: Command) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=_summary(command))
-        sub.set_defaults(command=command)
-        sub.add_argument("--rows", type=int, default=60, help="how many rows to show")
-        return sub
 
-    def flag(sub: argparse.ArgumentParser, name: str, text: str) -> None:
-        sub.add_argument(name, action="store_true", help=text)
+def _add_extracts(parser: ArgumentParser) -> None:
+    _add_input(parser, "folder with the three tables")
+    parser.add_argument("--format", choices=("parquet", "csv"), help="by default as found")
+    _add_flag(parser, "--one-line-rows", "no CSV field holds a line break, so files can be split")
+    _add_flag(parser, "--missing-labels", "read NA, NaN and null as missing in CSV text too")
+
+
+def _add_selection(parser: ArgumentParser) -> None:
+    for name in ("--segments", "--states", "--loan-types"):
+        parser.add_argument(name, nargs="*", help="keep only these values")
+
+
+def _add_plan_options(parser: ArgumentParser, plan: Callable[..., DataFrame]) -> None:
+    """One option for each of the plan's own parameters, typed as that is annotated."""
+    _add_input(parser, "folder with the input tables")
+    parser.add_argument("--save", help="new folder for the whole result, as Parquet")
+    for option in options_of(plan):
+        name = f"--{option.name.replace('_', '-')}"
+        kind, *_ = typing.get_args(option.annotation) or [option.annotation]
+        if kind is Selection:
+            _add_selection(parser)
+        elif kind is bool:
+            _add_flag(parser, name)
+        elif option.name == "output":
+            parser.add_argument(name, help="folder for the plan's files and state")
+        else:
+            text = None if option.default is None else "by default %(default)s"
+            parse = day_or_month if kind is date else kind
+            parser.add_argument(name, type=parse, default=option.default, help=text)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="loanbook", description=__doc__)
+    commands = parser.add_subparsers(dest="name", required=True)
+    subs = {}
+    for command in (clean, refresh, report, show, query, run, unused):
+        text = _summary(command)
+        subs[command] = commands.add_parser(command.__name__, help=text, description=text)
+        subs[command].set_defaults(command=command)
+    commands.add_parser("plans", help="List the ready-made plans.")
 
-    subs = {command: add(command) for command in (clean, refresh, report, show, query, run)}
     for command in (clean, refresh, report, show, query):
-        sub = subs[command]
-        sub.add_argument("input", help="folder with the three tables")
-        sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-        flag(sub, "--one-line-rows", "no CSV field holds a line break, so files can be split")
-        flag(sub, "--missing-labels", "read NA, NaN and null as missing in CSV text columns too")
+        _add_extracts(subs[command])
     for command in (clean, refresh, report):
         subs[command].add_argument("output", help="folder whose earlier outputs are replaced")
     for command in (report, show, query):
-        flag(subs[command], "--is-clean", "the input is a stored clean book, not raw extracts")
-
-    flag(subs[clean], "--approximate-medians", "fill gaps with sketched medians")
-    flag(subs[clean], "--strict-dates", "refuse unreadable dates instead of blanking them")
+        _add_flag(subs[command], "--is-clean", "the input is a stored clean book, not raw extracts")
+    _add_flag(subs[clean], "--approximate-medians", "fill gaps with sketched medians")
+    _add_flag(subs[clean], "--strict-dates", "refuse unreadable dates instead of blanking them")
     subs[refresh].add_argument("--stage", choices=STAGES, help="run only this stage")
-    for name in ("--segments", "--states", "--loan-types"):
-        subs[show].add_argument(name, nargs="*", help="the ticked values; by default all")
+    _add_selection(subs[show])
     script = subs[query].add_mutually_exclusive_group(required=True)
     script.add_argument("--sql", help="one or more statements")
     script.add_argument("--file", help="a local file of statements")
-    subs[run].add_argument("plan", choices=PLANS, metavar="plan")
-    subs[run].add_argument("input", help="folder with the input tables as Parquet")
-    subs[run].add_argument("--output", help="folder for the files and state of a plan that writes")
-    subs[run].add_argument("--save", help="new folder for the result as Parquet")
+    subs[unused].add_argument("input", metavar="folder", help="the output of a feed's plan")
+
+    plans = subs[run].add_subparsers(dest="plan", metavar="plan", required=True)
+    for area in AREAS:
+        for name, plan in plans_of(area).items():
+            sub = plans.add_parser(
+                name,
+                description=inspect.getdoc(plan),
+                epilog=inspect.getdoc(area).partition("\n\n")[2],
+                formatter_class=RawDescriptionHelpFormatter,
+            )
+            _add_plan_options(sub, plan)
     return parser
 
 
@@ -146,11 +214,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.name == "plans":
         _print_plans()
         return
-    if args.command is run and args.output:
-        if "output" not in inspect.signature(PLANS[args.plan]).parameters:
-            parser.error(f"{args.plan} writes no files of its own; use --save for its result")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("loanbook").setLevel(logging.INFO)
+    spark = build_session()
+    fit_shuffles(spark, total_bytes(spark, args.input))
     try:
-        for result in args.command(build_session(), args):
+        for result in args.command(spark, args):
             result.show(args.rows, truncate=SHOWN_WIDTH)
-    except (MissingColumns, StageNotReady, UnreadableDates) as refusal:
-        parser.exit(1, f"loanbook: {refusal}\n")
+    except (LoanbookError, AnalysisException) as refusal:
+        parser.exit(1, f"loanbook: {str(refusal).strip().splitlines()[0]}\n")

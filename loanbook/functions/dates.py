@@ -29,6 +29,11 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def delivery_day() -> Column:
+    """The daily delivery that a message belongs to: the day on which it was first sent."""
+    return F.col("sent_at").cast("date")
+
+
 def month_of(day: Column | str) -> Column:
     """The calendar month as a running number, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

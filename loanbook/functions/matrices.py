@@ -13,7 +13,8 @@ def vector_times(vector: Column, matrix: Column) -> Column:
 
 def after_steps(vector: Column, matrix: Column, steps: Column) -> Column:
     """A row vector times a matrix, `steps` times over."""
-    return F.aggregate(F.array_repeat(F.lit(0), steps), vector, lambda v, _: vector_times(v, matrix))
+    turns = F.array_repeat(F.lit(0), steps)
+    return F.aggregate(turns, vector, lambda current, _: vector_times(current, matrix))
 
 
 def squared(matrix: Column, times: int) -> Column:

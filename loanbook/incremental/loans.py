@@ -4,7 +4,7 @@ A message holds a whole loan row, or withdraws the loan. Per loan the accepted m
 greatest `changed_at`, then the greatest `message_id`, counts, whenever it arrives.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from loanbook.incremental.maintained import MaintainedTable, new_winners
 from loanbook.operators.groups import keep_first
 from loanbook.operators.joins import Link, filter_by_keys
 from loanbook.quality.cleaning import CleanedBook, loan_rules, repaired
+from loanbook.quality.rules import Fill, no_fill
 from loanbook.schemas import CUSTOMERS, LOANS
 from loanbook.session import run_together
 
@@ -24,17 +25,21 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("changed_at"), F.desc_nulls_last("message_id")]
 
 
-def screen_updates(book: Book, updates: DataFrame) -> DataFrame:
+def customer_ids(book: Book) -> DataFrame:
+    return book.select(CUSTOMERS, "customer_id")
+
+
+def screen_updates(updates: DataFrame, customers: DataFrame) -> DataFrame:
     """The messages as sent, with `refusal`: why one cannot be accepted, or null."""
-    link = Link("customer_id", updates, book.source[CUSTOMERS], spread_by=["message_id"])
-    customers = book.select(CUSTOMERS, "customer_id").withColumn("known", F.lit(True))
+    link = Link("customer_id", updates, customers, spread_by=["message_id"])
+    matched = link.join(updates, customers.withColumn("known", F.lit(True)), "left")
     refusal = (
         F.when(F.col("loan_id").isNull(), "null_loan_id")
         .when(F.col("is_deleted"), None)
         .when(F.col("known").isNull(), "unknown_customer")
         .when(F.col("principal_amount").isNull(), "null_principal_amount")
     )
-    return link.join(updates, customers, "left").select(*updates.columns, refusal.alias("refusal"))
+    return matched.select(*updates.columns, refusal.alias("refusal"))
 
 
 def opening_events(book: Book, columns: Sequence[str]) -> DataFrame:
@@ -53,9 +58,7 @@ def opening_events(book: Book, columns: Sequence[str]) -> DataFrame:
 
 
 def accepted_events(
-    screened: DataFrame,
-    columns: Sequence[str],
-    median_tenor: Callable[[], float | None] = lambda: None,
+    screened: DataFrame, columns: Sequence[str], median_tenor: Fill = no_fill
 ) -> DataFrame:
     """The accepted messages, with the loan's `columns` repaired as those of the extract are."""
     return screened.filter(F.col("refusal").isNull()).select(
@@ -69,7 +72,7 @@ def accepted_events(
 
 def loans_from_feed(book: Book, updates: DataFrame) -> DataFrame:
     """The ids of the loans whose last accepted message leaves them in the book."""
-    events = accepted_events(screen_updates(book, updates), [])
+    events = accepted_events(screen_updates(updates, customer_ids(book)), [])
     last = keep_first(events, ["loan_id"], newest_first())
     return last.filter(~F.col("is_deleted")).select("loan_id")
 
@@ -88,7 +91,11 @@ class LoanTable(MaintainedTable):
         super().__init__(book.spark, folder)
 
     def start(self) -> None:
-        self.store.replace("loans", opening_events(self.book, self.columns))
+        run_together(
+            self.spark,
+            lambda: self.store.replace("loans", opening_events(self.book, self.columns)),
+            lambda: self.store.replace("customers", customer_ids(self.book)),
+        )
         if "tenor_months" in self.columns:
             self.store.notes["median_tenor"] = self.book.median_tenor()
 
@@ -97,22 +104,25 @@ class LoanTable(MaintainedTable):
 
     def merge(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply the messages. Returns the rows that were written and those that they replaced."""
-        screened = screen_updates(self.book, messages)
-        refused = screened.filter(F.col("refusal").isNotNull()).dropDuplicates(["message_id"])
+        screened = screen_updates(messages, self.store.read("customers"))
+        refused = screened.filter(F.col("refusal").isNotNull()).distinct()
         events = accepted_events(screened, self.columns, lambda: self.store.notes["median_tenor"])
         held = filter_by_keys(self.store.read("loans"), messages.select("loan_id"))
         winners = new_winners(events, held, "loan_id", newest_first())
         written, _ = run_together(
-            self.store.spark,
+            self.spark,
             partial(self.store.upsert, "loans", ["loan_id"], winners),
             partial(self.store.append, "refused", refused),
         )
         return written, filter_by_keys(held, written.select("loan_id"))
 
     def result(self) -> DataFrame:
-        present = self.store.read("loans").filter(~F.col("is_deleted"))
-        return present.select("loan_id", *self.columns, F.col("message_id").alias("last_message_id"))
+        return (
+            self.store.read("loans")
+            .filter(~F.col("is_deleted"))
+            .select("loan_id", *self.columns, F.col("message_id").alias("last_message_id"))
+        )
 
     def quarantine(self) -> DataFrame:
         """The refused messages, as they were sent, with their `refusal`."""
-        return self.store.read("refused").dropDuplicates(["message_id"])
+        return self.store.read("refused").distinct()

@@ -1,15 +1,22 @@
 """What all stored, message-driven tables have in common, and their daily refresh."""
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.functions.dates import day_literal, delivery_day
 from loanbook.operators.groups import keep_first, stack
 from loanbook.operators.joins import Link
 from loanbook.sources.store import Store
 
+log = logging.getLogger(__name__)
+
+DELIVERED = "delivered"
+
 
 class MaintainedTable(ABC):
     """A result in `folder` that messages keep current.
@@ -19,6 +26,7 @@ class MaintainedTable(ABC):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.store = Store(spark, folder)
         if not self.store.notes.get("started"):
             with self.store.batch():
@@ -26,7 +34,10 @@ class MaintainedTable(ABC):
                 self.store.notes["started"] = True
 
     def start(self) -> None:
-        """Store what holds before the first message. By default that is nothing."""
+        """Store what holds before the first message. By default that is nothing.
+
+        That includes all that `apply` needs of the book, so that no batch cleans it again.
+        """
 
     @abstractmethod
     def apply(self, messages: DataFrame) -> None:
@@ -37,8 +48,13 @@ class MaintainedTable(ABC):
         """The table as of the last finished batch."""
 
 
-def delivery_day() -> Column:
-    return F.col("sent_at").cast("date")
+def deliveries(feed: DataFrame) -> dict[str, str]:
+    """Each day on which messages were sent, with a digest that changes if one is added to it."""
+    id_sum = F.sum(F.col("message_id").cast("decimal(28,0)"))
+    digests = feed.groupBy(delivery_day().alias("day")).agg(
+        F.concat_ws("/", F.count("*"), id_sum).alias("digest")
+    )
+    return {day.isoformat(): digest for day, digest in digests.collect()}
 
 
 def deliver(
@@ -48,22 +64,26 @@ def deliver(
     through: date | None = None,
     days_per_batch: int | None = None,
 ) -> DataFrame:
-    """Apply the daily deliveries that `table` has not had yet, and return its result.
+    """Apply the daily deliveries, up to `through`, that `table` lacks, and return its result.
 
-    A delivery is all messages sent on one day and is applied once, so keep `through` before a day
-    that is still arriving. By default all that are due go in one batch.
+    A delivery is all messages sent on one day. One that has grown since it was applied is applied
+    again, which the tables of this package allow. By default all that are due go in one batch.
     """
-    day = delivery_day().cast("string")
-    offered = {row[0] for row in feed.select(delivery_day()).distinct().select(day).collect()}
-    due = sorted(offered - set(table.store.notes.get("delivered", [])))
     if through:
-        due = [text for text in due if text <= through.isoformat()]
-    while due:
-        size = days_per_batch or len(due)
-        days, due = due[:size], due[size:]
-        with table.store.batch():
-            table.apply(feed.filter(delivery_day().isin([F.lit(d).cast("date") for d in days])))
-            table.store.notes.setdefault("delivered", []).extend(days)
+        feed = feed.filter(delivery_day() <= day_literal(through))
+    store, offered = table.store, deliveries(feed)
+    applied = store.notes.get(DELIVERED, {})
+    due = sorted(day for day, digest in offered.items() if applied.get(day) != digest)
+    batches = list(batched(due, days_per_batch or len(due) or 1))
+    if not batches and DELIVERED not in store.notes:
+        # The first batch also creates the tables that only messages fill.
+        batches = [()]
+    for days in batches:
+        in_batch = delivery_day().isin([F.lit(day).cast("date") for day in days])
+        with store.batch():
+            table.apply(feed.filter(in_batch))
+            store.notes.setdefault(DELIVERED, {}).update({day: offered[day] for day in days})
+        log.info("applied to %s the deliveries of [%s]", store.folder, ", ".join(days))
     return table.result()
 
 
@@ -77,8 +97,7 @@ def new_winners(
 
 def rows_of_loans(stored: DataFrame, messages: DataFrame, spread_by: list[str]) -> DataFrame:
     """The stored rows of the loans that `messages` mention, however many one loan has."""
-    link = Link("loan_id", stored, messages, spread_by)
-    return link.join(stored, messages.select("loan_id").distinct(), "left_semi")
+    return Link("loan_id", stored, messages, spread_by).keep_known(stored)
 
 
 def replace_for_loans(

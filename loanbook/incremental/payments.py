@@ -4,30 +4,41 @@ Per transaction id the message with the lowest `message_id` counts, valid or not
 after another, so a stored payment can be replaced or withdrawn.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
-from loanbook.functions.dates import month_label, month_of
+from loanbook.functions.dates import delivery_day, month_label, month_of
 from loanbook.functions.numbers import as_double, total
-from loanbook.incremental.maintained import MaintainedTable, delivery_day, new_winners
+from loanbook.incremental.maintained import MaintainedTable, new_winners
 from loanbook.operators.groups import stack
 from loanbook.operators.joins import Link, filter_by_keys
 from loanbook.operators.reshape import as_rows
-from loanbook.quality.audit import REMOVED_BY, AuditedBook, is_kept
-from loanbook.quality.cleaning import PAYMENT_RULES, REMOVALS, repaired
+from loanbook.operators.skew import is_small
+from loanbook.quality.audit import REMOVED_BY, is_kept
+from loanbook.quality.cleaning import PAYMENT_RULES, REMOVALS, CleanedBook, repaired
 from loanbook.schemas import LOANS, REPAYMENTS
+from loanbook.sources.scratch import stash
 
 RULES = REMOVALS[REPAYMENTS]
 KEY = REPAYMENTS.key
 REPAIRED = [rule.column for rule in PAYMENT_RULES]
 
 
-def with_loan(book: Book, rows: DataFrame, messages: DataFrame, *columns: str) -> DataFrame:
-    """Add `has_loan`, and that loan's `columns`, to `rows`, which are some of `messages`."""
-    link = Link("loan_id", messages, book.source[LOANS], spread_by=["message_id"])
-    loans = book.select(LOANS, "loan_id", *columns).withColumn("has_loan", F.lit(True))
-    return link.join(rows, loans, "left").fillna({"has_loan": False})
+def with_loan(rows: DataFrame, messages: DataFrame, loans: DataFrame) -> DataFrame:
+    """Add `has_loan`, and the other columns of `loans`, to `rows`, which are some of `messages`."""
+    link = Link("loan_id", messages, loans, spread_by=["message_id"])
+    matched = link.join(rows, loans.withColumn("has_loan", F.lit(True)), "left")
+    return matched.fillna({"has_loan": False})
+
+
+def _verdict() -> Column:
+    """`removed_by` for the first row of a transaction id, once it has `has_loan`."""
+    return (
+        F.when(~F.col("has_loan").eqNullSafe(True), RULES.orphan)
+        .when(F.col("amount_paid").isNull(), RULES.null_money)
+        .alias(REMOVED_BY)
+    )
 
 
 class FeedPayments(MaintainedTable):
@@ -40,6 +51,9 @@ class FeedPayments(MaintainedTable):
         self.book = book
         super().__init__(book.spark, folder)
 
+    def start(self) -> None:
+        self.store.replace("loans", self.book.select(LOANS, "loan_id", *self.loan_columns))
+
     def apply(self, messages: DataFrame) -> None:
         self.merge(messages)
 
@@ -54,14 +68,12 @@ class FeedPayments(MaintainedTable):
         # A row of the extract has no message id, which sorts first, so it is never replaced.
         rivals = stack([ids.limit(0), *(rows.select(KEY, "message_id") for rows in held.values())])
         first = new_winners(messages, rivals, KEY, ["message_id"])
-        verdict = F.when(~F.col("has_loan"), RULES.orphan)
-        verdict = verdict.when(F.col("amount_paid").isNull(), RULES.null_money)
-        judged = with_loan(self.book, first, messages, *self.loan_columns).select(
+        judged = with_loan(first, messages, self.store.read("loans")).select(
             "message_id",
             "sent_at",
             *repaired(REPAYMENTS, PAYMENT_RULES, REPAYMENTS.fields),
             *self.loan_columns,
-            verdict.alias(REMOVED_BY),
+            _verdict(),
             F.struct(*REPAIRED).alias("as_sent"),
         )
         written = self.store.upsert("feed", [KEY], judged)
@@ -89,14 +101,17 @@ class Ledger(FeedPayments):
     The ids of rows that cleaning removed stay stored, because they too are taken.
     """
 
-    book: AuditedBook
+    book: CleanedBook
 
     def start(self) -> None:
-        first = ~F.col(REMOVED_BY).eqNullSafe(RULES.duplicate)
-        extract = self.book.verdicts(REPAYMENTS).filter(first)
+        super().start()
+        loans = self.store.read("loans").withColumn("has_loan", F.lit(True))
+        matched = self.book.source.links[REPAYMENTS].join(
+            self.book.first_rows(REPAYMENTS), loans, "left"
+        )
         columns = repaired(REPAYMENTS, PAYMENT_RULES, REPAYMENTS.fields)
         no_message = F.lit(None).cast("bigint").alias("message_id")
-        self.store.replace("extract", extract.select(*columns, no_message, REMOVED_BY))
+        self.store.replace("extract", matched.select(*columns, no_message, _verdict()))
 
     def merge(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         written, replaced = super().merge(messages)
@@ -144,29 +159,32 @@ class MonthlyCollections(Ledger):
 
     def apply(self, messages: DataFrame) -> None:
         changed = stack(self.merge(messages)).filter(is_kept())
-        touched = _by_month(changed).select("month").distinct()
+        touched = stash(_by_month(changed).select("month").distinct())
         added = _in_months(_by_month(self.payments()), touched)
         added = added.withColumn("delivery_date", delivery_day())
         amounts = added.groupBy("month", "delivery_date").agg(
             F.count("*").alias("payments"), F.sum("amount_paid").alias("amount")
         )
         opening = _in_months(self.store.read("months"), touched).select("month", "opening.*")
-        steps = stack([opening, amounts, self._first_payers(added), touched])
+        steps = stack([opening, amounts, self._first_payers(added, touched), touched])
         self.store.upsert("months", ["month"], _month_rows(steps))
 
-    def _first_payers(self, added: DataFrame) -> DataFrame:
+    def _first_payers(self, added: DataFrame, months: DataFrame) -> DataFrame:
         """Per month and delivery, the `loans` that had no payment in that month before."""
-        pair = ["loan_id", "month"]
-        arrivals = added.groupBy(*pair).agg(F.min("delivery_date").alias("delivery_date"))
-        # Only the distinct pairs of the extract are shuffled, so a pooled loan weighs nothing.
-        known = _by_month(self.extract()).select(*pair, F.lit(True).alias("known"))
+        pair = [F.col("loan_id"), F.coalesce("month", F.lit(-1)).alias("period")]
+        arrivals = added.groupBy(*pair).agg(
+            F.min("month").alias("month"), F.min("delivery_date").alias("delivery_date")
+        )
+        # Of the extract only distinct pairs are shuffled, so a pooled loan weighs nothing; while
+        # the feed is small, only those of its loans.
+        earlier = _in_months(_by_month(self.extract()), months)
+        if is_small(added):
+            earlier = earlier.join(F.broadcast(added.select("loan_id")), "loan_id", "left_semi")
+        known = earlier.select(*pair).distinct().withColumn("known", F.lit(True))
         return (
-            stack([arrivals, known])
-            .groupBy(*pair)
-            .agg(F.min("delivery_date").alias("delivery_date"), F.count("known").alias("known"))
-            .filter(F.col("known") == 0)
+            arrivals.join(known, ["loan_id", "period"], "left")
             .groupBy("month", "delivery_date")
-            .agg(F.count("*").alias("loans"))
+            .agg(F.count_if(F.col("known").isNull()).alias("loans"))
         )
 
     def months(self) -> DataFrame:

@@ -14,12 +14,19 @@ from loanbook.book import Book
 from loanbook.functions.dates import day_literal
 from loanbook.functions.numbers import percent, ratio, total
 from loanbook.functions.risk import is_active, is_overdue, is_severe
-from loanbook.incremental.loans import accepted_events, newest_first, opening_events, screen_updates
+from loanbook.incremental.loans import (
+    accepted_events,
+    customer_ids,
+    newest_first,
+    opening_events,
+    screen_updates,
+)
 from loanbook.incremental.maintained import MaintainedTable, replace_for_loans, rows_of_loans
 from loanbook.operators.groups import keep_first, stack
 from loanbook.operators.ordering import cut_hot_groups, look_back
 from loanbook.operators.reshape import one_row, record
 from loanbook.operators.skew import HotKeys, find_hot_keys
+from loanbook.session import run_together
 
 STANDING = ("principal_amount", "days_past_due", "loan_status")
 TRACKED = ("principal_amount", "interest_rate", "days_past_due", "loan_status")
@@ -93,9 +100,8 @@ def daily_kpis(book: Book, updates: DataFrame, first_day: date, last_day: date)
     spans are spread over their days, so the book is read once and not once per day.
     """
     days, start = (last_day - first_day).days + 1, day_literal(first_day)
-    events = stack(
-        [opening_events(book, STANDING), accepted_events(screen_updates(book, updates), STANDING)]
-    )
+    screened = screen_updates(updates, customer_ids(book))
+    events = stack([opening_events(book, STANDING), accepted_events(screened, STANDING)])
     day = F.greatest(F.datediff(F.col("changed_at").cast("date"), start), F.lit(0))
     dated = events.withColumn("day", day).filter(F.col("day") < days)
     until = F.lead("day", default=days).over(Window.partitionBy("loan_id").orderBy("day"))
@@ -149,12 +155,16 @@ class TimelineTable(MaintainedTable):
         """The result rows of some loans, from all their events."""
 
     def start(self) -> None:
-        events = self.store.replace("events", opening_events(self.book, self.columns))
+        events, _ = run_together(
+            self.spark,
+            lambda: self.store.replace("events", opening_events(self.book, self.columns)),
+            lambda: self.store.replace("customers", customer_ids(self.book)),
+        )
         self.store.replace(self.name, self.derive(events, HotKeys(["loan_id"], {})))
 
     def apply(self, messages: DataFrame) -> None:
-        accepted = accepted_events(screen_updates(self.book, messages), self.columns)
-        new = self.store.append("events", accepted.dropDuplicates(["message_id"]))
+        screened = screen_updates(messages, self.store.read("customers"))
+        new = self.store.append("events", accepted_events(screened, self.columns).distinct())
         events = self.store.read("events")
         hot = find_hot_keys(events, "loan_id")
         rows = self.derive(rows_of_loans(events, new, ["message_id"]), hot)

@@ -1,51 +1,65 @@
 """The cleaning job and its audit outputs. Every output replaces that of an earlier run."""
 
+import logging
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.book import Extracts
 from loanbook.functions.numbers import total
 from loanbook.operators.groups import stack
+from loanbook.operators.reshape import constants
 from loanbook.quality import audit
-from loanbook.quality.audit import REMOVED_BY, AuditedBook, StagedBook
+from loanbook.quality.audit import AuditedBook
 from loanbook.quality.cleaning import REMOVALS
 from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.session import concurrently, run_together
 from loanbook.sources.csv_files import read_csv, read_csv_book, write_csv, write_report
-from loanbook.sources.csv_lines import ORIGIN, parse_lines
+from loanbook.sources.csv_lines import ORIGIN, is_rejected, parse_lines
 from loanbook.sources.scratch import stash
+from loanbook.sources.tables import write_parquet
+
+log = logging.getLogger(__name__)
 
 QUALITY_REPORT = "data_quality_report"
 QUALITY_SCHEMA = "`table` string, rule string, rows_affected bigint, detail string"
 
 
-def write_quality_report(book: AuditedBook, folder: str) -> DataFrame:
-    """Write the sixteen audit counts as one CSV file, in rule order, and return them."""
-    report = stash(audit.quality_report(book))
+def write_quality_report(report: DataFrame, folder: str) -> None:
+    """Write the sixteen audit counts as one CSV file, in rule order."""
     blank_detail = report.withColumn("detail", F.nullif("detail", F.lit("")))
     write_report(blank_detail, f"{folder}/{QUALITY_REPORT}", numbered_by="rule_no")
-    return report.orderBy("rule_no")
 
 
 def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv(spark, f"{folder}/{QUALITY_REPORT}", QUALITY_SCHEMA)
+    """The report that `write_quality_report` stored."""
+    lines = read_csv(spark, f"{folder}/{QUALITY_REPORT}", QUALITY_SCHEMA)
+    return lines.select(audit.rule_number(), "*").fillna({"detail": ""})
+
 
+def write_clean_book(book: AuditedBook, folder: str) -> dict[Table, dict[str, int]]:
+    """Write the three clean tables and the quality report as CSV. Returns each rule's hits.
 
-def write_clean_book(book: AuditedBook, folder: str) -> None:
-    """Write the three clean tables and the quality report as CSV."""
+    The hits are counted while a table is written, so the report costs no pass of its own.
+    """
 
-    def write_table(table: Table) -> None:
-        write_csv(book.select(table), f"{folder}/{table.name}")
+    def write_table(table: Table) -> dict[str, int]:
+        counts = Observation()
+        write_csv(book.observed(table, counts), f"{folder}/{table.name}")
+        log.info("wrote clean %s: %s", table.name, counts.get)
+        return counts.get
 
-    tables = (partial(write_table, table) for table in TABLES)
-    run_together(book.spark, *tables, partial(write_quality_report, book, folder))
+    hits = dict(zip(TABLES, concurrently(book.spark, write_table, TABLES)))
+    rows = {table: constants(book.spark, **counts) for table, counts in hits.items()}
+    write_quality_report(audit.as_quality_report(rows), folder)
+    return hits
 
 
 def clean_portfolio(raw: Extracts, folder: str, *, approximate: bool = False) -> DataFrame:
     """Clean a book into `folder`. Returns each table's rows before and as they were written."""
-    write_clean_book(StagedBook(raw, approximate=approximate), folder)
+    write_clean_book(AuditedBook(raw, approximate=approximate), folder)
     written = read_csv_book(raw.spark, folder)
     counts = stack(
         written.select(table).agg(
@@ -58,19 +72,15 @@ def clean_portfolio(raw: Extracts, folder: str, *, approximate: bool = False) ->
     return counts.withColumn("removed_rows", F.col("raw_rows") - F.col("clean_rows"))
 
 
-def write_row_audit(raw: Extracts, folder: str) -> DataFrame:
+def write_row_audit(book: AuditedBook, folder: str) -> DataFrame:
     """Write the row-level log, and the removed rows under `quarantine`. Returns the stored log."""
-    book = StagedBook(raw)
 
-    def write_log() -> None:
-        audit.row_log(book).write.parquet(f"{folder}/row_log", mode="overwrite")
+    def write(table: Table) -> DataFrame:
+        touched = stash(book.touched(table))
+        write_parquet(audit.removed_rows(touched), f"{folder}/quarantine/{table.name}")
+        return write_parquet(audit.row_log(book, table, touched), f"{folder}/row_log/{table.name}")
 
-    def quarantine(table: Table) -> None:
-        removed = audit.removed_rows(book, table)
-        removed.write.parquet(f"{folder}/quarantine/{table.name}", mode="overwrite")
-
-    run_together(raw.spark, write_log, *(partial(quarantine, table) for table in TABLES))
-    return raw.spark.read.schema(audit.row_log(book).schema).parquet(f"{folder}/row_log")
+    return stack(concurrently(book.spark, write, TABLES))
 
 
 def clean_csv_book(lines: DataFrame, folder: str) -> DataFrame:
@@ -78,44 +88,41 @@ def clean_csv_book(lines: DataFrame, folder: str) -> DataFrame:
 
     Returns, for each table, where every data line went and the clean money that remains.
     """
-    spark, rejected = lines.sparkSession, F.col("reject_reason").isNotNull()
+    spark = lines.sparkSession
 
     def parse(table: Table) -> DataFrame:
-        parsed = parse_lines(lines, table)
-        return stash(parsed.withColumn("line", F.when(rejected, F.col("line"))))
+        text_if_broken = F.when(is_rejected(), F.col("line"))
+        return stash(parse_lines(lines, table).withColumn("line", text_if_broken))
 
     parsed = dict(zip(TABLES, concurrently(spark, parse, TABLES)))
-    accepted = (
-        rows.filter(~rejected).select(F.col("line_id").alias(SEQ), *table.fields)
-        for table, rows in parsed.items()
-    )
-    book = StagedBook(Extracts(*accepted))
-    broken = stack(
-        rows.filter(rejected).select(F.lit(table.name).alias("table_name"), *ORIGIN, "reject_reason")
-        for table, rows in parsed.items()
-    )
-    run_together(
+    accepted, broken = [], []
+    for table, rows in parsed.items():
+        position, name = F.col("line_id").alias(SEQ), F.lit(table.name).alias("table_name")
+        accepted.append(rows.filter(~is_rejected()).select(position, *table.fields))
+        broken.append(rows.filter(is_rejected()).select(name, *ORIGIN, "reject_reason"))
+    hits, _ = run_together(
         spark,
-        partial(write_clean_book, book, folder),
-        partial(broken.write.parquet, f"{folder}/rejected_lines", mode="overwrite"),
+        partial(write_clean_book, AuditedBook(Extracts(*accepted)), folder),
+        partial(write_parquet, stack(broken), f"{folder}/rejected_lines"),
     )
-    return stack(_line_account(book, t, parsed[t].filter(rejected)) for t in TABLES)
-
-
-def _line_account(book: AuditedBook, table: Table, rejected: DataFrame) -> DataFrame:
-    rules, kept = REMOVALS[table], audit.is_kept()
-    money = book.clean_value(table, table.money) if table.money else F.lit(0)
-    fates = stack([book.verdicts(table), rejected.select(F.lit("rejected").alias(REMOVED_BY))])
-    counted = {
-        "rejected_lines": "rejected",
-        "duplicate_rows": rules.duplicate,
-        "orphan_rows": rules.orphan,
-        "null_money_rows": rules.null_money,
-    }
-    return fates.agg(
+    written = read_csv_book(spark, folder)
+    return stack(_line_account(t, parsed[t], hits[t], written.select(t)) for t in TABLES)
+
+
+def _line_account(
+    table: Table, parsed: DataFrame, hits: Mapping[str, int], clean: DataFrame
+) -> DataFrame:
+    """One row that splits a table's data lines into rejected, removed and clean ones."""
+    removed = [
+        F.lit(hits.get(rule, 0)).cast("bigint").alias(f"{reason}_rows")
+        for reason, rule in REMOVALS[table]._asdict().items()
+    ]
+    money = total(table.money) if table.money else F.lit(0)
+    return stack([parsed.select("line_id", "reject_reason"), clean]).agg(
         F.lit(table.name).alias("table_name"),
-        F.count("*").alias("data_lines"),
-        *(F.count_if(F.col(REMOVED_BY) == fate).alias(name) for name, fate in counted.items()),
-        F.count_if(kept).alias("clean_rows"),
-        total(money, where=kept).cast("double").alias("clean_money"),
+        F.count("line_id").alias("data_lines"),
+        F.count("reject_reason").alias("rejected_lines"),
+        *removed,
+        F.count(SEQ).alias("clean_rows"),
+        money.cast("double").alias("clean_money"),
     )

@@ -11,6 +11,7 @@ from loanbook.operators.groups import stack
 from loanbook.operators.skew import shuffle_partitions
 from loanbook.schemas import TABLES, Table
 from loanbook.session import concurrently
+from loanbook.sources.files import replaceable
 
 
 def join_key(table: Table) -> str:
@@ -28,11 +29,11 @@ def publish_tables(
     buckets = buckets or shuffle_partitions(book.spark)
 
     def publish(table: Table) -> None:
-        key = join_key(table)
+        key, path = join_key(table), replaceable(book.spark, f"{location}/{table.name}")
         # Rebalancing gives most buckets one file, and shares a hot bucket among many writers.
         writer = book.select(table).hint("rebalance", buckets, key).write
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
-            table.name, format="parquet", mode="overwrite", path=f"{location}/{table.name}"
+            table.name, format="parquet", mode="overwrite", path=path
         )
 
     concurrently(book.spark, publish, tables)

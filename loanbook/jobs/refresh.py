@@ -4,22 +4,24 @@ A journal in the output folder says which stages have finished for which input.
 from it before it writes anything, so half-written output never passes for finished.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.errors import StageNotReady
 from loanbook.jobs import clean, exports, publish
-from loanbook.quality.audit import StagedBook
+from loanbook.quality.audit import AuditedBook
 from loanbook.schemas import TABLES
 from loanbook.sources.csv_files import read_csv_book
 from loanbook.sources.files import Journal
 from loanbook.sources.raw_files import RawFiles
+from loanbook.sources.scratch import stash_scope
 from loanbook.sources.tables import read_book
 
-STAGES = ("clean", "publish", "report")
-
+log = logging.getLogger(__name__)
 
-class StageNotReady(RuntimeError):
-    """A stage was asked for whose input has not been produced yet."""
+STAGES = ("clean", "publish", "report")
 
 
 class Refresh:
@@ -31,12 +33,15 @@ class Refresh:
         self.clean_folder = f"{folder}/clean"
         self.table_folder = f"{folder}/tables"
         self.report_folder = f"{folder}/report"
-        self._journal = Journal(self.spark, f"{folder}/journal")
+        self.journal_folder = f"{folder}/journal"
 
     def run(self, only: str | None = None) -> list[str]:
         """Run the stages that this input still needs, or `only` that one. Returns those run."""
+        if only and only not in STAGES:
+            raise ValueError(f"there is no stage {only!r}; choose from {', '.join(STAGES)}")
         self.source.check()
-        version, record = self.source.version(), self._journal.latest()
+        journal = Journal(self.spark, self.journal_folder)
+        version, record = self.source.version(), journal.latest()
         done = record["done"] if record.get("input") == version else {}
         due = [only] if only else [stage for stage in STAGES if stage not in done]
         if "clean" not in [*done, *due]:
@@ -46,15 +51,21 @@ class Refresh:
 
         actions = dict(zip(STAGES, (self._clean, self._publish, self._report)))
         for stage in due:
+            log.info("starting stage %s for input %s", stage, version)
             # The other stages read what cleaning writes, so cleaning anew outdates them.
             done = {} if stage == "clean" else {s: done[s] for s in done if s != stage}
-            self._journal.append({"input": version, "done": done})
-            done[stage] = actions[stage]()
-            self._journal.append({"input": version, "done": done})
+            journal.append({"input": version, "done": done})
+            with stash_scope(self.spark):
+                done[stage] = actions[stage]()
+            journal.append({"input": version, "done": done})
+        log.info("finished stages for input %s: %s", version, ", ".join(done))
         return due
 
     def summary(self) -> DataFrame:
-        """One row that describes the finished outputs."""
+        """One row that describes the outputs. Raises `StageNotReady` unless all are finished."""
+        done = Journal(self.spark, self.journal_folder).latest().get("done", {})
+        if unfinished := [stage for stage in STAGES if stage not in done]:
+            raise StageNotReady(f"these stages have not finished: {', '.join(unfinished)}")
         tables = read_book(self.spark, self.table_folder)
         audit = clean.read_quality_report(self.spark, self.clean_folder)
         report = exports.read_stakeholder_report(self.spark, self.report_folder)
@@ -68,7 +79,7 @@ class Refresh:
         )
 
     def _clean(self) -> None:
-        clean.write_clean_book(StagedBook(self.source.read()), self.clean_folder)
+        clean.write_clean_book(AuditedBook(self.source.read()), self.clean_folder)
 
     def _publish(self) -> dict:
         book = read_csv_book(self.spark, self.clean_folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.book import Book
 from loanbook.functions import risk
 from loanbook.functions.dates import days_before, month_label, month_of
-from loanbook.functions.numbers import as_double, or_zero, percent, total
+from loanbook.functions.numbers import as_double, percent, total
 from loanbook.functions.risk import is_active, is_overdue, is_severe
 from loanbook.metrics.portfolio import STANDING_COLUMNS, active_loans, with_repaid
 from loanbook.operators.groups import top_per_group
@@ -102,6 +102,23 @@ def collections_worklist(book: Book, per_state: int = 50) -> DataFrame:
     )
 
 
+def cross_default_watchlist(book: Book) -> DataFrame:
+    """Active loans that are not severe, of borrowers with a severe or written-off loan."""
+    listed = (SEQ, "loan_id", "customer_id", "principal_amount", "days_past_due")
+    loans = book.select(LOANS, *listed, "loan_status")
+    defaulters = (
+        loans.filter(is_severe() | (F.col("loan_status") == risk.WRITTEN_OFF))
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("defaulted_loans"),
+            F.sum("principal_amount").cast("double").alias("defaulted_principal"),
+        )
+    )
+    performing = loans.filter(is_active() & ~risk.has_defaulted())
+    watched = book.source.links[LOANS].join(performing, defaulters)
+    return watched.select(*listed, "defaulted_loans", "defaulted_principal")
+
+
 def status_check(book: Book, as_of: date = risk.AS_OF) -> DataFrame:
     """Each loan's status by the write-off rule beside the stored one, and when arrears began."""
     dpd, derived = F.col("days_past_due"), risk.status_by_rule()

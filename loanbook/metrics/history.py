@@ -12,18 +12,10 @@ from loanbook.functions import risk
 from loanbook.functions.dates import month_label, month_of
 from loanbook.functions.numbers import percent, total
 from loanbook.functions.risk import is_active, is_overdue
-from loanbook.operators.groups import keep_first, stack
+from loanbook.operators.groups import stack
 from loanbook.operators.ordering import look_back
-from loanbook.quality.cleaning import DPD_FLOOR
-from loanbook.schemas import LOANS, SEQ
-
-
-def month_ends(snapshots: DataFrame) -> DataFrame:
-    """The first snapshot of each loan in each `month`, with negative days past due as 0."""
-    dated = snapshots.filter(F.col("loan_id").isNotNull()).withColumns(
-        {"month": month_of("snapshot_date"), "days_past_due": DPD_FLOOR.fix(F.col("days_past_due"))}
-    )
-    return keep_first(dated, ["loan_id", "month"], [SEQ])
+from loanbook.quality.cleaning import month_ends
+from loanbook.schemas import LOANS
 
 
 def _months_away(value: Column, months: int, within: str = "loan_id") -> Column:
@@ -146,6 +138,26 @@ def delinquency_spells(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def cure_rates(snapshots: DataFrame) -> DataFrame:
+    """How `delinquency_spells` end, by the worst bucket that they reached.
+
+    The rate is a share of the spells whose outcome is known, so open ones do not drag it down.
+    """
+    outcome = F.col("outcome")
+    counts = {name: F.count_if(outcome == name) for name in ("cured", "closed", "written_off")}
+    return (
+        delinquency_spells(snapshots)
+        .withColumnRenamed("peak_dpd", "days_past_due")
+        .groupBy(risk.dpd_bucket().alias("worst_bucket"))
+        .agg(
+            F.count("*").alias("spells"),
+            *(count.alias(name) for name, count in counts.items()),
+            percent(counts["cured"], F.count_if(outcome != "unknown")).alias("cure_rate_pct"),
+            F.avg(F.when(outcome == "cured", F.col("months"))).alias("avg_months_to_cure"),
+        )
+    )
+
+
 def collections_by_prior_standing(book: Book, snapshots: DataFrame) -> DataFrame:
     """Monthly collections by where the loan stood at its last snapshot before the payment.
 

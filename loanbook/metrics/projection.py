@@ -4,15 +4,18 @@ The observed moves define a Markov chain over the seven standings. Counting them
 of the work; the chain itself is a 7 x 7 matrix that stays in a column.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.functions.matrices import after_steps, squared
 from loanbook.functions.numbers import or_zero
-from loanbook.functions.risk import BUCKETS, STANDINGS, WRITTEN_OFF, dpd_bucket
+from loanbook.functions.risk import BUCKETS, REPORTING_MONTH, STANDINGS, WRITTEN_OFF, dpd_bucket
 from loanbook.metrics.history import moves
 from loanbook.metrics.portfolio import active_loans
+from loanbook.metrics.schedule import BALANCE_TERMS, with_balance
 from loanbook.schemas import LOANS
 
 DOUBLINGS = 48
@@ -79,23 +82,46 @@ def roll_rate_projection(book: Book, snapshots: DataFrame, months: int = 12) ->
     )
 
 
-def lifetime_write_off_risk(book: Book, snapshots: DataFrame) -> DataFrame:
-    """Per loan type and bucket, the chance of ever being written off and the principal at stake."""
-    typed = F.col("loan_type").isNotNull()
-    loans = book.select(LOANS, "loan_id", "loan_type").filter(typed)
+def with_write_off_probability(summary: DataFrame, book: Book, snapshots: DataFrame) -> DataFrame:
+    """Add to a summary by `loan_type` and `dpd_bucket` the chance of ever being written off.
+
+    Each loan type, the unknown one too, has a chain of its own. A type without moves stays put.
+    """
+    steps = moves(snapshots).join(book.select(LOANS, "loan_id", "loan_type"), "loan_id")
     in_the_end = F.arrays_zip(
-        _standings().alias("dpd_bucket"), squared(F.col("matrix"), DOUBLINGS).alias("fates")
+        _standings().alias("start"), squared(F.col("matrix"), DOUBLINGS).alias("fates")
     )
-    fates = transition_matrices(moves(snapshots).join(loans, "loan_id"), "loan_type").select(
-        "loan_type", F.inline(in_the_end)
+    fates = transition_matrices(steps, "loan_type").select(
+        F.col("loan_type").alias("chain"), F.inline(in_the_end)
     )
+    same = F.col("loan_type").eqNullSafe(F.col("chain")) & (F.col("dpd_bucket") == F.col("start"))
     chance = F.least(or_zero(F.col("fates")[STANDINGS.index(WRITTEN_OFF)]), F.lit(1.0))
-    return (
-        _active_by_bucket(book, "loan_type")
-        .filter(typed)
-        .join(fates, ["loan_type", "dpd_bucket"], "left")
-        .withColumns(
-            {"write_off_probability": chance, "expected_write_off": F.col("exposure") * chance}
-        )
-        .drop("fates")
+    return summary.join(fates, same, "left").select(
+        *summary.columns, chance.alias("write_off_probability")
+    )
+
+
+def lifetime_write_off_risk(book: Book, snapshots: DataFrame) -> DataFrame:
+    """Per loan type and bucket, the chance of ever being written off and the principal at stake."""
+    held = _active_by_bucket(book, "loan_type").filter(F.col("loan_type").isNotNull())
+    at_stake = F.col("exposure") * F.col("write_off_probability")
+    risks = with_write_off_probability(held, book, snapshots)
+    return risks.withColumn("expected_write_off", at_stake)
+
+
+def expected_credit_loss(
+    book: Book, snapshots: DataFrame, through: date = REPORTING_MONTH, loss_share: float = 1.0
+) -> DataFrame:
+    """Per loan type and bucket: balance still owed x chance of write-off x `loss_share`.
+
+    `loss_share` is the part of a written-off balance that is never recovered.
+    """
+    if not 0 <= loss_share <= 1:
+        raise ValueError(f"loss_share must be between 0 and 1, not {loss_share}")
+    owed = (
+        with_balance(book, active_loans(book, "loan_id", "loan_type", *BALANCE_TERMS), through)
+        .groupBy("loan_type", dpd_bucket().alias("dpd_bucket"))
+        .agg(F.count("*").alias("active_loans"), F.sum("balance").alias("balance"))
     )
+    loss = F.col("balance") * F.col("write_off_probability") * loss_share
+    return with_write_off_probability(owed, book, snapshots).withColumn("expected_loss", loss)

@@ -32,6 +32,7 @@ LONGEST_TERM = 600
 PAID_OFF_BELOW = 0.005
 
 TERMS = ("principal_amount", "tenor_months", "disbursement_date")
+BALANCE_TERMS = ("principal_amount", "interest_rate", "disbursement_date")
 
 
 def has_term() -> Column:
@@ -130,11 +131,50 @@ def arrears_from_payments(book: Book, as_of: date = AS_OF) -> DataFrame:
     )
 
 
+def first_payment_defaults(book: Book, as_of: date = AS_OF, grace_days: int = 30) -> DataFrame:
+    """Per cohort and loan type, the loans with nothing paid `grace_days` after the first due date.
+
+    Loans for which that day is not yet past on `as_of` are left out.
+    """
+    deadline = F.date_add(F.add_months("disbursement_date", 1), grace_days)
+    paid_on = F.when(F.col("amount_paid") > 0, F.col("payment_date"))
+    first_paid = (
+        book.payments_to_match("loan_id", "payment_date", "amount_paid")
+        .groupBy("loan_id")
+        .agg(F.min(paid_on).alias("first_paid"))
+    )
+    missed = ~(F.col("first_paid") <= deadline).eqNullSafe(True)
+    return (
+        book.select(LOANS, "loan_id", "loan_type", "principal_amount", "disbursement_date")
+        .filter(F.col("loan_id").isNotNull() & (deadline < day_literal(as_of)))
+        .join(first_paid, "loan_id", "left")
+        .groupBy(month_of("disbursement_date").alias("cohort"), "loan_type")
+        .agg(
+            F.count("*").alias("loans"),
+            F.count_if(missed).alias("missed_loans"),
+            total("principal_amount", where=missed).cast("double").alias("missed_principal"),
+            percent(F.count_if(missed), F.count("*")).alias("missed_pct"),
+        )
+        .withColumn("cohort", month_label(F.col("cohort")))
+    )
+
+
 def outstanding_balance(book: Book, through: date = REPORTING_MONTH) -> DataFrame:
-    """Each loan's balance after adding interest and subtracting payments month by month.
+    """`with_balance` for each loan that has an id and a principal and was made by `through`."""
+    loans = (
+        book.select(LOANS, "loan_id", *BALANCE_TERMS)
+        .filter(F.col("loan_id").isNotNull() & (F.col("principal_amount") > 0))
+        .filter(month_of("disbursement_date") <= month_number(through))
+    )
+    return with_balance(book, loans, through).drop(*BALANCE_TERMS)
 
-    Payments are summed per month first, so a loan's row grows with the calendar and not with its
-    number of payments. Those dated before the first month count in it.
+
+def with_balance(book: Book, loans: DataFrame, through: date = REPORTING_MONTH) -> DataFrame:
+    """Add `balance`, `interest_accrued` and `paid_off_month` to loans that have `BALANCE_TERMS`.
+
+    Every month after that of disbursement adds interest and then subtracts its payments; those
+    dated earlier count in the first. An undated loan keeps its principal. Payments are summed per
+    month first, so a loan's row grows with the calendar and not with its number of payments.
     """
     last, first = month_number(through), F.col("first_month")
     entry = F.struct("month", as_double("collected"))
@@ -144,14 +184,10 @@ def outstanding_balance(book: Book, through: date = REPORTING_MONTH) -> DataFram
         .groupBy("loan_id")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("paid"))
     )
-    loans = (
-        book.select(LOANS, "loan_id", "principal_amount", "interest_rate", "disbursement_date")
-        .withColumn("first_month", month_of("disbursement_date") + 1)
-        .filter(F.col("loan_id").isNotNull() & (F.col("principal_amount") > 0) & (first <= last + 1))
-    )
     return (
-        loans.join(monthly, "loan_id", "left")
-        .select("loan_id", F.inline(F.array(_roll_forward(first, last, F.col("paid")))))
+        loans.withColumn("first_month", month_of("disbursement_date") + 1)
+        .join(monthly, "loan_id", "left")
+        .select(*loans.columns, F.inline(F.array(_roll_forward(first, last, F.col("paid")))))
         .withColumn("paid_off_month", month_label(F.col("paid_off_month")))
     )
 

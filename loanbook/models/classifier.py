@@ -2,21 +2,31 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.groups import stack
 from loanbook.operators.reshape import one_row
+from loanbook.session import run_together
+from loanbook.sources.files import passing_folder, replaceable
+from loanbook.sources.scratch import shared_folder
 
 MOST_LEVELS = 200
 LEAST_ROWS_PER_LEVEL = 30
 """Rarer labels get no feature. Like unseen ones, they score as the baseline."""
 
 
+def bounded(sql: str, low: float, high: float) -> str:
+    """SQL that clips an expression, so that one wild value cannot tilt a fit. Null stays null."""
+    return f"if(({sql}) IS NULL, NULL, least(greatest({sql}, {low}), {high}))"
+
+
 @dataclass(frozen=True)
 class Features:
     """`numbers` are SQL expressions that must be finite or null; `labels` are text columns."""
@@ -28,27 +38,26 @@ class Features:
         """The stages that make a `features` vector of any row, whatever is missing in it.
 
         Missing numbers become their training mean. Labels are one-hot encoded without regard to
-        case or white space; only the most frequent reach the model, so its size is bounded.
+        case or outer spaces; only the most frequent reach the model, so its size is bounded.
         """
-        levels = ", ".join(
-            rf"concat('{name}=', lower(regexp_replace({name}, '[\\s\\h]+', '')))"
-            for name in self.labels
-        )
-        means = training.selectExpr(*(f"avg({sql})" for sql in self.numbers.values())).first()
-        filled = ", ".join(
-            f"coalesce(double({sql}), double('{mean or 0}')) AS feature_{name}"
-            for (name, sql), mean in zip(self.numbers.items(), means)
-        )
-        frequent = (
-            training.selectExpr(f"explode(array_compact(array({levels}))) AS level")
+        levels = ", ".join(f"concat_ws('=', '{name}', lower(trim({name})))" for name in self.labels)
+        averages = training.selectExpr(*(f"avg({sql})" for sql in self.numbers.values()))
+        by_frequency = (
+            training.selectExpr(f"explode(array({levels})) AS level")
             .groupBy("level")
             .count()
             .filter(F.col("count") >= LEAST_ROWS_PER_LEVEL)
             .orderBy(F.desc("count"), "level")
-            .take(MOST_LEVELS)
         )
-        vocabulary = sorted(row.level for row in frequent) or [f"{self.labels[0]}="]
-        statement = f"SELECT *, {filled}, array_compact(array({levels})) AS levels FROM __THIS__"
+        means, frequent = run_together(
+            training.sparkSession, averages.first, partial(by_frequency.take, MOST_LEVELS)
+        )
+        filled = ", ".join(
+            f"coalesce(double({sql}), double('{mean or 0}')) AS feature_{name}"
+            for (name, sql), mean in zip(self.numbers.items(), means)
+        )
+        vocabulary = sorted(row.level for row in frequent) or [self.labels[0]]
+        statement = f"SELECT *, {filled}, array({levels}) AS levels FROM __THIS__"
         inputs = [*(f"feature_{name}" for name in self.numbers), "one_hot"]
         return PipelineModel(
             [
@@ -78,6 +87,28 @@ def labelled(examples: DataFrame, outcome: str) -> DataFrame:
     return rows
 
 
+def fit_regression(regression: LogisticRegression, training: DataFrame) -> LogisticRegressionModel:
+    """The fitted model, written and read back to rid it of its training summary.
+
+    The summary holds the session, and in Spark 4.1 a session that has observed metrics, as the
+    cleaning job does, can no longer be sent to the executors along with a model.
+    """
+    spark = training.sparkSession
+    with passing_folder(spark, shared_folder(spark), "regression") as folder:
+        regression.fit(training).save(f"{folder}/model")
+        return LogisticRegressionModel.load(f"{folder}/model")
+
+
+def save(model: PipelineModel, spark: SparkSession, folder: str) -> None:
+    """Write a model, with its feature preparation, to `model` in `folder`."""
+    model.write().overwrite().save(replaceable(spark, f"{folder}/model"))
+
+
+def load(folder: str) -> PipelineModel:
+    """The model that `save` wrote."""
+    return PipelineModel.load(f"{folder}/model")
+
+
 def probability() -> Column:
     """The chance of the positive outcome, in a DataFrame that a classifier has transformed."""
     return vector_to_array(F.col("probability"))[1]

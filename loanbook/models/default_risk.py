@@ -12,14 +12,15 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.functions.risk import AS_OF, has_defaulted
 from loanbook.metrics.discrimination import separation
 from loanbook.metrics.portfolio import STANDING_COLUMNS
-from loanbook.models.classifier import Features, feature_names, labelled, probability
+from loanbook.models import classifier
+from loanbook.models.classifier import Features, bounded, feature_names, labelled, probability
 from loanbook.operators.ordering import cut_into_blocks, number_rows
 from loanbook.operators.reshape import as_rows, one_row, record
 from loanbook.schemas import LOANS, SEQ
@@ -31,12 +32,6 @@ HOLDOUT_EVERY = 5
 GRADES = 10
 LEAST_ROWS_TO_TUNE = 200
 
-
-def bounded(sql: str, low: float, high: float) -> str:
-    """SQL that clips an expression, so that one wild value cannot tilt a fit. Null stays null."""
-    return f"if(({sql}) IS NULL, NULL, least(greatest({sql}, {low}), {high}))"
-
-
 _AGE = bounded(f"datediff(DATE '{AS_OF}', disbursement_date) / 30.4375D", 0, 120)
 _TENOR = bounded("tenor_months", 1, 600)
 
@@ -73,14 +68,15 @@ def _prepared(examples: DataFrame) -> tuple[PipelineModel, DataFrame]:
     return preparation, preparation.transform(training).select("features", "label")
 
 
-def _chain(preparation: PipelineModel, classifier: Model) -> PipelineModel:
-    return PipelineModel([*preparation.stages, classifier])
+def _chain(preparation: PipelineModel, fitted: Model) -> PipelineModel:
+    return PipelineModel([*preparation.stages, fitted])
 
 
 def fit_logistic(examples: DataFrame) -> PipelineModel:
+    """A lightly penalized logistic regression, fitted on the rows that are not held out."""
     preparation, training = _prepared(examples)
     regression = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4)
-    return _chain(preparation, regression.fit(training))
+    return _chain(preparation, classifier.fit_regression(regression, training))
 
 
 def fit_boosted(examples: DataFrame) -> PipelineModel:
@@ -94,15 +90,13 @@ def fit_boosted(examples: DataFrame) -> PipelineModel:
         parallelism=2,
         seed=42,
     )
-    estimator = tuner if training.count() >= LEAST_ROWS_TO_TUNE else trees
-    return _chain(preparation, _best(estimator.fit(training)))
-
-
-def _best(fitted: Model) -> Model:
-    return getattr(fitted, "bestModel", fitted)
+    if training.count() < LEAST_ROWS_TO_TUNE:
+        return _chain(preparation, trees.fit(training))
+    return _chain(preparation, tuner.fit(training).bestModel)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Every loan's `default_probability`, beside its outcome."""
     return model.transform(examples).select(
         SEQ, "loan_id", "holdout", "defaulted", probability().alias("default_probability")
     )
@@ -146,16 +140,12 @@ def save_with_report(model: PipelineModel, examples: DataFrame, folder: str) ->
     """Write `model`, with its preparation, and the CSV files `features` and `holdout_quality`."""
     run_together(
         examples.sparkSession,
-        partial(model.write().overwrite().save, f"{folder}/model"),
+        partial(classifier.save, model, examples.sparkSession, folder),
         lambda: write_report(feature_weights(model, examples), f"{folder}/features"),
         lambda: write_report(holdout_quality(model, examples), f"{folder}/holdout_quality"),
     )
 
 
-def load(folder: str) -> PipelineModel:
-    return PipelineModel.load(f"{folder}/model")
-
-
 def reasons(model: PipelineModel, examples: DataFrame, most: int = 3) -> DataFrame:
     """For each loan, the inputs that raise its risk most under a logistic `model`.
 
@@ -163,38 +153,31 @@ def reasons(model: PipelineModel, examples: DataFrame, most: int = 3) -> DataFra
     all inputs add up to the whole difference. A loan that none raises has one row without reason.
     """
     scored = model.transform(examples)
-    typical = scored.agg(Summarizer.mean(F.col("features"))) if not scored.isEmpty() else None
-    names, weights = feature_names(model), model.stages[-1].coefficients.toArray()
-    means = typical.first()[0].toArray() if typical else weights * 0
-    input_of = {name: source for source, shapes in NUMBERS.items() for name in shapes}
-    terms = {source: ["0D"] for source in INPUTS}
-    for at, name in enumerate(names):
-        source = input_of.get(name, name.partition("=")[0])
-        terms[source].append(f"double('{weights[at]}') * (x[{at}] - double('{means[at]}'))")
     effects = [
-        record(
-            log_odds_added=F.expr(" + ".join(terms[source])),
-            feature=source,
-            feature_value=F.col(source).cast("string"),
-        )
-        for source in INPUTS
+        record(log_odds_added=effect, feature=source, feature_value=F.col(source).cast("string"))
+        for source, effect in _effects(model, scored).items()
     ]
-    raising = F.filter(F.sort_array(F.array(*effects), asc=False), lambda e: e.log_odds_added > 0)
+    strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, most)
+    raises, place = F.col("col.log_odds_added") > 0, F.col("pos") + 1
     return (
         scored.withColumn("x", vector_to_array(F.col("features")))
-        .select(
-            SEQ,
-            "loan_id",
-            probability().alias("default_probability"),
-            F.posexplode_outer(F.slice(raising, 1, most)),
-        )
-        .select(
-            SEQ,
-            "loan_id",
-            "default_probability",
-            (F.col("pos") + 1).alias("reason_no"),
-            "col.feature",
-            "col.feature_value",
-            "col.log_odds_added",
-        )
+        .select(SEQ, "loan_id", probability().alias("default_probability"), strongest.alias("top"))
+        .select(SEQ, "loan_id", "default_probability", F.posexplode("top"))
+        .filter(raises | (place == 1))
+        .withColumn("reason", F.when(raises, F.struct(place.alias("reason_no"), "col.*")))
+        .select(SEQ, "loan_id", "default_probability", "reason.*")
     )
+
+
+def _effects(model: PipelineModel, scored: DataFrame) -> dict[str, Column]:
+    """The log-odds that each input adds, as an expression over the feature array `x`."""
+    weights = model.stages[-1].coefficients.toArray().tolist()
+    means = [0.0] * len(weights)
+    if not scored.isEmpty():
+        means = scored.agg(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
+    input_of = {name: source for source, shapes in NUMBERS.items() for name in shapes}
+    terms = {source: ["0D"] for source in INPUTS}
+    for at, name in enumerate(feature_names(model)):
+        source = input_of.get(name, name.partition("=")[0])
+        terms[source].append(f"double('{weights[at]}') * (x[{at}] - double('{means[at]}'))")
+    return {source: F.expr(" + ".join(parts)) for source, parts in terms.items()}

@@ -16,10 +16,10 @@ from loanbook.book import Book
 from loanbook.functions.dates import month_number, month_of
 from loanbook.functions.numbers import or_zero
 from loanbook.functions.risk import SEVERE_DPD, dpd_bucket, has_defaulted, is_active
-from loanbook.metrics.history import month_ends
-from loanbook.models.classifier import Features, labelled, probability
-from loanbook.models.default_risk import bounded
+from loanbook.models import classifier
+from loanbook.models.classifier import Features, bounded, labelled, probability
 from loanbook.operators.groups import stack
+from loanbook.quality.cleaning import month_ends
 from loanbook.schemas import LOANS
 from loanbook.sources.scratch import stash
 
@@ -85,8 +85,9 @@ def early_warning_scores(
     training = labelled(examples.filter(is_settled), "went_bad")
     preparation = FEATURES.fit(training)
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-    model = PipelineModel([*preparation.stages, regression.fit(preparation.transform(training))])
-    model.write().overwrite().save(f"{folder}/model")
+    fitted = classifier.fit_regression(regression, preparation.transform(training))
+    model = PipelineModel([*preparation.stages, fitted])
+    classifier.save(model, book.spark, folder)
     return model.transform(examples.filter(month == now)).select(
         "loan_id", "days_past_due", "went_bad", probability().alias("risk")
     )

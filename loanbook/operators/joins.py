@@ -50,6 +50,11 @@ class Link:
         copies = parents.withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
         return salted.join(copies, [self.key, SALT], how).drop(SALT)
 
+    def keep_known(self, rows: DataFrame) -> DataFrame:
+        """The child `rows` whose key occurs in the parent table as stored, however often."""
+        keys = self.parents.select(self.key)
+        return self.join(rows, keys if self.parents_are_small else keys.distinct(), "left_semi")
+
     def _slices(self, partitions: int) -> Column:
         """How many slices a row's key is cut into: in proportion to its share, or one."""
         hot = self.hot_keys

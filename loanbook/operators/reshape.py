@@ -25,6 +25,11 @@ def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(*columns)
 
 
+def constants(spark: SparkSession, **values: object) -> DataFrame:
+    """`one_row` of plain Python values."""
+    return one_row(spark, *(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def by_scope(rows: DataFrame, dimension: str, *measures: Column) -> DataFrame:
     """`measures` per non-null value of `dimension` and, in the same pass, over all rows.
 

@@ -8,9 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.operators.ordering import BLOCK, magnitude_block, number_rows
+from loanbook.operators.ordering import BLOCK, magnitude_block
+from loanbook.operators.skew import shuffle_partitions
+from loanbook.sources.scratch import stash
 
 TICKETS = 2**53
+BLOCKS_PER_PARTITION = 16
 
 
 def ticket(row_id: str, seed: int | str) -> Column:
@@ -44,16 +47,26 @@ def sample_strata(
     """From each non-null stratum, exactly `quota(its size)` rows, or all if it has fewer.
 
     Adds `population`, the size of the stratum, and `weight`, the rows that each drawn one stands
-    for.
+    for. A stratum is cut into blocks by ticket, and only the blocks that the quota reaches are
+    sorted, each by itself.
     """
-    rows = rows.filter(F.col(stratum).isNotNull())
-    sizes = rows.groupBy(stratum).agg(F.count(row_id).alias("population"))
-    drawn = F.least(quota(F.col("population")), F.col("population"))
-    blocked = rows.withColumn(BLOCK, magnitude_block(ticket(row_id, seed)))
-    sized_blocks = blocked.select(stratum, BLOCK).distinct().join(sizes, stratum)
-    sized = blocked.join(sized_blocks, [stratum, BLOCK])
+    rows = stash(rows.filter(F.col(stratum).isNotNull()))
+    draw = ticket(row_id, seed)
+    blocks = BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    blocked = rows.withColumn(BLOCK, F.floor(draw / TICKETS * blocks))
+    whole, population = Window.partitionBy(stratum), F.col("population")
+    drawn = F.least(quota(population), population)
+    reached = (
+        blocked.groupBy(stratum, BLOCK)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("population", F.sum("_rows").over(whole))
+        .withColumn("_ahead", F.sum("_rows").over(whole.orderBy(BLOCK)) - F.col("_rows"))
+        .filter(F.col("_ahead") < drawn)
+    )
+    in_block = Window.partitionBy(stratum, BLOCK).orderBy(draw, row_id)
     return (
-        number_rows(sized, [stratum], [ticket(row_id, seed), row_id], "_draw")
-        .filter(F.col("_draw") <= drawn)
-        .select(*rows.columns, "population", (F.col("population") / drawn).alias("weight"))
+        blocked.join(reached, [stratum, BLOCK])
+        .withColumn("_place", F.col("_ahead") + F.row_number().over(in_block))
+        .filter(F.col("_place") <= drawn)
+        .select(*rows.columns, population, (population / drawn).alias("weight"))
     )

@@ -3,6 +3,7 @@
 Both only steer how work is spread. A wrong guess costs time and never changes a result.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,20 +13,30 @@ from pyspark.sql import functions as F
 SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MIN_PARTITIONS = 100
 
+BYTES_PER_UNIT = {unit: 1024**power for power, unit in enumerate(["", *"kmgtp"])}
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which for a scan is the size of its files. Runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
+    return int(number) * BYTES_PER_UNIT[unit]
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows` are within the session's broadcast limit, and so fit any one task."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions a shuffle is cut before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)

@@ -1,18 +1,30 @@
 """Ready-made queries and jobs, each a function `(spark, folder) -> DataFrame`.
 
-`folder` holds the input tables as `<name>.parquet`. A plan that writes takes an `output` folder
-too, and by default makes a fresh one under `spark.checkpoint.dir`.
+`folder` holds the input tables as `<name>.parquet`; the three extracts may be CSV instead. Unless
+a plan says that it works on raw rows, it cleans them first. A plan that writes takes an `output`
+folder too, and by default makes a fresh one under `spark.checkpoint.dir`. On the command line a
+plan's docstring is its help text and its further parameters are its options.
 
 Beside most modules stands one ending in `_sql`. It states the same results a second time, in plain
 DuckDB SQL and with no thought for scale, so that the tests can compare the two.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.quality.audit import AuditedBook
-from loanbook.sources.tables import read_extracts
+from loanbook.schemas import Table
+from loanbook.sources.raw_files import RawFiles, read_extracts
+
+SNAPSHOTS = "loan_snapshots"
+UPDATES = "loan_updates"
+PAYMENTS = "repayment_feed"
 
 
 def open_book(spark: SparkSession, folder: str) -> AuditedBook:
     """The clean view of the raw extracts in `folder`."""
     return AuditedBook(read_extracts(spark, folder))
+
+
+def raw_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """One of the raw extracts in `folder`."""
+    return RawFiles(spark, folder).table(table)

@@ -1,126 +1,253 @@
 """Exposure, collections, schedules, and the book's history and outlook."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import parse_day
+from loanbook.functions.risk import AS_OF, REPORTING_MONTH
 from loanbook.metrics import collections, discrimination, exposure, history, projection, schedule
-from loanbook.plans import open_book
+from loanbook.plans import SNAPSHOTS, open_book, raw_table
 from loanbook.schemas import LOANS
 from loanbook.sources.tables import read_input
 
 
 def loans_with_repaid(spark: SparkSession, folder: str) -> DataFrame:
-    """The loan-level fact table: each loan, its customer's attributes and what was repaid."""
+    """Every loan with its customer's segment and state and the totals of its payments.
+
+    This is the table to start further analysis from: it has one row per loan, so principal can
+    be summed without being counted once for each payment.
+    """
     return exposure.loan_facts(open_book(spark, folder))
 
 
 def customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """What each customer borrowed, has overdue and has paid."""
+    """Each customer's position across all their loans: lent, active, overdue and repaid.
+
+    It is what a collector or credit officer needs before a call. Customers without loans have
+    zeros.
+    """
     return exposure.customer_exposure(open_book(spark, folder))
 
 
 def exposure_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """All borrowers ranked by active exposure, with their cumulative share of the book."""
+    """All borrowers with active exposure, largest first, with their running share of the total.
+
+    It shows how much of the book rides on its top ten, hundred or thousand names.
+    """
     return exposure.exposure_concentration(open_book(spark, folder))
 
 
-def collections_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """For each state's collectors, the 50 severely delinquent loans with the most unpaid."""
-    return exposure.collections_worklist(open_book(spark, folder))
+def collections_worklist(spark: SparkSession, folder: str, per_state: int = 50) -> DataFrame:
+    """For each state, the `per_state` loans that its collectors should chase first.
+
+    Those are the active loans over 90 days past due with the most principal not yet paid back.
+    """
+    return exposure.collections_worklist(open_book(spark, folder), per_state)
+
+
+def cross_default_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Active loans that look sound although their borrower has defaulted on another.
+
+    The other loan is written off, or active and over 90 days past due. Figures by loan hide this
+    risk until the borrower stops paying these too.
+    """
+    return exposure.cross_default_watchlist(open_book(spark, folder))
+
 
+def derive_loan_status(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each loan's status as the write-off rule would have it, beside the stored one.
 
-def derive_loan_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Each loan's status by the write-off rule, beside the stored one."""
-    return exposure.status_check(open_book(spark, folder))
+    An open loan is due for write-off above 180 days past due, so `status_differs` finds both
+    overdue write-offs and misspelt statuses. `overdue_since` counts back from `as_of`.
+    """
+    return exposure.status_check(open_book(spark, folder), as_of)
 
 
 def vintage_delinquency(spark: SparkSession, folder: str) -> DataFrame:
-    """Today's delinquency and write-offs by month of disbursement."""
+    """Today's delinquency and write-off rates for each month in which loans were made.
+
+    Older cohorts have had longer to go bad; `vintage_curves` compares them at equal age.
+    """
     return exposure.vintage_delinquency(open_book(spark, folder))
 
 
+def first_payment_defaults(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, grace_days: int = 30
+) -> DataFrame:
+    """Per cohort and loan type, the loans that missed their very first instalment.
+
+    A loan has missed it if nothing was paid by `grace_days` after it fell due. That points to
+    fraud or loose underwriting, months before a cohort's write-offs would.
+    """
+    return schedule.first_payment_defaults(open_book(spark, folder), as_of, grace_days)
+
+
 def score_discrimination(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the credit score separates defaulted loans from the others."""
+    """Whether the credit score still tells bad loans from good ones, overall and by segment.
+
+    A bad loan is written off or over 90 days past due. `auc` is 0.5 for a useless score and 1 for
+    a perfect one; `ks` is the widest gap between the two groups' distributions. Both are exact.
+    """
     return discrimination.score_discrimination(open_book(spark, folder))
 
 
 def collections_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Each segment's monthly collections, with growth and a trailing three-month total."""
+    """Each segment's collections by month, with growth, a trailing quarter and a running total.
+
+    Comparisons go by the calendar, so a month without payments counts as zero.
+    """
     return collections.collections_trend(open_book(spark, folder))
 
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's collections with one column per payment method."""
+    """Each month's collections with one column per payment method, to follow channel shifts.
+
+    Case and outer spaces of a method are ignored. What is still unknown goes under `other`.
+    """
     return collections.payment_method_mix(open_book(spark, folder))
 
 
 def repayment_running_total(spark: SparkSession, folder: str) -> DataFrame:
-    """Every loan's statement: its payments in order, with the running total."""
+    """Every loan's statement: its payments by date, undated ones last.
+
+    Each line has the total paid so far, the principal that this leaves, and the days since the
+    line before. The statement of a pooled loan may be as long as it likes.
+    """
     return collections.loan_statements(open_book(spark, folder))
 
 
-def recovery_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each cohort's principal has come back, month by month."""
-    return collections.recovery_curves(open_book(spark, folder))
+def recovery_curves(spark: SparkSession, folder: str, through: date = REPORTING_MONTH) -> DataFrame:
+    """The share of each cohort's principal that has come back at each age in months.
+
+    The curves have no gaps up to the month `through`, so cohorts can be laid over each other.
+    """
+    return collections.recovery_curves(open_book(spark, folder), through)
 
 
 def expand_instalments(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the raw loan extract as its monthly, interest-free instalments."""
-    loans = read_input(spark, folder, "loans_raw")
+    """Every raw loan row as equal, interest-free monthly instalments with their due dates.
+
+    The extracts hold no schedule, so this stands in for one. Rows without a principal or a
+    believable tenor have none.
+    """
+    loans = raw_table(spark, folder, LOANS)
     return schedule.expand_instalments(loans.withColumn(LOANS.date, parse_day(F.col(LOANS.date))))
 
 
-def collection_efficiency(spark: SparkSession, folder: str) -> DataFrame:
-    """What was collected against what fell due, per month and loan type."""
-    return schedule.collection_efficiency(open_book(spark, folder))
+def collection_efficiency(
+    spark: SparkSession, folder: str, through: date = REPORTING_MONTH
+) -> DataFrame:
+    """Collections as a percentage of the instalments due, per month and loan type.
+
+    Unlike collections alone, it does not rise just because the book grows. Arrears that are
+    caught up and early payments can take it above 100.
+    """
+    return schedule.collection_efficiency(open_book(spark, folder), through)
+
 
+def arrears_from_payments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each active loan's arrears and days past due as its schedule and payments imply them.
 
-def arrears_from_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrears and days past due recomputed from payments, as a check on the stored figure."""
-    return schedule.arrears_from_payments(open_book(spark, folder))
+    All other figures trust the loan system's days past due. Here it stands beside one that is
+    worked out independently, with money settling the oldest instalment first.
+    """
+    return schedule.arrears_from_payments(open_book(spark, folder), as_of)
 
 
-def outstanding_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Each loan's balance after accruing interest and applying payments month by month."""
-    return schedule.outstanding_balance(open_book(spark, folder))
+def outstanding_balance(
+    spark: SparkSession, folder: str, through: date = REPORTING_MONTH
+) -> DataFrame:
+    """What each loan still owes at the end of the month `through`.
+
+    The extract has only the amount lent. From there each month adds interest and takes off its
+    payments, until nothing is left.
+    """
+    return schedule.outstanding_balance(open_book(spark, folder), through)
 
 
 def delinquency_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether delinquency is getting better or worse in each segment, month by month."""
+    """Each segment's delinquency rate at every month end, from the snapshots.
+
+    `change_points` compares it with the month before; above zero it is getting worse.
+    """
     return history.delinquency_trend(open_book(spark, folder), _snapshots(spark, folder))
 
 
 def roll_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How loans move between buckets, closure and write-off from one month end to the next."""
+    """Where the loans of each standing were a month later, in numbers and in percent.
+
+    A standing is a bucket, 'Closed' or 'Written Off'. Rising rolls into worse buckets are the
+    first sign of losses to come. Only snapshots of consecutive months are paired.
+    """
     return history.roll_rates(_snapshots(spark, folder))
 
 
 def vintage_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """How each cohort goes bad as its loans age."""
+    """The share of each cohort that has ever gone bad, at each age in months.
+
+    A loan stays counted once it has been written off or over 90 days past due, even if it
+    recovers. A curve above those of earlier cohorts means that lending has become riskier.
+    """
     return history.vintage_curves(open_book(spark, folder), _snapshots(spark, folder))
 
 
 def delinquency_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """Each unbroken stretch of months in which a loan was overdue, and how it ended."""
+    """Each run of consecutive month ends at which a loan was overdue, and how it ended.
+
+    It tells a borrower who slips once from one who slips again and again. The outcome is cured,
+    closed, written_off, or unknown while the spell is open or the next snapshot is unusable.
+    """
     return history.delinquency_spells(_snapshots(spark, folder))
 
 
+def cure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how fast overdue loans get back to current, by the worst bucket reached.
+
+    It shows up to which point reminders still pay, and from where recovery should take over.
+    """
+    return history.cure_rates(_snapshots(spark, folder))
+
+
 def collections_by_prior_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    """Collections by how overdue the loan last was, or whether it had been written off."""
+    """Each month's collections by where the loan stood at its last snapshot before paying.
+
+    That separates money that came by itself from money won back from overdue and written-off
+    loans.
+    """
     book = open_book(spark, folder)
     return history.collections_by_prior_standing(book, _snapshots(spark, folder))
 
 
-def roll_rate_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """The active book twelve months ahead under the observed roll rates."""
-    return projection.roll_rate_projection(open_book(spark, folder), _snapshots(spark, folder))
+def roll_rate_projection(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Where today's active loans will stand in each of the next `months`.
+
+    It assumes that they keep rolling as loans have so far, and that none is added or paid down.
+    """
+    book = open_book(spark, folder)
+    return projection.roll_rate_projection(book, _snapshots(spark, folder), months)
 
 
 def lifetime_write_off_risk(spark: SparkSession, folder: str) -> DataFrame:
-    """The chance that an active loan is ever written off, per loan type and bucket."""
+    """Per loan type and bucket, the chance of ending written off, and the principal at stake.
+
+    Each type's own roll rates are followed for as long as any loan still moves.
+    """
     return projection.lifetime_write_off_risk(open_book(spark, folder), _snapshots(spark, folder))
 
 
+def expected_credit_loss(
+    spark: SparkSession, folder: str, through: date = REPORTING_MONTH, loss_share: float = 1.0
+) -> DataFrame:
+    """The loss to provide for on active loans, per loan type and bucket.
+
+    It is the balance still owed, times the lifetime chance of write-off, times `loss_share`, the
+    part of a written-off balance that never comes back. Nothing is discounted.
+    """
+    book, snapshots = open_book(spark, folder), _snapshots(spark, folder)
+    return projection.expected_credit_loss(book, snapshots, through, loss_share)
+
+
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "loan_snapshots")
+    return read_input(spark, folder, SNAPSHOTS)

@@ -2,6 +2,7 @@
 
 from loanbook.plans.book_sql import (
     ACTIVE,
+    BUCKET,
     OVERDUE,
     SNAPSHOTS,
     day,
@@ -52,6 +53,15 @@ COLLECTIONS_WORKLIST = over_book("""
     FROM active WHERE loan_id IS NOT NULL AND days_past_due > 90 QUALIFY position <= 50
 """)
 
+CROSS_DEFAULT_WATCHLIST = over_book("""
+    SELECT a.ingest_seq, a.loan_id, a.customer_id, a.principal_amount, a.days_past_due,
+        count(*) AS defaulted_loans, sum(other.principal_amount)::DOUBLE AS defaulted_principal
+    FROM active a JOIN loans other ON other.customer_id = a.customer_id
+    WHERE coalesce(a.days_past_due, 0) <= 90 AND (other.loan_status = 'Written Off'
+        OR other.loan_status = 'Active' AND other.days_past_due > 90)
+    GROUP BY ALL
+""")
+
 DERIVE_LOAN_STATUS = over_book("""
     SELECT ingest_seq, loan_id, days_past_due, loan_status,
         CASE WHEN loan_status = 'Closed' THEN 'Closed' WHEN days_past_due > 180 THEN 'Written Off'
@@ -74,6 +84,24 @@ VINTAGE_DELINQUENCY = over_book(f"""
     FROM loans GROUP BY 1
 """)
 
+FIRST_PAYMENT_DEFAULTS = over_book(f"""
+    WITH judged AS (
+        SELECT *, NOT EXISTS (
+            FROM repayments r
+            WHERE r.loan_id = l.loan_id AND amount_paid > 0 AND payment_date <= l.deadline
+        ) AS missed
+        FROM (
+            SELECT *, disbursement_date + INTERVAL 1 MONTH + INTERVAL 30 DAYS AS deadline FROM loans
+        ) l
+        WHERE loan_id IS NOT NULL AND deadline < DATE '2026-07-01'
+    )
+    SELECT {month("disbursement_date")} AS cohort, loan_type, count(*) AS loans,
+        count(*) FILTER (missed) AS missed_loans,
+        {money("principal_amount", "missed")} AS missed_principal,
+        {pct("missed_loans", "count(*)")} AS missed_pct
+    FROM judged GROUP BY 1, 2
+""")
+
 _BAD = "(loan_status = 'Written Off' OR days_past_due > 90) IS TRUE"
 
 SCORE_DISCRIMINATION = over_book(f"""
@@ -86,8 +114,8 @@ SCORE_DISCRIMINATION = over_book(f"""
     ranked AS (
         SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
             count(*) FILTER (bad) OVER rising / nullif(count(*) FILTER (bad) OVER whole, 0)
-            - count(*) FILTER (NOT bad) OVER rising / nullif(count(*) FILTER (NOT bad) OVER whole, 0)
-                AS gap
+            - count(*) FILTER (NOT bad) OVER rising
+                / nullif(count(*) FILTER (NOT bad) OVER whole, 0) AS gap
         FROM scoped
         WINDOW whole AS (PARTITION BY scope, segment), rising AS (whole ORDER BY credit_score)
     )
@@ -169,7 +197,9 @@ def _schedule(loans: str) -> str:
 
 
 EXPAND_INSTALMENTS = f"""
-    WITH dated AS (SELECT * REPLACE ({day("disbursement_date")} AS disbursement_date) FROM loans_raw)
+    WITH dated AS (
+        SELECT * REPLACE ({day("disbursement_date")} AS disbursement_date) FROM loans_raw
+    )
     SELECT ingest_seq, loan_id, instalment_no, due_date, instalment FROM ({_schedule("dated")})
 """
 
@@ -307,6 +337,16 @@ DELINQUENCY_SPELLS = over_book(
     SNAPSHOTS,
 )
 
+CURE_RATES = f"""
+    SELECT {BUCKET} AS worst_bucket, count(*) AS spells,
+        count(*) FILTER (outcome = 'cured') AS cured,
+        count(*) FILTER (outcome = 'closed') AS closed,
+        count(*) FILTER (outcome = 'written_off') AS written_off,
+        {pct("cured", "cured + closed + written_off")} AS cure_rate_pct,
+        avg(months) FILTER (outcome = 'cured') AS avg_months_to_cure
+    FROM (SELECT *, peak_dpd AS days_past_due FROM ({DELINQUENCY_SPELLS})) GROUP BY 1
+"""
+
 COLLECTIONS_BY_PRIOR_BUCKET = over_book(
     f"""
     SELECT {month("payment_date")} AS month,

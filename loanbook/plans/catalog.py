@@ -30,4 +30,9 @@ def plans_of(area: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def options_of(plan: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """The parameters that a plan takes after the session and the input folder."""
+    return list(inspect.signature(plan).parameters.values())[2:]
+
+
 PLANS = {name: plan for area in AREAS for name, plan in plans_of(area).items()}

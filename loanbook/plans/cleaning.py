@@ -1,93 +1,188 @@
 """Cleaning, its audit trail, and checks on data quality."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.functions.risk import AS_OF
 from loanbook.jobs import clean
 from loanbook.operators.groups import stack
-from loanbook.plans import open_book
-from loanbook.quality import anomalies, audit, profile
+from loanbook.plans import PAYMENTS, SNAPSHOTS, UPDATES, open_book, raw_table
+from loanbook.quality import anomalies, audit, monitoring, profile
 from loanbook.schemas import LOANS, TABLES
 from loanbook.sources.csv_lines import parse_lines
-from loanbook.sources.raw_files import RawFiles
+from loanbook.sources.raw_files import RawFiles, read_extracts
 from loanbook.sources.scratch import work_folder
-from loanbook.sources.tables import read_extracts, read_input
+from loanbook.sources.tables import read_input
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per customer, with missing scores imputed, scores clipped and dates parsed."""
+    """One row per customer, with a usable score and a typed date.
+
+    The earliest row of an id stands, whatever later ones say. A missing score takes the exact
+    median of the known ones, and all are then held within 300 to 900. An unreadable onboarding
+    date is blanked, because the customer's loans must not be lost over it.
+    """
     return open_book(spark, folder).customers
 
 
 def clean_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per loan that has a customer and a principal, with its terms repaired."""
+    """One row per loan that has a customer and a principal, with its terms repaired.
+
+    The earliest row of an id stands or falls alone; a later one never steps in. Rates lose their
+    minus sign, a missing tenor takes the median, unreadable dates are blanked and negative days
+    past due become 0. Unknown days past due stay unknown, so that they do not pass for current.
+    """
     return open_book(spark, folder).loans
 
 
 def clean_repayments(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per payment that has a clean loan and an amount, with sign and date repaired."""
+    """One row per payment that has a clean loan and an amount, with sign and date repaired.
+
+    Payments go with the loans that cleaning drops, so recovery never counts money against
+    principal that is not in the book. A payment with an unreadable date stays, undated.
+    """
     return open_book(spark, folder).repayments
 
 
-def clean_portfolio(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the clean tables and the quality report as CSV; count the rows before and after."""
-    raw = RawFiles(spark, folder).read()
-    return clean.clean_portfolio(raw, output or work_folder(spark, "clean"))
+def clean_portfolio(
+    spark: SparkSession, folder: str, output: str | None = None, approximate_medians: bool = False
+) -> DataFrame:
+    """Clean all three extracts and write them, with the quality report, as CSV.
+
+    A rerun replaces the files. The result gives each table's rows as delivered and as counted in
+    the written files. `approximate_medians` fills gaps from a sketch instead of the exact median.
+    """
+    raw, output = RawFiles(spark, folder).read(), output or work_folder(spark, "clean")
+    return clean.clean_portfolio(raw, output, approximate=approximate_medians)
 
 
 def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write and return how many rows each of the sixteen cleaning rules affected."""
-    book = open_book(spark, folder)
-    return clean.write_quality_report(book, output or work_folder(spark, "quality"))
+    """Write and return how many rows each of the sixteen cleaning rules affected.
+
+    It shows whether a delivery is worse than usual, and in what way. A rule sees only the rows
+    that earlier rules kept, so a removed row counts once and a repaired one may count often.
+    """
+    output = output or work_folder(spark, "quality")
+    clean.write_quality_report(audit.quality_report(open_book(spark, folder)), output)
+    return clean.read_quality_report(spark, output)
 
 
 def row_audit_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Log every raw row that a rule touches, and quarantine the removed ones."""
-    return clean.write_row_audit(read_extracts(spark, folder), output or work_folder(spark, "audit"))
+    """Log every raw row that a rule removed, corrected or flagged.
+
+    This is the detail behind the quality report, for tracing one record. Removed rows are also
+    kept whole under `quarantine`, so that they can be repaired at the source.
+    """
+    return clean.write_row_audit(open_book(spark, folder), output or work_folder(spark, "audit"))
 
 
 def cleaning_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """How much principal and how much paid money each cleaning step moved."""
+    """How much principal and how much paid money each cleaning step moved.
+
+    It explains to an accountant why the clean totals differ from the source system's: the raw
+    total, less duplicates and orphans, plus turned signs, is the clean total.
+    """
     return audit.reconciliation(open_book(spark, folder))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The loan lines of a CSV delivery as typed columns, with broken lines flagged."""
+    """The loan lines of a CSV delivery as typed columns, with broken lines flagged.
+
+    Every data line of `csv_lines` gives a row. One that cannot be trusted has no values, only a
+    `reject_reason`: 'shape' for bad quoting or a wrong field count, 'number' for a bad number.
+    """
     parsed = parse_lines(read_input(spark, folder, "csv_lines"), LOANS)
     return parsed.select("line_id", *LOANS.fields, "reject_reason")
 
 
 def clean_csv_book(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse and clean a whole book delivered as CSV lines, and account for every line."""
+    """Parse and clean a whole book delivered as CSV lines, such as an acquired lender's.
+
+    It writes the clean tables, their quality report, and the rejected lines with file and line
+    number. The result says for each table how many lines were rejected, removed and kept.
+    """
     lines = read_input(spark, folder, "csv_lines")
     return clean.clean_csv_book(lines, output or work_folder(spark, "intake"))
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation counts, range and exact median of every numeric raw column."""
+    """A first look at each numeric column, over all raw rows.
+
+    It counts missing, negative, zero, out-of-range and distinct values, and gives the least, the
+    greatest and the exact median, so that a changed unit or sign shows before cleaning hides it.
+    """
     return profile.numeric_profile(read_extracts(spark, folder))
 
 
 def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Repeated ids in the raw tables, and the columns in which their rows disagree."""
+    """Repeated ids in the raw tables, and the columns in which their rows disagree.
+
+    Dropping an identical copy loses nothing. Where an id has several `versions`, keeping the
+    first was a choice, and someone may want to check it.
+    """
     return profile.duplicate_conflicts(read_extracts(spark, folder))
 
 
 def strict_date_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each raw table would pass a load that refuses unreadable dates."""
-    raw = read_extracts(spark, folder)
-    return stack(profile.date_gate(raw[table], table) for table in TABLES)
+    """Whether each raw table would pass a load that refuses unreadable dates.
+
+    Missing dates pass. The first bad text is shown, which usually tells what layout the sender
+    has slipped into. The load itself is `loanbook clean --strict-dates`.
+    """
+    return stack(profile.date_gate(raw_table(spark, folder, table), table) for table in TABLES)
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The missing parents of orphan loans and payments, with cause and money at stake."""
+    """The missing parents of orphan loans and payments, with the rows and money behind each.
+
+    `cause` says where to look: the key is null, cleaning removed the parent, the id matches but
+    for case or outer spaces, or nothing like it is known.
+    """
     return anomalies.orphan_keys(open_book(spark, folder))
 
 
-def timeline_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean loans and payments whose dates cannot be right."""
-    return anomalies.timeline_violations(open_book(spark, folder))
+def timeline_violations(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Clean loans and payments whose dates are readable but cannot be right.
+
+    Those are loans older than their customer, payments older than their loan, and either dated
+    after `as_of`. `days_off` near a multiple of 365 points to a mistyped year.
+    """
+    return anomalies.timeline_violations(open_book(spark, folder), as_of)
 
 
 def suspected_double_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments that look posted twice under different transaction ids."""
+    """Payments that repeat an earlier one's loan, day, amount and method under another id.
+
+    Cleaning cannot tell them from real payments, so they stay in the book and may inflate
+    collections. Each is listed with the id of the first of its kind.
+    """
     return anomalies.suspected_double_postings(open_book(spark, folder))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw labels that differ from a more frequent spelling only in case or outer spaces.
+
+    Every figure compares labels exactly, so a loan marked 'active' is not counted as active and
+    'retail' is a segment of its own. This is the list to have corrected at the source.
+    """
+    return monitoring.label_variants(read_extracts(spark, folder))
+
+
+def snapshot_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end snapshots that do not follow from the loan's previous one.
+
+    Months may be missing, days past due may have grown by more than the days that passed, or an
+    ended loan may be active again. All three distort roll rates and what is built on them.
+    """
+    return monitoring.snapshot_anomalies(read_input(spark, folder, SNAPSHOTS))
+
+
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """For each feed and day, the messages sent, their repeats, and how many came late.
+
+    A message is late if it is sent on a later day than the change or payment that it reports.
+    That tells how long a day's figures should be treated as provisional.
+    """
+    updates, payments = (read_input(spark, folder, name) for name in (UPDATES, PAYMENTS))
+    return monitoring.feed_health(updates, payments)

@@ -1,7 +1,9 @@
 """The results of `cleaning` in DuckDB SQL."""
 
-from loanbook.plans.book_sql import day, first_per, known, money, over_book
-from loanbook.schemas import LOANS, REPAYMENTS, TABLES, Table
+from string import ascii_lowercase, ascii_uppercase
+
+from loanbook.plans.book_sql import SNAPSHOTS, day, first_per, known, money, over_book
+from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, TABLES, Table
 
 CLEAN_CUSTOMERS = over_book("FROM customers")
 CLEAN_LOANS = over_book("FROM loans")
@@ -33,42 +35,41 @@ def _unfunded(table: Table) -> str:
     )
 
 
+def _turned(table: Table) -> str:
+    return f"kept_{table.name} WHERE {table.money} < 0 AND {table is REPAYMENTS}"
+
+
 # For each table, its rules in order and the rows that each hits.
-_HITS = dict(
-    zip(
-        TABLES,
-        (
-            {
-                "duplicate_customer_id_removed": _duplicates(TABLES[0]),
-                "missing_credit_score_imputed_with_median": (
-                    f"imputed WHERE {known('credit_score')} IS NULL"
-                ),
-                "credit_score_out_of_range_clipped": "imputed WHERE score < 300 OR score > 900",
-                "invalid_onboarding_date": "customers WHERE onboarding_date IS NULL",
-            },
-            {
-                "duplicate_loan_id_removed": _duplicates(LOANS),
-                "orphan_loans_no_matching_customer_removed": _orphans(LOANS),
-                "null_principal_amount_removed": _unfunded(LOANS),
-                "negative_interest_rate_corrected_to_absolute": "kept_loans WHERE interest_rate < 0",
-                "missing_tenor_months_imputed_with_median": (
-                    f"kept_loans WHERE {known('tenor_months')} IS NULL"
-                ),
-                "invalid_disbursement_date": "loans WHERE disbursement_date IS NULL",
-                "unrecognized_loan_status": (
-                    "loans WHERE coalesce(loan_status, '') NOT IN ('Active', 'Closed', 'Written Off')"
-                ),
-            },
-            {
-                "duplicate_transaction_id_removed": _duplicates(REPAYMENTS),
-                "orphan_repayments_no_matching_loan_removed": _orphans(REPAYMENTS),
-                "null_amount_paid_removed": _unfunded(REPAYMENTS),
-                "negative_amount_paid_corrected_to_absolute": "kept_repayments WHERE amount_paid < 0",
-                "invalid_payment_date": "repayments WHERE payment_date IS NULL",
-            },
+_HITS = {
+    CUSTOMERS: {
+        "duplicate_customer_id_removed": _duplicates(CUSTOMERS),
+        "missing_credit_score_imputed_with_median": (
+            f"imputed WHERE {known('credit_score')} IS NULL"
         ),
-    )
-)
+        "credit_score_out_of_range_clipped": "imputed WHERE score < 300 OR score > 900",
+        "invalid_onboarding_date": "customers WHERE onboarding_date IS NULL",
+    },
+    LOANS: {
+        "duplicate_loan_id_removed": _duplicates(LOANS),
+        "orphan_loans_no_matching_customer_removed": _orphans(LOANS),
+        "null_principal_amount_removed": _unfunded(LOANS),
+        "negative_interest_rate_corrected_to_absolute": "kept_loans WHERE interest_rate < 0",
+        "missing_tenor_months_imputed_with_median": (
+            f"kept_loans WHERE {known('tenor_months')} IS NULL"
+        ),
+        "invalid_disbursement_date": "loans WHERE disbursement_date IS NULL",
+        "unrecognized_loan_status": (
+            "loans WHERE coalesce(loan_status, '') NOT IN ('Active', 'Closed', 'Written Off')"
+        ),
+    },
+    REPAYMENTS: {
+        "duplicate_transaction_id_removed": _duplicates(REPAYMENTS),
+        "orphan_repayments_no_matching_loan_removed": _orphans(REPAYMENTS),
+        "null_amount_paid_removed": _unfunded(REPAYMENTS),
+        "negative_amount_paid_corrected_to_absolute": "kept_repayments WHERE amount_paid < 0",
+        "invalid_payment_date": "repayments WHERE payment_date IS NULL",
+    },
+}
 _REPORTED = [(table, rule, rows) for table, hits in _HITS.items() for rule, rows in hits.items()]
 _FLOORED = (LOANS, "negative_days_past_due_floored", "kept_loans WHERE days_past_due < 0")
 
@@ -103,7 +104,7 @@ CLEANING_RECONCILIATION = over_book(
             ("duplicate", _duplicates(t), t.money),
             ("orphan", _orphans(t), t.money),
             ("null_money", _unfunded(t), t.money),
-            ("sign_fix", f"kept_{t.name} WHERE {t.money} < 0 AND {t is REPAYMENTS}", f"-2 * {t.money}"),
+            ("sign_fix", _turned(t), f"-2 * {t.money}"),
             ("clean", t.name, t.money),
         )
     )
@@ -233,7 +234,7 @@ STRICT_DATE_GATE = " UNION ALL ".join(
 
 
 def folded(text: str) -> str:
-    return f"translate(trim({text}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    return f"translate(trim({text}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
 ORPHAN_KEYS = over_book(
@@ -278,3 +279,49 @@ SUSPECTED_DOUBLE_POSTINGS = over_book("""
     WINDOW alike AS (PARTITION BY loan_id, payment_date, amount_paid, payment_method)
     QUALIFY row_number() OVER (alike ORDER BY ingest_seq) > 1
 """)
+
+LABEL_VARIANTS = f"""
+    WITH labels(column_name, label) AS (
+        SELECT 'segment', segment FROM customers_raw
+        UNION ALL SELECT 'state', state FROM customers_raw
+        UNION ALL SELECT 'loan_type', loan_type FROM loans_raw
+        UNION ALL SELECT 'loan_status', loan_status FROM loans_raw
+        UNION ALL SELECT 'payment_method', payment_method FROM repayments_raw
+    )
+    SELECT *, first_value(label) OVER spellings AS usual_label,
+        first_value(row_count) OVER spellings AS usual_row_count
+    FROM (SELECT *, count(*) AS row_count FROM labels WHERE label IS NOT NULL GROUP BY ALL)
+    WINDOW spellings AS (PARTITION BY column_name, {folded("label")} ORDER BY row_count DESC, label)
+    QUALIFY label <> usual_label
+"""
+
+SNAPSHOT_ANOMALIES = over_book(
+    " UNION ALL ".join(
+        f"""SELECT b.loan_id, b.snapshot_date, '{anomaly}' AS anomaly,
+            a.snapshot_date AS previous_date, a.days_past_due AS previous_dpd, b.days_past_due
+        FROM snapshots b JOIN snapshots a ON a.loan_id = b.loan_id
+        WHERE {condition} AND a.period = (
+            SELECT max(period) FROM snapshots WHERE loan_id = b.loan_id AND period < b.period
+        )"""
+        for anomaly, condition in {
+            "months_missing": "a.period + INTERVAL 1 MONTH < b.period",
+            "aged_too_fast": (
+                "b.snapshot_date - b.days_past_due < a.snapshot_date - a.days_past_due"
+            ),
+            "reopened": "a.standing IN ('Closed', 'Written Off') AND b.loan_status = 'Active'",
+        }.items()
+    ),
+    SNAPSHOTS,
+)
+
+FEED_HEALTH = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, sent_at::DATE AS delivery_date,
+        count(DISTINCT message_id) AS messages, count(*) - count(DISTINCT message_id) AS repeats,
+        count(DISTINCT message_id) FILTER (happened < sent_at::DATE) AS late_messages,
+        greatest(max(sent_at::DATE - happened), 0)::INT AS longest_delay_days
+    FROM (SELECT *, {happened} AS happened FROM {feed}) GROUP BY ALL"""
+    for feed, happened in (
+        ("loan_updates", "changed_at::DATE"),
+        ("repayment_feed", day("payment_date")),
+    )
+)

@@ -4,35 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.metrics import estimates
 from loanbook.plans import open_book
+from loanbook.sources.raw_files import read_extracts
 from loanbook.sources.scratch import work_folder
-from loanbook.sources.tables import read_extracts
+from loanbook.sources.tables import write_parquet
 
 
 def approx_median_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill values for missing scores and tenors, within 0.01% in rank of the median."""
+    """The values that `loanbook clean --approximate-medians` fills scores and tenors with.
+
+    Each is within 0.01% in rank of the exact median and takes one pass to find.
+    """
     return estimates.fill_values(open_book(spark, folder))
 
 
 def approx_payment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The median, 90th and 99th percentile of payments per loan type and month."""
+    """The median, 90th and 99th percentile of payments per loan type and month.
+
+    A few mistyped amounts move a mean but not these. Each is within 0.05% in rank.
+    """
     return estimates.payment_quantiles(open_book(spark, folder))
 
 
 def approx_loans_touched(spark: SparkSession, folder: str) -> DataFrame:
-    """How many distinct loans paid in each month, each trailing quarter and to date."""
+    """How many different loans paid in each month, in its trailing quarter, and up to then.
+
+    Distinct counts do not add up over months, but their sketches do, to about 1%.
+    """
     return estimates.loans_touched(open_book(spark, folder))
 
 
 def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The loans and customers that hold an outsized share of the raw rows."""
+    """The loans with very many raw payments, and the customers with very many raw loans.
+
+    These are usually pools or suspense accounts, not borrowers, and they distort averages. All
+    with 0.2% of their table's rows are listed, and none with less than 0.1%.
+    """
     return estimates.heavy_accounts(read_extracts(spark, folder))
 
 
 def approx_delinquency_preview(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Store a stratified sample of active loans, and estimate delinquency per segment from it."""
-    path = f"{output or work_folder(spark, 'preview')}/sample"
+    """Store a weighted sample of active loans, and estimate delinquency per segment from it.
+
+    The sample takes a tenth of each segment but at least 200 loans, so that a dashboard can
+    answer quickly from it without small segments getting lost.
+    """
     sample = estimates.preview_sample(open_book(spark, folder))
-    sample.write.parquet(path, mode="overwrite")
-    return estimates.delinquency_preview(spark.read.schema(sample.schema).parquet(path))
+    stored = write_parquet(sample, f"{output or work_folder(spark, 'preview')}/sample")
+    return estimates.delinquency_preview(stored)

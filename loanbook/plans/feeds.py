@@ -1,18 +1,23 @@
 """Tables that the two feeds keep current, by daily deliveries or as streams.
 
-Run one again with the same `output` to take in only what has arrived since.
+Run one again with the same `output` to take in only what has arrived since, also after a crash.
+Messages may come twice, late or out of order; the table ends up the same.
+
+The daily plans apply the deliveries up to the day `through`, by default all. The streaming ones
+stop when they have caught up, unless `every` names an interval, such as "1 minute", to go on at.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.functions.risk import AS_OF
 from loanbook.incremental import timeline
 from loanbook.incremental.loans import LoanTable, loans_from_feed
 from loanbook.incremental.maintained import deliver
 from loanbook.incremental.orphans import OrphanQuarantine
 from loanbook.incremental.payments import FeedPayments, Ledger, MonthlyCollections
-from loanbook.plans import open_book
+from loanbook.plans import PAYMENTS, UPDATES, open_book
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input, stream_input
 from loanbook.streaming import catch_up, each_message_once
@@ -20,106 +25,159 @@ from loanbook.streaming.bursts import PaymentBursts, payment_slots
 from loanbook.streaming.follow_up import OverdueFollowUp, notices_and_payments
 from loanbook.streaming.totals import BucketExposure, DailyCollections, QualityMonitor
 
-UPDATES = "loan_updates"
-PAYMENTS = "repayment_feed"
 
+def upsert_loans(
+    spark: SparkSession, folder: str, output: str | None = None, through: date | None = None
+) -> DataFrame:
+    """Keep the loan table current between extracts by merging in the change feed.
 
-def upsert_loans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge inserts, changes and deletions from the change feed into the stored loan table."""
+    A loan's newest change replaces or deletes it, whenever that arrives. Messages without a loan
+    id, a known customer or a principal change nothing and are kept aside with the reason.
+    """
     table = LoanTable(open_book(spark, folder), output or work_folder(spark, "loans"))
-    return deliver(table, read_input(spark, folder, UPDATES))
+    return deliver(table, read_input(spark, folder, UPDATES), through=through)
 
 
-def append_repayments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Add the feed's new, valid transactions to the stored payment ledger."""
+def append_repayments(
+    spark: SparkSession, folder: str, output: str | None = None, through: date | None = None
+) -> DataFrame:
+    """Keep the payment ledger current between extracts by adding the feed's new transactions.
+
+    They pass the same five rules as the extract, whose counts are logged for each run. An id
+    that the extract has used, even on a row that cleaning removed, is never booked again.
+    """
     table = Ledger(open_book(spark, folder), output or work_folder(spark, "ledger"))
-    return deliver(table, read_input(spark, folder, PAYMENTS))
+    return deliver(table, read_input(spark, folder, PAYMENTS), through=through)
 
 
-def loan_version_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Keep each loan's principal, rate, days past due and status as versions in time."""
+def loan_version_history(
+    spark: SparkSession, folder: str, output: str | None = None, through: date | None = None
+) -> DataFrame:
+    """Record from when to when each loan had which principal, rate, days past due and status.
+
+    With it a loan can be looked up as it stood at any moment. A version starts only when one of
+    the four changes, and a late message corrects the versions around it.
+    """
     book = open_book(spark, folder)
     table = timeline.VersionHistory(book, output or work_folder(spark, "versions"))
-    return deliver(table, read_input(spark, folder, UPDATES))
+    return deliver(table, read_input(spark, folder, UPDATES), through=through)
 
 
 def restate_monthly_collections(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, through: date | None = None
 ) -> DataFrame:
-    """Keep monthly collections current, and show which months each delivery restated."""
+    """Keep monthly collections current, and list what each delivery added to each month.
+
+    Late payments change months that were reported long ago. The result is the trail that
+    explains why such a figure has moved, and what it was after each day.
+    """
     table = MonthlyCollections(open_book(spark, folder), output or work_folder(spark, "months"))
-    return deliver(table, read_input(spark, folder, PAYMENTS))
+    return deliver(table, read_input(spark, folder, PAYMENTS), through=through)
 
 
 def rematch_orphans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Release the quarantined payments whose loan has since arrived or been repaired."""
+    """Win back the payments that cleaning dropped for want of a loan.
+
+    They wait in quarantine, and each is released, once, when the change feed brings its loan or
+    repairs it. The result is all that have been released so far.
+    """
     book = open_book(spark, folder)
     quarantine = OrphanQuarantine(book, output or work_folder(spark, "orphans"))
     return quarantine.release(loans_from_feed(book, read_input(spark, folder, UPDATES)))
 
 
 def daily_kpi_history(
-    spark: SparkSession,
-    folder: str,
-    first_day: date = date(2026, 7, 1),
-    last_day: date = date(2026, 7, 31),
+    spark: SparkSession, folder: str, first_day: date = AS_OF, last_day: date = date(2026, 7, 31)
 ) -> DataFrame:
-    """The book's headline figures as they stood at the end of each day."""
+    """Active loans, exposure and delinquency at the close of each day since the extract.
+
+    A change counts from the day on which it took effect, not from when it was sent, so this is
+    the history as it is known now.
+    """
     updates = read_input(spark, folder, UPDATES)
     return timeline.daily_kpis(open_book(spark, folder), updates, first_day, last_day)
 
 
 def stream_clean_repayments(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Clean payments as they arrive, into a table that holds each valid transaction once."""
+    """Clean the payment feed as it arrives, into a table with each valid transaction once.
+
+    The message with the lowest id speaks for a transaction, even if it comes last. Orphans and
+    messages without an amount are kept aside with the rule that stopped them.
+    """
     table = FeedPayments(open_book(spark, folder), output or work_folder(spark, "payments"))
-    return catch_up(table, stream_input(spark, folder, PAYMENTS))
+    return catch_up(table, stream_input(spark, folder, PAYMENTS), every)
 
 
 def stream_daily_collections(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Live collections per payment day and segment, corrected as late payments arrive."""
+    """Live totals of the feed's clean payments, per day of payment and customer segment.
+
+    A payment that is reported late raises the total of the day on which it was made.
+    """
     table = DailyCollections(open_book(spark, folder), output or work_folder(spark, "daily"))
-    return catch_up(table, stream_input(spark, folder, PAYMENTS))
+    return catch_up(table, stream_input(spark, folder, PAYMENTS), every)
 
 
 def stream_quality_monitor(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """The payment feed's defect rates over a sliding six-hour window."""
+    """The share of defective payment messages in the six hours from each full hour.
+
+    It counts unknown loans, missing and negative amounts and unreadable dates, so that a sender
+    that has broken shows within hours and not at the next extract.
+    """
     table = QualityMonitor(open_book(spark, folder), output or work_folder(spark, "monitor"))
-    return catch_up(table, each_message_once(stream_input(spark, folder, PAYMENTS)))
+    return catch_up(table, each_message_once(stream_input(spark, folder, PAYMENTS)), every)
 
 
 def stream_bucket_exposure(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """The five delinquency buckets, kept live as loan changes stream in."""
+    """The five days-past-due buckets, kept live as loan changes stream in.
+
+    Each batch takes its loans out of their old buckets and puts them into their new ones, so the
+    book is never summed again.
+    """
     table = BucketExposure(open_book(spark, folder), output or work_folder(spark, "buckets"))
-    return catch_up(table, stream_input(spark, folder, UPDATES))
+    return catch_up(table, stream_input(spark, folder, UPDATES), every)
 
 
 def stream_delinquency_alerts(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """An alert whenever a loan becomes severely delinquent, once per crossing."""
+    """An alert for each change that takes an active loan over 90 days past due.
+
+    A loan that stays there does not alert again, but one that recovers and relapses does. A late
+    message can add an alert or show that a stored one was none.
+    """
     book = open_book(spark, folder)
     table = timeline.DelinquencyAlerts(book, output or work_folder(spark, "alerts"))
-    return catch_up(table, stream_input(spark, folder, UPDATES))
+    return catch_up(table, stream_input(spark, folder, UPDATES), every)
 
 
 def stream_overdue_follow_up(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """For each overdue notice in the change feed, the first payment within seven days."""
+    """Each report of an overdue loan, with the first payment in the seven days after it.
+
+    The reports come from the change feed and the payments from the payment feed. Those that are
+    still without a payment are the ones to chase.
+    """
     table = OverdueFollowUp(spark, output or work_folder(spark, "follow-up"))
     feeds = (stream_input(spark, folder, name) for name in (UPDATES, PAYMENTS))
-    return catch_up(table, notices_and_payments(*feeds))
+    return catch_up(table, notices_and_payments(*feeds), every)
 
 
-def stream_payment_bursts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Runs of payment messages on one loan, each within ten minutes of the last."""
+def stream_payment_bursts(
+    spark: SparkSession, folder: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Runs of payment messages on one loan, each within ten minutes of the last.
+
+    Borrowers rarely pay twice in minutes, so a run suggests a retry that was booked again. The
+    feed is not cleaned first, since that would hide repeated transactions.
+    """
     table = PaymentBursts(spark, output or work_folder(spark, "bursts"))
-    return catch_up(table, payment_slots(stream_input(spark, folder, PAYMENTS)))
+    return catch_up(table, payment_slots(stream_input(spark, folder, PAYMENTS)), every)

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.models import clusters, default_risk, early_warning, forecast
-from loanbook.plans import open_book
+from loanbook.models import classifier, clusters, default_risk, early_warning, forecast
+from loanbook.plans import SNAPSHOTS, open_book
 from loanbook.sources.csv_files import write_report
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input
@@ -14,50 +14,87 @@ BACKTEST_MONTH = date(2026, 3, 1)
 """The last month that the forward-looking models see, which leaves a quarter to test them on."""
 
 
-def default_risk_logistic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Train and save a logistic default-risk model, and score every loan with the saved model."""
-    output = output or work_folder(spark, "logistic")
+def default_risk_logistic(
+    spark: SparkSession, folder: str, output: str | None = None, saved_in: str | None = None
+) -> DataFrame:
+    """Each loan's probability of default, by logistic regression on its customer and terms.
+
+    The model is saved with its coefficients and its quality on the fifth of the loans that it
+    never saw. To score without training, give the output of an earlier run as `saved_in`.
+    """
     examples = default_risk.loan_examples(open_book(spark, folder))
-    default_risk.save_with_report(default_risk.fit_logistic(examples), examples, output)
-    return default_risk.score(default_risk.load(output), examples)
+    if not saved_in:
+        saved_in = output or work_folder(spark, "logistic")
+        default_risk.save_with_report(default_risk.fit_logistic(examples), examples, saved_in)
+    return default_risk.score(classifier.load(saved_in), examples)
 
 
-def default_risk_boosted(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Tune and save a boosted-tree model, score every loan and sort the book into ten grades."""
+def default_risk_boosted(
+    spark: SparkSession, folder: str, output: str | None = None, saved_in: str | None = None
+) -> DataFrame:
+    """Each loan's probability of default by boosted trees, and its risk grade from 1 to 10.
+
+    Trees find combinations of inputs that a regression misses. Each grade holds a tenth of the
+    book. Saving and `saved_in` work as for `default_risk_logistic`.
+    """
     examples = default_risk.loan_examples(open_book(spark, folder))
-    model = default_risk.fit_boosted(examples)
-    default_risk.save_with_report(model, examples, output or work_folder(spark, "boosted"))
+    if saved_in:
+        model = classifier.load(saved_in)
+    else:
+        model = default_risk.fit_boosted(examples)
+        default_risk.save_with_report(model, examples, output or work_folder(spark, "boosted"))
     return default_risk.with_grades(default_risk.score(model, examples))
 
 
-def default_risk_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """For each loan, up to three inputs that raise its default probability most."""
+def default_risk_reasons(
+    spark: SparkSession, folder: str, saved_in: str | None = None, most: int = 3
+) -> DataFrame:
+    """Why the logistic model finds a loan risky: its `most` damaging inputs, with their values.
+
+    Each is measured in the log-odds that it adds compared with the average loan. The model is
+    the one that `default_risk_logistic` left in `saved_in`, or else is fitted in the same way.
+    """
     examples = default_risk.loan_examples(open_book(spark, folder))
-    return default_risk.reasons(default_risk.fit_logistic(examples), examples)
+    model = classifier.load(saved_in) if saved_in else default_risk.fit_logistic(examples)
+    return default_risk.reasons(model, examples, most)
 
 
 def early_warning_scores(
     spark: SparkSession, folder: str, output: str | None = None, month: date = BACKTEST_MONTH
 ) -> DataFrame:
-    """Each active loan's risk of turning severely delinquent within three months of `month`."""
+    """Each active loan's risk of going bad in the three months after `month`.
+
+    It goes by recent arrears and payments, so collectors can step in before day 90. The saved
+    model has seen nothing later than `month`; `went_bad` says what did happen, to judge it by.
+    """
     return early_warning.early_warning_scores(
         open_book(spark, folder),
-        read_input(spark, folder, "loan_snapshots"),
+        read_input(spark, folder, SNAPSHOTS),
         month,
         output or work_folder(spark, "early-warning"),
     )
 
 
-def borrower_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Put borrowers into five behavioural clusters, and write a profile of each cluster."""
-    clustered = clusters.borrower_clusters(open_book(spark, folder))
+def borrower_clusters(
+    spark: SparkSession, folder: str, output: str | None = None, k: int = 5
+) -> DataFrame:
+    """Put borrowers into `k` groups by score, amount borrowed, share repaid and worst arrears.
+
+    Groups are numbered from the least overdue to the most. Their sizes and means are written to
+    `cluster_profiles`, as a basis for treating each in its own way.
+    """
+    clustered = clusters.borrower_clusters(open_book(spark, folder), k)
     path = f"{output or work_folder(spark, 'clusters')}/cluster_profiles"
     write_report(clusters.cluster_profiles(clustered), path)
     return clustered
 
 
 def collections_forecast(
-    spark: SparkSession, folder: str, month: date = BACKTEST_MONTH
+    spark: SparkSession, folder: str, month: date = BACKTEST_MONTH, months_ahead: int = 3
 ) -> DataFrame:
-    """Each segment's forecast for the three months after `month`, beside what came in."""
-    return forecast.collections_forecast(open_book(spark, folder), month)
+    """Each segment's expected collections in the months after `month`, for planning cash.
+
+    The forecast carries on the last year's trend, damped, and knows nothing later than `month`.
+    What did come in, if anything yet, stands beside it.
+    """
+    return forecast.collections_forecast(open_book(spark, folder), month, months_ahead)

@@ -21,106 +21,159 @@ CORE_DESK = Selection(
 
 
 def delinquency_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    """Active loans and their exposure in each of the five days-past-due buckets."""
+    """Active loans and their exposure in each of the five days-past-due buckets.
+
+    This is the ageing of the book at a glance. All five rows are always there, and the share is
+    one of loans, not of money. To be safe, unknown days past due count in the worst bucket.
+    """
     return portfolio.delinquency_by_bucket(open_book(spark, folder))
 
 
 def delinquency_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer segments ranked by the share of their active loans that are overdue."""
+    """Customer segments ranked by the share of their active loans that are overdue.
+
+    A loan is overdue from its first day past due. Customers without a segment are left out.
+    """
     return portfolio.delinquency_by(open_book(spark, folder), "segment")
 
 
 def recovery_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of the principal has been repaid, overall and by loan type."""
+    """Payments as a percentage of principal, overall and by loan type.
+
+    Closed and written-off loans count too. Totals are divided, so large loans weigh more, and a
+    rate may pass 100. Loans without a type count only in the overall row.
+    """
     return portfolio.recovery_rate(open_book(spark, folder))
 
 
 def avg_dpd(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean days past due of active loans, overall and by loan type."""
+    """Mean days past due of active loans, overall and by loan type, worst type first.
+
+    Current loans count as 0, so the mean shows both how many are late and how late they are.
+    """
     return portfolio.avg_dpd(open_book(spark, folder))
 
 
 def monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
-    """The money collected in each calendar month."""
+    """The money collected in each calendar month.
+
+    Undated payments come first, under a null month, so that the rows add up to all payments.
+    """
     return portfolio.monthly_collections(open_book(spark, folder))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    """The segments, states and loan types that the dashboard offers as choices."""
+    """The segments, states and loan types that the dashboard offers, each list in order.
+
+    They come from the whole clean book, spelt as they are there, whatever is selected.
+    """
     return dashboard.filter_options(open_book(spark, folder))
 
 
 def slice_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers, loans, payments and money that each saved filter selects."""
+    """The customers, loans, payments and money that each saved filter selects.
+
+    Segments and states pick customers, loan types pick among their loans, and payments follow
+    their loan. To work with the rows of one slice, hand a `SlicedBook` to any metric.
+    """
     return dashboard.slice_sizes(open_book(spark, folder), _saved_filters(spark, folder))
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """The four headline figures, with their labels, for every saved filter."""
+    """The four headline figures for every saved filter, as numbers and as display text.
+
+    They are active exposure, delinquency rate, recovery rate and mean days past due. All filters
+    are answered from one pass over the book; `selected_kpis` answers one that is not saved.
+    """
     return dashboard.kpis_by_filter(open_book(spark, folder), _saved_filters(spark, folder))
 
 
 def dashboard_charts(spark: SparkSession, folder: str) -> DataFrame:
-    """The points of the dashboard's five charts for every saved filter."""
+    """The points of the dashboard's five charts for every saved filter, ready to be drawn.
+
+    The charts show exposure and loans by bucket, delinquency by segment, mean days past due by
+    loan type, and collections by month. `loanbook show` answers a selection that is not saved.
+    """
     return dashboard.charts_by_filter(open_book(spark, folder), _saved_filters(spark, folder))
 
 
 def loan_drilldown(spark: SparkSession, folder: str, selection: Selection = CORE_DESK) -> DataFrame:
-    """The loans, of every status, behind one dashboard selection."""
+    """The clean loans, of every status, behind the figures of one dashboard selection.
+
+    The book is cleaned before it is cut, so a loan looks the same in every selection.
+    """
     return SlicedBook(open_book(spark, folder), selection).loans
 
 
 def risk_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The headline figures for all combinations of segment, state and loan type."""
+    """The headline figures by segment, state and loan type, alone and in every combination.
+
+    Rates cannot be added up, so a reporting tool needs each subtotal worked out for it. `level`
+    names the dimensions of a row, which tells a subtotal from a label that is missing.
+    """
     return dashboard.risk_cube(open_book(spark, folder))
 
 
 def sql_delinquency_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
-    """SQL report: loans, exposure and mean size of each occupied bucket."""
+    """SQL report: active loans, exposure and mean size of each bucket that is not empty."""
     return sql.run_report(open_book(spark, folder), "delinquency_by_bucket")
 
 
 def sql_delinquency_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    """SQL report: the delinquency rate of each segment, the unknown one included."""
+    """SQL report: the delinquency rate of each segment, and of customers without one."""
     return sql.run_report(open_book(spark, folder), "delinquency_by_segment")
 
 
 def sql_portfolio_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """SQL report: the recovery rate of the whole book."""
+    """SQL report: all payments as a percentage of all principal; null if none was ever made."""
     return sql.run_report(open_book(spark, folder), "portfolio_recovery")
 
 
 def sql_avg_dpd_by_loan_type(spark: SparkSession, folder: str) -> DataFrame:
-    """SQL report: mean days past due and active loans per loan type."""
+    """SQL report: each loan type's active loans and their mean days past due, worst first."""
     return sql.run_report(open_book(spark, folder), "avg_dpd_by_loan_type")
 
 
 def sql_monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
-    """SQL report: money collected and distinct loans paid in each month."""
+    """SQL report: each month's collections, and exactly how many loans they came from."""
     return sql.run_report(open_book(spark, folder), "monthly_collections")
 
 
 def sql_top_risk_states(spark: SparkSession, folder: str) -> DataFrame:
-    """SQL report: the ten states with the most exposure over 90 days past due."""
+    """SQL report: the ten states where the most active principal is over 90 days past due."""
     return sql.run_report(open_book(spark, folder), "top_risk_states")
 
 
 def sql_over_portfolio(spark: SparkSession, folder: str, script: str | None = None) -> DataFrame:
-    """The last result of an analyst's SQL script; by default, recovery by segment and status."""
+    """Run your own SQL `script` on the clean `customers`, `loans` and `repayments`.
+
+    The result is that of its last statement. Without a script it runs an example, recovery by
+    segment and loan status. `loanbook query --file` takes the script from a file.
+    """
     script = script or sql.report_text("recovery_by_segment_and_status")
     return sql.run_script(open_book(spark, folder), script)[-1]
 
 
-def publish_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the clean book into three named SQL tables, and describe what they then hold."""
+def publish_tables(
+    spark: SparkSession, folder: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Replace the catalog tables `customers`, `loans` and `repayments` with the clean book.
+
+    Each is cut into `buckets` by its join key, so that analysts' joins and lookups need fewer
+    shuffles and scans. The result has control totals, read from the tables by name.
+    """
     output = output or work_folder(spark, "publish")
     clean = write_book(open_book(spark, folder), f"{output}/clean")
-    publish.publish_tables(clean, f"{output}/tables")
+    publish.publish_tables(clean, f"{output}/tables", buckets)
     return publish.describe_tables(spark)
 
 
 def stakeholder_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build the stakeholder report from the stored clean tables, save it and return it."""
+    """Write and return one CSV report for readers who want the numbers without a dashboard.
+
+    Its sections are delinquency by bucket and by segment, and recovery and mean days past due by
+    loan type. The two figures for the whole book go into `headline`, beside it.
+    """
     output = output or work_folder(spark, "report")
     clean = write_book(open_book(spark, folder), f"{output}/clean")
     return exports.write_stakeholder_report(clean, output)
@@ -129,12 +182,19 @@ def stakeholder_report(spark: SparkSession, folder: str, output: str | None = No
 def export_repayments_by_month(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Write the clean payments as CSV, a folder per month, and return control totals."""
+    """Write the clean payments as CSV for other tools, with a folder for each month.
+
+    The result is read back from the files, and gives a recipient the totals to check a load by.
+    """
     return exports.export_by_month(open_book(spark, folder), output or work_folder(spark, "export"))
 
 
 def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Clean, publish and report as one restartable job, and return the headline figures."""
+    """Clean, publish and report: the one job to schedule for each new delivery.
+
+    Started again with the same `output`, it skips the stages that it has finished for these
+    input files. The result is one row that sums up the outputs.
+    """
     refresh = Refresh(RawFiles(spark, folder), output or work_folder(spark, "refresh"))
     refresh.run()
     return refresh.summary()

@@ -1,6 +1,15 @@
 """The results of `reporting` in DuckDB SQL."""
 
-from loanbook.plans.book_sql import ACTIVE, LOAN_FIELDS, OVERDUE, money, month, over_book, pct, rounded
+from loanbook.plans.book_sql import (
+    ACTIVE,
+    LOAN_FIELDS,
+    OVERDUE,
+    money,
+    month,
+    over_book,
+    pct,
+    rounded,
+)
 from loanbook.plans.cleaning_sql import RULE_COUNTS
 from loanbook.schemas import TABLES
 

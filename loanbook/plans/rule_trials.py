@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.median import exact_median, medians_of_counts
-from loanbook.plans import open_book
+from loanbook.plans import open_book, raw_table
 from loanbook.quality import anomalies, profile, rules
 from loanbook.quality.cleaning import raw_value
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, Table
+from loanbook.sources.raw_files import read_extracts
 from loanbook.sources.scratch import stash
-from loanbook.sources.tables import read_extracts
 
 
 def first_loan_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,10 +25,8 @@ def first_loan_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def loans_with_known_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The raw loan rows that are not orphans."""
-    book = open_book(spark, folder)
-    customers = book.select(CUSTOMERS, CUSTOMERS.key)
-    matched = book.source.links[LOANS].join(book.source[LOANS], customers, "left_semi")
-    return matched.select(LOANS.columns)
+    raw = read_extracts(spark, folder)
+    return raw.links[LOANS].keep_known(raw[LOANS]).select(LOANS.columns)
 
 
 def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,12 +36,12 @@ def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def payments_with_amount(spark: SparkSession, folder: str) -> DataFrame:
     """The raw payment rows whose amount is filled."""
-    return read_extracts(spark, folder)[REPAYMENTS].filter(F.col(REPAYMENTS.money).isNotNull())
+    return raw_table(spark, folder, REPAYMENTS).filter(F.col(REPAYMENTS.money).isNotNull())
 
 
 def imputed_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Missing credit scores filled with the median of all raw rows."""
-    raw = read_extracts(spark, folder)[CUSTOMERS]
+    raw = raw_table(spark, folder, CUSTOMERS)
     median = partial(exact_median, raw, raw_value(CUSTOMERS, "credit_score"))
     return _outcome(raw, CUSTOMERS, rules.impute("trial", "credit_score", median))
 

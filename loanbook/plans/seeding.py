@@ -1,52 +1,82 @@
-"""Samples, seeded defects and anonymous copies of a book."""
+"""Samples, seeded defects and renumbered copies of a book, for audits and tests.
+
+The same `seed` picks the same rows, however the input is split into files or ordered.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import sampling
-from loanbook.plans import open_book
+from loanbook.plans import open_book, raw_table
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ
 from loanbook.seeding import defects, drill, rekey
 from loanbook.seeding.defects import SEED
 from loanbook.sources.scratch import work_folder
-from loanbook.sources.tables import read_input, write_book
+from loanbook.sources.tables import write_book
 
 
 def sample_payments(spark: SparkSession, folder: str, n: int = 1000, seed: int = SEED) -> DataFrame:
-    """Exactly `n` raw payment rows, drawn repeatably and without replacement."""
-    return sampling.sample_n(read_input(spark, folder, "repayments_raw"), SEQ, n, seed)
+    """Exactly `n` raw payment rows, each as likely as any other, for an auditor to check."""
+    return sampling.sample_n(raw_table(spark, folder, REPAYMENTS), SEQ, n, seed)
+
+
+def inject_nulls(
+    spark: SparkSession, folder: str, rate: float = 0.02, seed: int = SEED
+) -> DataFrame:
+    """The raw customers with credit scores blanked at `rate`, to try imputation on.
+
+    `injected` marks the rows that were picked.
+    """
+    return defects.inject_nulls(raw_table(spark, folder, CUSTOMERS), "credit_score", rate, seed)
 
 
-def inject_nulls(spark: SparkSession, folder: str, rate: float = 0.02) -> DataFrame:
-    """The raw customers with a random share of their credit scores blanked."""
-    return defects.inject_nulls(read_input(spark, folder, "customers_raw"), "credit_score", rate)
+def inject_negatives(
+    spark: SparkSession, folder: str, rate: float = 0.005, seed: int = SEED
+) -> DataFrame:
+    """The raw payments with amounts made negative at `rate`, to try the sign rule on.
 
+    `injected` marks the rows that were picked.
+    """
+    return defects.inject_negatives(raw_table(spark, folder, REPAYMENTS), "amount_paid", rate, seed)
 
-def inject_negatives(spark: SparkSession, folder: str, rate: float = 0.005) -> DataFrame:
-    """The raw payments with a random share of their amounts made negative."""
-    payments = read_input(spark, folder, "repayments_raw")
-    return defects.inject_negatives(payments, "amount_paid", rate)
 
+def inject_duplicates(spark: SparkSession, folder: str, n: int = 8, seed: int = SEED) -> DataFrame:
+    """The raw loans, followed by `n` copies that are a few days further past due.
 
-def inject_duplicates(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
-    """The raw loans, followed by `n` copies that disagree on days past due."""
-    loans = read_input(spark, folder, "loans_raw")
-    return defects.inject_duplicates(loans, n, changes=defects.later_dpd())
+    Because the copies disagree, a cleaner that keeps any row but the first is found out.
+    `source_seq` leads from a copy to its original.
+    """
+    loans = raw_table(spark, folder, LOANS)
+    return defects.inject_duplicates(loans, n, seed, changes=defects.later_dpd(seed))
 
 
-def inject_orphans(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
-    """The raw loans, followed by `n` new ones of a customer who does not exist."""
-    customers = read_input(spark, folder, "customers_raw").select(CUSTOMERS.key)
-    return defects.inject_orphans(read_input(spark, folder, "loans_raw"), LOANS.key, customers, n)
+def inject_orphans(spark: SparkSession, folder: str, n: int = 3, seed: int = SEED) -> DataFrame:
+    """The raw loans, followed by `n` new ones of a customer who does not exist.
 
+    Their ids sort after all that are in use, so they cannot match a real row by accident.
+    """
+    customers = raw_table(spark, folder, CUSTOMERS).select(CUSTOMERS.key)
+    return defects.inject_orphans(raw_table(spark, folder, LOANS), LOANS.key, customers, n, seed)
 
-def defect_drill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Seed the clean book with defects, clean it again, and compare what was found."""
+
+def defect_drill(
+    spark: SparkSession, folder: str, output: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Prove the audit: seed the clean book with ten kinds of defect and clean it again.
+
+    The dirty book goes through CSV files and the regular cleaning job, as a delivery would. For
+    each rule, `found` should equal `injected`.
+    """
     output = output or work_folder(spark, "drill")
-    return drill.defect_drill(write_book(open_book(spark, folder), f"{output}/original"), output)
+    original = write_book(open_book(spark, folder), f"{output}/original")
+    return drill.defect_drill(original, output, seed)
 
 
 def renumber_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the clean book under fresh ids, and list the new ids of every payment."""
+    """Store a copy of the clean book under new, consecutive ids, with every link intact.
+
+    The copy gives the same figures without showing real account numbers. The result lists the
+    new transaction, loan and customer id of every payment.
+    """
     copy = rekey.renumbered(open_book(spark, folder))
     stored = write_book(copy, output or work_folder(spark, "renumbered"))
     keys = [table.key for table in (REPAYMENTS, LOANS, CUSTOMERS)]

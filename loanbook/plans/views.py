@@ -11,7 +11,7 @@ from loanbook.jobs import publish
 from loanbook.metrics import dashboard, exposure, portfolio, report
 from loanbook.operators.groups import stack
 from loanbook.operators.ordering import in_report_order
-from loanbook.plans import open_book
+from loanbook.plans import PAYMENTS, open_book, raw_table
 from loanbook.plans.reporting import CORE_DESK
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ
 from loanbook.seeding.rekey import with_new_id
@@ -69,7 +69,7 @@ def payments_with_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_payment_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The payment rows of the extract and of the feed as one table, repeats included."""
-    return stack(read_input(spark, folder, name) for name in ("repayments_raw", "repayment_feed"))
+    return stack([raw_table(spark, folder, REPAYMENTS), read_input(spark, folder, PAYMENTS)])
 
 
 def selected_customers(

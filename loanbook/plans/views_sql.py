@@ -46,7 +46,9 @@ PAYMENTS_WITH_MONTH = over_book(f"""
 ALL_PAYMENT_ROWS = "SELECT * FROM repayments_raw UNION ALL BY NAME SELECT * FROM repayment_feed"
 
 SELECTED_CUSTOMERS = over_book(f"FROM customers WHERE {CORE_CUSTOMERS}")
-SELECTED_PAYMENTS = over_book(f"SELECT {', '.join(REPAYMENTS.columns)} FROM paid WHERE {CORE_LOANS}")
+SELECTED_PAYMENTS = over_book(
+    f"SELECT {', '.join(REPAYMENTS.columns)} FROM paid WHERE {CORE_LOANS}"
+)
 SELECTED_BUCKETS = over_book(by_bucket(f"(FROM active WHERE {CORE_LOANS})"))
 SELECTED_KPIS = over_book(f"SELECT {KPIS} FROM facts WHERE {CORE_LOANS}")
 
@@ -127,7 +129,8 @@ MEAN_PAYMENT_BY_METHOD = over_book(f"""
 
 def _section(dimension: str) -> str:
     return f"""
-        SELECT 'delinquency_by_{dimension}' AS report_section, * FROM ({delinquency_by(dimension)})"""
+        SELECT 'delinquency_by_{dimension}' AS report_section, *
+        FROM ({delinquency_by(dimension)})"""
 
 
 SEGMENT_SECTION = over_book(_section("segment"))

@@ -3,22 +3,21 @@
 Everything here derives from one *verdict* per raw row, so sixteen rules cost one pass per table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loanbook.book import Extracts
 from loanbook.functions.numbers import total
 from loanbook.operators.groups import stack, with_group_values
-from loanbook.operators.reshape import as_rows
+from loanbook.operators.reshape import as_rows, record
 from loanbook.operators.skew import find_hot_keys
-from loanbook.quality.cleaning import DPD_FLOOR, REMOVALS, CleanedBook, raw_value
+from loanbook.quality.cleaning import REMOVALS, REPORTED_RULES, CleanedBook, raw_value, repaired
 from loanbook.quality.rules import REMOVED, apply_rules
 from loanbook.schemas import LOANS, REPAYMENTS, SEQ, TABLES, Table
-from loanbook.session import concurrently
-from loanbook.sources.scratch import stash
 
 REMOVED_BY = "removed_by"
 
@@ -35,6 +34,12 @@ def is_kept() -> Column:
     return F.col(REMOVED_BY).isNull()
 
 
+def rule_number() -> Column:
+    """The place of `rule` in the quality report, from 1."""
+    in_order = [rule for table in TABLES for rule in REPORTED_RULES[table]]
+    return F.array_position(F.lit(in_order), F.col("rule")).cast("int").alias("rule_no")
+
+
 class AuditedBook(CleanedBook):
     """A cleaned book that can also account for the rows that it drops."""
 
@@ -59,70 +64,63 @@ class AuditedBook(CleanedBook):
             found.append(Finding(rule.name, rule.action, is_kept() & rule.hits(value)))
         return found
 
+    def rule_counts(self, table: Table) -> list[Column]:
+        """Aggregates over `verdicts`: the rows that each rule hit, under the rule's name."""
+        return [F.count_if(found.applies).alias(found.rule) for found in self.findings(table)]
 
-class StagedBook(AuditedBook):
-    """An audited book that screens once and stores its verdicts, for jobs with many outputs."""
-
-    def __init__(self, raw: Extracts, *, approximate: bool = False):
-        super().__init__(raw, approximate=approximate)
-        live = AuditedBook(raw)
-        stored = concurrently(self.spark, lambda table: stash(live.verdicts(table)), TABLES)
-        self._verdicts = dict(zip(TABLES, stored))
+    def observed(self, table: Table, counts: Observation) -> DataFrame:
+        """The clean table, which reports `rule_counts` to `counts` while it is being written.
 
-    def verdicts(self, table: Table) -> DataFrame:
-        return self._verdicts[table]
+        Write it as it is. Spark counts a task of the last stage once however often it has to run,
+        which does not hold for tasks before a shuffle.
+        """
+        kept = self.verdicts(table).observe(counts, *self.rule_counts(table)).filter(is_kept())
+        return kept.select(repaired(table, self.repairs[table], table.columns))
 
-    def screened(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
-        kept = self.verdicts(table).filter(is_kept())
-        needs_parent = set(columns) - set(table.columns)
-        return self._join_parent(table, kept, columns) if needs_parent else kept
+    def touched(self, table: Table) -> DataFrame:
+        """The `verdicts` of the rows that at least one rule hit."""
+        return self.verdicts(table).filter(reduce(or_, (f.applies for f in self.findings(table))))
 
 
 def quality_report(book: AuditedBook) -> DataFrame:
     """How many rows each of the sixteen rules affected, in rule order, zeros included."""
-    parts, numbered = [], 0
-    for table in TABLES:
-        reported = [found for found in book.findings(table) if found.rule != DPD_FLOOR.name]
-        lines = [
-            {
-                "rule_no": rule_no,
-                "table": table.name,
-                "rule": found.rule,
-                "rows_affected": F.count_if(found.applies),
-                "detail": "",
-            }
-            for rule_no, found in enumerate(reported, numbered + 1)
-        ]
-        parts.append(book.verdicts(table).agg(as_rows(lines)))
-        numbered += len(lines)
-    return stack(parts).repartition(1).sortWithinPartitions("rule_no")
+    return as_quality_report({t: book.verdicts(t).agg(*book.rule_counts(t)) for t in TABLES})
 
 
-def row_log(book: AuditedBook) -> DataFrame:
-    """One row for each raw row and rule that hit it. A removed row appears once."""
+def as_quality_report(counts: Mapping[Table, DataFrame]) -> DataFrame:
+    """The lines of the report from each table's single row of `rule_counts`."""
 
-    def entries(table: Table) -> DataFrame:
-        hits = [
-            F.when(applies, F.struct(F.lit(rule).alias("rule"), F.lit(action).alias("action")))
-            for rule, action, applies in book.findings(table)
-        ]
-        return (
-            book.verdicts(table)
-            .select(
-                F.lit(table.name).alias("table_name"),
-                SEQ,
-                F.col(table.key).alias("record_id"),
-                F.inline(F.array(*hits)),
-            )
-            .filter(F.col("rule").isNotNull())
+    def lines(table: Table) -> Column:
+        return as_rows(
+            {"table": table.name, "rule": rule, "rows_affected": F.col(rule).cast("bigint")}
+            for rule in REPORTED_RULES[table]
         )
 
-    return stack(entries(table) for table in TABLES)
-
-
-def removed_rows(book: AuditedBook, table: Table) -> DataFrame:
+    return (
+        stack(row.select(lines(table)) for table, row in counts.items())
+        .select(rule_number(), "*", F.lit("").alias("detail"))
+        .repartition(1)
+        .sortWithinPartitions("rule_no")
+    )
+
+
+def row_log(book: AuditedBook, table: Table, verdicts: DataFrame) -> DataFrame:
+    """One row for each of `verdicts` and each rule that hit it. A removed row appears once."""
+    hits = [
+        F.when(found.applies, record(rule=found.rule, action=found.action))
+        for found in book.findings(table)
+    ]
+    return verdicts.select(
+        F.lit(table.name).alias("table_name"),
+        SEQ,
+        F.col(table.key).alias("record_id"),
+        F.inline(F.array(*hits)),
+    ).filter(F.col("rule").isNotNull())
+
+
+def removed_rows(verdicts: DataFrame) -> DataFrame:
     """The rows that cleaning drops, with their original values and the `rule` responsible."""
-    return book.verdicts(table).filter(~is_kept()).withColumnRenamed(REMOVED_BY, "rule")
+    return verdicts.filter(~is_kept()).withColumnRenamed(REMOVED_BY, "rule")
 
 
 def reconciliation(book: AuditedBook) -> DataFrame:

@@ -5,7 +5,7 @@ keeps the first row of each id, then drops orphans, then rows without money. Rep
 rows that screening kept. Ids and labels are compared exactly.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from loanbook.book import Book, Extracts
+from loanbook.functions.dates import month_of
 from loanbook.functions.numbers import known
 from loanbook.functions.risk import STATUSES
 from loanbook.operators.groups import keep_first
 from loanbook.operators.median import approximate_median, exact_median
 from loanbook.quality import rules
 from loanbook.quality.rules import Rule
-from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, Table
+from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
 
 # The range of valid credit scores.
 MIN_SCORE = 300
@@ -54,7 +55,7 @@ DPD_FLOOR = rules.floor_at_zero("negative_days_past_due_floored", "days_past_due
 """Logged row by row, but not a line of the quality report."""
 
 
-def customer_rules(median_score: Callable[[], float | None]) -> list[Rule]:
+def customer_rules(median_score: rules.Fill = rules.no_fill) -> list[Rule]:
     return [
         rules.impute("missing_credit_score_imputed_with_median", "credit_score", median_score),
         rules.clip("credit_score_out_of_range_clipped", "credit_score", MIN_SCORE, MAX_SCORE),
@@ -62,7 +63,7 @@ def customer_rules(median_score: Callable[[], float | None]) -> list[Rule]:
     ]
 
 
-def loan_rules(median_tenor: Callable[[], float | None]) -> list[Rule]:
+def loan_rules(median_tenor: rules.Fill = rules.no_fill) -> list[Rule]:
     return [
         rules.drop_sign("negative_interest_rate_corrected_to_absolute", "interest_rate"),
         rules.impute("missing_tenor_months_imputed_with_median", "tenor_months", median_tenor),
@@ -77,6 +78,12 @@ PAYMENT_RULES = [
     rules.coerce_date("invalid_payment_date", "payment_date"),
 ]
 
+REPORTED_RULES = {
+    table: [*filter(None, REMOVALS[table]), *(r.name for r in repairs if r is not DPD_FLOOR)]
+    for table, repairs in zip(TABLES, (customer_rules(), loan_rules(), PAYMENT_RULES))
+}
+"""Each table's lines of the quality report, in their order."""
+
 
 def raw_value(table: Table, column: str) -> Column:
     """A column as the rules see it: NaN is just another way to write null."""
@@ -89,6 +96,14 @@ def repaired(table: Table, repairs: Sequence[Rule], columns: Sequence[str]) -> l
     return [rules.apply_rules(repairs, c, raw_value(table, c)).alias(c) for c in columns]
 
 
+def month_ends(snapshots: DataFrame) -> DataFrame:
+    """The clean snapshots: each loan's first in each `month`, with negative days past due as 0."""
+    dated = snapshots.filter(F.col("loan_id").isNotNull()).withColumns(
+        {"month": month_of("snapshot_date"), "days_past_due": DPD_FLOOR.fix(F.col("days_past_due"))}
+    )
+    return keep_first(dated, ["loan_id", "month"], [SEQ])
+
+
 class CleanedBook(Book):
     """The clean view of raw extracts, computed when it is read.
 
@@ -125,10 +140,14 @@ class CleanedBook(Book):
 
     def screened(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
         """The rows that stay, with their raw values and any of the parents' clean `columns`."""
-        rows = self.first_rows(table)
-        if table.parent is None:
-            return rows
-        return self._join_parent(table, rows.filter(F.col(table.money).isNotNull()), columns)
+        # Every customer id keeps a row, so where only the ids matter no row has to be chosen.
+        if table is CUSTOMERS:
+            ids = self.source[table].select(table.key)
+            return ids.distinct() if list(columns) == [table.key] else self.first_rows(table)
+        funded = self.first_rows(table).filter(F.col(table.money).isNotNull())
+        if table is LOANS and not table.inherited(columns):
+            return self.source.links[table].keep_known(funded)
+        return self._join_parent(table, funded, columns)
 
     def _median(self, table: Table, column: str) -> float | None:
         median = approximate_median if self.approximate else exact_median

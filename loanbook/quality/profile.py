@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Extracts
+from loanbook.errors import UnreadableDates
 from loanbook.functions.dates import parse_day, parse_day_strict
 from loanbook.functions.numbers import or_zero, total
 from loanbook.operators.groups import stack, with_group_values
@@ -15,10 +16,6 @@ from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.sources.scratch import stash
 
 
-class UnreadableDates(ValueError):
-    """A table holds date text that a strict load refuses."""
-
-
 def value_counts(raw: Extracts) -> DataFrame:
     """`(name, value, rows)` for every numeric column; missing values are under null."""
     return stack(

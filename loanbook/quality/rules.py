@@ -12,6 +12,9 @@ REMOVED = "removed"
 CORRECTED = "corrected"
 FLAGGED = "flagged"
 
+Fill = Callable[[], float | None]
+"""Gives the value for missing ones. It may cost a job, so it is called only when needed."""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -24,8 +27,12 @@ class Rule:
     fix: Callable[[Column], Column]
 
 
-def impute(name: str, column: str, fill: Callable[[], float | None]) -> Rule:
-    """Replace nulls. `fill` is called only if the column is wanted, as it may cost a job."""
+def no_fill() -> None:
+    """The `Fill` that leaves missing values missing."""
+
+
+def impute(name: str, column: str, fill: Fill) -> Rule:
+    """Replace nulls with the value of `fill`."""
     return Rule(name, column, CORRECTED, F.isnull, lambda value: F.coalesce(value, F.lit(fill())))
 
 
@@ -52,6 +59,7 @@ def floor_at_zero(name: str, column: str) -> Rule:
 
 
 def drop_sign(name: str, column: str) -> Rule:
+    """Take a minus sign for a slip, and keep the absolute value."""
     return Rule(name, column, CORRECTED, hits=lambda value: value < 0, fix=F.abs)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -38,6 +39,10 @@ class Table:
         """The position in the extract, then the business columns."""
         return [SEQ, *self.types]
 
+    def inherited(self, columns: Iterable[str]) -> list[str]:
+        """Those of `columns` that are not this table's own, and so must be a parent's."""
+        return [name for name in columns if name not in self.columns]
+
     @property
     def numeric_fields(self) -> list[str]:
         return [name for name, kind in self.types.items() if isinstance(kind, T.NumericType)]

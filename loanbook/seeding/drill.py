@@ -4,14 +4,14 @@ Defects go only where no earlier rule would remove the row, so each count must m
 While a dirty table is built, each rule has a boolean column of its name that marks its rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
 from loanbook.jobs.clean import read_quality_report, write_clean_book
 from loanbook.operators.groups import stack
-from loanbook.operators.reshape import as_rows
-from loanbook.quality.audit import StagedBook
+from loanbook.operators.reshape import as_rows, one_row
+from loanbook.quality.audit import AuditedBook
 from loanbook.quality.cleaning import REMOVALS
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, TABLES, Table
 from loanbook.seeding import defects
@@ -45,17 +45,23 @@ SPOILED = {
 def defect_drill(book: Book, folder: str, seed: int = SEED) -> DataFrame:
     """Write a dirty copy of `book` as CSV, clean that, and return `(rule, injected, found)`."""
 
-    def write(table: Table) -> DataFrame:
-        dirty = dirty_table(book, table, seed)
-        write_csv(dirty.select(table.fields), f"{folder}/dirty/{table.name}_raw.csv")
-        marks = dirty.drop(*table.columns).columns
-        return dirty.agg(as_rows({"rule": rule, "injected": F.count_if(rule)} for rule in marks))
+    def write(table: Table) -> dict[str, int]:
+        dirty, counts = dirty_table(book, table, seed), Observation()
+        marks = (F.count_if(rule).alias(rule) for rule in dirty.drop(*table.columns).columns)
+        counted = dirty.observe(counts, *marks)
+        write_csv(counted.select(table.fields), f"{folder}/dirty/{table.name}_raw.csv")
+        return counts.get
 
-    injected = stack(concurrently(book.spark, write, TABLES))
+    injected = as_rows(
+        {"rule": rule, "injected": F.lit(rows).cast("bigint")}
+        for counts in concurrently(book.spark, write, TABLES)
+        for rule, rows in counts.items()
+    )
     delivered = RawFiles(book.spark, f"{folder}/dirty", "csv").read()
-    write_clean_book(StagedBook(delivered), f"{folder}/clean")
+    write_clean_book(AuditedBook(delivered), f"{folder}/clean")
     audit = read_quality_report(book.spark, f"{folder}/clean")
-    return injected.join(audit.select("rule", F.col("rows_affected").alias("found")), "rule")
+    found = audit.select("rule", F.col("rows_affected").alias("found"))
+    return one_row(book.spark, injected).join(found, "rule")
 
 
 def dirty_table(book: Book, table: Table, seed: int = SEED) -> DataFrame:
@@ -67,7 +73,8 @@ def dirty_table(book: Book, table: Table, seed: int = SEED) -> DataFrame:
     if table is LOANS:
         customers = book.select(CUSTOMERS, CUSTOMERS.key)
         orphans = defects.orphans_of(staying, table.key, rows, customers, ORPHAN_LOANS, seed)
-        extra = {rules.duplicate: copies.withColumns(defects.later_dpd(seed)), rules.orphan: orphans}
+        conflicting = copies.withColumns(defects.later_dpd(seed))
+        extra = {rules.duplicate: conflicting, rules.orphan: orphans}
     marked = stash(stack(added.withColumn(rule, F.lit(True)) for rule, added in extra.items()))
     return defects.append_rows(rows, marked, [*extra, SOURCE]).drop("stays", INJECTED, SOURCE)
 

@@ -7,6 +7,7 @@ from loanbook.book import Book, StoredBook
 from loanbook.functions.text import format_id
 from loanbook.operators.ordering import BLOCK, number_rows
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
+from loanbook.sources.tables import stash_book
 
 # The prefix of each table's ids, and their least number of digits.
 ID_FORMATS = {CUSTOMERS: ("CUST", 5), LOANS: ("LN", 6), REPAYMENTS: ("TXN", 7)}
@@ -18,12 +19,14 @@ BLOCK_BITS = 17
 def with_new_id(rows: DataFrame, table: Table) -> DataFrame:
     """Add `new_id`, numbering the rows from 1 in the order of the extract."""
     prefix, width = ID_FORMATS[table]
-    numbered = number_rows(rows.withColumn(BLOCK, F.shiftright(SEQ, BLOCK_BITS)), [], [SEQ], "new_id")
+    blocked = rows.withColumn(BLOCK, F.shiftright(SEQ, BLOCK_BITS))
+    numbered = number_rows(blocked, [], [SEQ], "new_id")
     return numbered.withColumn("new_id", format_id(prefix, F.col("new_id"), width))
 
 
 def renumbered(book: Book) -> StoredBook:
-    """The book under new ids. It is computed whenever it is read, so store it with `write_book`."""
+    """The book under new ids. They are given whenever it is read, so store it with `write_book`."""
+    book = stash_book(book)
 
     def rekeyed(table: Table) -> DataFrame:
         rows = with_new_id(book.select(table), table)

@@ -1,36 +1,71 @@
 """A session with the settings that suit these jobs, and a way to run independent actions."""
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results depend on none of these; any session will do.
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# Results depend on none of these, so the library also runs in a session made elsewhere.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split skewed join partitions, and join without sorting where one side is measured to fit.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams remember every message id, so their state must not have to fit in memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Most queries share their cleaning stages; these let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MOST_PARTITIONS = 100_000
 
-def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.appName("loanbook").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with `DEFAULTS` wherever neither `settings` nor the cluster says otherwise."""
+    conf = SparkConf().setAppName("loanbook").set("spark.ui.enabled", "false")
+    conf.setAll(list((settings or {}).items()))
+    given = SparkContext.getOrCreate(conf.setMaster(master) if master else conf).getConf()
+    unset = {name: value for name, value in DEFAULTS.items() if not given.contains(name)}
+    return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+def partitions_for(input_bytes: int, cores: int) -> int:
+    """Enough shuffle partitions to use every core and to keep each of them in memory."""
+    return max(cores, min(math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION), MOST_PARTITIONS))
+
+
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Size shuffles for an input, unless their size is set. Spark's 200 fit few inputs."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions_for(input_bytes, cores))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not wait for large ones."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in running]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from loanbook.book import StoredBook
 from loanbook.schemas import SEQ, TABLES, Table
+from loanbook.sources.files import replaceable
 from loanbook.sources.scratch import stash
 
 # The ways in which exporting tools write a missing value.
@@ -30,7 +31,9 @@ NULL_MARKER = chr(0xFDD0)
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the folder at `path` with one CSV file per task."""
     writer = rows.write.mode("overwrite").options(**DIALECT, partitionOverwriteMode="static")
-    (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(replaceable(rows.sparkSession, path))
 
 
 def write_report(lines: DataFrame, path: str, numbered_by: str | None = None) -> None:

@@ -22,6 +22,10 @@ NUMBER = r"^-?[0-9]{1,9}(?:\.[0-9]+)?\z"
 ORIGIN = ("line_id", "file_name", "line_no", "line")
 
 
+def is_rejected() -> Column:
+    return F.col("reject_reason").isNotNull()
+
+
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     """One row for each of the table's data lines: its origin, its fields and `reject_reason`.
 

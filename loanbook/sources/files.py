@@ -1,14 +1,23 @@
-"""Small control files, on whichever file system the session's paths point to."""
+"""Folders and small control files, on whichever file system the session's paths point to.
+
+PySpark has no file API of its own, so this module, and no other, calls Hadoop's.
+"""
 
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from loanbook.errors import ConcurrentWriter, ForeignFiles
+
+# What Spark's writers leave in a folder: data files, partitions, a saved model, hidden markers.
+WRITTEN_BY_SPARK = "{part-*,*=*,metadata,stages,_*,.*}"
+
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -33,6 +42,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under `path`; 0 if it does not exist."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """`folder`, if overwriting it would lose nothing but the output of an earlier run.
+
+    Otherwise raises `ForeignFiles`, so that a mistyped output path cannot destroy an input.
+    """
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        _, pattern = _locate(spark, f"{folder}/{WRITTEN_BY_SPARK}")
+        if len(system.listStatus(location)) > len(system.globStatus(pattern)):
+            raise ForeignFiles(f"{folder} holds files that are no earlier output; choose another")
+    return folder
+
+
 def new_folder(spark: SparkSession, parent: str, label: str, *, temporary: bool = False) -> str:
     """Make a folder under a name of its own. A temporary one goes when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -57,19 +85,21 @@ def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str
 class Journal:
     """Numbered JSON records of a job's progress, of which the last one counts.
 
-    A record appears by renaming, so it is there whole or not at all. One writer at a time.
+    A record appears by renaming, so it is there whole or not at all. It takes the number after
+    the last one that this journal has seen, so of two jobs that race only the first gets through.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        names = list_names(spark, folder)
+        self._last = int(names[-1].removesuffix(".json")) if names else 0
 
     def latest(self) -> dict:
         """The last record, or an empty one if there is none."""
-        names = list_names(self.spark, self.folder)
-        if not names:
+        if not self._last:
             return {}
-        system, location = _locate(self.spark, f"{self.folder}/{names[-1]}")
+        system, location = self._record(self._last)
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -77,14 +107,16 @@ class Journal:
             stream.close()
 
     def append(self, record: dict) -> None:
-        names = list_names(self.spark, self.folder)
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
-        system, draft = _locate(self.spark, f"{self.folder}/_{uuid.uuid4().hex}")
-        _, final = _locate(self.spark, f"{self.folder}/{number:010d}.json")
+        system, final = self._record(self._last + 1)
+        _, draft = _locate(self.spark, f"{self.folder}/_{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
         if system.exists(final) or not system.rename(draft, final):
-            raise RuntimeError(f"another job is writing to {self.folder}")
+            raise ConcurrentWriter(f"another job is writing to {self.folder}")
+        self._last += 1
+
+    def _record(self, number: int) -> tuple[JavaObject, JavaObject]:
+        return _locate(self.spark, f"{self.folder}/{number:010d}.json")

@@ -1,57 +1,77 @@
-"""A delivery of the three raw extracts, as a job that writes takes it in."""
+"""A delivery of the three raw extracts, as Parquet or as CSV."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.book import Extracts
-from loanbook.schemas import TABLES, Table
+from loanbook.errors import MissingColumns
+from loanbook.schemas import LOANS, TABLES, Table
 from loanbook.session import concurrently
 from loanbook.sources.csv_files import csv_header, read_raw_csv
 from loanbook.sources.files import exists
 
 
-class MissingColumns(ValueError):
-    """An input lacks columns that its schema requires."""
-
-
 @dataclass(frozen=True)
 class RawFiles:
     """The extracts `<folder>/<table>_raw.<format>`, each a file or a folder of files.
 
-    Plain folders named `<table>` do as well, so the output of cleaning can be cleaned again.
-    `format` is parquet or csv; `csv_options` go to `read_raw_csv`.
+    `format` is parquet or csv; by default it is that of the files found. CSV may also lie in
+    plain folders named `<table>`, so that the output of cleaning can be cleaned again. For the
+    other two options see `read_raw_csv`.
     """
 
     spark: SparkSession
     folder: str
-    format: str = "parquet"
-    csv_options: dict[str, bool] = field(default_factory=dict)
+    format: str | None = None
+    multiline: bool = True
+    missing_labels: bool = False
+
+    @cached_property
+    def is_csv(self) -> bool:
+        if self.format:
+            return self.format == "csv"
+        return not self._has(f"{LOANS.name}_raw.parquet") and self._has(f"{LOANS.name}_raw.csv")
 
     def path(self, table: Table) -> str:
-        usual = f"{self.folder}/{table.name}_raw.{self.format}"
-        plain = f"{self.folder}/{table.name}"
-        return plain if exists(self.spark, plain) and not exists(self.spark, usual) else usual
+        name = f"{table.name}_raw.{'csv' if self.is_csv else 'parquet'}"
+        if self.is_csv and not self._has(name) and self._has(table.name):
+            name = table.name
+        return f"{self.folder}/{name}"
 
     def check(self) -> None:
         """Raise `MissingColumns` unless every table has all its columns."""
         concurrently(self.spark, self._check, TABLES)
 
+    def table(self, table: Table) -> DataFrame:
+        """One extract under its declared schema. A column that Parquet files lack reads as null."""
+        path = self.path(table)
+        if not self.is_csv:
+            return self.spark.read.schema(table.raw_schema).parquet(path)
+        return read_raw_csv(
+            self.spark, path, table, multiline=self.multiline, missing_labels=self.missing_labels
+        )
+
     def read(self) -> Extracts:
+        """All three extracts, once they have passed `check`. Jobs that write start here."""
         self.check()
-        return Extracts(*concurrently(self.spark, self._read, TABLES))
+        return Extracts(*concurrently(self.spark, self.table, TABLES))
 
     def version(self) -> str:
         """A digest of the files' names, sizes and times, which changes with any new delivery."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = listing.load([self.path(table) for table in TABLES])
-        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        return files.agg(digest).first()[0]
+        described = F.xxhash64("path", "length", "modificationTime", F.lit(self.missing_labels))
+        return files.agg(F.hex(F.bit_xor(described))).first()[0]
+
+    def _has(self, name: str) -> bool:
+        return exists(self.spark, f"{self.folder}/{name}")
 
     def _check(self, table: Table) -> None:
         path = self.path(table)
-        if self.format == "csv":
+        if self.is_csv:
             required, found = table.fields, csv_header(self.spark, path)
         else:
             required, found = table.columns, self.spark.read.parquet(path).columns
@@ -59,7 +79,7 @@ class RawFiles:
         if missing:
             raise MissingColumns(f"{path} lacks {', '.join(missing)}")
 
-    def _read(self, table: Table) -> DataFrame:
-        if self.format == "csv":
-            return read_raw_csv(self.spark, self.path(table), table, **self.csv_options)
-        return self.spark.read.schema(table.raw_schema).parquet(self.path(table))
+
+def read_extracts(spark: SparkSession, folder: str) -> Extracts:
+    """The three raw tables in `folder`, without the jobs that `RawFiles.check` would cost."""
+    return Extracts(*map(RawFiles(spark, folder).table, TABLES))

@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,8 +9,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.errors import NoSharedFolder
 from loanbook.sources.files import new_folder, passing_folder
 
+log = logging.getLogger(__name__)
+
 SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[str | None] = ContextVar("stash_scope", default=None)
@@ -22,14 +26,16 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SETTING} to a folder that all executors share")
+        raise NoSharedFolder(f"set {SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loanbook-"))
     return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for the outputs of a job whose caller named none."""
-    return new_folder(spark, shared_folder(spark), label)
+    folder = new_folder(spark, shared_folder(spark), label)
+    log.info("no output folder was named; writing to %s", folder)
+    return folder
 
 
 def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -47,7 +53,7 @@ def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 @contextmanager
 def stash_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard what this thread stashes in the block, so that a long-running job leaves no trail."""
+    """Discard what is stashed in the block, so that a long-running job leaves no trail."""
     with passing_folder(spark, shared_folder(spark), "stash") as folder:
         token = _scope.set(folder)
         try:

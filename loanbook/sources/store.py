@@ -1,7 +1,9 @@
 """Parquet tables that change together, one batch at a time, without being rewritten.
 
-Every write is a new folder, a *part*, and a batch ends with a journal record that lists the parts
-of each table. A job that stops halfway leaves only unlisted folders, which no reader sees.
+Plain Parquet has neither MERGE nor transactions, and a daily refresh needs both. So every write
+is a new folder, a *part*, and a batch ends with a journal record that lists the parts of each
+table. A job that stops halfway leaves only unlisted folders, which no reader sees. All work on
+rows is done by ordinary DataFrame reads, joins and writes.
 """
 
 import uuid
@@ -14,13 +16,17 @@ from pyspark.sql.types import BooleanType, StructType
 
 from loanbook.operators.groups import keep_first, stack
 from loanbook.operators.joins import filter_by_keys
-from loanbook.sources.files import Journal
+from loanbook.sources.files import Journal, list_names, total_bytes
 from loanbook.sources.scratch import stash_scope
 
-MOST_PARTS = 32
-"""A table that has more parts than this is written anew as one."""
+MOST_PARTS = 16
+"""When a table has more parts than this, they are folded together."""
+
+REWRITE_SHARE = 0.25
+"""Folding takes in a table's first part only once the changes have reached this share of it."""
 
 GONE = "_gone"
+"""True on a row that only says that its key was removed; otherwise null."""
 
 
 class Store:
@@ -48,7 +54,7 @@ class Store:
                 yield
             for name, table in self._tables.items():
                 if len(table["parts"]) > MOST_PARTS:
-                    table["parts"] = [self._write(name, self.read(name))]
+                    table["parts"] = self._folded(name)
             self._journal.append({"tables": self._tables, "notes": self.notes})
         except BaseException:
             self._load()
@@ -59,13 +65,10 @@ class Store:
         table = self._tables[name]
         key, (first, *later) = table["key"], table["parts"]
         if not key or not later:
-            return self._rows(name, first, *later)
-        changes = stack(
-            self._scan(name, part).withColumn("_age", F.lit(-at)) for at, part in enumerate(later)
-        )
-        newest = keep_first(changes, key, ["_age", GONE]).filter(F.col(GONE).isNull())
-        untouched = filter_by_keys(self._rows(name, first), changes.select(key), "left_anti")
-        return untouched.unionByName(newest.drop("_age", GONE))
+            return _present(self._scan(name, first, *later))
+        changed_keys = self._scan(name, *later).select(key)
+        untouched = filter_by_keys(self._scan(name, first), changed_keys, "left_anti")
+        return _present(untouched.unionByName(self._net_changes(name, later)))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Like all writes, returns them as they were stored."""
@@ -73,10 +76,11 @@ class Store:
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table, which they start if there is none."""
         part = self._write(name, rows)
         empty = {"schema": rows.drop(GONE).schema.jsonValue(), "key": [], "parts": []}
         self._tables.setdefault(name, empty)["parts"].append(part)
-        return self._rows(name, part)
+        return _present(self._scan(name, part))
 
     def upsert(
         self, name: str, key: list[str], rows: DataFrame, instead_of: DataFrame | None = None
@@ -88,6 +92,36 @@ class Store:
         self._tables[name]["key"] = key
         return written
 
+    def unused_parts(self) -> list[str]:
+        """The folders left by stopped batches and by folding, which no table needs any more.
+
+        They are not removed here, because a reader that began earlier may still be using them.
+        The parts of a batch that is running now are among them too.
+        """
+        used = {part for table in self._tables.values() for part in table["parts"]}
+        written = (
+            f"{name}/{part}"
+            for name in self._tables
+            for part in list_names(self.spark, f"{self.folder}/{name}")
+        )
+        return [f"{self.folder}/{part}" for part in written if part not in used]
+
+    def _net_changes(self, name: str, parts: list[str]) -> DataFrame:
+        """What `parts` come to together: the newest row or removal of each key."""
+        key = self._tables[name]["key"]
+        if not key:
+            return self._scan(name, *parts)
+        dated = (self._scan(name, p).withColumn("_part", F.lit(at)) for at, p in enumerate(parts))
+        return keep_first(stack(dated), key, [F.desc("_part"), GONE]).drop("_part")
+
+    def _folded(self, name: str) -> list[str]:
+        """One or two parts with the table's content, so that small batches stay cheap."""
+        first, *later = parts = self._tables[name]["parts"]
+        base, *changes = (total_bytes(self.spark, f"{self.folder}/{part}") for part in parts)
+        if sum(changes) < REWRITE_SHARE * base:
+            return [first, self._write(name, self._net_changes(name, later))]
+        return [self._write(name, self.read(name))]
+
     def _write(self, name: str, rows: DataFrame) -> str:
         part = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{part}")
@@ -97,5 +131,6 @@ class Store:
         schema = StructType.fromJson(self._tables[name]["schema"]).add(GONE, BooleanType())
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in parts))
 
-    def _rows(self, name: str, *parts: str) -> DataFrame:
-        return self._scan(name, *parts).filter(F.col(GONE).isNull()).drop(GONE)
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col(GONE).isNull()).drop(GONE)

@@ -1,13 +1,17 @@
-"""Parquet inputs under their declared schemas: `<folder>/<name>.parquet`, a file or a folder."""
+"""Parquet tables under their declared schemas.
+
+An input is `<folder>/<name>.parquet`, either a file or a folder of files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanbook import schemas
-from loanbook.book import Book, Extracts, StoredBook
+from loanbook.book import Book, StoredBook
 from loanbook.schemas import TABLES, Table
 from loanbook.session import concurrently
-from loanbook.sources.files import is_folder
+from loanbook.sources.files import is_folder, replaceable
+from loanbook.sources.scratch import stash
 
 INPUTS: dict[str, StructType] = {
     **{f"{table.name}_raw": table.raw_schema for table in TABLES},
@@ -20,14 +24,10 @@ INPUTS: dict[str, StructType] = {
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of `INPUTS`."""
     return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_extracts(spark: SparkSession, folder: str) -> Extracts:
-    """The three raw tables. An absent column reads as null; `RawFiles` checks for that."""
-    return Extracts(*(read_input(spark, folder, f"{table.name}_raw") for table in TABLES))
-
-
 def stream_input(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -46,11 +46,25 @@ def read_book(spark: SparkSession, folder: str) -> StoredBook:
     return StoredBook(*tables)
 
 
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the folder at `path` with `rows`, and return them as they were stored."""
+    spark = rows.sparkSession
+    rows.write.parquet(replaceable(spark, path), mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def write_book(book: Book, folder: str) -> StoredBook:
     """Store the clean tables as Parquet, replacing earlier ones, and open them again."""
 
     def write(table: Table) -> None:
-        book.select(table).write.mode("overwrite").parquet(f"{folder}/{table.name}")
+        write_parquet(book.select(table), f"{folder}/{table.name}")
 
     concurrently(book.spark, write, TABLES)
     return read_book(book.spark, folder)
+
+
+def stash_book(book: Book) -> StoredBook:
+    """`book` computed once into working space, for a job that reads it many times."""
+    if isinstance(book, StoredBook):
+        return book
+    return StoredBook(*concurrently(book.spark, lambda table: stash(book.select(table)), TABLES))

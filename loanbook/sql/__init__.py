@@ -9,7 +9,8 @@ whereas Spark's `/` rounds once itself before `round` does.
 
 import re
 import threading
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack, contextmanager
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -37,27 +38,29 @@ STATEMENT = re.compile(f"(?:{COMMENT}|{QUOTED}|[^;])+", re.DOTALL)
 _view_names = threading.Lock()
 
 
-def run_sql(book: Book, text: str, *, without: Collection[str] = ()) -> DataFrame:
-    """Run one statement against `book`, whose tables lack the columns named in `without`.
+@contextmanager
+def _views(book: Book, script: str, without: Collection[str] = ()) -> Iterator[None]:
+    """Name the tables that `script` mentions, leaving out the columns in `without`.
 
-    The three names are temporary views only while Spark resolves the statement, so they never go
-    on to hide published tables.
+    They are temporary views only while Spark resolves the script, so they never go on to hide
+    published tables.
     """
     tables = {
         table.name: book.select(table, *(name for name in table.columns if name not in without))
         for table in TABLES
-        if table.name in text.lower()
+        if table.name in script.lower()
     }
-    with _view_names:
-        created = []
-        try:
-            for name, rows in tables.items():
-                rows.createTempView(name)
-                created.append(name)
-            return book.spark.sql(text)
-        finally:
-            for name in created:
-                book.spark.catalog.dropTempView(name)
+    with _view_names, ExitStack() as views:
+        for name, rows in tables.items():
+            rows.createTempView(name)
+            views.callback(book.spark.catalog.dropTempView, name)
+        yield
+
+
+def run_sql(book: Book, text: str, *, without: Collection[str] = ()) -> DataFrame:
+    """Run one statement against `book`, whose tables lack the columns named in `without`."""
+    with _views(book, text, without):
+        return book.spark.sql(text)
 
 
 def statements(script: str) -> list[str]:
@@ -67,8 +70,9 @@ def statements(script: str) -> list[str]:
 
 
 def run_script(book: Book, script: str) -> list[DataFrame]:
-    """Run each statement of a script in turn."""
-    return [run_sql(book, text) for text in statements(script)]
+    """Run each statement of a script in turn. Later ones may use views that earlier ones define."""
+    with _views(book, script):
+        return [book.spark.sql(text) for text in statements(script)]
 
 
 def report_text(name: str) -> str:

@@ -1,11 +1,14 @@
 -- The share of active loans that are overdue in each segment, the unknown segment included.
-WITH totals AS (
-    SELECT
-        segment,
-        count(loan_id) AS total_loans,
-        count_if(days_past_due > 0) AS delinquent_loans
-    FROM loans JOIN customers USING (customer_id)
+-- Loans are counted per customer first, so a borrower with very many is one row in the join.
+WITH per_customer AS (
+    SELECT customer_id, count(loan_id) AS loans, count_if(days_past_due > 0) AS overdue
+    FROM loans
     WHERE loan_status = 'Active'
+    GROUP BY customer_id
+),
+totals AS (
+    SELECT segment, sum(loans) AS total_loans, sum(overdue) AS delinquent_loans
+    FROM per_customer JOIN customers USING (customer_id)
     GROUP BY segment
 ),
 rated AS (

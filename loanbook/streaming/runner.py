@@ -1,11 +1,15 @@
 """Exactly-once delivery of micro-batches into a maintained table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.incremental.maintained import MaintainedTable
 from loanbook.sources.scratch import stash
 
+log = logging.getLogger(__name__)
+
 LAST_BATCH = "last_micro_batch"
 
 
@@ -32,6 +36,7 @@ def follow(table: MaintainedTable, stream: DataFrame, every: str | None = None)
             # off in the stream's session.
             table.apply(stash(batch, store.spark))
             store.notes[LAST_BATCH] = number
+        log.info("applied to %s micro-batch %d", store.folder, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -42,10 +47,13 @@ def follow(table: MaintainedTable, stream: DataFrame, every: str | None = None)
     )
 
 
-def catch_up(table: MaintainedTable, stream: DataFrame) -> DataFrame:
-    """`follow` the stream to its present end, and return the table's result."""
-    follow(table, stream).awaitTermination()
+def catch_up(table: MaintainedTable, stream: DataFrame, every: str | None = None) -> DataFrame:
+    """`follow` the stream, and return the table's result.
+
+    It ends with what has arrived so far or, with `every`, only when its query is stopped.
+    """
+    follow(table, stream, every).awaitTermination()
     if LAST_BATCH not in table.store.notes:
         with table.store.batch():
-            table.apply(table.store.spark.createDataFrame([], stream.schema))
+            table.apply(table.spark.createDataFrame([], stream.schema))
     return table.result()

@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
-from loanbook.functions.dates import parse_day
+from loanbook.functions.dates import delivery_day, parse_day
 from loanbook.functions.numbers import as_double, percent
 from loanbook.functions.risk import dpd_bucket, is_active
 from loanbook.incremental.loans import LoanTable
-from loanbook.incremental.maintained import MaintainedTable, delivery_day
+from loanbook.incremental.maintained import MaintainedTable
 from loanbook.incremental.payments import FeedPayments, with_loan
 from loanbook.incremental.timeline import STANDING
 from loanbook.metrics.portfolio import all_buckets, share_of_total
 from loanbook.operators.groups import stack
 from loanbook.quality.audit import is_kept
+from loanbook.schemas import LOANS
 from loanbook.sources.store import Store
 
 TOTALS = "totals"
@@ -99,6 +100,9 @@ class QualityMonitor(MaintainedTable):
         self.slide = slide
         super().__init__(book.spark, folder)
 
+    def start(self) -> None:
+        self.store.replace("loans", self.book.select(LOANS, "loan_id"))
+
     def apply(self, messages: DataFrame) -> None:
         defects = {
             "orphans": ~F.col("has_loan"),
@@ -107,7 +111,7 @@ class QualityMonitor(MaintainedTable):
             "invalid_dates": parse_day(F.col("payment_date")).isNull(),
         }
         counted = (
-            with_loan(self.book, messages, messages)
+            with_loan(messages, messages, self.store.read("loans"))
             .select("sent_at", *(_one_if(found).alias(name) for name, found in defects.items()))
             .select(
                 F.window("sent_at", self.length, self.slide).start.alias("window_start"),

@@ -153,7 +153,8 @@ class _Dice(random.Random):
 
     def customer(self, customer_id: str | None) -> tuple:
         score = self.value([300, 900, *range(590, 640)], [None, NAN, -1, 299.5, 901])
-        return customer_id, self.label(SEGMENTS), self.label(STATES), score, self.day(date(2025, 1, 1))
+        segment, state = self.label(SEGMENTS), self.label(STATES)
+        return customer_id, segment, state, score, self.day(date(2025, 1, 1))
 
     def loan(self, loan_id: str | None) -> tuple:
         return (

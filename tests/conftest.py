@@ -8,13 +8,24 @@ from pyspark.sql import SparkSession
 from loanbook.session import build_session
 from tests import books
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+"""No table counts as small, so salting, blocks and many partitions all come into play."""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -38,15 +49,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """No table counts as small, so salting, blocks and many partitions all come into play."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "4",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

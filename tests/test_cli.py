@@ -1,3 +1,6 @@
+import inspect
+from pathlib import Path
+
 import pytest
 
 from loanbook import cli
@@ -32,6 +35,30 @@ def test_a_plan_saves_its_result(spark, run, hand_book, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5
 
 
+def test_the_parameters_of_a_plan_are_its_options(run, hand_book):
+    assert "2025-12-01" in run("run", "derive_loan_status", hand_book, "--as-of", "2026-01")
+    assert "₹8,500" in run("run", "selected_kpis", hand_book, "--loan-types", "Home")
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_every_plan_explains_itself(capsys, name):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main(["run", name, "--help"])
+    assert inspect.getdoc(PLANS[name]) in capsys.readouterr().out
+
+
+def test_what_a_feed_has_outgrown_is_listed_but_left(run, hand_book, tmp_path):
+    run("run", "stream_bucket_exposure", hand_book, "--output", tmp_path)
+    (outdated,) = run("unused", tmp_path).splitlines()
+    assert Path(outdated).is_dir() and Path(outdated).parent == tmp_path / "totals"
+
+
+def test_a_mistake_in_sql_is_reported_in_one_line(run, capsys, hand_book):
+    with pytest.raises(SystemExit, match="1"):
+        run("query", hand_book, "--sql", "SELECT paid FROM repayments")
+    assert "`amount_paid`" in capsys.readouterr().err.splitlines()[-1]
+
+
 @pytest.mark.parametrize(
     ("command", "option", "message"),
     [

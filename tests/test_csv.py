@@ -40,9 +40,8 @@ def test_file_order_becomes_the_position_however_files_are_split(spark, tmp_path
 
 def test_raw_files_may_reorder_columns_and_spell_out_missing_values(spark, tmp_path):
     path = tmp_path / "loans.csv"
-    path.write_bytes(
-        ",".join(reversed(LOANS.fields)).encode() + b"\r\nActive,24.0,junk,NaN,null,10.005,NA,,L1\r\n"
-    )
+    header = ",".join(reversed(LOANS.fields)).encode()
+    path.write_bytes(header + b"\r\nActive,24.0,junk,NaN,null,10.005,NA,,L1\r\n")
     row = [1, "L1", None, "NA", Decimal("10.01"), None, None, "junk", 24, "Active"]
     assert rows_of(read_raw_csv(spark, str(path), LOANS)) == [tuple(row)]
     row[3] = None
@@ -57,8 +56,9 @@ def test_a_malformed_number_stops_the_load(spark, tmp_path):
 
 def test_each_line_is_parsed_or_rejected_with_its_reason(spark):
     shape, number = (*[None] * 5, "shape"), (*[None] * 5, "number")
+    quoted = ("T1", "L,1", " x ", Decimal("-1.01"), 'say "hi"', None)
     cases = {
-        'T1,"L,1", x ,-1.005,"say ""hi"""': ("T1", "L,1", " x ", Decimal("-1.01"), 'say "hi"', None),
+        'T1,"L,1", x ,-1.005,"say ""hi"""': quoted,
         '"NA",null,"",NaN,': (None,) * 6,
         'T1,L1,d,"7",' + '"' + '""' * 20_000 + '"': ("T1", "L1", "d", 7, '"' * 20_000, None),
         "T1,L1,d,0." + "4" * 60 + ",na": ("T1", "L1", "d", Decimal("0.44"), "na", None),

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -25,7 +26,7 @@ def stop(*_):
     raise OSError("stopped")
 
 
-@pytest.mark.parametrize(
+every_table = pytest.mark.parametrize(
     ("kind", "feed_name", "statement"),
     [
         pytest.param(LoanTable, "loan_updates", feeds_sql.UPSERT_LOANS, id="loans"),
@@ -36,6 +37,9 @@ def stop(*_):
         ),
     ],
 )
+
+
+@every_table
 def test_several_runs_with_a_stop_between_equal_one(
     spark, awkward_book, tmp_path, monkeypatch, kind, feed_name, statement
 ):
@@ -51,6 +55,17 @@ def test_several_runs_with_a_stop_between_equal_one(
     assert sorted(tmp_path.rglob("*")) == files
 
 
+@every_table
+def test_deliveries_that_grow_are_applied_again_without_the_extracts(
+    spark, awkward_book, tmp_path, kind, feed_name, statement
+):
+    feed = read_input(spark, awkward_book, feed_name)
+    deliver(kind(open_book(spark, awkward_book), str(tmp_path)), feed.filter("message_id > 300000"))
+    only_a_session = SimpleNamespace(spark=spark)
+    result = deliver(kind(only_a_session, str(tmp_path)), feed)
+    assert_matches_sql(result, awkward_book, statement)
+
+
 def test_a_late_old_message_does_not_revive_a_loan_and_refusals_are_kept(spark, tmp_path):
     terms = (10, None, "2026-07-01", 0, "Active")
     updates = [
@@ -96,7 +111,8 @@ def test_each_run_is_logged_and_rewrites_only_the_months_it_touches(spark, tmp_p
     (part,) = set((tmp_path / "out" / "months").iterdir()) - before
     rewritten = spark.read.parquet(str(part)).select("collection_month")
     assert sorted(rows_of(rewritten)) == [("2025-02",), ("2026-06",)]
-    assert set(rows_of(table.months())) == {(None, 600, 1), ("2025-02", 170, 2), ("2025-03", 300, 1)}
+    months = set(rows_of(table.months()))
+    assert months == {(None, 600, 1), ("2025-02", 170, 2), ("2025-03", 300, 1)}
     assert table.log().count() == 10
 
 

@@ -6,10 +6,11 @@ import pytest
 from pytest import approx
 
 from loanbook import CleanedBook, Selection, SlicedBook, sql
-from loanbook.metrics import dashboard, portfolio, report, schedule
+from loanbook.errors import UnreadableDates
+from loanbook.metrics import dashboard, exposure, portfolio, report, schedule
 from loanbook.plans import open_book
 from loanbook.quality import audit
-from loanbook.quality.profile import UnreadableDates, strict_load
+from loanbook.quality.profile import strict_load
 from loanbook.schemas import CUSTOMERS, LOANS
 from tests.compare import assert_same_rows, rows_of
 
@@ -141,6 +142,19 @@ def test_interest_accrues_before_the_payments_of_a_month(book):
     ]
 
 
+def test_one_default_puts_the_borrowers_other_loans_on_watch(book):
+    watched = exposure.cross_default_watchlist(book)
+    assert rows_of(watched) == [(3, "L3", "C2", 3000, 31, 1, 5000)]
+
+
+def test_a_first_instalment_is_missed_only_once_its_grace_has_run_out(book):
+    def missed(as_of: date) -> list[tuple]:
+        return rows_of(schedule.first_payment_defaults(book, as_of, grace_days=10))
+
+    assert missed(date(2025, 2, 25)) == [("2025-01", "Auto", 1, 0, 0, 0)]
+    assert missed(date(2025, 2, 26)) == [("2025-01", "Auto", 2, 1, 2000, 50)]
+
+
 def test_a_strict_load_refuses_bad_dates_but_not_missing_ones(book):
     customers = book.source[CUSTOMERS]
     with pytest.raises(UnreadableDates, match="ingest_seq 2: '2024-02-30'"):

@@ -7,18 +7,30 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanbook import sql
+from loanbook.errors import ForeignFiles, MissingColumns, StageNotReady
 from loanbook.jobs import clean, exports, publish
-from loanbook.jobs.refresh import STAGES, Refresh, StageNotReady
+from loanbook.jobs.refresh import STAGES, Refresh
 from loanbook.plans import cleaning, cleaning_sql, open_book, reporting, reporting_sql
 from loanbook.schemas import TABLES
 from loanbook.sources.csv_files import read_csv_book
-from loanbook.sources.raw_files import MissingColumns, RawFiles
+from loanbook.sources.raw_files import RawFiles
 from tests import books
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 HAND_SUMMARY = (5, 9, 4, 18, 13, 5.25, pytest.approx(212 / 6))
 
 
+@pytest.fixture(scope="module")
+def csv_book(tmp_path_factory) -> str:
+    """The hand-sized extracts as CSV files, whose row order stands for the position."""
+    folder = tmp_path_factory.mktemp("csv")
+    for table in TABLES:
+        with (folder / f"{table.name}_raw.csv").open("w", newline="") as file:
+            rows = (row[1:] for row in books.hand_sized()[f"{table.name}_raw"])
+            csv.writer(file).writerows([table.fields, *rows])
+    return str(folder)
+
+
 def only_file(folder: Path) -> list[list[str]]:
     (file,) = folder.glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
@@ -37,16 +49,33 @@ def test_written_tables_keep_every_value_and_cleaning_them_changes_nothing(
         assert_matches_sql(read_csv_book(spark, twice).select(table), awkward_book, statement)
 
 
+def test_the_counts_taken_while_writing_equal_those_of_a_pass_of_their_own(
+    spark, awkward_book, as_if_large, tmp_path
+):
+    cleaning.clean_portfolio(spark, awkward_book, str(tmp_path))
+    report = clean.read_quality_report(spark, str(tmp_path))
+    assert_matches_sql(report, awkward_book, cleaning_sql.QUALITY_REPORT)
+
+
+def test_an_output_that_would_replace_the_input_is_refused(spark, tmp_path):
+    folder = books.write_inputs(tmp_path / "loans", books.hand_sized())
+    files = sorted(Path(folder).rglob("*"))
+    with pytest.raises(ForeignFiles, match="loans"):
+        cleaning.clean_portfolio(spark, folder, str(tmp_path))
+    assert sorted(Path(folder).rglob("*")) == files
+
+
+def test_any_plan_takes_csv_extracts(spark, hand_book, csv_book):
+    rates = reporting.recovery_rate(spark, csv_book)
+    assert_matches_sql(rates, hand_book, reporting_sql.RECOVERY_RATE)
+
+
 def test_csv_extracts_clean_like_parquet_and_a_rerun_replaces_the_outputs(
-    spark, hand_book, small_book, tmp_path
+    spark, hand_book, csv_book, small_book, tmp_path
 ):
-    for table in TABLES:
-        with (tmp_path / f"{table.name}_raw.csv").open("w", newline="") as file:
-            rows = (row[1:] for row in books.hand_sized()[f"{table.name}_raw"])
-            csv.writer(file).writerows([table.fields, *rows])
     output = tmp_path / "out"
     cleaning.clean_portfolio(spark, small_book, str(output))
-    counts = clean.clean_portfolio(RawFiles(spark, str(tmp_path), "csv").read(), str(output))
+    counts = cleaning.clean_portfolio(spark, csv_book, str(output))
 
     assert rows_of(counts) == [("customers", 6, 5, 1), ("loans", 12, 9, 3), ("repayments", 7, 4, 3)]
     loans = read_csv_book(spark, str(output)).loans
@@ -124,6 +153,8 @@ def test_a_refresh_resumes_after_a_stop_and_starts_afresh_for_new_input(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(exports, "write_stakeholder_report", stop_halfway)
         job.run()
+    with pytest.raises(StageNotReady, match="report"):
+        job.summary()
     spark.sql("DROP TABLE loans")
     assert job.run() == ["report"]
     assert rows_of(job.summary()) == [HAND_SUMMARY]

@@ -46,7 +46,8 @@ def assert_beats_the_credit_score(scores: pd.DataFrame, folder: str, output) ->
 def test_the_logistic_model_is_calibrated_and_beats_the_credit_score(spark, medium_book, tmp_path):
     scores = models.default_risk_logistic(spark, medium_book, str(tmp_path)).toPandas()
     training = scores[~scores.holdout]
-    assert training.default_probability.mean() == pytest.approx(training.defaulted.mean(), abs=0.005)
+    share = training.defaulted.mean()
+    assert training.default_probability.mean() == pytest.approx(share, abs=0.005)
     assert_beats_the_credit_score(scores, medium_book, tmp_path)
     assert read_report(tmp_path / "features").coefficient["score"] < 0
 
@@ -60,9 +61,8 @@ def test_the_boosted_model_grades_the_book_and_beats_the_credit_score(spark, med
     assert_beats_the_credit_score(scores, medium_book, tmp_path)
     assert read_report(tmp_path / "features").importance.sum() == pytest.approx(1)
 
-    examples = default_risk.loan_examples(open_book(spark, medium_book))
-    again = default_risk.score(default_risk.load(str(tmp_path)), examples)
-    assert_same_rows(rows_of(again), rows_of(result.drop("risk_grade")))
+    again = models.default_risk_boosted(spark, medium_book, saved_in=str(tmp_path))
+    assert_same_rows(rows_of(again), rows_of(result))
 
 
 @pytest.mark.parametrize("book", ["awkward_book", "empty_book"])
@@ -73,6 +73,15 @@ def test_every_loan_is_scored_whatever_it_lacks(spark, request, book):
     assert all(0 <= row[4] <= 1 for row in scores)
 
 
+def test_a_saved_model_scores_and_explains_another_book(spark, small_book, awkward_book, tmp_path):
+    models.default_risk_logistic(spark, small_book, str(tmp_path))
+    scores = models.default_risk_logistic(spark, awkward_book, saved_in=str(tmp_path))
+    reasons = models.default_risk_reasons(spark, awkward_book, saved_in=str(tmp_path), most=1)
+    columns = ("ingest_seq", "default_probability")
+    assert all(0 <= chance <= 1 for _, chance in rows_of(scores.select(*columns)))
+    assert_same_rows(rows_of(reasons.select(*columns)), rows_of(scores.select(*columns)))
+
+
 def test_held_out_outcomes_do_not_reach_the_model(spark, small_book):
     examples = default_risk.loan_examples(open_book(spark, small_book))
     flipped = examples.withColumn("defaulted", examples.defaulted != examples.holdout)
@@ -95,7 +104,8 @@ def test_early_warnings_hold_up_out_of_time(spark, medium_book, tmp_path):
     result = models.early_warning_scores(spark, medium_book, str(tmp_path))
     outcomes = f"""
         SELECT loan_id, days_past_due, loan_id IN (
-            SELECT loan_id FROM snapshots WHERE {BAD} AND period BETWEEN '2026-04-01' AND '2026-06-01'
+            SELECT loan_id FROM snapshots
+            WHERE {BAD} AND period BETWEEN '2026-04-01' AND '2026-06-01'
         )
         FROM snapshots SEMI JOIN loans USING (loan_id)
         WHERE period = '2026-03-01' AND loan_status = 'Active' AND days_past_due <= 90

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import groups, median, ordering, sampling
 from loanbook.operators.joins import Link, filter_by_keys
-from loanbook.operators.skew import find_hot_keys
+from loanbook.operators.skew import broadcast_limit, find_hot_keys
 from tests.compare import assert_same_rows, frame, rows_of
 from tests.conftest import settings
 
@@ -63,7 +63,24 @@ def test_a_salted_join_spreads_hot_keys_over_tasks(spark, table):
     parents = frame(spark, "key string, size int", [("hot", 1)])
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         assert largest_share(table.join(parents, "key", "left")) > 1 / 3
-        assert largest_share(Link("key", table, parents, ["id"]).join(table, parents, "left")) < 0.13
+        salted = Link("key", table, parents, ["id"]).join(table, parents, "left")
+        assert largest_share(salted) < 0.13
+
+
+@pytest.mark.parametrize("limit", ["-1", "10MB"])
+def test_repeated_parent_rows_do_not_repeat_their_children(spark, table, records, limit):
+    parents = frame(spark, "key string", [("hot",), ("hot",), ("k1",), (None,)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        kept = rows_of(Link("key", table, parents, ["id"]).keep_known(table).select(table.columns))
+    assert_same_rows(kept, [row for row in records if row[1] in ("hot", "k1")])
+
+
+@pytest.mark.parametrize(
+    ("setting", "size"), [("-1", -1), ("2048", 2048), ("10485760b", 10 << 20), ("1G", 1 << 30)]
+)
+def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, size):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
+        assert broadcast_limit(spark) == size
 
 
 def test_filtering_by_keys_matches_null_with_null(spark):
@@ -143,7 +160,8 @@ def test_a_sample_is_exact_and_ignores_the_layout(table, records, n):
 
 
 def test_a_sample_is_even_and_depends_on_its_seed(table):
-    first, second = ({r[0] for r in rows_of(sampling.sample_n(table, "id", 1000, s))} for s in (1, 2))
+    samples = (sampling.sample_n(table, "id", 1000, seed) for seed in (1, 2))
+    first, second = ({row[0] for row in rows_of(sample)} for sample in samples)
     assert 400 < sum(row_id < SIZE / 2 for row_id in first) < 600
     assert len(first & second) < 250
 

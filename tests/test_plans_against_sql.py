@@ -2,41 +2,65 @@
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import SparkSession
 
 from loanbook.plans import rule_trials, views
-from loanbook.plans.catalog import AREAS, plans_of
+from loanbook.plans.catalog import AREAS, PLANS, plans_of
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 
+CASES_AT_ONCE = 6
 
-def pairs(areas) -> list:
-    found = []
-    for area in areas:
-        if importlib.util.find_spec(f"{area.__name__}_sql"):
-            statements = vars(importlib.import_module(f"{area.__name__}_sql"))
-            found += [
-                pytest.param(plan, statements[name.upper()], id=name)
-                for name, plan in plans_of(area).items()
-                if name.upper() in statements
-            ]
-    return found
+
+class Case(NamedTuple):
+    plan: str
+    book: str
+    statement: str
 
 
-SIMPLE = pairs([rule_trials, views])
-MAIN = pairs(area for area in AREAS if area not in (rule_trials, views))
+def cases() -> Iterator[Case]:
+    """All plans on awkward rows with hot keys; the larger ones on a typical and an empty book."""
+    for area in AREAS:
+        if importlib.util.find_spec(f"{area.__name__}_sql"):
+            statements = vars(importlib.import_module(f"{area.__name__}_sql"))
+            more_books = [] if area in (rule_trials, views) else ["small_book", "empty_book"]
+            for name in plans_of(area):
+                if name.upper() in statements:
+                    for book in ["awkward_book", *more_books]:
+                        yield Case(name, book, statements[name.upper()])
 
 
-@pytest.mark.parametrize(("plan", "statement"), MAIN)
-def test_on_a_typical_book(spark, small_book, plan, statement):
-    assert_matches_sql(plan(spark, small_book), small_book, statement)
+def check(spark: SparkSession, case: Case, folder: str) -> None:
+    """Compare in a session and a database of its own, so that cases cannot disturb each other."""
+    own, database = spark.newSession(), f"{case.plan}_{case.book}"
+    own.sql(f"CREATE DATABASE {database}")
+    own.catalog.setCurrentDatabase(database)
+    if case.book == "awkward_book":
+        for name, value in AS_IF_LARGE.items():
+            own.conf.set(name, value)
+    assert_matches_sql(PLANS[case.plan](own, folder), folder, case.statement)
 
 
-@pytest.mark.parametrize(("plan", "statement"), MAIN + SIMPLE)
-def test_on_awkward_rows_with_hot_keys(spark, awkward_book, as_if_large, plan, statement):
-    assert_matches_sql(plan(spark, awkward_book), awkward_book, statement)
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> dict[Case, Future]:
+    """The selected cases, run side by side: alone, each leaves most cores idle while it plans."""
+    selected = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+        return {
+            case: pool.submit(check, spark, case, request.getfixturevalue(case.book))
+            for case in selected
+        }
 
 
-@pytest.mark.parametrize(("plan", "statement"), MAIN)
-def test_on_an_empty_book(spark, empty_book, plan, statement):
-    assert_matches_sql(plan(spark, empty_book), empty_book, statement)
+@pytest.mark.parametrize("case", list(cases()), ids=lambda case: f"{case.plan}-{case.book}")
+def test_a_plan_gives_what_its_statement_gives(outcomes, case):
+    outcomes[case].result()

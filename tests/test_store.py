@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from loanbook.errors import ConcurrentWriter
 from loanbook.sources import scratch, store
 from loanbook.sources.store import Store
 from tests.compare import frame, rows_of
@@ -32,6 +33,35 @@ def test_later_batches_replace_and_remove_rows_and_parts_get_merged(
     assert len({Path(file).parent for file in current.inputFiles()}) == 1
 
 
+def test_small_changes_are_folded_without_rewriting_the_table(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MOST_PARTS", 2)
+    expected = {f"key {n}": n for n in range(20_000)}
+    tables = Store(spark, str(tmp_path))
+    with tables.batch():
+        base = tables.replace("t", rows(*expected.items())).inputFiles()
+    with tables.batch():
+        tables.upsert("t", ["key"], rows(("key 1", -1)), instead_of=rows(("key 2", 2)))
+    with tables.batch():
+        tables.upsert("t", ["key"], rows(("key 1", -2)))
+
+    del expected["key 2"]
+    current = Store(spark, str(tmp_path)).read("t")
+    assert sorted(rows_of(current)) == sorted({**expected, "key 1": -2}.items())
+    assert set(base) < set(current.inputFiles())
+    unused = tables.unused_parts()
+    assert len(unused) == 2
+    assert not any(part in file for part in unused for file in current.inputFiles())
+
+
+def test_of_two_writers_that_start_together_the_second_is_refused(spark, rows, tmp_path):
+    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    with first.batch():
+        first.append("t", rows(("a", 1)))
+    with pytest.raises(ConcurrentWriter), second.batch():
+        second.append("t", rows(("b", 2)))
+    assert rows_of(Store(spark, str(tmp_path)).read("t")) == [("a", 1)]
+
+
 def test_a_failed_batch_leaves_no_trace(spark, rows, tmp_path):
     tables = Store(spark, str(tmp_path))
     with tables.batch():

@@ -1,12 +1,14 @@
 """The lifetime chance of write-off against the solution of the chain's linear equations."""
 
+from collections import defaultdict
 from datetime import date
 
 import numpy as np
 import pytest
 
-from loanbook.functions.risk import BUCKETS, STANDINGS, WRITTEN_OFF
-from loanbook.plans.analysis import lifetime_write_off_risk
+from loanbook.functions.dates import month_number
+from loanbook.functions.risk import BUCKETS, REPORTING_MONTH, STANDINGS, WRITTEN_OFF
+from loanbook.plans.analysis import expected_credit_loss, lifetime_write_off_risk
 from loanbook.plans.book_sql import SNAPSHOTS, over_book
 from tests import books
 from tests.compare import assert_same_rows, rows_of, run_duckdb
@@ -24,6 +26,17 @@ def solve(moves: list[tuple[str, str]]) -> dict[str, float]:
     return dict(zip(BUCKETS, np.linalg.solve(equations, ending).tolist()))
 
 
+def still_owed(payments: list, balance: float, rate: float | None, lent: date | None) -> float:
+    last = month_number(REPORTING_MONTH)
+    first = (month_number(lent) if lent else last) + 1
+    for month in range(first, last + 1):
+        balance *= 1 + (rate or 0) / 1200
+        balance -= sum(amount for paid_in, amount in payments if max(paid_in, first) == month)
+        if balance < 0.005:
+            return 0.0
+    return max(balance, 0.0)
+
+
 @pytest.mark.parametrize("book", ["medium_book", "awkward_book", "empty_book"])
 def test_the_limit_solves_the_equations(spark, request, book):
     folder = request.getfixturevalue(book)
@@ -41,6 +54,30 @@ def test_the_limit_solves_the_equations(spark, request, book):
     assert_same_rows(rows_of(lifetime_write_off_risk(spark, folder)), expected)
 
 
+@pytest.mark.parametrize("book", ["small_book", "awkward_book", "empty_book"])
+def test_the_expected_loss_covers_the_balance_of_every_active_loan(spark, request, book):
+    folder = request.getfixturevalue(book)
+    paid = defaultdict(list)
+    dated = "SELECT loan_id, payment_date, amount_paid FROM repayments WHERE payment_date NOT NULL"
+    for loan_id, day, amount in run_duckdb(folder, over_book(dated))[1]:
+        paid[loan_id].append((month_number(day), float(amount)))
+    statement = """
+        SELECT loan_type, dpd_bucket,
+            list((loan_id, principal_amount::DOUBLE, interest_rate, disbursement_date)),
+            (
+                SELECT list([from_standing, to_standing]) FROM moves JOIN loans l USING (loan_id)
+                WHERE l.loan_type IS NOT DISTINCT FROM active.loan_type
+            )
+        FROM active GROUP BY loan_type, dpd_bucket
+    """
+    expected = []
+    for loan_type, bucket, loans, moves in run_duckdb(folder, over_book(statement, SNAPSHOTS))[1]:
+        owed = sum(still_owed(paid[loan_id], *terms) for loan_id, *terms in loans)
+        chance = solve(moves or [])[bucket]
+        expected.append((loan_type, bucket, len(loans), owed, chance, owed * chance * 0.6))
+    assert_same_rows(rows_of(expected_credit_loss(spark, folder, loss_share=0.6)), expected)
+
+
 def test_a_cycle_without_an_exit_is_never_written_off(spark, tmp_path):
     paths = {
         "L1": [(0, "Active"), (5, "Active"), (0, "Active")],
