@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
-from loanbook.incremental.maintained import MaintainedTable, new_winners
+from loanbook.incremental.maintained import MaintainedTable, each_message_once, new_winners
 from loanbook.operators.groups import keep_first
 from loanbook.operators.joins import Link, filter_by_keys
 from loanbook.quality.cleaning import CleanedBook, loan_rules, repaired
@@ -30,9 +30,10 @@ def customer_ids(book: Book) -> DataFrame:
 
 
 def screen_updates(updates: DataFrame, customers: DataFrame) -> DataFrame:
-    """The messages as sent, with `refusal`: why one cannot be accepted, or null."""
+    """Each message once, as it was sent, with `refusal`: why it cannot be accepted, or null."""
     link = Link("customer_id", updates, customers, spread_by=["message_id"])
-    matched = link.join(updates, customers.withColumn("known", F.lit(True)), "left")
+    known = customers.withColumn("known", F.lit(True))
+    matched = link.join(each_message_once(updates), known, "left")
     refusal = (
         F.when(F.col("loan_id").isNull(), "null_loan_id")
         .when(F.col("is_deleted"), None)
@@ -105,7 +106,7 @@ class LoanTable(MaintainedTable):
     def merge(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply the messages. Returns the rows that were written and those that they replaced."""
         screened = screen_updates(messages, self.store.read("customers"))
-        refused = screened.filter(F.col("refusal").isNotNull()).distinct()
+        refused = screened.filter(F.col("refusal").isNotNull())
         events = accepted_events(screened, self.columns, lambda: self.store.notes["median_tenor"])
         held = filter_by_keys(self.store.read("loans"), messages.select("loan_id"))
         winners = new_winners(events, held, "loan_id", newest_first())
@@ -125,4 +126,4 @@ class LoanTable(MaintainedTable):
 
     def quarantine(self) -> DataFrame:
         """The refused messages, as they were sent, with their `refusal`."""
-        return self.store.read("refused").distinct()
+        return each_message_once(self.store.read("refused"))

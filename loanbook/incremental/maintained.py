@@ -48,6 +48,11 @@ class MaintainedTable(ABC):
         """The table as of the last finished batch."""
 
 
+def each_message_once(messages: DataFrame) -> DataFrame:
+    """Drop repeated messages. On a stream, however far apart they come, by keeping every id."""
+    return messages.dropDuplicates(["message_id"])
+
+
 def deliveries(feed: DataFrame) -> dict[str, str]:
     """Each day on which messages were sent, with a digest that changes if one is added to it."""
     id_sum = F.sum(F.col("message_id").cast("decimal(28,0)"))

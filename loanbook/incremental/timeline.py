@@ -164,7 +164,7 @@ class TimelineTable(MaintainedTable):
 
     def apply(self, messages: DataFrame) -> None:
         screened = screen_updates(messages, self.store.read("customers"))
-        new = self.store.append("events", accepted_events(screened, self.columns).distinct())
+        new = self.store.append("events", accepted_events(screened, self.columns))
         events = self.store.read("events")
         hot = find_hot_keys(events, "loan_id")
         rows = self.derive(rows_of_loans(events, new, ["message_id"]), hot)

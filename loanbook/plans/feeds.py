@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.functions.risk import AS_OF
 from loanbook.incremental import timeline
 from loanbook.incremental.loans import LoanTable, loans_from_feed
-from loanbook.incremental.maintained import deliver
+from loanbook.incremental.maintained import deliver, each_message_once
 from loanbook.incremental.orphans import OrphanQuarantine
 from loanbook.incremental.payments import FeedPayments, Ledger, MonthlyCollections
 from loanbook.plans import PAYMENTS, UPDATES, open_book
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input, stream_input
-from loanbook.streaming import catch_up, each_message_once
+from loanbook.streaming import catch_up
 from loanbook.streaming.bursts import PaymentBursts, payment_slots
 from loanbook.streaming.follow_up import OverdueFollowUp, notices_and_payments
 from loanbook.streaming.totals import BucketExposure, DailyCollections, QualityMonitor

@@ -3,6 +3,6 @@
 No message is ever too late, so there are no watermarks: a late one corrects stored rows instead.
 """
 
-from loanbook.streaming.runner import catch_up, each_message_once, follow
+from loanbook.streaming.runner import catch_up, follow
 
-__all__ = ["catch_up", "each_message_once", "follow"]
+__all__ = ["catch_up", "follow"]

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.numbers import total
-from loanbook.incremental.maintained import MaintainedTable, replace_for_loans, rows_of_loans
-from loanbook.streaming.runner import each_message_once
+from loanbook.incremental.maintained import (
+    MaintainedTable,
+    each_message_once,
+    replace_for_loans,
+    rows_of_loans,
+)
 
 GAP = "10 minutes"
 

@@ -13,11 +13,6 @@ log = logging.getLogger(__name__)
 LAST_BATCH = "last_micro_batch"
 
 
-def each_message_once(stream: DataFrame) -> DataFrame:
-    """Drop repeated messages, however far apart they come. The state is one id per message."""
-    return stream.dropDuplicates(["message_id"])
-
-
 def follow(table: MaintainedTable, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Apply `stream` to `table`: what has arrived so far, or on and on, `every` "1 minute" or so.
 

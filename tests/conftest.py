@@ -18,8 +18,9 @@ AS_IF_LARGE = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session in which, as on a cluster, a task that fails is run again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs never run long enough to repay the optimizing compiler.

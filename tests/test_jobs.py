@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from loanbook import sql
 from loanbook.errors import ForeignFiles, MissingColumns, StageNotReady
@@ -12,7 +13,7 @@ from loanbook.jobs import clean, exports, publish
 from loanbook.jobs.refresh import STAGES, Refresh
 from loanbook.plans import cleaning, cleaning_sql, open_book, reporting, reporting_sql
 from loanbook.schemas import TABLES
-from loanbook.sources.csv_files import read_csv_book
+from loanbook.sources.csv_files import read_csv_book, write_csv
 from loanbook.sources.raw_files import RawFiles
 from tests import books
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -57,6 +58,28 @@ def test_the_counts_taken_while_writing_equal_those_of_a_pass_of_their_own(
     assert_matches_sql(report, awkward_book, cleaning_sql.QUALITY_REPORT)
 
 
+def test_tasks_that_are_lost_while_writing_count_once(spark, awkward_book, tmp_path, monkeypatch):
+    losses = tmp_path / "losses"
+    losses.mkdir()
+
+    def lose_the_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (losses / str(task.taskAttemptId())).touch()
+            raise OSError("lost")
+
+    def write_unreliably(rows, path):
+        write_csv(rows.mapInArrow(lose_the_first_attempt, rows.schema), path)
+
+    monkeypatch.setattr(clean, "write_csv", write_unreliably)
+    counts = cleaning.clean_portfolio(spark, awkward_book, str(tmp_path))
+    assert len(list(losses.iterdir())) >= len(TABLES)
+    assert_matches_sql(counts, awkward_book, cleaning_sql.CLEAN_PORTFOLIO)
+    report = clean.read_quality_report(spark, str(tmp_path))
+    assert_matches_sql(report, awkward_book, cleaning_sql.QUALITY_REPORT)
+
+
 def test_an_output_that_would_replace_the_input_is_refused(spark, tmp_path):
     folder = books.write_inputs(tmp_path / "loans", books.hand_sized())
     files = sorted(Path(folder).rglob("*"))
