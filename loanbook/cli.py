@@ -21,7 +21,7 @@ from loanbook.metrics import dashboard
 from loanbook.plans.catalog import AREAS, PLANS, options_of, plans_of
 from loanbook.quality.cleaning import CleanedBook
 from loanbook.quality.profile import strict_load
-from loanbook.schemas import TABLES
+from loanbook.schemas import TABLES, Table, table_named
 from loanbook.session import build_session, fit_shuffles
 from loanbook.sources.csv_files import read_csv_book
 from loanbook.sources.files import total_bytes
@@ -166,7 +166,7 @@ def _add_plan_options(parser: ArgumentParser, plan: Callable[..., DataFrame]) ->
             parser.add_argument(name, help="folder for the plan's files and state")
         else:
             text = None if option.default is None else "by default %(default)s"
-            parse = day_or_month if kind is date else kind
+            parse = {date: day_or_month, Table: table_named}.get(kind, kind)
             parser.add_argument(name, type=parse, default=option.default, help=text)
 
 
@@ -209,6 +209,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A refusal is printed in one line and exits with status 1."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.name == "plans":

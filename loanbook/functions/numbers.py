@@ -25,14 +25,17 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 
 
 def as_double(name: str) -> Column:
+    """A column of exact money as the double that results show, under the same name."""
     return F.col(name).cast("double").alias(name)
 
 
 def ratio(part: Column, whole: Column) -> Column:
+    """`part` over `whole` as a double; null if `whole` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
 def percent(part: Column, whole: Column) -> Column:
+    """`ratio` times 100. The multiplication comes first, while it is still exact."""
     return ratio(part * 100, whole)
 
 

@@ -55,6 +55,7 @@ def is_overdue(days: int = 0) -> Column:
 
 
 def is_severe() -> Column:
+    """Active and past the severe threshold."""
     return is_overdue(SEVERE_DPD)
 
 
@@ -65,6 +66,7 @@ def has_defaulted() -> Column:
 
 
 def dpd_bucket() -> Column:
+    """The label of the band that the days past due fall in. Never null."""
     bucket = F.lit(WORST_BUCKET)
     for label, first_day, last_day in reversed(BANDS):
         in_band = F.col("days_past_due").between(first_day, last_day)

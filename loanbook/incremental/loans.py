@@ -26,6 +26,7 @@ def newest_first() -> list[Column]:
 
 
 def customer_ids(book: Book) -> DataFrame:
+    """The customers whom a message may name."""
     return book.select(CUSTOMERS, "customer_id")
 
 

@@ -80,6 +80,7 @@ class FeedPayments(MaintainedTable):
         return written, filter_by_keys(held.get("feed", written.limit(0)), written.select(KEY))
 
     def payments(self) -> DataFrame:
+        """The feed's clean payments."""
         return self.store.read("feed").filter(is_kept()).drop(REMOVED_BY, "as_sent")
 
     def result(self) -> DataFrame:
@@ -133,6 +134,7 @@ class Ledger(FeedPayments):
         return written, replaced
 
     def extract(self) -> DataFrame:
+        """The extract's clean payments."""
         return self.store.read("extract").filter(is_kept()).drop(REMOVED_BY)
 
     def result(self) -> DataFrame:

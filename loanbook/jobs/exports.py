@@ -40,10 +40,12 @@ def write_stakeholder_report(book: Book, folder: str) -> DataFrame:
 
 
 def read_stakeholder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that `write_stakeholder_report` stored."""
     return read_csv(spark, f"{folder}/{REPORT}", REPORT_SCHEMA)
 
 
 def read_headline(spark: SparkSession, folder: str) -> DataFrame:
+    """The two overall figures that `write_stakeholder_report` stored."""
     return read_csv(spark, f"{folder}/{HEADLINE}", HEADLINE_SCHEMA)
 
 

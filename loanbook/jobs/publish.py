@@ -11,13 +11,19 @@ from loanbook.operators.groups import stack
 from loanbook.operators.skew import shuffle_partitions
 from loanbook.schemas import TABLES, Table
 from loanbook.session import concurrently
-from loanbook.sources.files import replaceable
+from loanbook.sources.files import full_path, replaceable
 
 
 def join_key(table: Table) -> str:
+    """The column that a table is laid out by: its parent's id, or else its own."""
     return (table.parent or table).key
 
 
+def _location(spark: SparkSession, folder: str, table: Table) -> str:
+    """In full, because the catalog would look for a relative path in its warehouse."""
+    return full_path(spark, f"{folder}/{table.name}")
+
+
 def publish_tables(
     book: Book, location: str, buckets: int | None = None, tables: Sequence[Table] = TABLES
 ) -> int:
@@ -29,7 +35,7 @@ def publish_tables(
     buckets = buckets or shuffle_partitions(book.spark)
 
     def publish(table: Table) -> None:
-        key, path = join_key(table), replaceable(book.spark, f"{location}/{table.name}")
+        key, path = join_key(table), replaceable(book.spark, _location(book.spark, location, table))
         # Rebalancing gives most buckets one file, and shares a hot bucket among many writers.
         writer = book.select(table).hint("rebalance", buckets, key).write
         writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
@@ -50,7 +56,7 @@ def register_tables(spark: SparkSession, location: str, buckets: int) -> None:
             CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
             LOCATION :location
             """,
-            args={"location": f"{location}/{table.name}"},
+            args={"location": _location(spark, location, table)},
         )
 
 

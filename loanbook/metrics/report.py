@@ -11,6 +11,7 @@ from loanbook.operators.reshape import OVERALL
 
 
 def as_section(lines: DataFrame, name: str) -> DataFrame:
+    """`lines` with a first column that says which section of a report they are."""
     return lines.select(F.lit(name).alias("report_section"), "*")
 
 

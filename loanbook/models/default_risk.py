@@ -157,12 +157,11 @@ def reasons(model: PipelineModel, examples: DataFrame, most: int = 3) -> DataFra
         record(log_odds_added=effect, feature=source, feature_value=F.col(source).cast("string"))
         for source, effect in _effects(model, scored).items()
     ]
-    strongest = F.slice(F.sort_array(F.array(*effects), asc=False), 1, most)
+    strongest = F.posexplode_outer(F.slice(F.sort_array(F.array(*effects), asc=False), 1, most))
     raises, place = F.col("col.log_odds_added") > 0, F.col("pos") + 1
     return (
         scored.withColumn("x", vector_to_array(F.col("features")))
-        .select(SEQ, "loan_id", probability().alias("default_probability"), strongest.alias("top"))
-        .select(SEQ, "loan_id", "default_probability", F.posexplode("top"))
+        .select(SEQ, "loan_id", probability().alias("default_probability"), strongest)
         .filter(raises | (place == 1))
         .withColumn("reason", F.when(raises, F.struct(place.alias("reason_no"), "col.*")))
         .select(SEQ, "loan_id", "default_probability", "reason.*")

@@ -53,9 +53,11 @@ class HotKeys:
         return bool(self.shares)
 
     def fingerprint(self) -> Column:
+        """A row's key as `shares` knows it."""
         return F.xxhash64(*self.columns)
 
     def matches(self) -> Column:
+        """Whether a row's key is hot. Never null."""
         return self.fingerprint().isin(list(self.shares))
 
 

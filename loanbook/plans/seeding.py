@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import sampling
 from loanbook.plans import open_book, raw_table
-from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ
+from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, Table
 from loanbook.seeding import defects, drill, rekey
 from loanbook.seeding.defects import SEED
 from loanbook.sources.scratch import work_folder
@@ -20,33 +20,45 @@ def sample_payments(spark: SparkSession, folder: str, n: int = 1000, seed: int =
 
 
 def inject_nulls(
-    spark: SparkSession, folder: str, rate: float = 0.02, seed: int = SEED
+    spark: SparkSession,
+    folder: str,
+    rate: float = 0.02,
+    seed: int = SEED,
+    table: Table = CUSTOMERS,
+    column: str = "credit_score",
 ) -> DataFrame:
-    """The raw customers with credit scores blanked at `rate`, to try imputation on.
+    """A raw table with one column blanked at `rate`, to try the rules for missing values on.
 
     `injected` marks the rows that were picked.
     """
-    return defects.inject_nulls(raw_table(spark, folder, CUSTOMERS), "credit_score", rate, seed)
+    return defects.inject_nulls(raw_table(spark, folder, table), column, rate, seed)
 
 
 def inject_negatives(
-    spark: SparkSession, folder: str, rate: float = 0.005, seed: int = SEED
+    spark: SparkSession,
+    folder: str,
+    rate: float = 0.005,
+    seed: int = SEED,
+    table: Table = REPAYMENTS,
+    column: str = "amount_paid",
 ) -> DataFrame:
-    """The raw payments with amounts made negative at `rate`, to try the sign rule on.
+    """A raw table with one column made negative at `rate`, to try the sign rules on.
 
     `injected` marks the rows that were picked.
     """
-    return defects.inject_negatives(raw_table(spark, folder, REPAYMENTS), "amount_paid", rate, seed)
+    return defects.inject_negatives(raw_table(spark, folder, table), column, rate, seed)
 
 
-def inject_duplicates(spark: SparkSession, folder: str, n: int = 8, seed: int = SEED) -> DataFrame:
-    """The raw loans, followed by `n` copies that are a few days further past due.
+def inject_duplicates(
+    spark: SparkSession, folder: str, n: int = 8, seed: int = SEED, table: Table = LOANS
+) -> DataFrame:
+    """A raw table, followed by copies of `n` of its rows; `source_seq` leads to the original.
 
-    Because the copies disagree, a cleaner that keeps any row but the first is found out.
-    `source_seq` leads from a copy to its original.
+    Customers and payments are copied exactly. Copied loans are a few days further past due, so
+    that a cleaner that keeps any row but the first is found out.
     """
-    loans = raw_table(spark, folder, LOANS)
-    return defects.inject_duplicates(loans, n, seed, changes=defects.later_dpd(seed))
+    changes = defects.later_dpd(seed) if table is LOANS else None
+    return defects.inject_duplicates(raw_table(spark, folder, table), n, seed, changes)
 
 
 def inject_orphans(spark: SparkSession, folder: str, n: int = 3, seed: int = SEED) -> DataFrame:

@@ -31,6 +31,7 @@ class Finding(NamedTuple):
 
 
 def is_kept() -> Column:
+    """Whether a row's verdict leaves it in the book."""
     return F.col(REMOVED_BY).isNull()
 
 

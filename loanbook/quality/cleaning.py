@@ -56,6 +56,7 @@ DPD_FLOOR = rules.floor_at_zero("negative_days_past_due_floored", "days_past_due
 
 
 def customer_rules(median_score: rules.Fill = rules.no_fill) -> list[Rule]:
+    """The repairs of a customer, in their order: an imputed score is clipped like any other."""
     return [
         rules.impute("missing_credit_score_imputed_with_median", "credit_score", median_score),
         rules.clip("credit_score_out_of_range_clipped", "credit_score", MIN_SCORE, MAX_SCORE),
@@ -64,6 +65,7 @@ def customer_rules(median_score: rules.Fill = rules.no_fill) -> list[Rule]:
 
 
 def loan_rules(median_tenor: rules.Fill = rules.no_fill) -> list[Rule]:
+    """The repairs of a loan, whether it comes from the extract or from the change feed."""
     return [
         rules.drop_sign("negative_interest_rate_corrected_to_absolute", "interest_rate"),
         rules.impute("missing_tenor_months_imputed_with_median", "tenor_months", median_tenor),

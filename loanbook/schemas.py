@@ -29,6 +29,9 @@ class Table:
     parent: Table | None = None
     money: str | None = None
 
+    def __str__(self) -> str:
+        return self.name
+
     @property
     def fields(self) -> list[str]:
         """The business columns, in file order."""
@@ -54,6 +57,7 @@ class Table:
 
     @property
     def clean_schema(self) -> T.StructType:
+        """As cleaned, with a typed date."""
         return _struct(**{SEQ: T.LongType(), **self.types, self.date: T.DateType()})
 
 
@@ -107,6 +111,14 @@ REPAYMENTS = Table(
 TABLES = (CUSTOMERS, LOANS, REPAYMENTS)
 """Parents before children, which is the order of cleaning."""
 
+
+def table_named(name: str) -> Table:
+    for table in TABLES:
+        if table.name == name:
+            return table
+    raise ValueError(f"a book has no table {name!r}")
+
+
 SNAPSHOTS = _struct(
     ingest_seq=T.LongType(),
     snapshot_date=T.DateType(),

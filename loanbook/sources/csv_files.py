@@ -70,6 +70,7 @@ def read_csv_book(spark: SparkSession, folder: str) -> StoredBook:
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line. Reading then checks each file's header against them."""
     return _reader(spark, multiline=False).csv(path).columns
 
 

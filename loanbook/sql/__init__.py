@@ -76,6 +76,7 @@ def run_script(book: Book, script: str) -> list[DataFrame]:
 
 
 def report_text(name: str) -> str:
+    """The SQL of one of `REPORTS`."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

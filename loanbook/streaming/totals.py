@@ -22,7 +22,7 @@ TOTALS = "totals"
 
 def update_totals(
     store: Store, keys: list[str], added: DataFrame, removed: DataFrame | None = None
-) -> None:
+) -> DataFrame:
     """Add the other columns of `added` to the stored totals per `keys`, and subtract `removed`."""
     measures = added.drop(*keys).columns
     parts = [added]
@@ -31,7 +31,7 @@ def update_totals(
     if TOTALS in store:
         parts.append(store.read(TOTALS))
     sums = (F.sum(name).alias(name) for name in measures)
-    store.replace(TOTALS, stack(parts).groupBy(*keys).agg(*sums))
+    return store.replace(TOTALS, stack(parts).groupBy(*keys).agg(*sums))
 
 
 def _one_if(condition: Column) -> Column:
@@ -39,16 +39,32 @@ def _one_if(condition: Column) -> Column:
 
 
 class BucketExposure(LoanTable):
-    """The five delinquency buckets. A changed loan leaves its old bucket as it enters the new."""
+    """The five delinquency buckets. A changed loan leaves its old bucket as it enters the new.
+
+    Every batch stores the five finished rows anew, as the table `buckets`.
+    """
 
     columns = STANDING
 
     def start(self) -> None:
         super().start()
-        update_totals(self.store, ["dpd_bucket"], self._counted(self.store.read("loans")))
+        self._publish(self.store.read("loans"))
 
     def apply(self, messages: DataFrame) -> None:
-        update_totals(self.store, ["dpd_bucket"], *map(self._counted, self.merge(messages)))
+        self._publish(*self.merge(messages))
+
+    def result(self) -> DataFrame:
+        return self.store.read("buckets")
+
+    def _publish(self, *added_and_removed: DataFrame) -> None:
+        totals = update_totals(self.store, ["dpd_bucket"], *map(self._counted, added_and_removed))
+        buckets = (
+            all_buckets(totals)
+            .withColumn("pct_of_portfolio", share_of_total("loan_count"))
+            .orderBy("position")
+            .select("dpd_bucket", "loan_count", as_double("total_exposure"), "pct_of_portfolio")
+        )
+        self.store.replace("buckets", buckets)
 
     @staticmethod
     def _counted(loans: DataFrame) -> DataFrame:
@@ -58,14 +74,6 @@ class BucketExposure(LoanTable):
             F.col("principal_amount").alias("total_exposure"),
         )
 
-    def result(self) -> DataFrame:
-        return (
-            all_buckets(self.store.read(TOTALS))
-            .withColumn("pct_of_portfolio", share_of_total("loan_count"))
-            .orderBy("position")
-            .select("dpd_bucket", "loan_count", as_double("total_exposure"), "pct_of_portfolio")
-        )
-
 
 class DailyCollections(FeedPayments):
     """Collections per day of payment and segment. A payment counts under its own date."""

@@ -1,3 +1,5 @@
+"""The command line, from its arguments to what it prints and writes."""
+
 import inspect
 from pathlib import Path
 

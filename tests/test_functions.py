@@ -1,3 +1,5 @@
+"""The column expressions at their edges. The malformed text is made up for these tests."""
+
 import math
 import random
 from datetime import date

@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, and what running them again does."""
 
 import csv
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from loanbook.plans import cleaning, cleaning_sql, open_book, reporting, reporti
 from loanbook.schemas import TABLES
 from loanbook.sources.csv_files import read_csv_book, write_csv
 from loanbook.sources.raw_files import RawFiles
+from loanbook.sources.tables import read_book
 from tests import books
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -144,6 +146,15 @@ def test_publishing_replaces_older_tables_and_serves_the_sql_reports(
     assert "Exchange" not in plan("SELECT loan_id, sum(amount_paid) FROM repayments GROUP BY 1")
 
 
+def test_a_relative_location_means_the_same_for_tables_as_for_files(spark, hand_book, tmp_path):
+    location = os.path.relpath(tmp_path / "month end")
+    buckets = publish.publish_tables(open_book(spark, hand_book), location)
+    assert read_book(spark, location).loans.count() == 9
+    spark.sql("DROP TABLE loans")
+    publish.register_tables(spark, location, buckets)
+    assert spark.table("loans").count() == 9
+
+
 def test_the_report_is_one_ordered_file_with_the_headline_beside_it(spark, hand_book, tmp_path):
     report = reporting.stakeholder_report(spark, hand_book, str(tmp_path))
     header, *lines = only_file(tmp_path / exports.REPORT)

@@ -1,3 +1,5 @@
+"""Seeded defects are exactly those asked for, and the audit finds them."""
+
 import math
 
 import pytest
@@ -79,9 +81,10 @@ def test_conflicting_copies_share_one_offset_and_lose_to_their_originals(spark,
     assert_same_rows(*(rows_of(keep_first(table, ["loan_id"], [SEQ])) for table in tables))
 
 
-def test_a_table_with_too_few_rows_is_copied_whole(raw):
+def test_a_table_with_too_few_rows_is_copied_whole(spark, awkward_book, raw):
     customers = raw[CUSTOMERS]
-    pairs = originals_and_copies(customers, defects.inject_duplicates(customers, 1000))
+    result = seeding.inject_duplicates(spark, awkward_book, 1000, table=CUSTOMERS)
+    pairs = originals_and_copies(customers, result)
     assert len(pairs) == customers.count()
     assert not any(changed(*pair) for pair in pairs)
 

@@ -1,3 +1,5 @@
+"""Sizing a session, and running actions side by side."""
+
 import pytest
 
 from loanbook import session

@@ -1,3 +1,5 @@
+"""An analyst's own statements against a book."""
+
 import pytest
 from pyspark.errors import AnalysisException
 

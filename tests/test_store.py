@@ -1,3 +1,5 @@
+"""Stored tables change by whole batches, and working space is shared and tidy."""
+
 from pathlib import Path
 from types import SimpleNamespace
 
