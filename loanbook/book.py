@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.joins import Link
-from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
+from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, Table
 
 
 class Extracts:
-    """Three tables as they are stored, and the links by which children join their parents."""
+    """The three tables as they are stored. Each is loaded once, when it is first asked for."""
 
-    def __init__(self, customers: DataFrame, loans: DataFrame, repayments: DataFrame):
-        self.spark = customers.sparkSession
-        self._rows = dict(zip(TABLES, (customers, loans, repayments)))
-        self.links = {
-            child: Link(child.parent.key, self[child], self[child.parent], spread_by=[SEQ])
-            for child in (LOANS, REPAYMENTS)
-        }
+    def __init__(self, spark: SparkSession, load: Callable[[Table], DataFrame]):
+        self.spark = spark
+        self._load = cache(load)
+        self._loading = threading.Lock()
+        self._links: dict[Table, Link] = {}
+
+    @classmethod
+    def of(cls, customers: DataFrame, loans: DataFrame, repayments: DataFrame) -> Extracts:
+        """Tables that are loaded already, from whatever source."""
+        rows = {CUSTOMERS: customers, LOANS: loans, REPAYMENTS: repayments}
+        return cls(customers.sparkSession, lambda table: rows[table])
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._rows[table]
+        with self._loading:
+            return self._load(table)
+
+    def link(self, child: Table) -> Link:
+        """How `child` joins its parent. It is kept, so that the two are measured only once."""
+        if child not in self._links:
+            parent = child.parent
+            self._links[child] = Link(parent.key, self[child], self[parent], spread_by=[SEQ])
+        return self._links[child]
 
 
 class Book(ABC):
@@ -70,14 +84,14 @@ class Book(ABC):
         """Keep the rows that have a parent, and add those of `columns` that are not their own."""
         inherited = table.inherited(columns)
         parents = self.select(table.parent, table.parent.key, *inherited)
-        return self.source.links[table].join(rows, parents, "inner" if inherited else "left_semi")
+        return self.source.link(table).join(rows, parents, "inner" if inherited else "left_semi")
 
 
 class StoredBook(Book):
     """Three tables that are clean already."""
 
     def __init__(self, customers: DataFrame, loans: DataFrame, repayments: DataFrame):
-        self.source = Extracts(customers, loans, repayments)
+        self.source = Extracts.of(customers, loans, repayments)
 
     def select(self, table: Table, *columns: str) -> DataFrame:
         rows = self.source[table]

@@ -27,7 +27,7 @@ from loanbook.sources.csv_files import read_csv_book
 from loanbook.sources.files import total_bytes
 from loanbook.sources.raw_files import RawFiles
 from loanbook.sources.store import Store
-from loanbook.sources.tables import read_book
+from loanbook.sources.tables import check_inputs, read_book
 
 SHOWN_ROWS = 60
 SHOWN_WIDTH = 48
@@ -80,6 +80,7 @@ def run(spark: SparkSession, args: Namespace) -> list[DataFrame]:
             options[option.name] = getattr(args, option.name)
         elif _selection(args) != Selection():
             options[option.name] = _selection(args)
+    check_inputs(spark, args.input)
     result = plan(spark, args.input, **options)
     if not args.save:
         return [result]

@@ -107,7 +107,7 @@ class Ledger(FeedPayments):
     def start(self) -> None:
         super().start()
         loans = self.store.read("loans").withColumn("has_loan", F.lit(True))
-        matched = self.book.source.links[REPAYMENTS].join(
+        matched = self.book.source.link(REPAYMENTS).join(
             self.book.first_rows(REPAYMENTS), loans, "left"
         )
         columns = repaired(REPAYMENTS, PAYMENT_RULES, REPAYMENTS.fields)

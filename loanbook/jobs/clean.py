@@ -102,7 +102,7 @@ def clean_csv_book(lines: DataFrame, folder: str) -> DataFrame:
         broken.append(rows.filter(is_rejected()).select(name, *ORIGIN, "reject_reason"))
     hits, _ = run_together(
         spark,
-        partial(write_clean_book, AuditedBook(Extracts(*accepted)), folder),
+        partial(write_clean_book, AuditedBook(Extracts.of(*accepted)), folder),
         partial(write_parquet, stack(broken), f"{folder}/rejected_lines"),
     )
     written = read_csv_book(spark, folder)

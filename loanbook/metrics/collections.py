@@ -88,7 +88,7 @@ def loan_statements(book: Book) -> DataFrame:
     columns = (SEQ, "loan_id", "payment_date", "amount_paid")
     payments = cut_hot_groups(
         book.select(REPAYMENTS, *columns, "principal_amount"),
-        book.source.links[REPAYMENTS].hot_keys,
+        book.source.link(REPAYMENTS).hot_keys,
         order,
     )
     statements = look_back(

@@ -115,7 +115,7 @@ def cross_default_watchlist(book: Book) -> DataFrame:
         )
     )
     performing = loans.filter(is_active() & ~risk.has_defaulted())
-    watched = book.source.links[LOANS].join(performing, defaulters)
+    watched = book.source.link(LOANS).join(performing, defaulters)
     return watched.select(*listed, "defaulted_loans", "defaulted_principal")
 
 

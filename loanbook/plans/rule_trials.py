@@ -26,7 +26,7 @@ def first_loan_rows(spark: SparkSession, folder: str) -> DataFrame:
 def loans_with_known_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The raw loan rows that are not orphans."""
     raw = read_extracts(spark, folder)
-    return raw.links[LOANS].keep_known(raw[LOANS]).select(LOANS.columns)
+    return raw.link(LOANS).keep_known(raw[LOANS]).select(LOANS.columns)
 
 
 def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:

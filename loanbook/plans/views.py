@@ -52,7 +52,7 @@ def raw_loans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
     """All raw loan rows with their customer's segment and state; null for orphans."""
     book = open_book(spark, folder)
     customers = book.select(CUSTOMERS, "customer_id", "segment", "state")
-    loans = book.source.links[LOANS].join(book.source[LOANS], customers, "left")
+    loans = book.source.link(LOANS).join(book.source[LOANS], customers, "left")
     return loans.select(*LISTED, "segment", "state")
 
 

@@ -22,7 +22,7 @@ ALIKE = ("loan_id", "payment_date", "amount_paid", "payment_method")
 def orphan_rows(book: CleanedBook, table: Table) -> DataFrame:
     """The first rows per id, as extracted, whose parent is null or not in the clean book."""
     parents = book.select(table.parent, table.parent.key)
-    return book.source.links[table].join(book.first_rows(table), parents, "left_anti")
+    return book.source.link(table).join(book.first_rows(table), parents, "left_anti")
 
 
 def orphan_keys(book: CleanedBook) -> DataFrame:

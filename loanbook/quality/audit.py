@@ -51,7 +51,7 @@ class AuditedBook(CleanedBook):
         verdict = F.when(F.col(SEQ) != F.col("first_seq"), names.duplicate)
         if table.parent:
             parents = self.select(table.parent, table.parent.key).withColumn("found", F.lit(True))
-            rows = self.source.links[table].join(rows, parents, "left")
+            rows = self.source.link(table).join(rows, parents, "left")
             verdict = verdict.when(F.col("found").isNull(), names.orphan)
             verdict = verdict.when(F.col(table.money).isNull(), names.null_money)
         return rows.select(*table.columns, verdict.alias(REMOVED_BY))

@@ -148,7 +148,7 @@ class CleanedBook(Book):
             return ids.distinct() if list(columns) == [table.key] else self.first_rows(table)
         funded = self.first_rows(table).filter(F.col(table.money).isNotNull())
         if table is LOANS and not table.inherited(columns):
-            return self.source.links[table].keep_known(funded)
+            return self.source.link(table).keep_known(funded)
         return self._join_parent(table, funded, columns)
 
     def _median(self, table: Table, column: str) -> float | None:

@@ -84,7 +84,7 @@ def _spoiled(book: Book, table: Table, seed: int) -> DataFrame:
     rows = book.select(table).withColumn("stays", F.lit(True))
     if table is REPAYMENTS:
         loans = _spoiled(book, LOANS, seed).select(LOANS.key, "stays")
-        rows = book.source.links[table].join(rows.drop("stays"), loans)
+        rows = book.source.link(table).join(rows.drop("stays"), loans)
     stays = F.col("stays") & F.col(table.money).isNotNull() if table.money else F.col("stays")
     for rule, (inject, column, rate) in SPOILED[table].items():
         shows = F.col(column) > 0 if inject is inject_negatives else F.col(column).isNotNull()

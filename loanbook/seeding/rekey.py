@@ -33,7 +33,7 @@ def renumbered(book: Book) -> StoredBook:
         rows = rows.drop(table.key).withColumnRenamed("new_id", table.key)
         if parent := table.parent:
             new_ids = with_new_id(book.select(parent, SEQ, parent.key), parent).drop(SEQ)
-            rows = book.source.links[table].join(rows, new_ids)
+            rows = book.source.link(table).join(rows, new_ids)
             rows = rows.withColumn(parent.key, F.col("new_id"))
         return rows.select(table.columns)
 

@@ -12,6 +12,7 @@ from loanbook.book import StoredBook
 from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.sources.files import replaceable
 from loanbook.sources.scratch import stash
+from loanbook.sources.tables import require_columns
 
 # The ways in which exporting tools write a missing value.
 MISSING_WORDS = ("", "NA", "NaN", "null")
@@ -88,6 +89,7 @@ def read_raw_csv(
     it. NA, NaN and null are missing numbers; with `missing_labels` they are missing text too.
     """
     header = csv_header(spark, path)
+    require_columns(path, table.fields, header)
     as_text = StructType([StructField(name, StringType()) for name in header])
     scan = read_csv(spark, path, as_text, multiline=multiline)
     typed = [_typed(table, name, missing_labels).alias(name) for name in table.fields]

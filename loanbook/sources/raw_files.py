@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.book import Extracts
-from loanbook.errors import MissingColumns
-from loanbook.schemas import LOANS, TABLES, Table
+from loanbook.schemas import TABLES, Table
 from loanbook.session import concurrently
 from loanbook.sources.csv_files import csv_header, read_raw_csv
 from loanbook.sources.files import exists
+from loanbook.sources.tables import require_columns
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,11 @@ class RawFiles:
     def is_csv(self) -> bool:
         if self.format:
             return self.format == "csv"
-        return not self._has(f"{LOANS.name}_raw.parquet") and self._has(f"{LOANS.name}_raw.csv")
+        for table in TABLES:
+            for found in ("parquet", "csv"):
+                if self._has(f"{table.name}_raw.{found}"):
+                    return found == "csv"
+        return False
 
     def path(self, table: Table) -> str:
         name = f"{table.name}_raw.{'csv' if self.is_csv else 'parquet'}"
@@ -57,7 +61,7 @@ class RawFiles:
     def read(self) -> Extracts:
         """All three extracts, once they have passed `check`. Jobs that write start here."""
         self.check()
-        return Extracts(*concurrently(self.spark, self.table, TABLES))
+        return Extracts.of(*concurrently(self.spark, self.table, TABLES))
 
     def version(self) -> str:
         """A digest of the files' names, sizes and times, which changes with any new delivery."""
@@ -72,14 +76,11 @@ class RawFiles:
     def _check(self, table: Table) -> None:
         path = self.path(table)
         if self.is_csv:
-            required, found = table.fields, csv_header(self.spark, path)
+            require_columns(path, table.fields, csv_header(self.spark, path))
         else:
-            required, found = table.columns, self.spark.read.parquet(path).columns
-        missing = [name for name in required if name not in found]
-        if missing:
-            raise MissingColumns(f"{path} lacks {', '.join(missing)}")
+            require_columns(path, table.columns, self.spark.read.parquet(path).columns)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> Extracts:
-    """The three raw tables in `folder`, without the jobs that `RawFiles.check` would cost."""
-    return Extracts(*map(RawFiles(spark, folder).table, TABLES))
+    """The raw tables in `folder`, unchecked. Only those that are asked for need to be there."""
+    return Extracts(spark, RawFiles(spark, folder).table)

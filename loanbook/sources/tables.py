@@ -3,14 +3,17 @@
 An input is `<folder>/<name>.parquet`, either a file or a folder of files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanbook import schemas
 from loanbook.book import Book, StoredBook
+from loanbook.errors import MissingColumns
 from loanbook.schemas import TABLES, Table
 from loanbook.session import concurrently
-from loanbook.sources.files import is_folder, replaceable
+from loanbook.sources.files import is_folder, replaceable, total_bytes
 from loanbook.sources.scratch import stash
 
 INPUTS: dict[str, StructType] = {
@@ -23,6 +26,23 @@ INPUTS: dict[str, StructType] = {
 }
 
 
+def require_columns(path: str, required: Sequence[str], found: Sequence[str]) -> None:
+    """Raise `MissingColumns` unless all that are `required` were `found` at `path`."""
+    if missing := [name for name in required if name not in found]:
+        raise MissingColumns(f"{path} lacks {', '.join(missing)}")
+
+
+def check_inputs(spark: SparkSession, folder: str) -> None:
+    """`require_columns` for the inputs that `folder` holds, where Spark would just read nulls."""
+
+    def check(name: str) -> None:
+        path = f"{folder}/{name}.parquet"
+        if total_bytes(spark, path):
+            require_columns(path, INPUTS[name].names, spark.read.parquet(path).columns)
+
+    concurrently(spark, check, INPUTS)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of `INPUTS`."""
     return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")

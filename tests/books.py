@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from loanbook.sources.tables import INPUTS
 
 NAN = float("nan")
+INFINITY = float("inf")
 
 Tables = dict[str, list[tuple]]
 
@@ -96,6 +97,9 @@ PASTED = [
     "line\r\nbreak\r",
     "\ttab",
     "#note",
+    "\ufeffmarked",
+    "e\u0301",
+    "\xe9",
     "ｚ",
     "😀",
     "long, " * 2000,
@@ -148,11 +152,11 @@ class _Dice(random.Random):
         )
 
     def standing(self) -> tuple:
-        dpd = self.value(DAYS_PAST_DUE, [None, None, -3, 800_000])
+        dpd = self.value(DAYS_PAST_DUE, [None, None, -3, 800_000, 2**31 - 10])
         return dpd, self.value(STATUSES, [None, "active", "Active "], 0.1)
 
     def customer(self, customer_id: str | None) -> tuple:
-        score = self.value([300, 900, *range(590, 640)], [None, NAN, -1, 299.5, 901])
+        score = self.value([300, 900, *range(590, 640)], [None, NAN, -1, 299.5, 901, INFINITY])
         segment, state = self.label(SEGMENTS), self.label(STATES)
         return customer_id, segment, state, score, self.day(date(2025, 1, 1))
 
@@ -163,7 +167,7 @@ class _Dice(random.Random):
             self.label(TYPES),
             self.value(["1000", "1200.06", "50000"], [None, None, "0", "-250.5", "0.01"]),
             self.value([12, 12, 8.5], [None, NAN, -12, 0]),
-            self.value([6, 12, 13, 24], [None, NAN, 0, 0.5, 7.3, 600, 601, -4]),
+            self.value([6, 12, 13, 24], [None, NAN, 0, 0.5, 7.3, 600, 601, -4, INFINITY]),
             self.day(date(2025, 7, 1)),
             *self.standing(),
         )

@@ -3,10 +3,12 @@
 import inspect
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanbook import cli
 from loanbook.plans.catalog import PLANS
+from tests import books
 
 
 @pytest.fixture
@@ -55,6 +57,18 @@ def test_what_a_feed_has_outgrown_is_listed_but_left(run, hand_book, tmp_path):
     assert Path(outdated).is_dir() and Path(outdated).parent == tmp_path / "totals"
 
 
+def test_a_plan_needs_only_its_own_inputs_but_all_their_columns(run, capsys, tmp_path):
+    for name in ("customers_raw", "loans_raw"):
+        books.write_file(tmp_path / f"{name}.parquet", name, books.hand_sized()[name])
+    assert "13000" in run("run", "active_exposure", tmp_path)
+
+    loans = tmp_path / "loans_raw.parquet"
+    pq.write_table(pq.read_table(loans).drop_columns("ingest_seq"), loans)
+    with pytest.raises(SystemExit, match="1"):
+        run("run", "active_exposure", tmp_path)
+    assert "lacks ingest_seq" in capsys.readouterr().err
+
+
 def test_a_mistake_in_sql_is_reported_in_one_line(run, capsys, hand_book):
     with pytest.raises(SystemExit, match="1"):
         run("query", hand_book, "--sql", "SELECT paid FROM repayments")

@@ -94,7 +94,7 @@ def test_cleaning_finds_each_injected_orphan(spark, awkward_book, raw):
     pairs = originals_and_copies(raw[LOANS], result)
     assert [changed(*pair) for pair in pairs] == [{"loan_id", "customer_id"}] * 3
     assert len({copy["customer_id"] for _, copy in pairs}) == 1
-    book = AuditedBook(Extracts(raw[CUSTOMERS], result.select(LOANS.columns), raw[REPAYMENTS]))
+    book = AuditedBook(Extracts.of(raw[CUSTOMERS], result.select(LOANS.columns), raw[REPAYMENTS]))
     verdicts = dict(rows_of(removed_rows(book.verdicts(LOANS)).select(SEQ, "rule")))
     assert all(verdicts[copy[SEQ]].startswith("orphan") for _, copy in pairs)
 
