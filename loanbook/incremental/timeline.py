@@ -154,13 +154,17 @@ class TimelineTable(MaintainedTable):
     def derive(events: DataFrame, hot: HotKeys) -> DataFrame:
         """The result rows of some loans, from all their events."""
 
+    def opening_rows(self, events: DataFrame) -> DataFrame:
+        """What `derive` would give for the extract alone, without its shuffles. By default none."""
+        return self.derive(events.limit(0), HotKeys(["loan_id"], {}))
+
     def start(self) -> None:
         events, _ = run_together(
             self.spark,
             lambda: self.store.replace("events", opening_events(self.book, self.columns)),
             lambda: self.store.replace("customers", customer_ids(self.book)),
         )
-        self.store.replace(self.name, self.derive(events, HotKeys(["loan_id"], {})))
+        self.store.replace(self.name, self.opening_rows(events))
 
     def apply(self, messages: DataFrame) -> None:
         screened = screen_updates(messages, self.store.read("customers"))
@@ -182,6 +186,17 @@ class VersionHistory(TimelineTable):
     columns = TRACKED
     derive = staticmethod(loan_versions)
 
+    def opening_rows(self, events: DataFrame) -> DataFrame:
+        open_ended = F.lit(None).cast("timestamp_ntz")
+        return events.select(
+            "loan_id",
+            F.lit(1).alias("version_no"),
+            open_ended.alias("valid_from"),
+            open_ended.alias("valid_to"),
+            F.lit(True).alias("is_current"),
+            *TRACKED,
+        )
+
 
 class DelinquencyAlerts(TimelineTable):
     """`severity_alerts` as a stored table. A message that is applied twice alerts once."""

@@ -16,7 +16,7 @@ from loanbook.functions.risk import BUCKETS, dpd_bucket, is_active, is_overdue
 from loanbook.functions.text import rupee_label, unit_label
 from loanbook.metrics.portfolio import STANDING_COLUMNS, active_loans, with_repaid
 from loanbook.operators.groups import stack
-from loanbook.operators.ordering import cut_into_blocks, number_rows
+from loanbook.operators.ordering import cut_into_blocks, look_back
 from loanbook.operators.reshape import as_rows, one_row
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS
 
@@ -31,8 +31,8 @@ def filter_options(book: Book) -> DataFrame:
     )
     # Free text gets pasted into labels, so the number of distinct ones grows with the book.
     options = cut_into_blocks(labels.dropna().distinct(), ["dimension", "value"])
-    numbered = number_rows(options, ["dimension"], ["value"], "position")
-    return numbered.withColumn("position", F.col("position").cast("int"))
+    counted = look_back(options, ["dimension"], ["value"], sums={"ahead": F.lit(1)})
+    return counted.select("dimension", "value", (F.col("ahead") + 1).cast("int").alias("position"))
 
 
 def cells(book: Book) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
+from loanbook.functions.numbers import whole_times
 from loanbook.functions.risk import AS_OF, has_defaulted
 from loanbook.metrics.discrimination import separation
 from loanbook.metrics.portfolio import STANDING_COLUMNS
 from loanbook.models import classifier
 from loanbook.models.classifier import Features, bounded, feature_names, labelled, probability
-from loanbook.operators.ordering import cut_into_blocks, number_rows
+from loanbook.operators.ordering import number_rows
 from loanbook.operators.reshape import as_rows, one_row, record
 from loanbook.schemas import LOANS, SEQ
 from loanbook.session import run_together
@@ -104,11 +105,9 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 def with_grades(scores: DataFrame) -> DataFrame:
     """Add `risk_grade`, from 1 for the safest tenth of all loans to 10 for the riskiest."""
-    order = ["default_probability", SEQ]
-    blocks = cut_into_blocks(scores, order)
-    loans = blocks.agg(F.count("*")).scalar()
-    grade = F.call_function("div", (F.col("rank") - 1) * GRADES, loans) + 1
-    ranked = number_rows(blocks, [], order, "rank")
+    ranked = number_rows(scores, ["default_probability", SEQ], "rank")
+    loans = scores.agg(F.count("*")).scalar()
+    grade = whole_times((F.col("rank") - 1) * GRADES, loans) + 1
     return ranked.select(*scores.columns, grade.cast("int").alias("risk_grade"))
 
 

@@ -95,12 +95,29 @@ def _earlier(
     }
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add `name`, a bigint that numbers the whole table from 1 in `order`, with one shuffle."""
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_in_place(in_ranges, F.spark_partition_id(), name)
+
+
+def number_in_place(
+    rows: DataFrame, block: Column, name: str, block_order: Sequence[Column | str] = (BLOCK,)
 ) -> DataFrame:
-    """Number each group's rows from 1, as a bigint, and drop the blocks."""
-    counted = look_back(rows, keys, order, sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1).drop(BLOCK)
+    """Number rows from 1 where each `block` of them already lies, in order, in one partition.
+
+    A task gives its rows consecutive ids, which are stored. One summary row per block then says
+    how far to shift them. It is broadcast, so there must be only about as many blocks as tasks.
+    """
+    marked = stash(rows.withColumns({BLOCK: block, name: F.monotonically_increasing_id()}))
+    shift = F.sum("rows").over(Window.orderBy(*block_order)) - F.col("last_id")
+    shifts = (
+        marked.groupBy(BLOCK)
+        .agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
+        .select(BLOCK, shift.alias("_shift"))
+    )
+    number = (F.col(name) + F.col("_shift")).alias(name)
+    return marked.join(F.broadcast(shifts), BLOCK).select(*rows.columns, number)
 
 
 def in_report_order(summary: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:

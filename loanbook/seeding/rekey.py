@@ -5,34 +5,30 @@ from pyspark.sql import functions as F
 
 from loanbook.book import Book, StoredBook
 from loanbook.functions.text import format_id
-from loanbook.operators.ordering import BLOCK, number_rows
+from loanbook.operators.ordering import number_rows
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
-from loanbook.sources.tables import stash_book
+from loanbook.session import concurrently
 
 # The prefix of each table's ids, and their least number of digits.
 ID_FORMATS = {CUSTOMERS: ("CUST", 5), LOANS: ("LN", 6), REPAYMENTS: ("TXN", 7)}
 
-BLOCK_BITS = 17
-"""`ingest_seq` is unique, so a block of rows that agree in its higher bits has at most 2 ** 17."""
-
 
 def with_new_id(rows: DataFrame, table: Table) -> DataFrame:
     """Add `new_id`, numbering the rows from 1 in the order of the extract."""
     prefix, width = ID_FORMATS[table]
-    blocked = rows.withColumn(BLOCK, F.shiftright(SEQ, BLOCK_BITS))
-    numbered = number_rows(blocked, [], [SEQ], "new_id")
+    numbered = number_rows(rows, [SEQ], "new_id")
     return numbered.withColumn("new_id", format_id(prefix, F.col("new_id"), width))
 
 
 def renumbered(book: Book) -> StoredBook:
-    """The book under new ids. They are given whenever it is read, so store it with `write_book`."""
-    book = stash_book(book)
+    """The book under new ids. It lies in working space, so store it with `write_book`."""
+    tables = concurrently(book.spark, lambda table: with_new_id(book.select(table), table), TABLES)
+    numbered = dict(zip(TABLES, tables))
 
     def rekeyed(table: Table) -> DataFrame:
-        rows = with_new_id(book.select(table), table)
-        rows = rows.drop(table.key).withColumnRenamed("new_id", table.key)
+        rows = numbered[table].drop(table.key).withColumnRenamed("new_id", table.key)
         if parent := table.parent:
-            new_ids = with_new_id(book.select(parent, SEQ, parent.key), parent).drop(SEQ)
+            new_ids = numbered[parent].select(parent.key, "new_id")
             rows = book.source.link(table).join(rows, new_ids)
             rows = rows.withColumn(parent.key, F.col("new_id"))
         return rows.select(table.columns)

@@ -4,11 +4,12 @@ Null is an empty field and empty text is `""`. For deliveries that may hold brok
 `csv_lines`.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from loanbook.book import StoredBook
+from loanbook.operators.ordering import BLOCK, number_in_place
 from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.sources.files import replaceable
 from loanbook.sources.scratch import stash
@@ -95,7 +96,10 @@ def read_raw_csv(
     typed = [_typed(table, name, missing_labels).alias(name) for name in table.fields]
     if SEQ in header:
         return stash(scan.select(F.col(SEQ).cast("bigint"), *typed))
-    return _in_file_order(scan, typed).select(table.columns)
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    reading_order = [_natural_key(F.col(BLOCK).file_path), BLOCK]
+    numbered = number_in_place(scan.select(typed), split, SEQ, reading_order)
+    return stash(numbered.select(table.columns))
 
 
 def _typed(table: Table, name: str, missing_labels: bool) -> Column:
@@ -109,26 +113,6 @@ def _typed(table: Table, name: str, missing_labels: bool) -> Column:
     return F.when(present, F.coalesce(number, failure))
 
 
-def _in_file_order(scan: DataFrame, columns: list[Column]) -> DataFrame:
-    """Select `columns` from a file scan and number the rows from 1 in reading order.
-
-    A task reads a split of a file in order, so its rows get consecutive ids. One summary row per
-    split, as many as the scan has tasks, then says where each split starts.
-    """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    rows = stash(scan.select(*columns, split, F.monotonically_increasing_id().alias("row_id")))
-    reading_order = Window.orderBy(_natural_key(F.col("split.file_path")), "split")
-    shift = F.sum("rows").over(reading_order) - F.col("last_id")
-    shifts = (
-        rows.groupBy("split")
-        .agg(F.count("*").alias("rows"), F.max("row_id").alias("last_id"))
-        .select("split", shift.alias("shift"))
-    )
-    numbered = rows.join(F.broadcast(shifts), "split")
-    numbered = numbered.withColumn(SEQ, F.col("row_id") + F.col("shift"))
-    return stash(numbered.drop("split", "row_id", "shift"))
-
-
 def _natural_key(path: Column) -> Column:
     """Pads every run of digits to one width, so that part-9 sorts before part-10."""
     padded = F.regexp_replace(path, "[0-9]+", "0" * 20 + "$0")

@@ -14,7 +14,6 @@ from loanbook.errors import MissingColumns
 from loanbook.schemas import TABLES, Table
 from loanbook.session import concurrently
 from loanbook.sources.files import is_folder, replaceable, total_bytes
-from loanbook.sources.scratch import stash
 
 INPUTS: dict[str, StructType] = {
     **{f"{table.name}_raw": table.raw_schema for table in TABLES},
@@ -81,10 +80,3 @@ def write_book(book: Book, folder: str) -> StoredBook:
 
     concurrently(book.spark, write, TABLES)
     return read_book(book.spark, folder)
-
-
-def stash_book(book: Book) -> StoredBook:
-    """`book` computed once into working space, for a job that reads it many times."""
-    if isinstance(book, StoredBook):
-        return book
-    return StoredBook(*concurrently(book.spark, lambda table: stash(book.select(table)), TABLES))

@@ -124,7 +124,7 @@ def test_looking_back_across_blocks_equals_a_loop(table, records):
 def test_a_whole_table_is_ranked_in_even_blocks_despite_ties(table, records):
     order = ["value", "id"]
     blocked = ordering.cut_into_blocks(table.dropna(subset="value"), order)
-    ranked = ordering.number_rows(blocked, [], order, "rank")
+    ranked = ordering.number_rows(table.dropna(subset="value"), order, "rank")
     expected = sorted((value, row_id) for row_id, _, value in records if value is not None)
     assert sorted(rows_of(ranked.select("rank", *order))) == [
         (rank, *row) for rank, row in enumerate(expected, 1)
