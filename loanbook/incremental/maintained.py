@@ -8,9 +8,10 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.dates import day_literal, delivery_day
+from loanbook.functions.dates import delivery_day
 from loanbook.operators.groups import keep_first, stack
 from loanbook.operators.joins import Link
+from loanbook.sources.scratch import stash
 from loanbook.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -74,11 +75,11 @@ def deliver(
     A delivery is all messages sent on one day. One that has grown since it was applied is applied
     again, which the tables of this package allow. By default all that are due go in one batch.
     """
-    if through:
-        feed = feed.filter(delivery_day() <= day_literal(through))
     store, offered = table.store, deliveries(feed)
     applied = store.notes.get(DELIVERED, {})
     due = sorted(day for day, digest in offered.items() if applied.get(day) != digest)
+    if through:
+        due = [day for day in due if day <= through.isoformat()]
     batches = list(batched(due, days_per_batch or len(due) or 1))
     if not batches and DELIVERED not in store.notes:
         # The first batch also creates the tables that only messages fill.
@@ -86,7 +87,8 @@ def deliver(
     for days in batches:
         in_batch = delivery_day().isin([F.lit(day).cast("date") for day in days])
         with store.batch():
-            table.apply(feed.filter(in_batch))
+            # Stored, a batch has a size of its own, by which Spark can choose to broadcast it.
+            table.apply(feed if len(days) == len(offered) else stash(feed.filter(in_batch)))
             store.notes.setdefault(DELIVERED, {}).update({day: offered[day] for day in days})
         log.info("applied to %s the deliveries of [%s]", store.folder, ", ".join(days))
     return table.result()

@@ -4,21 +4,18 @@ Per transaction id the message with the lowest `message_id` counts, valid or not
 after another, so a stored payment can be replaced or withdrawn.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
-from loanbook.functions.dates import delivery_day, month_label, month_of
-from loanbook.functions.numbers import as_double, total
+from loanbook.functions.dates import delivery_day
 from loanbook.incremental.maintained import MaintainedTable, new_winners
 from loanbook.operators.groups import stack
 from loanbook.operators.joins import Link, filter_by_keys
 from loanbook.operators.reshape import as_rows
-from loanbook.operators.skew import is_small
 from loanbook.quality.audit import REMOVED_BY, is_kept
 from loanbook.quality.cleaning import PAYMENT_RULES, REMOVALS, CleanedBook, repaired
 from loanbook.schemas import LOANS, REPAYMENTS
-from loanbook.sources.scratch import stash
 
 RULES = REMOVALS[REPAYMENTS]
 KEY = REPAYMENTS.key
@@ -116,21 +113,7 @@ class Ledger(FeedPayments):
 
     def merge(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         written, replaced = super().merge(messages)
-        is_written = F.col("message_id").isNotNull()
-        counts = {
-            RULES.duplicate: F.count("day") - F.count_if(is_written),
-            RULES.orphan: F.count_if(F.col(REMOVED_BY) == RULES.orphan),
-            RULES.null_money: F.count_if(F.col(REMOVED_BY) == RULES.null_money),
-        }
-        for rule in PAYMENT_RULES:
-            hit = rule.hits(F.col("as_sent")[rule.column])
-            counts[rule.name] = F.count_if(is_written & is_kept() & hit)
-        log = stack([written, messages.select(delivery_day().alias("day"))]).agg(
-            F.min("day").alias("first_delivery"),
-            F.max("day").alias("last_delivery"),
-            as_rows({"rule": rule, "rows_affected": count} for rule, count in counts.items()),
-        )
-        self.store.append("log", log)
+        self.store.append("log", _log_lines(messages, written))
         return written, replaced
 
     def extract(self) -> DataFrame:
@@ -146,97 +129,19 @@ class Ledger(FeedPayments):
         return self.store.read("log")
 
 
-class MonthlyCollections(Ledger):
-    """A ledger that also keeps one stored row per month, with the deliveries that restated it."""
-
-    def start(self) -> None:
-        super().start()
-        opening = (
-            _by_month(self.extract())
-            .groupBy("month")
-            .agg(F.sum("amount_paid").alias("amount"), F.count_distinct("loan_id").alias("loans"))
-            .withColumns({"delivery_date": F.lit(None).cast("date"), "payments": F.lit(None)})
-        )
-        self.store.replace("months", _month_rows(opening))
-
-    def apply(self, messages: DataFrame) -> None:
-        changed = stack(self.merge(messages)).filter(is_kept())
-        touched = stash(_by_month(changed).select("month").distinct())
-        added = _in_months(_by_month(self.payments()), touched)
-        added = added.withColumn("delivery_date", delivery_day())
-        amounts = added.groupBy("month", "delivery_date").agg(
-            F.count("*").alias("payments"), F.sum("amount_paid").alias("amount")
-        )
-        opening = _in_months(self.store.read("months"), touched).select("month", "opening.*")
-        steps = stack([opening, amounts, self._first_payers(added, touched), touched])
-        self.store.upsert("months", ["month"], _month_rows(steps))
-
-    def _first_payers(self, added: DataFrame, months: DataFrame) -> DataFrame:
-        """Per month and delivery, the `loans` that had no payment in that month before."""
-        pair = [F.col("loan_id"), F.coalesce("month", F.lit(-1)).alias("period")]
-        arrivals = added.groupBy(*pair).agg(
-            F.min("month").alias("month"), F.min("delivery_date").alias("delivery_date")
-        )
-        # Of the extract only distinct pairs are shuffled, so a pooled loan weighs nothing; while
-        # the feed is small, only those of its loans.
-        earlier = _in_months(_by_month(self.extract()), months)
-        if is_small(added):
-            earlier = earlier.join(F.broadcast(added.select("loan_id")), "loan_id", "left_semi")
-        known = earlier.select(*pair).distinct().withColumn("known", F.lit(True))
-        return (
-            arrivals.join(known, ["loan_id", "period"], "left")
-            .groupBy("month", "delivery_date")
-            .agg(F.count_if(F.col("known").isNull()).alias("loans"))
-        )
-
-    def months(self) -> DataFrame:
-        """The money collected and the distinct loans paid in each month, as they stand."""
-        current = self.store.read("months").filter(F.col("loans_touched") > 0)
-        return current.select("collection_month", as_double("total_collected"), "loans_touched")
-
-    def result(self) -> DataFrame:
-        """One row for each delivery and each month that it added payments to."""
-        lines = self.store.read("months").select("collection_month", F.inline("restatements"))
-        return lines.select("delivery_date", *lines.drop("delivery_date").columns)
-
-
-def _by_month(payments: DataFrame) -> DataFrame:
-    return payments.withColumn("month", month_of("payment_date"))
-
-
-def _in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Months are bounded by the calendar, so they can be broadcast."""
-    wanted = F.broadcast(months.toDF("wanted"))
-    return rows.join(wanted, F.col("month").eqNullSafe(F.col("wanted")), "left_semi")
-
-
-def _month_rows(steps: DataFrame) -> DataFrame:
-    """One stored row per month from its increments; those of the extract have no delivery date."""
-    day, amount, loans = F.col("delivery_date"), F.col("amount"), F.col("loans")
-    so_far = Window.partitionBy("month").orderBy(day)
-    money = "decimal(38,2)"
-    line = F.struct(
-        day,
-        F.col("payments").cast("bigint").alias("added_payments"),
-        amount.cast("double").alias("added_amount"),
-        F.sum(amount).over(so_far).cast("double").alias("total_collected"),
-        F.sum(loans).over(so_far).alias("loans_touched"),
-    )
-    return (
-        steps.groupBy("month", day)
-        .agg(*(total(name).alias(name) for name in ("payments", "amount", "loans")))
-        .withColumn("line", line)
-        .groupBy("month")
-        .agg(
-            month_label(F.col("month")).alias("collection_month"),
-            F.sum(amount).cast(money).alias("total_collected"),
-            F.sum(loans).alias("loans_touched"),
-            F.struct(
-                total(amount, where=day.isNull()).cast(money).alias("amount"),
-                total(loans, where=day.isNull()).alias("loans"),
-            ).alias("opening"),
-            F.sort_array(F.collect_list(F.when(day.isNotNull(), F.col("line")))).alias(
-                "restatements"
-            ),
-        )
+def _log_lines(messages: DataFrame, written: DataFrame) -> DataFrame:
+    """The five rules' counts for a batch. Every message that was not written is a duplicate."""
+    is_written = F.col("message_id").isNotNull()
+    counts = {
+        RULES.duplicate: F.count("day") - F.count_if(is_written),
+        RULES.orphan: F.count_if(F.col(REMOVED_BY) == RULES.orphan),
+        RULES.null_money: F.count_if(F.col(REMOVED_BY) == RULES.null_money),
+    }
+    for rule in PAYMENT_RULES:
+        hit = rule.hits(F.col("as_sent")[rule.column])
+        counts[rule.name] = F.count_if(is_written & is_kept() & hit)
+    return stack([written, messages.select(delivery_day().alias("day"))]).agg(
+        F.min("day").alias("first_delivery"),
+        F.max("day").alias("last_delivery"),
+        as_rows({"rule": rule, "rows_affected": count} for rule, count in counts.items()),
     )

@@ -15,8 +15,9 @@ from loanbook.functions.risk import AS_OF
 from loanbook.incremental import timeline
 from loanbook.incremental.loans import LoanTable, loans_from_feed
 from loanbook.incremental.maintained import deliver, each_message_once
+from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.orphans import OrphanQuarantine
-from loanbook.incremental.payments import FeedPayments, Ledger, MonthlyCollections
+from loanbook.incremental.payments import FeedPayments, Ledger
 from loanbook.plans import PAYMENTS, UPDATES, open_book
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input, stream_input

@@ -143,9 +143,10 @@ class CleanedBook(Book):
     def screened(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
         """The rows that stay, with their raw values and any of the parents' clean `columns`."""
         # Every customer id keeps a row, so where only the ids matter no row has to be chosen.
+        if table is CUSTOMERS and list(columns) == [table.key]:
+            return self.source[table].select(table.key).distinct()
         if table is CUSTOMERS:
-            ids = self.source[table].select(table.key)
-            return ids.distinct() if list(columns) == [table.key] else self.first_rows(table)
+            return self.first_rows(table)
         funded = self.first_rows(table).filter(F.col(table.money).isNotNull())
         if table is LOANS and not table.inherited(columns):
             return self.source.link(table).keep_known(funded)

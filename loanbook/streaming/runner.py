@@ -3,9 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.incremental.maintained import MaintainedTable
+from loanbook.operators.reshape import one_row
 from loanbook.sources.scratch import stash
 
 log = logging.getLogger(__name__)
@@ -49,6 +51,8 @@ def catch_up(table: MaintainedTable, stream: DataFrame, every: str | None = None
     """
     follow(table, stream, every).awaitTermination()
     if LAST_BATCH not in table.store.notes:
+        # The first batch also creates the tables that only messages fill.
+        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema)
         with table.store.batch():
-            table.apply(table.spark.createDataFrame([], stream.schema))
+            table.apply(one_row(table.spark, *blanks).limit(0))
     return table.result()

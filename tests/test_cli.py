@@ -53,8 +53,9 @@ def test_every_plan_explains_itself(capsys, name):
 
 def test_what_a_feed_has_outgrown_is_listed_but_left(run, hand_book, tmp_path):
     run("run", "stream_bucket_exposure", hand_book, "--output", tmp_path)
-    (outdated,) = run("unused", tmp_path).splitlines()
-    assert Path(outdated).is_dir() and Path(outdated).parent == tmp_path / "totals"
+    outdated = sorted(map(Path, run("unused", tmp_path).splitlines()))
+    assert [part.parent for part in outdated] == [tmp_path / "buckets", tmp_path / "totals"]
+    assert all(part.is_dir() for part in outdated)
 
 
 def test_a_plan_needs_only_its_own_inputs_but_all_their_columns(run, capsys, tmp_path):

@@ -8,8 +8,9 @@ import pytest
 
 from loanbook.incremental.loans import LoanTable, loans_from_feed
 from loanbook.incremental.maintained import deliver
+from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.orphans import OrphanQuarantine
-from loanbook.incremental.payments import Ledger, MonthlyCollections
+from loanbook.incremental.payments import Ledger
 from loanbook.incremental.timeline import VersionHistory
 from loanbook.plans import feeds_sql, open_book
 from loanbook.sources.files import Journal
