@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.dates import delivery_day
 from loanbook.operators.groups import keep_first, stack
-from loanbook.operators.joins import Link
+from loanbook.operators.joins import Link, filter_by_keys
 from loanbook.sources.scratch import stash
 from loanbook.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 DELIVERED = "delivered"
+MESSAGE_KEY = ("message_id",)
 
 
 class MaintainedTable(ABC):
@@ -42,18 +44,13 @@ class MaintainedTable(ABC):
 
     @abstractmethod
     def apply(self, messages: DataFrame) -> None:
-        """Take in some messages. Runs inside a batch of the store."""
+        """Take in some messages, in a batch of the store. Those that came before change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The table as of the last finished batch."""
 
 
-def each_message_once(messages: DataFrame) -> DataFrame:
-    """Drop repeated messages. On a stream, however far apart they come, by keeping every id."""
-    return messages.dropDuplicates(["message_id"])
-
-
 def deliveries(feed: DataFrame) -> dict[str, str]:
     """Each day on which messages were sent, with a digest that changes if one is added to it."""
     id_sum = F.sum(F.col("message_id").cast("decimal(28,0)"))
@@ -73,7 +70,7 @@ def deliver(
     """Apply the daily deliveries, up to `through`, that `table` lacks, and return its result.
 
     A delivery is all messages sent on one day. One that has grown since it was applied is applied
-    again, which the tables of this package allow. By default all that are due go in one batch.
+    again. By default all that are due go in one batch.
     """
     store, offered = table.store, deliveries(feed)
     applied = store.notes.get(DELIVERED, {})
@@ -94,6 +91,28 @@ def deliver(
     return table.result()
 
 
+def each_message_once(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
+    """Drop repeated messages. Each task drops its own first, so many copies make no hot key."""
+    return messages.dropDuplicates(list(key))
+
+
+def store_unseen(
+    store: Store, name: str, messages: DataFrame, key: Sequence[str] = MESSAGE_KEY
+) -> DataFrame:
+    """Add to a table the messages that it lacks, each once, and return those.
+
+    A stream's own `dropDuplicates` would shuffle every copy, and without a watermark would hold
+    every id in the executors' state for ever.
+    """
+    unseen = each_message_once(messages, key)
+    if name in store:
+        # Message ids are running numbers, so this bound lets the scan skip most older files.
+        (lowest,) = messages.agg(F.min("message_id")).first()
+        recent = store.read(name).filter(F.col("message_id") >= lowest).select(*key)
+        unseen = filter_by_keys(unseen, filter_by_keys(recent, messages.select(*key)), "left_anti")
+    return store.append(name, unseen)
+
+
 def new_winners(
     candidates: DataFrame, held: DataFrame, key: str, order: list[Column | str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.functions.risk import AS_OF
 from loanbook.incremental import timeline
 from loanbook.incremental.loans import LoanTable, loans_from_feed
-from loanbook.incremental.maintained import deliver, each_message_once
+from loanbook.incremental.maintained import deliver
 from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.orphans import OrphanQuarantine
 from loanbook.incremental.payments import FeedPayments, Ledger
@@ -22,7 +22,7 @@ from loanbook.plans import PAYMENTS, UPDATES, open_book
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input, stream_input
 from loanbook.streaming import catch_up
-from loanbook.streaming.bursts import PaymentBursts, payment_slots
+from loanbook.streaming.bursts import PaymentBursts
 from loanbook.streaming.follow_up import OverdueFollowUp, notices_and_payments
 from loanbook.streaming.totals import BucketExposure, DailyCollections, QualityMonitor
 
@@ -131,7 +131,7 @@ def stream_quality_monitor(
     that has broken shows within hours and not at the next extract.
     """
     table = QualityMonitor(open_book(spark, folder), output or work_folder(spark, "monitor"))
-    return catch_up(table, each_message_once(stream_input(spark, folder, PAYMENTS)), every)
+    return catch_up(table, stream_input(spark, folder, PAYMENTS), every)
 
 
 def stream_bucket_exposure(
@@ -181,4 +181,4 @@ def stream_payment_bursts(
     feed is not cleaned first, since that would hide repeated transactions.
     """
     table = PaymentBursts(spark, output or work_folder(spark, "bursts"))
-    return catch_up(table, payment_slots(stream_input(spark, folder, PAYMENTS)), every)
+    return catch_up(table, stream_input(spark, folder, PAYMENTS), every)

@@ -1,8 +1,8 @@
 """Runs of payment messages on one loan within minutes of each other.
 
 Spark's session windows would need a watermark, and would merge a pooled loan's messages in one
-task. Here the stream aggregates fixed *slots* as long as the gap. All messages of a slot are in
-one burst, so bursts can be joined up from slots, of which a loan has at most 144 a day.
+task. Here each batch is reduced to fixed *slots* as long as the gap. All messages of a slot are in
+one burst, so bursts can be joined up from slots, of which a batch has at most 144 per loan and day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,32 +11,33 @@ from pyspark.sql import functions as F
 from loanbook.functions.numbers import total
 from loanbook.incremental.maintained import (
     MaintainedTable,
-    each_message_once,
     replace_for_loans,
     rows_of_loans,
+    store_unseen,
 )
 
 GAP = "10 minutes"
 
 
-def payment_slots(stream: DataFrame) -> DataFrame:
-    """The stream that `PaymentBursts` follows: the running totals of each loan's slots."""
+def slots_of(messages: DataFrame) -> DataFrame:
+    """The totals of each loan's slots, from messages without repeats."""
     return (
-        each_message_once(stream.filter(F.col("loan_id").isNotNull()))
-        .groupBy("loan_id", F.window("sent_at", GAP).start.alias("slot"))
+        messages.groupBy("loan_id", F.window("sent_at", GAP))
         .agg(
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
             F.count("*").alias("messages"),
             total(F.abs("amount_paid")).alias("amount"),
         )
+        .drop("window")
     )
 
 
 def bursts_of(slots: DataFrame) -> DataFrame:
-    """Join slots that are at most the gap apart, and keep the runs of two or more messages."""
-    in_time = Window.partitionBy("loan_id").orderBy("slot")
-    reach = F.lag("last_sent_at").over(in_time) + F.expr(f"INTERVAL {GAP}")
+    """Join slots that overlap or are at most the gap apart; keep runs of two or more messages."""
+    in_time = Window.partitionBy("loan_id").orderBy("first_sent_at")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max("last_sent_at").over(earlier) + F.expr(f"INTERVAL {GAP}")
     return (
         slots.withColumn("starts", F.col("first_sent_at") > reach)
         .withColumn("burst", F.count_if("starts").over(in_time))
@@ -56,8 +57,10 @@ class PaymentBursts(MaintainedTable):
     """The bursts so far, open ones included. A late message may join two into one."""
 
     def apply(self, messages: DataFrame) -> None:
-        changed = self.store.upsert("slots", ["loan_id", "slot"], messages)
-        bursts = bursts_of(rows_of_loans(self.store.read("slots"), changed, ["slot"]))
+        counted = messages.select("message_id", "loan_id", "sent_at", "amount_paid")
+        new = store_unseen(self.store, "messages", counted.dropna(subset="loan_id"))
+        changed = self.store.append("slots", slots_of(new))
+        bursts = bursts_of(rows_of_loans(self.store.read("slots"), changed, ["first_sent_at"]))
         replace_for_loans(self.store, "bursts", ["loan_id", "first_sent_at"], changed, bursts)
 
     def result(self) -> DataFrame:

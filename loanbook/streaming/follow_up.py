@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.risk import is_overdue
-from loanbook.incremental.maintained import MaintainedTable, rows_of_loans
+from loanbook.incremental.maintained import MaintainedTable, rows_of_loans, store_unseen
 from loanbook.operators.groups import stack
 from loanbook.operators.ordering import cut_hot_groups, look_back
 from loanbook.operators.reshape import record
@@ -18,7 +18,7 @@ PATIENCE = "INTERVAL 168 HOURS"
 
 
 def notices_and_payments(updates: DataFrame, payments: DataFrame) -> DataFrame:
-    """The stream that `OverdueFollowUp` follows: both kinds of event, each message once."""
+    """The stream that `OverdueFollowUp` follows: both kinds of event in one shape."""
     notices = updates.filter(is_overdue() & ~F.col("is_deleted").eqNullSafe(True)).select(
         F.lit(True).alias("is_notice"),
         "message_id",
@@ -33,8 +33,7 @@ def notices_and_payments(updates: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("sent_at").alias("at"),
         F.abs("amount_paid").alias("amount_paid"),
     )
-    events = stack([notices, money]).filter(F.col("loan_id").isNotNull())
-    return events.dropDuplicates(["is_notice", "message_id"])
+    return stack([notices, money]).filter(F.col("loan_id").isNotNull())
 
 
 def follow_ups(events: DataFrame, hot: HotKeys) -> DataFrame:
@@ -68,7 +67,7 @@ class OverdueFollowUp(MaintainedTable):
     """One row per notice, filled in or corrected as payments arrive."""
 
     def apply(self, messages: DataFrame) -> None:
-        new = self.store.append("events", messages)
+        new = store_unseen(self.store, "events", messages, ["is_notice", "message_id"])
         events = self.store.read("events")
         # A notice from over a week before the batch's earliest event cannot change.
         horizon = new.agg(F.min("at") - F.expr(PATIENCE)).scalar()

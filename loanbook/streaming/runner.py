@@ -25,7 +25,7 @@ def follow(table: MaintainedTable, stream: DataFrame, every: str | None = None)
 
     def apply(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get(LAST_BATCH, -1):
-            # The stream's own state advances only if the batch is read.
+            # If the stream has state of its own, that advances only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
         with store.batch():

@@ -8,7 +8,7 @@ from loanbook.functions.dates import delivery_day, parse_day
 from loanbook.functions.numbers import as_double, percent
 from loanbook.functions.risk import dpd_bucket, is_active
 from loanbook.incremental.loans import LoanTable
-from loanbook.incremental.maintained import MaintainedTable
+from loanbook.incremental.maintained import MaintainedTable, store_unseen
 from loanbook.incremental.payments import FeedPayments, with_loan
 from loanbook.incremental.timeline import STANDING
 from loanbook.metrics.portfolio import all_buckets, share_of_total
@@ -100,7 +100,7 @@ class DailyCollections(FeedPayments):
 
 
 class QualityMonitor(MaintainedTable):
-    """The payment feed's defects over a sliding window. Feed it `each_message_once`."""
+    """The payment feed's defects over a sliding window, each message counting once."""
 
     def __init__(self, book: Book, folder: str, length: str = "6 hours", slide: str = "1 hour"):
         self.book = book
@@ -112,6 +112,8 @@ class QualityMonitor(MaintainedTable):
         self.store.replace("loans", self.book.select(LOANS, "loan_id"))
 
     def apply(self, messages: DataFrame) -> None:
+        checked = messages.drop("transaction_id", "payment_method")
+        new = store_unseen(self.store, "messages", checked)
         defects = {
             "orphans": ~F.col("has_loan"),
             "null_amounts": F.col("amount_paid").isNull(),
@@ -119,7 +121,7 @@ class QualityMonitor(MaintainedTable):
             "invalid_dates": parse_day(F.col("payment_date")).isNull(),
         }
         counted = (
-            with_loan(messages, messages, self.store.read("loans"))
+            with_loan(new, new, self.store.read("loans"))
             .select("sent_at", *(_one_if(found).alias(name) for name, found in defects.items()))
             .select(
                 F.window("sent_at", self.length, self.slide).start.alias("window_start"),

@@ -9,7 +9,7 @@ import pytest
 from loanbook.plans import feeds, feeds_sql
 from loanbook.sources.tables import stream_input
 from loanbook.streaming import follow
-from loanbook.streaming.bursts import PaymentBursts, payment_slots
+from loanbook.streaming.bursts import PaymentBursts
 from tests import books
 from tests.compare import assert_matches_sql, rows_of
 
@@ -53,12 +53,14 @@ def test_a_running_query_publishes_as_messages_arrive(spark, tmp_path):
     inbox.mkdir()
     for message_id, minute in enumerate([0, 1, 21, 22]):
         send(message_id, minute)
-    slots = payment_slots(stream_input(spark, str(tmp_path), feeds.PAYMENTS))
-    query = follow(PaymentBursts(spark, str(tmp_path / "out")), slots, every="100 milliseconds")
+    feed = stream_input(spark, str(tmp_path), feeds.PAYMENTS)
+    query = follow(PaymentBursts(spark, str(tmp_path / "out")), feed, every="100 milliseconds")
     try:
         assert burst_sizes() == [2, 2]
         send(9, minute=11)
         assert burst_sizes() == [5]
+        send(0, minute=0)
+        assert burst_sizes() == [5]
     finally:
         query.stop()
 
