@@ -1,8 +1,9 @@
 """A session with the settings that suit these jobs, and a way to run independent actions."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
@@ -34,16 +35,32 @@ MOST_PARTITIONS = 100_000
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with `DEFAULTS` wherever neither `settings` nor the cluster says otherwise."""
+    """A session with `DEFAULTS` wherever neither `overrides` nor the cluster says otherwise."""
     conf = SparkConf().setAppName("loanbook").set("spark.ui.enabled", "false")
-    conf.setAll(list((settings or {}).items()))
+    conf.setAll(list((overrides or {}).items()))
     given = SparkContext.getOrCreate(conf.setMaster(master) if master else conf).getConf()
     unset = {name: value for name, value in DEFAULTS.items() if not given.contains(name)}
     return SparkSession.builder.config(map=unset).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def partitions_for(input_bytes: int, cores: int) -> int:
     """Enough shuffle partitions to use every core and to keep each of them in memory."""
     return max(cores, min(math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION), MOST_PARTITIONS))

@@ -54,6 +54,16 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def replaceable(spark: SparkSession, folder: str) -> str:
     """`folder`, if overwriting it would lose nothing but the output of an earlier run.
 
@@ -115,11 +125,7 @@ class Journal:
     def append(self, record: dict) -> None:
         system, final = self._record(self._last + 1)
         _, draft = _locate(self.spark, f"{self.folder}/_{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
+        write_bytes(self.spark, draft.toString(), json.dumps(record).encode())
         if system.exists(final) or not system.rename(draft, final):
             raise ConcurrentWriter(f"another job is writing to {self.folder}")
         self._last += 1

@@ -1,11 +1,10 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
-from loanbook.session import build_session
+from loanbook.session import build_session, settings
 from tests import books
 
 AS_IF_LARGE = {
@@ -36,18 +35,6 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     with settings(spark, AS_IF_LARGE):

@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS
+from loanbook.session import settings
 from loanbook.sources.csv_files import read_csv, read_raw_csv, write_csv
 from loanbook.sources.csv_lines import parse_lines
 from tests.books import PASTED, numbered
 from tests.compare import frame, rows_of
-from tests.conftest import settings
 
 HEADER = ",".join(CUSTOMERS.fields)
 

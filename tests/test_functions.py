@@ -11,8 +11,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from loanbook.functions import dates, numbers, risk, text
+from loanbook.session import settings
 from tests.compare import frame, rows_of
-from tests.conftest import settings
 
 
 def evaluate(spark, kind: str, function, values: list, name: str = "x") -> list:

@@ -9,9 +9,9 @@ import pytest
 from loanbook.models import clusters, default_risk
 from loanbook.plans import models, open_book
 from loanbook.plans.book_sql import SNAPSHOTS, month, over_book
+from loanbook.session import settings
 from tests import books
 from tests.compare import assert_same_rows, rows_of, run_duckdb
-from tests.conftest import settings
 
 BAD = "(loan_status = 'Written Off' OR days_past_due > 90) IS TRUE"
 OUTCOMES = f"SELECT ingest_seq, loan_id, ingest_seq % 5 = 0, {BAD} FROM loans"

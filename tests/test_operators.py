@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from loanbook.operators import groups, median, ordering, sampling
 from loanbook.operators.joins import Link, filter_by_keys
 from loanbook.operators.skew import broadcast_limit, find_hot_keys
+from loanbook.session import settings
 from tests.compare import assert_same_rows, frame, rows_of
-from tests.conftest import settings
 
 SIZE = 6000
 
