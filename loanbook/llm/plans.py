@@ -4,21 +4,43 @@ Each runs one operator over a whole table with production settings. Bulky result
 counts and digests, which makes two runs cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.decontamination import mark_contamination
 from loanbook.llm.documents import read_table, text_of
+from loanbook.llm.license_templates import MENTION
+from loanbook.llm.licenses import scan_licenses
 from loanbook.llm.lines import drop_common_lines
+from loanbook.llm.packing import pack_sequences
+from loanbook.llm.quality import fit_quality_model, judge_quality
 from loanbook.llm.sharding import assign_shards
+from loanbook.llm.token_files import read_token_files, write_token_files
+from loanbook.llm.tokens import ID
+from loanbook.sources.scratch import work_folder
 
 SHARDS = 24
-ID_BYTES = 8
+ROW_OVERHEAD_BYTES = 8
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licences. The `base` columns cover only the three plain mentions."""
+    mentions = F.filter("license_matches", lambda match: match.kind == MENTION)
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(mentions.start).alias("first_word"),
+        F.array_max(mentions.start).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(mentions.label)), ",").alias("base_labels"),
+        F.array_join("licenses", ",").alias("labels"),
+        F.col("license_share").alias("score"),
+    )
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 24 shards of equal counts, by language, source and size."""
-    size = F.octet_length(text_of()).cast("long") + ID_BYTES
+    size = F.octet_length(text_of()).cast("long") + ROW_OVERHEAD_BYTES
     docs = read_table(spark, folder, "documents")
     return assign_shards(docs, ["lang", "source", size], SHARDS).select(
         "doc_id",
@@ -32,6 +54,45 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies among training sequences of 2048 tokens."""
+
+    def with_checksum(piece: Column) -> Column:
+        ids = F.substring("ids", piece.offset * ID.itemsize + 1, piece.length * ID.itemsize)
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    sequences = pack_sequences(read_table(spark, folder, "documents"))
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum))).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_file_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the corpus as compressed token files, and list its documents as they read back."""
+    output = output or work_folder(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), output)
+    return read_token_files(spark, output).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is good enough to train on, by rules and a model fitted to labels."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality_model(docs, read_table(spark, folder, "labels"))
+    return judge_quality(docs, model).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "quality_score",
+    )
+
+
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document loses for being common, and a digest of the rest."""
     return drop_common_lines(read_table(spark, folder, "documents")).select(
