@@ -12,8 +12,11 @@ from loanbook.llm.documents import read_table, text_of
 from loanbook.llm.license_templates import MENTION
 from loanbook.llm.licenses import scan_licenses
 from loanbook.llm.lines import drop_common_lines
+from loanbook.llm.minhash import MinHash
+from loanbook.llm.near_duplicates import mark_near_duplicates
 from loanbook.llm.packing import pack_sequences
 from loanbook.llm.quality import fit_quality_model, judge_quality
+from loanbook.llm.repeats import remove_repeats
 from loanbook.llm.sharding import assign_shards
 from loanbook.llm.token_files import read_token_files, write_token_files
 from loanbook.llm.tokens import ID
@@ -23,6 +26,23 @@ SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings seen before, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where texts that share 80% of their four-word shingles are linked."""
+    marked = mark_near_duplicates(read_table(spark, folder, "documents"), MinHash(shingle_words=4))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licences. The `base` columns cover only the three plain mentions."""
     mentions = F.filter("license_matches", lambda match: match.kind == MENTION)
