@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.decontamination import mark_contamination
 from loanbook.llm.documents import read_table, text_of
+from loanbook.llm.extraction import extract_main_text
 from loanbook.llm.license_templates import MENTION
 from loanbook.llm.licenses import scan_licenses
 from loanbook.llm.lines import drop_common_lines
@@ -26,6 +27,12 @@ SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each web page, without the menus, adverts and notices around it."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in 100-byte strings seen before, and a digest of the rest."""
     return remove_repeats(read_table(spark, folder, "documents")).select(
