@@ -35,6 +35,14 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*key, text_of().alias("text"))
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join as one that grows with the corpus: it is never broadcast.
+
+    Spark would go by the size of its compressed files, which can be a twentieth of the truth.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that `rows` do not have, in any letter case."""
     taken = {name.lower() for name in rows.columns}
@@ -63,5 +71,5 @@ def with_findings(
     found = unused_name(docs, "found")
     details = F.struct(*(name for name in findings.columns if name not in KEY))
     packed = findings.select(*KEY, details).toDF(*key, found)
-    joined = docs.withColumns(key).join(packed, list(key), "left")
+    joined = docs.withColumns(key).join(unbounded(packed), list(key), "left")
     return joined.withColumns(results(F.col(found))).drop(*key, found)
