@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.batches import text_function
 from loanbook.llm.components import connected_components
-from loanbook.llm.documents import KEY, NO_ID, document_key, keyed, with_findings
+from loanbook.llm.documents import KEY, NO_ID, document_key, keyed, unbounded, with_findings
 from loanbook.llm.minhash import SHINGLES, SKETCH, MinHash
 from loanbook.llm.staging import Store, store, workbench
 from loanbook.operators.groups import keep_first
@@ -50,7 +50,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     """Exactly one row of each group of `mark_near_duplicates`, even if its least id is repeated."""
     leaders = _leaders(docs, method).filter(F.struct(*KEY) == F.col("leader"))
     rows = docs.select(*document_key().values(), F.struct("*")).toDF(*KEY, "row")
-    return rows.dropDuplicates(KEY).join(leaders, KEY, "left_semi").select("row.*")
+    return rows.dropDuplicates(KEY).join(unbounded(leaders), KEY, "left_semi").select("row.*")
 
 
 def _leaders(docs: DataFrame, method: MinHash) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from loanbook.llm.arrays import LOW_BYTES, ODD, changes, hash_spans, octets, offsets, ranges
 from loanbook.llm.batches import Texts, text_function
-from loanbook.llm.documents import KEY, keyed, text_of, with_findings
+from loanbook.llm.documents import KEY, keyed, text_of, unbounded, with_findings
 from loanbook.llm.expressions import bind
 from loanbook.llm.induced_sorting import UNKNOWN, descending_suffixes
 from loanbook.llm.spill import spill_array, spill_file
@@ -129,7 +129,8 @@ def _fill(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             lambda p: p.withField("content", F.substring(whole, p.start + 1, p.end - p.start)),
         )
 
-    return texts.join(wanted, KEY).select(*KEY, F.inline(bind(text_of().cast("binary"), filled)))
+    parts = bind(text_of().cast("binary"), filled)
+    return texts.join(unbounded(wanted), KEY).select(*KEY, F.inline(parts))
 
 
 def _windows(fragments: DataFrame, length: int) -> DataFrame:
