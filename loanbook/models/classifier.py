@@ -1,25 +1,26 @@
 """What the classifiers share: feature preparation that is saved with the model, and scoring."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import (
+    ClassificationModel,
+    LogisticRegression,
+    LogisticRegressionModel,
+)
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.operators.groups import stack
-from loanbook.operators.reshape import one_row
-from loanbook.session import run_together
+from loanbook.operators.groups import keep_first
+from loanbook.operators.reshape import as_rows
 from loanbook.sources.files import passing_folder, replaceable
 from loanbook.sources.scratch import shared_folder
 
-MOST_LEVELS = 200
-LEAST_ROWS_PER_LEVEL = 30
-"""Rarer labels get no feature. Like unseen ones, they score as the baseline."""
+log = logging.getLogger(__name__)
 
 
 def bounded(sql: str, low: float, high: float) -> str:
@@ -29,64 +30,83 @@ def bounded(sql: str, low: float, high: float) -> str:
 
 @dataclass(frozen=True)
 class Features:
-    """`numbers` are SQL expressions that must be finite or null; `labels` are text columns."""
+    """`numbers` are SQL expressions that must be finite or null.
+
+    `labels` gives each text column a block of so many slots, into which its values are hashed
+    without regard to case or outer spaces. So every label has a feature, however many there are,
+    and the model's size is fixed.
+    """
 
     numbers: dict[str, str]
-    labels: Sequence[str]
+    labels: dict[str, int]
 
-    def fit(self, training: DataFrame) -> PipelineModel:
-        """The stages that make a `features` vector of any row, whatever is missing in it.
+    def fit(
+        self, examples: DataFrame, outcome: Column, learn: Callable[[DataFrame], Model]
+    ) -> PipelineModel:
+        """A model that scores any row, whatever is missing in it.
 
-        Missing numbers become their training mean. Labels are one-hot encoded without regard to
-        case or outer spaces; only the most frequent reach the model, so its size is bounded.
+        `learn` gets the examples with a `features` vector and the `outcome` as their `label`.
+        Without any example nothing is learnt: the result gives even odds and is not `is_trained`.
         """
-        levels = ", ".join(f"concat_ws('=', '{name}', lower(trim({name})))" for name in self.labels)
-        averages = training.selectExpr(*(f"avg({sql})" for sql in self.numbers.values()))
-        by_frequency = (
-            training.selectExpr(f"explode(array({levels})) AS level")
-            .groupBy("level")
-            .count()
-            .filter(F.col("count") >= LEAST_ROWS_PER_LEVEL)
-            .orderBy(F.desc("count"), "level")
-        )
-        means, frequent = run_together(
-            training.sparkSession, averages.first, partial(by_frequency.take, MOST_LEVELS)
+        training = examples.withColumn("label", outcome.cast("double"))
+        averages = (f"avg({sql})" for sql in self.numbers.values())
+        count, *means = training.selectExpr("count(*)", *averages).first()
+        preparation = self._preparation(means)
+        if count:
+            return PipelineModel([*preparation.stages, learn(preparation.transform(training))])
+        log.warning("no known outcome to learn from; every score will be 0.5")
+        even_odds = [
+            SQLTransformer(statement="SELECT *, 0.5D AS odds_against, 0.5D AS odds FROM __THIS__"),
+            VectorAssembler(inputCols=["odds_against", "odds"], outputCol="probability"),
+        ]
+        return PipelineModel([*preparation.stages, *even_odds])
+
+    def slot_labels(self, rows: DataFrame) -> DataFrame:
+        """Each `slot` that `rows` use, and the most frequent `label` in it."""
+        pairs = (
+            {"slot": F.expr(self._slot(name)), "label": F.expr(_level(name))} for name in self.labels
         )
+        counts = rows.select(as_rows(pairs)).groupBy("slot", "label").count()
+        return keep_first(counts, ["slot"], [F.desc("count"), "label"]).drop("count")
+
+    def _slot(self, name: str) -> str:
+        return f"concat('{name}#', pmod(xxhash64({_level(name)}), {self.labels[name]}))"
+
+    def _preparation(self, means: list[float | None]) -> PipelineModel:
+        """The stages that make `features`. Missing numbers become their training mean."""
         filled = ", ".join(
             f"coalesce(double({sql}), double('{mean or 0}')) AS feature_{name}"
             for (name, sql), mean in zip(self.numbers.items(), means)
         )
-        vocabulary = sorted(row.level for row in frequent) or [self.labels[0]]
-        statement = f"SELECT *, {filled}, array({levels}) AS levels FROM __THIS__"
+        slots = ", ".join(map(self._slot, self.labels))
+        every_slot = [f"{name}#{at}" for name, size in self.labels.items() for at in range(size)]
+        statement = f"SELECT *, {filled}, array({slots}) AS slots FROM __THIS__"
         inputs = [*(f"feature_{name}" for name in self.numbers), "one_hot"]
         return PipelineModel(
             [
                 SQLTransformer(statement=statement),
-                CountVectorizerModel.from_vocabulary(vocabulary, "levels", "one_hot"),
+                CountVectorizerModel.from_vocabulary(every_slot, "slots", "one_hot"),
                 VectorAssembler(inputCols=inputs, outputCol="features"),
             ]
         )
 
 
+def _level(name: str) -> str:
+    return f"concat_ws('=', '{name}', lower(trim({name})))"
+
+
+def is_trained(model: PipelineModel) -> bool:
+    """Whether `Features.fit` had any example to learn from."""
+    return isinstance(model.stages[-1], ClassificationModel)
+
+
 def feature_names(model: PipelineModel) -> list[str]:
-    """The name of each place in the `features` vector of a model prepared by `Features.fit`."""
+    """The name of each place in the `features` vector; `<column>#<number>` for a label's slot."""
     _, encoder, assembler, *_ = model.stages
     numbers = [name.removeprefix("feature_") for name in assembler.getInputCols()[:-1]]
     return [*numbers, *encoder.vocabulary]
 
 
-def labelled(examples: DataFrame, outcome: str) -> DataFrame:
-    """Training rows with `outcome` as a numeric `label`.
-
-    If there are none, one blank row of each kind stands in, and the model says 'even odds'.
-    """
-    rows = examples.withColumn("label", F.col(outcome).cast("double"))
-    if rows.isEmpty():
-        both = one_row(rows.sparkSession, F.explode(F.lit([0.0, 1.0])).alias("label"))
-        return stack([rows, both])
-    return rows
-
-
 def fit_regression(regression: LogisticRegression, training: DataFrame) -> LogisticRegressionModel:
     """The fitted model, written and read back to rid it of its training summary.
 

@@ -4,34 +4,35 @@ Days past due and status define the outcome, so they are never features, and nor
 fifth loan is held out from fitting and tuning, to measure the model on.
 """
 
+import json
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book
-from loanbook.functions.numbers import whole_times
+from loanbook.functions.numbers import total, whole_times
 from loanbook.functions.risk import AS_OF, has_defaulted
 from loanbook.metrics.discrimination import separation
 from loanbook.metrics.portfolio import STANDING_COLUMNS
 from loanbook.models import classifier
-from loanbook.models.classifier import Features, bounded, feature_names, labelled, probability
+from loanbook.models.classifier import Features, bounded, feature_names, is_trained, probability
 from loanbook.operators.ordering import number_rows
 from loanbook.operators.reshape import as_rows, one_row, record
 from loanbook.schemas import LOANS, SEQ
-from loanbook.session import run_together
+from loanbook.session import concurrently, run_together
 from loanbook.sources.csv_files import write_report
 from loanbook.sources.scratch import stash
 
 HOLDOUT_EVERY = 5
+VALIDATE_EVERY = 4
+DEPTHS = (2, 3)
 GRADES = 10
-LEAST_ROWS_TO_TUNE = 200
 
 _AGE = bounded(f"datediff(DATE '{AS_OF}', disbursement_date) / 30.4375D", 0, 120)
 _TENOR = bounded("tenor_months", 1, 600)
@@ -51,7 +52,7 @@ NUMBERS = {
 }
 FEATURES = Features(
     numbers={name: sql for shapes in NUMBERS.values() for name, sql in shapes.items()},
-    labels=("segment", "state", "loan_type"),
+    labels={"segment": 32, "state": 256, "loan_type": 32},
 )
 INPUTS = (*NUMBERS, *FEATURES.labels)
 
@@ -63,37 +64,36 @@ def loan_examples(book: Book) -> DataFrame:
     return stash(loans.select(SEQ, "loan_id", holdout, has_defaulted().alias("defaulted"), *INPUTS))
 
 
-def _prepared(examples: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    training = labelled(examples.filter(~F.col("holdout")), "defaulted")
-    preparation = FEATURES.fit(training)
-    return preparation, preparation.transform(training).select("features", "label")
-
-
-def _chain(preparation: PipelineModel, fitted: Model) -> PipelineModel:
-    return PipelineModel([*preparation.stages, fitted])
+def _fit(examples: DataFrame, learn: Callable[[DataFrame], Model]) -> PipelineModel:
+    return FEATURES.fit(examples.filter(~F.col("holdout")), F.col("defaulted"), learn)
 
 
 def fit_logistic(examples: DataFrame) -> PipelineModel:
     """A lightly penalized logistic regression, fitted on the rows that are not held out."""
-    preparation, training = _prepared(examples)
-    regression = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4)
-    return _chain(preparation, classifier.fit_regression(regression, training))
+    regression = LogisticRegression(regParam=0.004, elasticNetParam=0.5, maxIter=40, tol=1e-4)
+    return _fit(examples, partial(classifier.fit_regression, regression))
 
 
 def fit_boosted(examples: DataFrame) -> PipelineModel:
-    """Boosted trees, their depth chosen on a validation split of the training rows."""
-    preparation, training = _prepared(examples)
-    trees = GBTClassifier(maxIter=20, maxDepth=2, stepSize=0.25, minInstancesPerNode=20, seed=42)
-    tuner = TrainValidationSplit(
-        estimator=trees,
-        estimatorParamMaps=ParamGridBuilder().addGrid(trees.maxDepth, [2, 3]).build(),
-        evaluator=BinaryClassificationEvaluator(),
-        parallelism=2,
-        seed=42,
-    )
-    if training.count() < LEAST_ROWS_TO_TUNE:
-        return _chain(preparation, trees.fit(training))
-    return _chain(preparation, tuner.fit(training).bestModel)
+    """Boosted trees, their depth chosen by log loss on a validation split of the training rows."""
+    return _fit(examples, _tuned_trees)
+
+
+def _trees(depth: int) -> GBTClassifier:
+    return GBTClassifier(maxIter=20, maxDepth=depth, stepSize=0.25, minInstancesPerNode=20, seed=42)
+
+
+def _tuned_trees(training: DataFrame) -> Model:
+    # The first row is never set aside, so there is always something to fit.
+    (first,) = training.agg(F.min(SEQ)).first()
+    aside = (F.xxhash64(SEQ) % VALIDATE_EVERY == 0) & (F.col(SEQ) != first)
+
+    def loss(depth: int) -> float:
+        scored = _trees(depth).fit(training.filter(~aside)).transform(training.filter(aside))
+        return scored.agg(total(-F.log1p(-F.abs(F.col("label") - probability())))).first()[0]
+
+    _, best = min(zip(concurrently(training.sparkSession, loss, DEPTHS), DEPTHS))
+    return _trees(best).fit(training)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -124,15 +124,29 @@ def holdout_quality(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def feature_weights(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """The coefficients of a regression, or the importances of boosted trees."""
-    fitted, names = model.stages[-1], feature_names(model)
+    """The coefficients of a regression, or the importances of boosted trees; none if untrained.
+
+    A slot goes by its most frequent label among the `examples`, and unused slots are left out.
+    """
+    spark, fitted, names = examples.sparkSession, model.stages[-1], feature_names(model)
+    if not is_trained(model):
+        return one_row(spark, F.lit("").alias("feature")).limit(0)
     if hasattr(fitted, "coefficients"):
         kind, names, values = "coefficient", ["intercept", *names], [fitted.intercept]
         values += fitted.coefficients.toArray().tolist()
     else:
         kind, values = "importance", fitted.featureImportances.toArray().tolist()
-    pairs = F.arrays_zip(F.lit(names).alias("feature"), F.lit(values).alias(kind))
-    return one_row(examples.sparkSession, F.inline(pairs))
+    weights = one_row(spark, F.explode(_constant(dict(zip(names, values)))).alias("slot", kind))
+    return (
+        weights.join(FEATURES.slot_labels(examples), "slot", "left")
+        .filter(F.col("label").isNotNull() | ~F.col("slot").contains("#"))
+        .select(F.coalesce("label", "slot").alias("feature"), kind)
+    )
+
+
+def _constant(numbers: dict[str, float]) -> Column:
+    """A map of many numbers as one literal."""
+    return F.from_json(F.lit(json.dumps(numbers)), "map<string, double>")
 
 
 def save_with_report(model: PipelineModel, examples: DataFrame, folder: str) -> None:
@@ -169,13 +183,19 @@ def reasons(model: PipelineModel, examples: DataFrame, most: int = 3) -> DataFra
 
 def _effects(model: PipelineModel, scored: DataFrame) -> dict[str, Column]:
     """The log-odds that each input adds, as an expression over the feature array `x`."""
-    weights = model.stages[-1].coefficients.toArray().tolist()
-    means = [0.0] * len(weights)
-    if not scored.isEmpty():
+    names = feature_names(model)
+    weights = means = [0.0] * len(names)
+    if is_trained(model) and not scored.isEmpty():
+        weights = model.stages[-1].coefficients.toArray().tolist()
         means = scored.agg(Summarizer.mean(F.col("features"))).first()[0].toArray().tolist()
-    input_of = {name: source for source, shapes in NUMBERS.items() for name in shapes}
-    terms = {source: ["0D"] for source in INPUTS}
-    for at, name in enumerate(feature_names(model)):
-        source = input_of.get(name, name.partition("=")[0])
-        terms[source].append(f"double('{weights[at]}') * (x[{at}] - double('{means[at]}'))")
-    return {source: F.expr(" + ".join(parts)) for source, parts in terms.items()}
+
+    def effect(source: str) -> Column:
+        shapes = NUMBERS.get(source, ())
+        own = [at for at, name in enumerate(names) if name in shapes or name.startswith(f"{source}#")]
+        average = sum(weights[at] * means[at] for at in own)
+        if shapes:
+            return sum(F.col("x")[at] * weights[at] for at in own) - average
+        slot = F.col("slots")[list(FEATURES.labels).index(source)]
+        return _constant({names[at]: weights[at] for at in own})[slot] - average
+
+    return {source: effect(source) for source in INPUTS}

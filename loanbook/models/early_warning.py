@@ -1,13 +1,14 @@
 """Which active loans will turn severely delinquent within three months.
 
 Every month end at which a loan was active and not yet severe is an example. Its features look only
-backwards and its outcome only forwards. The model learns from the month ends whose outcome was
-known by the scoring month, so nothing later can affect a score.
+backwards and its outcome only forwards. The model learns from all earlier month ends, each with as
+much of its outcome as was known by the scoring month, so nothing later can affect a score and even
+two month ends are enough to learn from.
 """
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from loanbook.functions.dates import month_number, month_of
 from loanbook.functions.numbers import or_zero
 from loanbook.functions.risk import SEVERE_DPD, dpd_bucket, has_defaulted, is_active
 from loanbook.models import classifier
-from loanbook.models.classifier import Features, bounded, labelled, probability
+from loanbook.models.classifier import Features, bounded, probability
 from loanbook.operators.groups import stack
 from loanbook.quality.cleaning import month_ends
 from loanbook.schemas import LOANS
@@ -31,6 +32,8 @@ _INSTALMENT = "double(principal_amount) / greatest(tenor_months, 1)"
 
 FEATURES = Features(
     numbers={
+        "months_watched": "months_watched",
+        "can_age_past_limit": f"int(days_past_due + 31 * months_watched > {SEVERE_DPD})",
         "dpd": "days_past_due",
         "dpd_a_month_ago": bounded("previous_dpd", 0, 120),
         "worst_dpd_of_quarter": bounded("worst_dpd", 0, 120),
@@ -40,12 +43,12 @@ FEATURES = Features(
         "score": "credit_score",
         "rate": bounded("interest_rate", 0, 100),
     },
-    labels=("bucket", "segment", "loan_type"),
+    labels={"bucket": 32, "segment": 32, "loan_type": 32},
 )
 
 
 def conduct_examples(book: Book, snapshots: DataFrame) -> DataFrame:
-    """One row per loan and eligible month end: its recent conduct, its terms and `went_bad`."""
+    """One row per loan and eligible month end: its recent conduct, its terms and `bad_month`."""
 
     def months(first: int, last: int) -> WindowSpec:
         return Window.partitionBy("loan_id").orderBy("month").rangeBetween(first, last)
@@ -63,7 +66,7 @@ def conduct_examples(book: Book, snapshots: DataFrame) -> DataFrame:
         "months_overdue": F.count_if(dpd > 0).over(months(-2, 0)),
         "paid_in_month": or_zero(F.sum("paid").over(months(0, 0))),
         "paid_in_quarter": or_zero(F.sum("paid").over(months(-2, 0))),
-        "went_bad": F.count_if(has_defaulted()).over(months(1, HORIZON)) > 0,
+        "bad_month": F.min(F.when(has_defaulted(), F.col("month"))).over(months(1, HORIZON)),
         "bucket": dpd_bucket(),
     }
     return (
@@ -80,14 +83,15 @@ def early_warning_scores(
 ) -> DataFrame:
     """Fit and save the model, and give the `risk` of each loan eligible in `scoring_month`."""
     month, now = F.col("month"), month_number(scoring_month)
-    is_settled = month <= now - HORIZON
-    examples = stash(conduct_examples(book, snapshots).filter(is_settled | (month == now)))
-    training = labelled(examples.filter(is_settled), "went_bad")
-    preparation = FEATURES.fit(training)
+    examples = stash(conduct_examples(book, snapshots).filter(month <= now))
+    watched = F.least(now - month, F.lit(HORIZON))
+    past = examples.filter(month < now).withColumn("months_watched", watched)
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-    fitted = classifier.fit_regression(regression, preparation.transform(training))
-    model = PipelineModel([*preparation.stages, fitted])
+    known_bad = (F.col("bad_month") <= now).eqNullSafe(True)
+    model = FEATURES.fit(past, known_bad, partial(classifier.fit_regression, regression))
     classifier.save(model, book.spark, folder)
-    return model.transform(examples.filter(month == now)).select(
-        "loan_id", "days_past_due", "went_bad", probability().alias("risk")
+    current = examples.filter(month == now).withColumn("months_watched", F.lit(HORIZON))
+    went_bad = F.col("bad_month").isNotNull().alias("went_bad")
+    return model.transform(current).select(
+        "loan_id", "days_past_due", went_bad, probability().alias("risk")
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from loanbook.models import clusters, default_risk
+from loanbook.models import classifier, clusters, default_risk
 from loanbook.plans import models, open_book
 from loanbook.plans.book_sql import SNAPSHOTS, month, over_book
 from loanbook.session import settings
@@ -73,6 +73,52 @@ def test_every_loan_is_scored_whatever_it_lacks(spark, request, book):
     assert all(0 <= row[4] <= 1 for row in scores)
 
 
+def one_loan_each(count: int) -> books.Tables:
+    """A customer in a state of their own for each loan. Every third loan has defaulted."""
+    customers = [(f"C{n}", f"Segment {n % 7}", f"State {n}", 700, None) for n in range(count)]
+    loans = [
+        (f"L{n}", f"C{n}", "Auto", 900, 9 + n % 3, 12, "2025-01-01", n % 3 * 50, "Active")
+        for n in range(count)
+    ]
+    return {"customers_raw": books.numbered(customers), "loans_raw": books.numbered(loans)}
+
+
+def test_every_label_has_a_feature_however_many_and_rare_they_are(spark, tmp_path):
+    book = open_book(spark, books.write_inputs(tmp_path, one_loan_each(300)))
+    examples = default_risk.loan_examples(book)
+    model = default_risk.fit_logistic(examples)
+    names = classifier.feature_names(model)
+    for (features,) in model.transform(examples).select("features").collect():
+        slots = [names[at].partition("#")[0] for at in features.indices if "#" in names[at]]
+        assert slots == ["segment", "state", "loan_type"]
+
+
+def test_a_book_of_a_hundred_loans_is_tuned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(default_risk, "DEPTHS", (0, 1))
+    book = open_book(spark, books.write_inputs(tmp_path, one_loan_each(100)))
+    assert default_risk.fit_boosted(default_risk.loan_examples(book)).stages[-1].getMaxDepth() == 1
+
+
+def test_nothing_is_learnt_from_no_examples(spark, empty_book, hand_book, caplog):
+    model = default_risk.fit_logistic(default_risk.loan_examples(open_book(spark, empty_book)))
+    assert not classifier.is_trained(model) and "no known outcome" in caplog.text
+    scores = default_risk.score(model, default_risk.loan_examples(open_book(spark, hand_book)))
+    assert {row.default_probability for row in scores.collect()} == {0.5}
+
+
+def test_two_month_ends_are_enough_for_an_early_warning(spark, tmp_path):
+    moves = [(0, 0), (57, 88), (70, 101)] * 10
+    snapshots = [
+        (day, f"L{n}", dpd, "Active")
+        for n, move in enumerate(moves)
+        for day, dpd in zip([date(2026, 2, 28), date(2026, 3, 31)], move)
+    ]
+    tables = {**one_loan_each(30), "loan_snapshots": books.numbered(snapshots)}
+    scores = models.early_warning_scores(spark, books.write_inputs(tmp_path, tables))
+    risk = scores.toPandas().groupby("days_past_due").risk
+    assert risk.min()[88] > risk.max()[0]
+
+
 def test_a_saved_model_scores_and_explains_another_book(spark, small_book, awkward_book, tmp_path):
     models.default_risk_logistic(spark, small_book, str(tmp_path))
     scores = models.default_risk_logistic(spark, awkward_book, saved_in=str(tmp_path))
