@@ -18,6 +18,7 @@ from loanbook.quality.cleaning import CleanedBook, loan_rules, repaired
 from loanbook.quality.rules import Fill, no_fill
 from loanbook.schemas import CUSTOMERS, LOANS
 from loanbook.session import run_together
+from loanbook.sources.scratch import stash
 
 
 def newest_first() -> list[Column]:
@@ -86,6 +87,7 @@ class LoanTable(MaintainedTable):
     that an older message that comes late cannot revive it.
     """
 
+    lookups = {"loans": "loan_id", "customers": "customer_id"}
     columns: Sequence[str] = LOANS.fields[1:]
 
     def __init__(self, book: CleanedBook, folder: str):
@@ -106,10 +108,10 @@ class LoanTable(MaintainedTable):
 
     def merge(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply the messages. Returns the rows that were written and those that they replaced."""
-        screened = screen_updates(messages, self.store.read("customers"))
+        screened = stash(screen_updates(messages, self.store.lookup("customers", messages)))
         refused = screened.filter(F.col("refusal").isNotNull())
         events = accepted_events(screened, self.columns, lambda: self.store.notes["median_tenor"])
-        held = filter_by_keys(self.store.read("loans"), messages.select("loan_id"))
+        held = self.store.lookup("loans", messages)
         winners = new_winners(events, held, "loan_id", newest_first())
         written, _ = run_together(
             self.spark,

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import batched
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.dates import delivery_day
 from loanbook.operators.groups import keep_first, stack
-from loanbook.operators.joins import Link, filter_by_keys
+from loanbook.operators.joins import filter_by_keys
 from loanbook.sources.scratch import stash
 from loanbook.sources.store import Store
 
@@ -28,9 +28,12 @@ class MaintainedTable(ABC):
     finished batch. Feed it with `deliver`, or with `streaming.follow`.
     """
 
+    lookups: Mapping[str, str] = {}
+    """The stored tables in which a batch looks rows up, each with the column that it goes by."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.store = Store(spark, folder)
+        self.store = Store(spark, folder, self.lookups)
         if not self.store.notes.get("started"):
             with self.store.batch():
                 self.start()
@@ -119,16 +122,3 @@ def new_winners(
     """For each key the first of `candidates` in `order`, unless a `held` row is as good."""
     entries = stack([candidates.withColumn("_new", F.lit(True)), held])
     return keep_first(entries, [key], [*order, "_new"]).filter("_new").select(candidates.columns)
-
-
-def rows_of_loans(stored: DataFrame, messages: DataFrame, spread_by: list[str]) -> DataFrame:
-    """The stored rows of the loans that `messages` mention, however many one loan has."""
-    return Link("loan_id", stored, messages, spread_by).keep_known(stored)
-
-
-def replace_for_loans(
-    store: Store, name: str, key: list[str], messages: DataFrame, rows: DataFrame
-) -> None:
-    """Put `rows` in the place of all that a table holds for the loans that `messages` mention."""
-    outdated = rows_of_loans(store.read(name), messages, key) if name in store else None
-    store.upsert(name, key, rows, instead_of=outdated)

@@ -2,10 +2,11 @@
 
 The stored table `months` has one row per month. Besides the month's current figures it holds
 `opening`, those of the extract alone, and `restatements`, one line for each delivery that added to
-it. A batch works out anew, from their opening figures, only the months that it touches.
+it. A batch works out anew, from their opening figures, only the months that it touches. The table
+`payers` lists the loans that paid in each month of the extract, so no batch reads its payments.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.dates import delivery_day, month_label, month_of
@@ -13,7 +14,6 @@ from loanbook.functions.numbers import as_double, total
 from loanbook.incremental.payments import Ledger
 from loanbook.operators.groups import stack
 from loanbook.operators.reshape import record
-from loanbook.operators.skew import is_small
 from loanbook.quality.audit import is_kept
 from loanbook.sources.scratch import stash
 
@@ -25,12 +25,15 @@ UNDATED = -1
 class MonthlyCollections(Ledger):
     """A ledger that also keeps each month's collections and the number of loans that paid."""
 
+    lookups = {**Ledger.lookups, "payers": "loan_id"}
+
     def start(self) -> None:
         super().start()
+        paid = _with_month(self.extract()).groupBy("loan_id", "month")
+        payers = self.store.replace("payers", paid.agg(F.sum("amount_paid").alias("paid")), "month")
         opening = (
-            _with_month(self.extract())
-            .groupBy("month")
-            .agg(F.sum("amount_paid").alias("amount"), F.count_distinct("loan_id").alias("loans"))
+            payers.groupBy("month")
+            .agg(F.sum("paid").alias("amount"), F.count("*").alias("loans"))
             .withColumns({"delivery_date": F.lit(None).cast("date"), "payments": F.lit(0)})
         )
         self.store.replace("months", _month_rows(opening))
@@ -38,14 +41,16 @@ class MonthlyCollections(Ledger):
     def apply(self, messages: DataFrame) -> None:
         added_or_withdrawn = stack(self.merge(messages)).filter(is_kept())
         touched = stash(_with_month(added_or_withdrawn).select("month").distinct())
+        is_touched = _is_among(touched)
         delivered = self.payments().withColumn("delivery_date", delivery_day())
-        added = _in_months(_with_month(delivered), touched)
+        needed = ("loan_id", "month", "delivery_date", "amount_paid")
+        added = stash(_with_month(delivered).filter(is_touched).select(*needed))
 
-        opening = _in_months(self.store.read("months"), touched).select("month", "opening.*")
+        opening = self.store.read("months").filter(is_touched).select("month", "opening.*")
         amounts = added.groupBy("month", "delivery_date").agg(
             F.count("*").alias("payments"), F.sum("amount_paid").alias("amount")
         )
-        payers = _first_payers(added, _in_months(_with_month(self.extract()), touched))
+        payers = _first_payers(added, self.store.lookup("payers", added).filter(is_touched))
         # With `touched` among the steps, a month that has lost its only payment is rewritten too.
         steps = stack([opening, amounts, payers, touched])
         self.store.upsert("months", ["month"], _month_rows(steps))
@@ -65,25 +70,20 @@ def _with_month(payments: DataFrame) -> DataFrame:
     return payments.withColumn("month", month_of("payment_date"))
 
 
-def _in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Months are bounded by the calendar, so they can be broadcast."""
-    wanted = F.broadcast(months.toDF("wanted"))
-    return rows.join(wanted, F.col("month").eqNullSafe(F.col("wanted")), "left_semi")
-
+def _is_among(months: DataFrame) -> Column:
+    """A filter on `month` that reaches the scan. The calendar bounds what is collected for it."""
+    listed = [month for (month,) in months.collect()]
+    dated = F.col("month").isin([month for month in listed if month is not None])
+    return dated | F.col("month").isNull() if None in listed else dated
 
-def _first_payers(added: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Per month and delivery, the `loans` that had no payment in that month before.
 
-    Of the extract only distinct pairs of loan and month are shuffled, so a pooled loan weighs
-    nothing; while the feed is small, only the pairs of its loans.
-    """
+def _first_payers(added: DataFrame, payers: DataFrame) -> DataFrame:
+    """Per month and delivery, the `loans` that had no payment in that month before."""
     pair = [F.col("loan_id"), F.coalesce("month", F.lit(UNDATED)).alias("period")]
     arrivals = added.groupBy(*pair).agg(
         F.min("month").alias("month"), F.min("delivery_date").alias("delivery_date")
     )
-    if is_small(added):
-        extracted = extracted.join(F.broadcast(added.select("loan_id")), "loan_id", "left_semi")
-    known = extracted.select(*pair).distinct().withColumn("known", F.lit(True))
+    known = payers.select(*pair, F.lit(True).alias("known"))
     return (
         arrivals.join(known, ["loan_id", "period"], "left")
         .groupBy("month", "delivery_date")

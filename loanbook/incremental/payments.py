@@ -16,16 +16,18 @@ from loanbook.operators.reshape import as_rows
 from loanbook.quality.audit import REMOVED_BY, is_kept
 from loanbook.quality.cleaning import PAYMENT_RULES, REMOVALS, CleanedBook, repaired
 from loanbook.schemas import LOANS, REPAYMENTS
+from loanbook.sources.store import Store
 
 RULES = REMOVALS[REPAYMENTS]
 KEY = REPAYMENTS.key
 REPAIRED = [rule.column for rule in PAYMENT_RULES]
 
 
-def with_loan(rows: DataFrame, messages: DataFrame, loans: DataFrame) -> DataFrame:
-    """Add `has_loan`, and the other columns of `loans`, to `rows`, which are some of `messages`."""
-    link = Link("loan_id", messages, loans, spread_by=["message_id"])
-    matched = link.join(rows, loans.withColumn("has_loan", F.lit(True)), "left")
+def with_loan(rows: DataFrame, messages: DataFrame, store: Store) -> DataFrame:
+    """Add `has_loan`, and the columns of the stored `loans`, to `rows`, some of the `messages`."""
+    link = Link("loan_id", messages, store.read("loans"), spread_by=["message_id"])
+    loans = store.lookup("loans", messages).withColumn("has_loan", F.lit(True))
+    matched = link.join(rows, loans, "left")
     return matched.fillna({"has_loan": False})
 
 
@@ -41,6 +43,8 @@ def _verdict() -> Column:
 class FeedPayments(MaintainedTable):
     """The valid payments of the feed, each transaction once."""
 
+    lookups = {"extract": KEY, "feed": KEY, "loans": "loan_id"}
+
     loan_columns: tuple[str, ...] = ()
     """Columns of the loan or its customer to store with each payment."""
 
@@ -57,15 +61,12 @@ class FeedPayments(MaintainedTable):
     def merge(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply the messages. Returns the rows that were written and those that they replaced."""
         ids = messages.select(KEY)
-        held = {
-            name: filter_by_keys(self.store.read(name), ids)
-            for name in ("extract", "feed")
-            if name in self.store
-        }
+        stored = (name for name in ("extract", "feed") if name in self.store)
+        held = {name: self.store.lookup(name, messages) for name in stored}
         # A row of the extract has no message id, which sorts first, so it is never replaced.
         rivals = stack([ids.limit(0), *(rows.select(KEY, "message_id") for rows in held.values())])
         first = new_winners(messages, rivals, KEY, ["message_id"])
-        judged = with_loan(first, messages, self.store.read("loans")).select(
+        judged = with_loan(first, messages, self.store).select(
             "message_id",
             "sent_at",
             *repaired(REPAYMENTS, PAYMENT_RULES, REPAYMENTS.fields),

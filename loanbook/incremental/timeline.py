@@ -21,12 +21,13 @@ from loanbook.incremental.loans import (
     opening_events,
     screen_updates,
 )
-from loanbook.incremental.maintained import MaintainedTable, replace_for_loans, rows_of_loans
+from loanbook.incremental.maintained import MaintainedTable
 from loanbook.operators.groups import keep_first, stack
 from loanbook.operators.ordering import cut_hot_groups, look_back
 from loanbook.operators.reshape import one_row, record
 from loanbook.operators.skew import HotKeys, find_hot_keys
 from loanbook.session import run_together
+from loanbook.sources.scratch import stash
 
 STANDING = ("principal_amount", "days_past_due", "loan_status")
 TRACKED = ("principal_amount", "interest_rate", "days_past_due", "loan_status")
@@ -147,6 +148,7 @@ class TimelineTable(MaintainedTable):
 
     def __init__(self, book: Book, folder: str):
         self.book = book
+        self.lookups = {"events": "loan_id", self.name: "loan_id", "customers": "customer_id"}
         super().__init__(book.spark, folder)
 
     @staticmethod
@@ -167,12 +169,11 @@ class TimelineTable(MaintainedTable):
         self.store.replace(self.name, self.opening_rows(events))
 
     def apply(self, messages: DataFrame) -> None:
-        screened = screen_updates(messages, self.store.read("customers"))
+        screened = screen_updates(messages, self.store.lookup("customers", messages))
         new = self.store.append("events", accepted_events(screened, self.columns))
-        events = self.store.read("events")
-        hot = find_hot_keys(events, "loan_id")
-        rows = self.derive(rows_of_loans(events, new, ["message_id"]), hot)
-        replace_for_loans(self.store, self.name, self.key, new, rows)
+        events = stash(self.store.lookup("events", new))
+        rows = self.derive(events, find_hot_keys(events, "loan_id"))
+        self.store.upsert(self.name, self.key, rows, instead_of=self.store.lookup(self.name, new))
 
     def result(self) -> DataFrame:
         return self.store.read(self.name)

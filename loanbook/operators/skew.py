@@ -17,8 +17,15 @@ BYTES_PER_UNIT = {unit: 1024**power for power, unit in enumerate(["", *"kmgtp"])
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate, which for a scan is the size of its files. Runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Spark's size estimate, which for a scan is the size of its files. Runs no job.
+
+    For a join Spark multiplies the sizes of its sides. Ours are many-to-one, so their sum is used.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    sizes = (node.stats().sizeInBytes() for node in [plan, *map(leaves.apply, range(leaves.size()))])
+    whole, *inputs = (int(str(size)) for size in sizes)
+    return min(whole, sum(inputs)) if len(inputs) > 1 else whole
 
 
 def broadcast_limit(spark: SparkSession) -> int:

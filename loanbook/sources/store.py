@@ -4,10 +4,13 @@ Plain Parquet has neither MERGE nor transactions, and a daily refresh needs both
 is a new folder, a *part*, and a batch ends with a journal record that lists the parts of each
 table. A job that stops halfway leaves only unlisted folders, which no reader sees. All work on
 rows is done by ordinary DataFrame reads, joins and writes.
+
+The large parts of a table that batches look rows up in lie in Spark's buckets, so that what a
+batch shuffles follows the latest batches and not the whole history.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from loanbook.operators.groups import keep_first, stack
-from loanbook.operators.joins import filter_by_keys
+from loanbook.operators.joins import Link, filter_by_keys
+from loanbook.operators.skew import find_hot_keys, shuffle_partitions
+from loanbook.sources.buckets import read_buckets, write_buckets
 from loanbook.sources.files import Journal, list_names, total_bytes
 from loanbook.sources.scratch import stash_scope
 
@@ -30,17 +35,22 @@ GONE = "_gone"
 
 
 class Store:
-    """The tables in one folder, and `notes`, small facts that are saved with them."""
+    """The tables in one folder, and `notes`, small facts that are saved with them.
+
+    `lookups` names, for some tables, the column by which `lookup` finds their rows.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lookups: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.lookups = lookups or {}
         self._journal = Journal(spark, f"{folder}/journal")
         self._load()
 
     def _load(self) -> None:
         record = self._journal.latest()
         self._tables: dict[str, dict] = record.get("tables", {})
+        self._buckets: dict[str, int] = record.get("buckets", {})
         self.notes: dict = record.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
@@ -55,7 +65,8 @@ class Store:
             for name, table in self._tables.items():
                 if len(table["parts"]) > MOST_PARTS:
                     table["parts"] = self._folded(name)
-            self._journal.append({"tables": self._tables, "notes": self.notes})
+            buckets = {part: self._buckets[part] for part in self._used() & self._buckets.keys()}
+            self._journal.append({"tables": self._tables, "buckets": buckets, "notes": self.notes})
         except BaseException:
             self._load()
             raise
@@ -70,17 +81,37 @@ class Store:
         untouched = filter_by_keys(self._scan(name, first), changed_keys, "left_anti")
         return _present(untouched.unionByName(self._net_changes(name, later)))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Like all writes, returns them as they were stored."""
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows whose lookup column has one of the values that it has in `wanted`, null too."""
+        column, parts = self.lookups[name], self._tables[name]["parts"]
+        values = wanted.select(column)
+        null_wanted = values.agg(F.bool_or(F.col(column).isNull())).scalar()
+        found, plain = [], []
+        for part, rows in zip(parts, self._numbered(name, parts)):
+            if part in self._buckets:
+                aligned = values.distinct().repartition(self._buckets[part], column)
+                found.append(rows.join(aligned, column, "left_semi"))
+                found.append(rows.filter(F.col(column).isNull() & null_wanted))
+            else:
+                plain.append(rows)
+        if plain:
+            rows = stack(plain)
+            found.append(Link(column, rows, wanted, spread_by=rows.columns).keep_known(rows))
+            found.append(rows.filter(F.col(column).isNull() & null_wanted))
+        return _present(self._newest(name, found)).select(self._schema(name).names[:-1])
+
+    def replace(self, name: str, rows: DataFrame, sort_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table. Like all writes, returns them as they were stored.
+
+        If it has a lookup column, `rows` must have no hot key there. Its buckets are sorted by
+        that column or by `sort_by`, which lets a filter on that skip most of their pages.
+        """
         self._tables.pop(name, None)
-        return self.append(name, rows)
+        return self._add(name, rows, sort_by or self.lookups.get(name))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, which they start if there is none."""
-        part = self._write(name, rows)
-        empty = {"schema": rows.drop(GONE).schema.jsonValue(), "key": [], "parts": []}
-        self._tables.setdefault(name, empty)["parts"].append(part)
-        return _present(self._scan(name, part))
+        return self._add(name, rows)
 
     def upsert(
         self, name: str, key: list[str], rows: DataFrame, instead_of: DataFrame | None = None
@@ -88,7 +119,8 @@ class Store:
         """Remove the stored rows `instead_of`, then add `rows`, replacing any with equal `key`."""
         if instead_of is not None:
             rows = stack([rows, instead_of.select(*key, F.lit(True).alias(GONE))])
-        written = self.append(name, rows)
+        starts_in_buckets = name not in self and key == [self.lookups.get(name)]
+        written = self.replace(name, rows) if starts_in_buckets else self.append(name, rows)
         self._tables[name]["key"] = key
         return written
 
@@ -98,7 +130,7 @@ class Store:
         They are not removed here, because a reader that began earlier may still be using them.
         The parts of a batch that is running now are among them too.
         """
-        used = {part for table in self._tables.values() for part in table["parts"]}
+        used = self._used()
         written = (
             f"{name}/{part}"
             for name in self._tables
@@ -106,30 +138,62 @@ class Store:
         )
         return [f"{self.folder}/{part}" for part in written if part not in used]
 
+    def _used(self) -> set[str]:
+        return {part for table in self._tables.values() for part in table["parts"]}
+
+    def _add(self, name: str, rows: DataFrame, bucket_order: str | None = None) -> DataFrame:
+        part = self._write(name, rows, bucket_order)
+        empty = {"schema": rows.drop(GONE).schema.jsonValue(), "key": [], "parts": []}
+        self._tables.setdefault(name, empty)["parts"].append(part)
+        return _present(self._scan(name, part))
+
+    def _numbered(self, name: str, parts: list[str]) -> Iterator[DataFrame]:
+        """Each part, in its buckets if it has any, with its place among `parts` as `_part`."""
+        for at, part in enumerate(parts):
+            if part in self._buckets and name in self.lookups:
+                layout = self._schema(name), self.lookups[name], self._buckets[part]
+                rows = read_buckets(self.spark, f"{self.folder}/{part}", *layout)
+            else:
+                rows = self._scan(name, part)
+            yield rows.withColumn("_part", F.lit(at))
+
+    def _newest(self, name: str, numbered: Iterable[DataFrame]) -> DataFrame:
+        rows, key = stack(numbered), self._tables[name]["key"]
+        return (keep_first(rows, key, [F.desc("_part"), GONE]) if key else rows).drop("_part")
+
     def _net_changes(self, name: str, parts: list[str]) -> DataFrame:
         """What `parts` come to together: the newest row or removal of each key."""
-        key = self._tables[name]["key"]
-        if not key:
-            return self._scan(name, *parts)
-        dated = (self._scan(name, p).withColumn("_part", F.lit(at)) for at, p in enumerate(parts))
-        return keep_first(stack(dated), key, [F.desc("_part"), GONE]).drop("_part")
+        return self._newest(name, self._numbered(name, parts))
 
     def _folded(self, name: str) -> list[str]:
-        """One or two parts with the table's content, so that small batches stay cheap."""
+        """A few parts with the table's content, so that small batches stay cheap."""
         first, *later = parts = self._tables[name]["parts"]
         base, *changes = (total_bytes(self.spark, f"{self.folder}/{part}") for part in parts)
-        if sum(changes) < REWRITE_SHARE * base:
-            return [first, self._write(name, self._net_changes(name, later))]
-        return [self._write(name, self.read(name))]
-
-    def _write(self, name: str, rows: DataFrame) -> str:
+        kept = [first] if sum(changes) < REWRITE_SHARE * base else []
+        rows = self._net_changes(name, later) if kept else self.read(name)
+        if name not in self.lookups:
+            return [*kept, self._write(name, rows)]
+        # A bucket is read by one task, so the rows of hot keys get a plain part of their own.
+        hot = find_hot_keys(self._scan(name, *parts[len(kept) :]), self.lookups[name])
+        ordinary = self._write(name, rows.filter(~hot.matches()), self.lookups[name])
+        return [*kept, ordinary, *([self._write(name, rows.filter(hot.matches()))] if hot else [])]
+
+    def _write(self, name: str, rows: DataFrame, bucket_order: str | None = None) -> str:
+        """A new part: a plain one, or with a `bucket_order` one in sorted buckets."""
         part = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{part}")
+        if bucket_order:
+            buckets = self._buckets[part] = shuffle_partitions(self.spark)
+            write_buckets(rows, f"{self.folder}/{part}", self.lookups[name], buckets, bucket_order)
+        else:
+            rows.write.parquet(f"{self.folder}/{part}")
         return part
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"]).add(GONE, BooleanType())
+
     def _scan(self, name: str, *parts: str) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"]).add(GONE, BooleanType())
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in parts))
+        paths = (f"{self.folder}/{part}" for part in parts)
+        return self.spark.read.schema(self._schema(name)).parquet(*paths)
 
 
 def _present(rows: DataFrame) -> DataFrame:

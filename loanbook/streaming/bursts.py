@@ -3,20 +3,18 @@
 Spark's session windows would need a watermark, and would merge a pooled loan's messages in one
 task. Here each batch is reduced to fixed *slots* as long as the gap. All messages of a slot are in
 one burst, so bursts can be joined up from slots, of which a batch has at most 144 per loan and day.
+Only the joined runs are stored, so a loan that never pauses is one row however long it goes on.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.numbers import total
-from loanbook.incremental.maintained import (
-    MaintainedTable,
-    replace_for_loans,
-    rows_of_loans,
-    store_unseen,
-)
+from loanbook.incremental.maintained import MaintainedTable, store_unseen
+from loanbook.sources.scratch import stash
 
 GAP = "10 minutes"
+AMOUNT = "decimal(38,2)"
 
 
 def slots_of(messages: DataFrame) -> DataFrame:
@@ -27,14 +25,14 @@ def slots_of(messages: DataFrame) -> DataFrame:
             F.min("sent_at").alias("first_sent_at"),
             F.max("sent_at").alias("last_sent_at"),
             F.count("*").alias("messages"),
-            total(F.abs("amount_paid")).alias("amount"),
+            total(F.abs("amount_paid")).cast(AMOUNT).alias("amount"),
         )
         .drop("window")
     )
 
 
-def bursts_of(slots: DataFrame) -> DataFrame:
-    """Join slots that overlap or are at most the gap apart; keep runs of two or more messages."""
+def runs_of(slots: DataFrame) -> DataFrame:
+    """Join slots, or earlier runs, that overlap or are at most the gap apart."""
     in_time = Window.partitionBy("loan_id").orderBy("first_sent_at")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max("last_sent_at").over(earlier) + F.expr(f"INTERVAL {GAP}")
@@ -46,9 +44,8 @@ def bursts_of(slots: DataFrame) -> DataFrame:
             F.min("first_sent_at").alias("first_sent_at"),
             F.max("last_sent_at").alias("last_sent_at"),
             F.sum("messages").alias("messages"),
-            F.sum("amount").cast("double").alias("total_amount"),
+            F.sum("amount").alias("amount"),
         )
-        .filter(F.col("messages") > 1)
         .drop("burst")
     )
 
@@ -56,12 +53,19 @@ def bursts_of(slots: DataFrame) -> DataFrame:
 class PaymentBursts(MaintainedTable):
     """The bursts so far, open ones included. A late message may join two into one."""
 
+    lookups = {"runs": "loan_id"}
+
     def apply(self, messages: DataFrame) -> None:
         counted = messages.select("message_id", "loan_id", "sent_at", "amount_paid")
         new = store_unseen(self.store, "messages", counted.dropna(subset="loan_id"))
-        changed = self.store.append("slots", slots_of(new))
-        bursts = bursts_of(rows_of_loans(self.store.read("slots"), changed, ["first_sent_at"]))
-        replace_for_loans(self.store, "bursts", ["loan_id", "first_sent_at"], changed, bursts)
+        slots = stash(slots_of(new))
+        near = slots.limit(0)
+        if "runs" in self.store:
+            horizon = slots.agg(F.min("first_sent_at") - F.expr(f"INTERVAL {GAP}")).scalar()
+            near = stash(self.store.lookup("runs", slots).filter(F.col("last_sent_at") >= horizon))
+        runs = runs_of(slots.unionByName(near))
+        self.store.upsert("runs", ["loan_id", "first_sent_at"], runs, instead_of=near)
 
     def result(self) -> DataFrame:
-        return self.store.read("bursts")
+        bursts = self.store.read("runs").filter(F.col("messages") > 1)
+        return bursts.withColumn("total_amount", F.col("amount").cast("double")).drop("amount")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.risk import is_overdue
-from loanbook.incremental.maintained import MaintainedTable, rows_of_loans, store_unseen
+from loanbook.incremental.maintained import MaintainedTable, store_unseen
 from loanbook.operators.groups import stack
 from loanbook.operators.ordering import cut_hot_groups, look_back
 from loanbook.operators.reshape import record
 from loanbook.operators.skew import HotKeys, find_hot_keys
+from loanbook.sources.scratch import stash
 
 PATIENCE = "INTERVAL 168 HOURS"
 
@@ -66,13 +67,14 @@ def follow_ups(events: DataFrame, hot: HotKeys) -> DataFrame:
 class OverdueFollowUp(MaintainedTable):
     """One row per notice, filled in or corrected as payments arrive."""
 
+    lookups = {"events": "loan_id"}
+
     def apply(self, messages: DataFrame) -> None:
         new = store_unseen(self.store, "events", messages, ["is_notice", "message_id"])
-        events = self.store.read("events")
         # A notice from over a week before the batch's earliest event cannot change.
         horizon = new.agg(F.min("at") - F.expr(PATIENCE)).scalar()
-        recent = rows_of_loans(events, new, ["message_id"]).filter(F.col("at") >= horizon)
-        rows = follow_ups(recent, find_hot_keys(events, "loan_id"))
+        recent = stash(self.store.lookup("events", new).filter(F.col("at") >= horizon))
+        rows = follow_ups(recent, find_hot_keys(recent, "loan_id"))
         self.store.upsert("follow_ups", ["message_id"], rows)
 
     def result(self) -> DataFrame:

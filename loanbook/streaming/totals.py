@@ -102,6 +102,8 @@ class DailyCollections(FeedPayments):
 class QualityMonitor(MaintainedTable):
     """The payment feed's defects over a sliding window, each message counting once."""
 
+    lookups = {"loans": "loan_id"}
+
     def __init__(self, book: Book, folder: str, length: str = "6 hours", slide: str = "1 hour"):
         self.book = book
         self.length = length
@@ -121,7 +123,7 @@ class QualityMonitor(MaintainedTable):
             "invalid_dates": parse_day(F.col("payment_date")).isNull(),
         }
         counted = (
-            with_loan(new, new, self.store.read("loans"))
+            with_loan(new, new, self.store)
             .select("sent_at", *(_one_if(found).alias(name) for name, found in defects.items()))
             .select(
                 F.window("sent_at", self.length, self.slide).start.alias("window_start"),

@@ -1,6 +1,9 @@
 """Build small DataFrames, and compare results with each other or with DuckDB in any row order."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -33,6 +36,23 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's own record of each stage that it ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "recorded")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, record = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark soon forgets the stages that it skipped.
+    known = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages += map(record.lastStageAttempt, known)
+
+
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A small DataFrame, handed over through Arrow so that reading it needs no Python worker."""
     declared = StructType.fromDDL(schema)

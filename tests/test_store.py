@@ -1,5 +1,6 @@
 """Stored tables change by whole batches, and working space is shared and tidy."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -55,6 +56,26 @@ def test_small_changes_are_folded_without_rewriting_the_table(spark, rows, tmp_p
     assert not any(part in file for part in unused for file in current.inputFiles())
 
 
+def test_lookups_see_changes_null_keys_and_hot_keys_before_and_after_folding(
+    spark, rows, as_if_large, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "MOST_PARTS", 2)
+    tables, key = Store(spark, str(tmp_path), {"t": "key"}), ["key", "value"]
+    hot = {("hot", n) for n in range(300)}
+    with tables.batch():
+        tables.replace("t", rows((None, 0), *((f"k{n}", n) for n in range(300))))
+    for added, removed, expected in [
+        (rows(*hot), rows(("k1", 1)), {(None, 0), ("k2", 2), *hot}),
+        (rows((None, 5)), rows((None, 0)), {(None, 5), ("k2", 2), *hot}),
+    ]:
+        with tables.batch():
+            tables.upsert("t", key, added, instead_of=removed)
+        wanted = rows(*((name, 0) for name in [None, "k1", "k2", "k2", "hot", "absent"]))
+        assert Counter(rows_of(tables.lookup("t", wanted))) == Counter(expected)
+    assert rows_of(tables.lookup("t", rows(("k3", 0)))) == [("k3", 3)]
+    assert tables.read("t").count() == 600
+
+
 def test_of_two_writers_that_start_together_the_second_is_refused(spark, rows, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     with first.batch():
