@@ -7,6 +7,7 @@ from loanbook.operators.joins import Link
 from loanbook.quality.anomalies import orphan_rows
 from loanbook.quality.cleaning import PAYMENT_RULES, CleanedBook, repaired
 from loanbook.schemas import LOANS, REPAYMENTS, SEQ
+from loanbook.sources.scratch import stash
 from loanbook.sources.store import Store
 
 
@@ -29,17 +30,21 @@ class OrphanQuarantine:
         """Clean and release the waiting payments of `loans`. Returns all released so far.
 
         Their `cause` says whether the loan was in the extract but unusable, or is new. A payment
-        leaves the quarantine in the batch that releases it, so none is released twice.
+        leaves the quarantine in the batch that releases it, so none is released twice. One whose
+        loan is no longer among `loans` returns there, as it was extracted, in that same batch.
         """
         extracted = self.book.source[LOANS].select("loan_id", F.lit("loan_repaired").alias("cause"))
         causes = loans.select("loan_id").join(extracted.distinct(), "loan_id", "left")
-        causes = causes.fillna({"cause": "loan_arrived"})
-        waiting = self.waiting()
-        matched = Link("loan_id", waiting, causes, spread_by=[SEQ]).join(
-            waiting.filter(F.col("amount_paid").isNotNull()), causes
-        )
-        cleaned = matched.select(*repaired(REPAYMENTS, PAYMENT_RULES, REPAYMENTS.columns), "cause")
+        causes = stash(causes.fillna({"cause": "loan_arrived"}))
+
+        def with_cause(payments: DataFrame, how: str) -> DataFrame:
+            return Link("loan_id", payments, causes, spread_by=[SEQ]).join(payments, causes, how)
+
+        due = with_cause(self.waiting().filter(F.col("amount_paid").isNotNull()), "inner")
+        before = self.store.read("released") if "released" in self.store else due.limit(0)
+        recalled = with_cause(before, "left_anti").select(REPAYMENTS.columns)
         with self.store.batch():
-            released = self.store.append("released", cleaned)
-            self.store.upsert("waiting", [SEQ], waiting.limit(0), instead_of=released)
-        return self.store.read("released")
+            released = self.store.upsert("released", [SEQ], due, instead_of=recalled)
+            self.store.upsert("waiting", [SEQ], recalled, instead_of=released)
+        cleaned = repaired(REPAYMENTS, PAYMENT_RULES, REPAYMENTS.columns)
+        return self.store.read("released").select(*cleaned, "cause")

@@ -12,11 +12,11 @@ from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.orphans import OrphanQuarantine
 from loanbook.incremental.payments import Ledger
 from loanbook.incremental.timeline import VersionHistory
-from loanbook.plans import feeds_sql, open_book
+from loanbook.plans import feeds, feeds_sql, open_book
 from loanbook.sources.files import Journal
 from loanbook.sources.tables import read_input
 from tests import books
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, recorded_stages, rows_of
 
 
 def july(day: int) -> datetime:
@@ -128,3 +128,29 @@ def test_every_orphan_is_released_once_or_still_waits(spark, awkward_book, tmp_p
     assert_matches_sql(released, awkward_book, feeds_sql.REMATCH_ORPHANS)
     accounted = rows_of(released) + rows_of(quarantine.waiting())
     assert Counter(row[0] for row in accounted) == Counter(row[0] for row in orphans)
+
+
+def test_a_released_payment_waits_again_when_its_loan_is_withdrawn(spark, tmp_path):
+    tables = books.hand_sized()
+    tables["repayments_raw"].append((8, "T8", "L11", "junk", -5, "UPI"))
+    loan = ("L11", "C1", "Auto", 900, 10, 12, "2025-04-02", 0, "Active")
+    tables["loan_updates"], output = [], str(tmp_path / "out")
+    for day, is_deleted in enumerate([False, True, False], 1):
+        tables["loan_updates"].append((day, july(day), july(day), is_deleted, *loan))
+        folder = books.write_inputs(tmp_path / "in", tables)
+        released = feeds.rematch_orphans(spark, folder, output)
+        waiting = OrphanQuarantine(open_book(spark, folder), output).waiting()
+        amounts = [sorted(row.amount_paid for row in rows.collect()) for rows in (released, waiting)]
+        assert amounts == ([[], [-5, 70]] if is_deleted else [[5, 70], []])
+
+
+@every_table
+def test_a_delivery_shuffles_its_own_rows_and_not_the_stored_book(
+    spark, medium_book, as_if_large, tmp_path, kind, feed_name, statement
+):
+    table = kind(open_book(spark, medium_book), str(tmp_path / "state"))
+    read_input(spark, medium_book, feed_name).limit(10).write.parquet(str(tmp_path / "delivery"))
+    delivery = spark.read.parquet(str(tmp_path / "delivery"))
+    with recorded_stages(spark) as stages:
+        deliver(table, delivery)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 1000
