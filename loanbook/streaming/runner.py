@@ -13,6 +13,7 @@ from loanbook.sources.scratch import stash
 log = logging.getLogger(__name__)
 
 LAST_BATCH = "last_micro_batch"
+LAST_QUERY = "last_query_id"
 
 
 def follow(table: MaintainedTable, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -20,11 +21,14 @@ def follow(table: MaintainedTable, stream: DataFrame, every: str | None = None)
 
     The checkpoint lies in the table's folder, so a restart resumes. The number of a micro-batch
     is saved together with its writes, so one that Spark replays after a stop is not applied twice.
+    So is the query's id, because a new checkpoint counts from 0 again. It reads all files anew,
+    and the table passes over the messages that it knows.
     """
     store = table.store
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number <= store.notes.get(LAST_BATCH, -1):
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query_id == store.notes.get(LAST_QUERY, "") and number <= store.notes[LAST_BATCH]:
             # If the stream has state of its own, that advances only when the batch is read.
             batch.write.format("noop").mode("append").save()
             return
@@ -32,7 +36,7 @@ def follow(table: MaintainedTable, stream: DataFrame, every: str | None = None)
             # Tables read their input several times, and gain from adaptive execution, which is
             # off in the stream's session.
             table.apply(stash(batch, store.spark))
-            store.notes[LAST_BATCH] = number
+            store.notes.update({LAST_QUERY: query_id, LAST_BATCH: number})
         log.info("applied to %s micro-batch %d", store.folder, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -1,6 +1,7 @@
 """Streams end where a single pass over the whole feed does, whatever happens on the way."""
 
 import random
+import shutil
 import time
 from datetime import datetime
 
@@ -11,28 +12,30 @@ from loanbook.sources.tables import stream_input
 from loanbook.streaming import follow
 from loanbook.streaming.bursts import PaymentBursts
 from tests import books
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, frame, rows_of
 
 FEEDS = (feeds.UPDATES, feeds.PAYMENTS)
 STREAMS = [name for name in vars(feeds) if name.startswith("stream_") and name != "stream_input"]
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_restarts_and_a_replay_change_nothing(spark, tmp_path, name):
+def test_shuffled_arrivals_a_replay_and_a_lost_checkpoint_change_nothing(spark, tmp_path, name):
     tables = books.awkward(seed=2)
     shuffled = {feed: random.Random(0).sample(tables[feed], len(tables[feed])) for feed in FEEDS}
     folder = books.write_inputs(tmp_path / "in", {**tables, **dict.fromkeys(FEEDS, [])})
     output = tmp_path / "out"
 
-    for wave in range(3):
+    for wave in range(4):
         for feed, messages in shuffled.items():
             path = tmp_path / "in" / f"{feed}.parquet" / f"wave-{wave}.parquet"
-            books.write_file(path, feed, messages[wave::3])
+            books.write_file(path, feed, messages[wave::4])
         result = getattr(feeds, name)(spark, folder, str(output))
         if wave == 1:
             # As if the job had stopped after applying this micro-batch, before Spark noted that.
             for record in ("1", ".1.crc"):
                 (output / "checkpoint" / "commits" / record).unlink()
+        if wave == 2:
+            shutil.rmtree(output / "checkpoint")
 
     assert_matches_sql(result, folder, getattr(feeds_sql, name.upper()))
 
@@ -68,3 +71,13 @@ def test_a_running_query_publishes_as_messages_arrive(spark, tmp_path):
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / f"{feeds.PAYMENTS}.parquet").mkdir()
     assert feeds.stream_payment_bursts(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_loan_that_never_pauses_stays_one_stored_row(spark, tmp_path):
+    table = PaymentBursts(spark, str(tmp_path))
+    for hour in range(3):
+        sent = [(9 * hour + n, "L1", datetime(2026, 7, 1, hour, 7 * n), 1) for n in range(9)]
+        schema = "message_id long, loan_id string, sent_at timestamp_ntz, amount_paid int"
+        with table.store.batch():
+            table.apply(frame(spark, schema, sent))
+    assert rows_of(table.store.read("runs").select("messages")) == [(27,)]
