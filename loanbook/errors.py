@@ -9,6 +9,14 @@ class MissingColumns(LoanbookError, ValueError):
     """An input lacks columns that its schema requires."""
 
 
+class UnclosedQuote(LoanbookError, ValueError):
+    """A CSV field opens a quote that no later line closes."""
+
+
+class EmptyScript(LoanbookError, ValueError):
+    """A SQL script holds no statement."""
+
+
 class UnreadableDates(LoanbookError, ValueError):
     """A table holds date text that a strict load refuses."""
 

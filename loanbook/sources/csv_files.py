@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from loanbook.book import StoredBook
-from loanbook.operators.ordering import BLOCK, number_in_place
+from loanbook.errors import UnclosedQuote
+from loanbook.functions.dates import parse_day
+from loanbook.operators.ordering import BLOCK, number_in_place, number_rows
 from loanbook.schemas import SEQ, TABLES, Table
-from loanbook.sources.files import replaceable
+from loanbook.sources.files import exists, replaceable
 from loanbook.sources.scratch import stash
 from loanbook.sources.tables import require_columns
 
+LINE = "_line"
+
 # The ways in which exporting tools write a missing value.
 MISSING_WORDS = ("", "NA", "NaN", "null")
 
@@ -28,6 +32,11 @@ DIALECT = {
 # Spark reads a quoted empty field as null unless the null marker is something else. Unicode
 # reserves this code point for such internal use.
 NULL_MARKER = chr(0xFDD0)
+PARSING = {**DIALECT, "nullValue": NULL_MARKER, "mode": "FAILFAST"}
+
+# A line that ends inside a quoted field, or one that begins with the rest of such a field.
+QUOTED_TEXT = '(?:[^"]++|"")*+'
+OPENS_OR_CLOSES = rf'(?:^|,)"{QUOTED_TEXT}\z|^{QUOTED_TEXT}"(?:,|\r?\z)'
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -50,9 +59,7 @@ def write_report(lines: DataFrame, path: str, numbered_by: str | None = None) ->
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(
-        **DIALECT, multiLine=multiline, nullValue=NULL_MARKER, mode="FAILFAST", enforceSchema=False
-    )
+    return spark.read.options(**PARSING, multiLine=multiline, enforceSchema=False)
 
 
 def read_csv(
@@ -60,15 +67,22 @@ def read_csv(
 ) -> DataFrame:
     """Read under a declared schema, failing on a header or a row that does not fit it.
 
-    Line breaks inside quotes make a file unsplittable. Where there are none, `multiline=False`
-    lets many tasks share one large file.
+    Each file is read by one task, which suits what `write_csv` wrote. Where no field holds a line
+    break, `multiline=False` lets many tasks share one large file.
     """
     return _reader(spark, multiline).schema(schema).csv(path)
 
 
 def read_csv_book(spark: SparkSession, folder: str) -> StoredBook:
-    """The clean tables as the cleaning job wrote them."""
-    return StoredBook(*(read_csv(spark, f"{folder}/{t.name}", t.clean_schema) for t in TABLES))
+    """The clean tables: folders that the cleaning job wrote, or plain `<table>_clean.csv` files."""
+
+    def read(table: Table) -> DataFrame:
+        plain = f"{folder}/{table.name}_clean.csv"
+        if not exists(spark, plain):
+            return read_csv(spark, f"{folder}/{table.name}", table.clean_schema)
+        return read_raw_csv(spark, plain, table).withColumn(table.date, parse_day(F.col(table.date)))
+
+    return StoredBook(*map(read, TABLES))
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -88,18 +102,55 @@ def read_raw_csv(
 
     Without an `ingest_seq` column the order of the files, by name, and of their rows stands for
     it. NA, NaN and null are missing numbers; with `missing_labels` they are missing text too.
+
+    Many tasks share a large file. `multiline=False` promises that no field holds a line break,
+    which saves the search for one.
     """
     header = csv_header(spark, path)
     require_columns(path, table.fields, header)
     as_text = StructType([StructField(name, StringType()) for name in header])
-    scan = read_csv(spark, path, as_text, multiline=multiline)
     typed = [_typed(table, name, missing_labels).alias(name) for name in table.fields]
+    lines = spark.read.text(path, lineSep="\n")
+    spans_lines = multiline and not lines.filter(_opens_or_closes()).isEmpty()
+    rows = _parse(lines, as_text) if spans_lines else read_csv(spark, path, as_text, multiline=False)
     if SEQ in header:
-        return stash(scan.select(F.col(SEQ).cast("bigint"), *typed))
+        return stash(rows.select(F.col(SEQ).cast("bigint"), *typed))
+    if spans_lines:
+        return number_rows(rows.select(LINE, *typed), [LINE], SEQ).select(table.columns)
+    return _number_as_read(rows.select(typed), SEQ).select(table.columns)
+
+
+def _number_as_read(scan: DataFrame, name: str) -> DataFrame:
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    reading_order = [_natural_key(F.col(BLOCK).file_path), BLOCK]
-    numbered = number_in_place(scan.select(typed), split, SEQ, reading_order)
-    return stash(numbered.select(table.columns))
+    return number_in_place(scan, split, name, [_natural_key(F.col(BLOCK).file_path), BLOCK])
+
+
+def _opens_or_closes() -> Column:
+    return (F.regexp_count("value", F.lit('"')) % 2 == 1) & F.col("value").rlike(OPENS_OR_CLOSES)
+
+
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of files in which some span several lines, each with the `LINE` that it begins on.
+
+    Spark's own reader would give each such file to one task. But the lines that open and close a
+    field take turns, so numbering just these tells which lines belong together.
+    """
+    lines = _number_as_read(lines, LINE)
+    turns = number_rows(lines.filter(_opens_or_closes()).select(LINE), [LINE], "turn")
+    if turns.count() % 2:
+        raise UnclosedQuote("a quoted field is not closed; if none spans lines, use --one-line-rows")
+    spans = turns.groupBy(F.ceil(F.col("turn") / 2)).agg(
+        F.min(LINE).alias("first"), F.max(LINE).alias("last")
+    )
+    spanned = stash(spans.select("first", F.explode(F.sequence("first", "last")).alias(LINE)))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(LINE, "value"))).value, "\n")
+    joined = lines.join(spanned, LINE).groupBy("first").agg(text).toDF(LINE, "value")
+    records = lines.join(spanned, LINE, "left_anti").unionByName(joined)
+    record = F.regexp_replace("value", r"\r\z", "")
+    is_header = F.replace(record, F.lit('"')) == ",".join(schema.names)
+    fields = F.from_csv(record, schema.toDDL(), PARSING).alias("fields")
+    data = records.filter((F.trim(record) != "") & ~is_header)
+    return data.select(LINE, fields).select(LINE, "fields.*")
 
 
 def _typed(table: Table, name: str, missing_labels: bool) -> Column:

@@ -43,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path with wildcards names anything."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).isDirectory()

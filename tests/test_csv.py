@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from loanbook.errors import UnclosedQuote
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS
 from loanbook.session import settings
 from loanbook.sources.csv_files import read_csv, read_raw_csv, write_csv
 from loanbook.sources.csv_lines import parse_lines
 from tests.books import PASTED, numbered
-from tests.compare import frame, rows_of
+from tests.compare import frame, recorded_stages, rows_of
 
 HEADER = ",".join(CUSTOMERS.fields)
 
@@ -38,6 +39,27 @@ def test_file_order_becomes_the_position_however_files_are_split(spark, tmp_path
     assert sorted(found) == [(n, str(n)) for n in range(1, 1206)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_in_many_tasks(spark, tmp_path, line_end):
+    states = [*PASTED[1:], "\n", 'a\n\n"b",\n', f"x\n{HEADER}\n"] * 3
+    with (tmp_path / "one.csv").open("w", newline="", encoding="utf-8") as file:
+        rows = [(f"C{n}", "Retail\nand more" * (n % 2), s, 700, "") for n, s in enumerate(states)]
+        csv.writer(file, lineterminator=line_end).writerows([CUSTOMERS.fields, *rows])
+        file.write(f'{line_end}last,SME,a 5" gap,700,')
+    small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"})
+    with small_splits, recorded_stages(spark) as stages:
+        customers = read_raw_csv(spark, str(tmp_path / "one.csv"), CUSTOMERS)
+    expected = numbered([(state,) for state in [*states, 'a 5" gap']])
+    assert sorted(rows_of(customers.select("ingest_seq", "state"))) == expected
+    assert max(stage.numTasks() for stage in stages if stage.outputRecords()) > 10
+
+
+def test_a_quote_that_is_never_closed_stops_the_load(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(f'{HEADER}\nC1,"SME,Delhi,700,\nC2,SME,Delhi,700,\n')
+    with pytest.raises(UnclosedQuote):
+        read_raw_csv(spark, str(tmp_path), CUSTOMERS)
+
+
 def test_raw_files_may_reorder_columns_and_spell_out_missing_values(spark, tmp_path):
     path = tmp_path / "loans.csv"
     header = ",".join(reversed(LOANS.fields)).encode()
