@@ -13,9 +13,10 @@ from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from importlib import resources
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.book import Book
+from loanbook.errors import EmptyScript
 from loanbook.schemas import TABLES
 
 REPORTS = (
@@ -43,7 +44,7 @@ def _views(book: Book, script: str, without: Collection[str] = ()) -> Iterator[N
     """Name the tables that `script` mentions, leaving out the columns in `without`.
 
     They are temporary views only while Spark resolves the script, so they never go on to hide
-    published tables.
+    published tables. A view of the caller's that has such a name is put back afterwards.
     """
     tables = {
         table.name: book.select(table, *(name for name in table.columns if name not in without))
@@ -52,11 +53,28 @@ def _views(book: Book, script: str, without: Collection[str] = ()) -> Iterator[N
     }
     with _view_names, ExitStack() as views:
         for name, rows in tables.items():
+            views.enter_context(_set_aside(book.spark, name))
             rows.createTempView(name)
             views.callback(book.spark.catalog.dropTempView, name)
         yield
 
 
+@contextmanager
+def _set_aside(spark: SparkSession, name: str) -> Iterator[None]:
+    """Free `name` for the block, if a temporary view has it."""
+    if not (spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary):
+        yield
+        return
+    view, was_cached = spark.table(name), spark.catalog.isCached(name)
+    spark.catalog.dropTempView(name)
+    try:
+        yield
+    finally:
+        view.createTempView(name)
+        if was_cached:
+            spark.catalog.cacheTable(name)
+
+
 def run_sql(book: Book, text: str, *, without: Collection[str] = ()) -> DataFrame:
     """Run one statement against `book`, whose tables lack the columns named in `without`."""
     with _views(book, text, without):
@@ -71,6 +89,8 @@ def statements(script: str) -> list[str]:
 
 def run_script(book: Book, script: str) -> list[DataFrame]:
     """Run each statement of a script in turn. Later ones may use views that earlier ones define."""
+    if not statements(script):
+        raise EmptyScript("the script holds no SQL statement")
     with _views(book, script):
         return [book.spark.sql(text) for text in statements(script)]
 

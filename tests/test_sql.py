@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from loanbook import sql
+from loanbook.errors import EmptyScript
 from loanbook.plans import open_book
 from tests.compare import rows_of
 
@@ -30,3 +31,15 @@ def test_no_view_stays_behind_even_after_an_error(spark, hand_book):
     with pytest.raises(AnalysisException):
         sql.run_sql(open_book(spark, hand_book), "SELECT no_such_column FROM repayments")
     assert "repayments" not in [t.name for t in spark.catalog.listTables() if t.isTemporary]
+
+
+def test_a_callers_own_view_is_neither_read_nor_lost(spark, hand_book):
+    own = spark.newSession()
+    own.range(3).createTempView("loans")
+    assert rows_of(sql.run_sql(open_book(own, hand_book), "SELECT count(*) FROM loans")) == [(9,)]
+    assert own.table("loans").count() == 3
+
+
+def test_a_script_of_comments_alone_is_refused(spark, hand_book):
+    with pytest.raises(EmptyScript):
+        sql.run_script(open_book(spark, hand_book), "-- nothing; /* at all */")
