@@ -64,6 +64,10 @@ class Book(ABC):
         """
         return self.select(REPAYMENTS, *columns)
 
+    def with_loans_at_hand(self, *columns: str) -> Book:
+        """This book for a caller that reads its loans several times, but only these `columns`."""
+        return self
+
     @property
     def customers(self) -> DataFrame:
         return self.select(CUSTOMERS)

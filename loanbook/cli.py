@@ -76,10 +76,8 @@ def run(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     """Run one of the ready-made plans; `loanbook plans` lists them."""
     plan, options = PLANS[args.plan], {}
     for option in options_of(plan):
-        if option.annotation is not Selection:
-            options[option.name] = getattr(args, option.name)
-        elif _selection(args) != Selection():
-            options[option.name] = _selection(args)
+        is_selection = option.annotation is Selection
+        options[option.name] = _selection(args) if is_selection else getattr(args, option.name)
     check_inputs(spark, args.input)
     result = plan(spark, args.input, **options)
     if not args.save:
@@ -143,7 +141,7 @@ def _add_input(parser: ArgumentParser, text: str) -> None:
 def _add_extracts(parser: ArgumentParser) -> None:
     _add_input(parser, "folder with the three tables")
     parser.add_argument("--format", choices=("parquet", "csv"), help="by default as found")
-    _add_flag(parser, "--one-line-rows", "no CSV field holds a line break, so files can be split")
+    _add_flag(parser, "--one-line-rows", "no CSV field holds a line break; skip the search for one")
     _add_flag(parser, "--missing-labels", "read NA, NaN and null as missing in CSV text too")
 
 

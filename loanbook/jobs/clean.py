@@ -39,15 +39,21 @@ def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(audit.rule_number(), "*").fillna({"detail": ""})
 
 
-def write_clean_book(book: AuditedBook, folder: str) -> dict[Table, dict[str, int]]:
+def write_clean_book(
+    book: AuditedBook, folder: str, parquet_folder: str | None = None
+) -> dict[Table, dict[str, int]]:
     """Write the three clean tables and the quality report as CSV. Returns each rule's hits.
 
     The hits are counted while a table is written, so the report costs no pass of its own.
+    With `parquet_folder` the tables are stored there first, for `read_book`.
     """
 
     def write_table(table: Table) -> dict[str, int]:
         counts = Observation()
-        write_csv(book.observed(table, counts), f"{folder}/{table.name}")
+        rows = book.observed(table, counts)
+        if parquet_folder:
+            rows = write_parquet(rows, f"{parquet_folder}/{table.name}")
+        write_csv(rows, f"{folder}/{table.name}")
         log.info("wrote clean %s: %s", table.name, counts.get)
         return counts.get
 

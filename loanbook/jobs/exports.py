@@ -12,7 +12,7 @@ from loanbook.metrics.report import report_headline, report_lines, report_sectio
 from loanbook.schemas import REPAYMENTS
 from loanbook.session import run_together
 from loanbook.sources.csv_files import read_csv, write_csv, write_report
-from loanbook.sources.scratch import stash
+from loanbook.sources.scratch import stash, stash_scope
 
 REPORT = "stakeholder_risk_report"
 REPORT_SCHEMA = """
@@ -29,7 +29,8 @@ HEADLINE_SCHEMA = "recovery_rate_pct double, avg_dpd double"
 
 def write_stakeholder_report(book: Book, folder: str) -> DataFrame:
     """Write the report, and the two overall figures beside it, as CSV. Returns the report."""
-    sections = stash(report_sections(book))
+    with stash_scope(book.spark):
+        sections = stash(report_sections(book), last=True)
     lines = report_lines(sections)
     run_together(
         book.spark,

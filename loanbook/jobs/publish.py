@@ -1,4 +1,9 @@
-"""The clean book as three named SQL tables, bucketed and sorted by the keys that they join on."""
+"""The clean book as three named SQL tables, sorted across their files by the keys that they join on.
+
+A lookup skips all files but those of its key, and an aggregate by key shrinks at once to a row per
+key. Buckets would do that too, but would put all of a pooled loan into one task, where nothing can
+split it. Here it fills several files, and Spark's adaptive execution splits it in a join.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +14,7 @@ from loanbook.book import Book
 from loanbook.functions.numbers import total
 from loanbook.operators.groups import stack
 from loanbook.operators.skew import shuffle_partitions
-from loanbook.schemas import TABLES, Table
+from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.session import concurrently
 from loanbook.sources.files import full_path, replaceable
 
@@ -25,38 +30,31 @@ def _location(spark: SparkSession, folder: str, table: Table) -> str:
 
 
 def publish_tables(
-    book: Book, location: str, buckets: int | None = None, tables: Sequence[Table] = TABLES
-) -> int:
+    book: Book, location: str, files: int | None = None, tables: Sequence[Table] = TABLES
+) -> None:
     """Replace `customers`, `loans` and `repayments` in the current database.
 
-    Their files go under `location`. Returns the number of buckets, by default that of the
-    session's shuffle partitions.
+    Each is stored under `location` in so many `files` of about equal size, by default as many as
+    the session has shuffle partitions.
     """
-    buckets = buckets or shuffle_partitions(book.spark)
+    files = files or shuffle_partitions(book.spark)
 
     def publish(table: Table) -> None:
-        key, path = join_key(table), replaceable(book.spark, _location(book.spark, location, table))
-        # Rebalancing gives most buckets one file, and shares a hot bucket among many writers.
-        writer = book.select(table).hint("rebalance", buckets, key).write
-        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(
-            table.name, format="parquet", mode="overwrite", path=path
-        )
+        order = join_key(table), SEQ
+        path = replaceable(book.spark, _location(book.spark, location, table))
+        rows = book.select(table).repartitionByRange(files, *order).sortWithinPartitions(*order)
+        rows.write.saveAsTable(table.name, format="parquet", mode="overwrite", path=path)
 
     concurrently(book.spark, publish, tables)
-    return buckets
 
 
-def register_tables(spark: SparkSession, location: str, buckets: int) -> None:
-    """Name already published files in a catalog that does not know them, without rewriting."""
+def register_tables(spark: SparkSession, location: str) -> None:
+    """Point the three names at already published files, wherever they pointed before."""
     for table in TABLES:
-        key = join_key(table)
+        spark.sql(f"DROP TABLE IF EXISTS {table.name}")
         spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {table.name} ({table.clean_schema.toDDL()}) USING parquet
-            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS
-            LOCATION :location
-            """,
-            args={"location": _location(spark, location, table)},
+            f"CREATE TABLE {table.name} ({table.clean_schema.toDDL()}) USING parquet LOCATION :path",
+            args={"path": _location(spark, location, table)},
         )
 
 
@@ -65,12 +63,10 @@ def describe_tables(spark: SparkSession) -> DataFrame:
 
     def describe(table: Table) -> DataFrame:
         money = total(table.money) if table.money else F.lit(0)
-        # Counting the key itself would read each bucket, the hot one too, in a single task.
-        keys = F.count_distinct(F.col(join_key(table)).cast("binary"))
         return spark.table(table.name).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            keys.alias("join_keys"),
+            F.count_distinct(join_key(table)).alias("join_keys"),
             money.cast("double").alias("total_money"),
             F.min(table.date).alias("first_date"),
             F.max(table.date).alias("last_date"),

@@ -13,7 +13,6 @@ from loanbook.errors import StageNotReady
 from loanbook.jobs import clean, exports, publish
 from loanbook.quality.audit import AuditedBook
 from loanbook.schemas import TABLES
-from loanbook.sources.csv_files import read_csv_book
 from loanbook.sources.files import Journal
 from loanbook.sources.raw_files import RawFiles
 from loanbook.sources.scratch import stash_scope
@@ -25,12 +24,16 @@ STAGES = ("clean", "publish", "report")
 
 
 class Refresh:
-    """The job from `source` to the subfolders `clean`, `tables` and `report` of `folder`."""
+    """The job from `source` to the subfolders `clean`, `tables` and `report` of `folder`.
+
+    The stages hand the clean book on as Parquet, in `book`.
+    """
 
     def __init__(self, source: RawFiles, folder: str):
         self.source = source
         self.spark = source.spark
         self.clean_folder = f"{folder}/clean"
+        self.book_folder = f"{folder}/book"
         self.table_folder = f"{folder}/tables"
         self.report_folder = f"{folder}/report"
         self.journal_folder = f"{folder}/journal"
@@ -42,35 +45,35 @@ class Refresh:
         self.source.check()
         journal = Journal(self.spark, self.journal_folder)
         version, record = self.source.version(), journal.latest()
-        done = record["done"] if record.get("input") == version else {}
+        done = record["done"] if record.get("input") == version else []
         due = [only] if only else [stage for stage in STAGES if stage not in done]
         if "clean" not in [*done, *due]:
             raise StageNotReady(f"the clean stage must finish for this input before {only}")
         if "publish" in done:
-            publish.register_tables(self.spark, self.table_folder, **done["publish"])
+            publish.register_tables(self.spark, self.table_folder)
 
         actions = dict(zip(STAGES, (self._clean, self._publish, self._report)))
         for stage in due:
             log.info("starting stage %s for input %s", stage, version)
             # The other stages read what cleaning writes, so cleaning anew outdates them.
-            done = {} if stage == "clean" else {s: done[s] for s in done if s != stage}
+            done = [] if stage == "clean" else [other for other in done if other != stage]
             journal.append({"input": version, "done": done})
             with stash_scope(self.spark):
-                done[stage] = actions[stage]()
+                actions[stage]()
+            done.append(stage)
             journal.append({"input": version, "done": done})
         log.info("finished stages for input %s: %s", version, ", ".join(done))
         return due
 
     def summary(self) -> DataFrame:
         """One row that describes the outputs. Raises `StageNotReady` unless all are finished."""
-        done = Journal(self.spark, self.journal_folder).latest().get("done", {})
+        done = Journal(self.spark, self.journal_folder).latest().get("done", [])
         if unfinished := [stage for stage in STAGES if stage not in done]:
             raise StageNotReady(f"these stages have not finished: {', '.join(unfinished)}")
-        tables = read_book(self.spark, self.table_folder)
         audit = clean.read_quality_report(self.spark, self.clean_folder)
         report = exports.read_stakeholder_report(self.spark, self.report_folder)
         figures = {
-            **{table.name: tables.select(table).agg(F.count("*")) for table in TABLES},
+            **{table.name: self.spark.table(table.name).agg(F.count("*")) for table in TABLES},
             "rule_hits": audit.agg(F.sum("rows_affected")),
             "report_rows": report.agg(F.count("*")),
         }
@@ -79,12 +82,11 @@ class Refresh:
         )
 
     def _clean(self) -> None:
-        clean.write_clean_book(AuditedBook(self.source.read()), self.clean_folder)
+        clean.write_clean_book(AuditedBook(self.source.read()), self.clean_folder, self.book_folder)
 
-    def _publish(self) -> dict:
-        book = read_csv_book(self.spark, self.clean_folder)
-        return {"buckets": publish.publish_tables(book, self.table_folder)}
+    def _publish(self) -> None:
+        publish.publish_tables(read_book(self.spark, self.book_folder), self.table_folder)
 
     def _report(self) -> None:
-        book = read_csv_book(self.spark, self.clean_folder)
+        book = read_book(self.spark, self.book_folder)
         exports.write_stakeholder_report(book, self.report_folder)

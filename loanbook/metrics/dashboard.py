@@ -138,6 +138,7 @@ def charts_by_filter(book: Book, filters: DataFrame) -> DataFrame:
         for chart in ("exposure_by_bucket", "loans_by_bucket")
         for bucket in BUCKETS
     )
+    book = book.with_loans_at_hand("loan_id", "principal_amount", *DIMENSIONS, *STANDING_COLUMNS)
     points = _matched(filters, stack([_loan_points(book), _payment_points(book)]))
     # A point is a sum, or a ratio of two sums if it has a denominator.
     value = ratio(total("amount"), F.coalesce(F.sum("per"), F.lit(1)))

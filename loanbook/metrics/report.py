@@ -17,6 +17,8 @@ def as_section(lines: DataFrame, name: str) -> DataFrame:
 
 def report_sections(book: Book) -> DataFrame:
     """The four sections with their overall rows, from which both outputs below are cut."""
+    needed = ("loan_id", "loan_type", "segment", "principal_amount", *portfolio.STANDING_COLUMNS)
+    book = book.with_loans_at_hand(*needed)
     recovery = portfolio.recovery_rate(book).select("scope", "loan_type", "recovery_rate_pct")
     sections = {
         "delinquency_by_bucket": portfolio.delinquency_by_bucket(book),

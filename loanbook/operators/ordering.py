@@ -101,6 +101,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return number_in_place(in_ranges, F.spark_partition_id(), name)
 
 
+def append_rows(
+    rows: DataFrame, extra: DataFrame, position: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """`rows` and then `extra`, cut to the same columns and numbered on from the last `position`."""
+    last = rows.agg(or_zero(F.max(position))).scalar()
+    numbered = number_rows(extra.drop(position), order, position)
+    return rows.union(numbered.withColumn(position, F.col(position) + last).select(rows.columns))
+
+
 def number_in_place(
     rows: DataFrame, block: Column, name: str, block_order: Sequence[Column | str] = (BLOCK,)
 ) -> DataFrame:

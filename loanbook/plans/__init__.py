@@ -1,9 +1,12 @@
 """Ready-made queries and jobs, each a function `(spark, folder) -> DataFrame`.
 
 `folder` holds the input tables as `<name>.parquet`; the three extracts may be CSV instead. Unless
-a plan says that it works on raw rows, it cleans them first. A plan that writes takes an `output`
-folder too, and by default makes a fresh one under `spark.checkpoint.dir`. On the command line a
-plan's docstring is its help text and its further parameters are its options.
+a plan says that it works on raw rows, it cleans them first. Metrics, reports and models also take
+a folder that holds a clean book in place of the extracts, and then clean nothing.
+
+A plan that writes takes an `output` folder too, and by default makes a fresh one under
+`spark.checkpoint.dir`. On the command line a plan's docstring is its help text and its further
+parameters are its options.
 
 Beside most modules stands one ending in `_sql`. It states the same results a second time, in plain
 DuckDB SQL and with no thought for scale, so that the tests can compare the two.
@@ -11,15 +14,30 @@ DuckDB SQL and with no thought for scale, so that the tests can compare the two.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.book import Book
 from loanbook.quality.audit import AuditedBook
-from loanbook.schemas import Table
+from loanbook.schemas import LOANS, Table
+from loanbook.sources.csv_files import read_csv_book
+from loanbook.sources.files import matches_any
 from loanbook.sources.raw_files import RawFiles, read_extracts
+from loanbook.sources.tables import read_book
 
 SNAPSHOTS = "loan_snapshots"
 UPDATES = "loan_updates"
 PAYMENTS = "repayment_feed"
 
 
+def clean_book(spark: SparkSession, folder: str) -> Book:
+    """The clean book stored in `folder` as Parquet or CSV, unless that holds raw extracts."""
+    loans = f"{folder}/{LOANS.name}"
+    if not matches_any(spark, f"{loans}_raw.*"):
+        if matches_any(spark, f"{loans}/*.parquet"):
+            return read_book(spark, folder)
+        if matches_any(spark, f"{loans}{{/*.csv,_clean.csv}}"):
+            return read_csv_book(spark, folder)
+    return open_book(spark, folder)
+
+
 def open_book(spark: SparkSession, folder: str) -> AuditedBook:
     """The clean view of the raw extracts in `folder`."""
     return AuditedBook(read_extracts(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.dates import parse_day
 from loanbook.functions.risk import AS_OF, REPORTING_MONTH
 from loanbook.metrics import collections, discrimination, exposure, history, projection, schedule
-from loanbook.plans import SNAPSHOTS, open_book, raw_table
+from loanbook.plans import SNAPSHOTS, clean_book, raw_table
 from loanbook.schemas import LOANS
 from loanbook.sources.tables import read_input
 
@@ -19,7 +19,7 @@ def loans_with_repaid(spark: SparkSession, folder: str) -> DataFrame:
     This is the table to start further analysis from: it has one row per loan, so principal can
     be summed without being counted once for each payment.
     """
-    return exposure.loan_facts(open_book(spark, folder))
+    return exposure.loan_facts(clean_book(spark, folder))
 
 
 def customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +28,7 @@ def customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
     It is what a collector or credit officer needs before a call. Customers without loans have
     zeros.
     """
-    return exposure.customer_exposure(open_book(spark, folder))
+    return exposure.customer_exposure(clean_book(spark, folder))
 
 
 def exposure_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def exposure_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
     It shows how much of the book rides on its top ten, hundred or thousand names.
     """
-    return exposure.exposure_concentration(open_book(spark, folder))
+    return exposure.exposure_concentration(clean_book(spark, folder))
 
 
 def collections_worklist(spark: SparkSession, folder: str, per_state: int = 50) -> DataFrame:
@@ -44,7 +44,7 @@ def collections_worklist(spark: SparkSession, folder: str, per_state: int = 50)
 
     Those are the active loans over 90 days past due with the most principal not yet paid back.
     """
-    return exposure.collections_worklist(open_book(spark, folder), per_state)
+    return exposure.collections_worklist(clean_book(spark, folder), per_state)
 
 
 def cross_default_watchlist(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def cross_default_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     The other loan is written off, or active and over 90 days past due. Figures by loan hide this
     risk until the borrower stops paying these too.
     """
-    return exposure.cross_default_watchlist(open_book(spark, folder))
+    return exposure.cross_default_watchlist(clean_book(spark, folder))
 
 
 def derive_loan_status(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -62,7 +62,7 @@ def derive_loan_status(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
     An open loan is due for write-off above 180 days past due, so `status_differs` finds both
     overdue write-offs and misspelt statuses. `overdue_since` counts back from `as_of`.
     """
-    return exposure.status_check(open_book(spark, folder), as_of)
+    return exposure.status_check(clean_book(spark, folder), as_of)
 
 
 def vintage_delinquency(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def vintage_delinquency(spark: SparkSession, folder: str) -> DataFrame:
 
     Older cohorts have had longer to go bad; `vintage_curves` compares them at equal age.
     """
-    return exposure.vintage_delinquency(open_book(spark, folder))
+    return exposure.vintage_delinquency(clean_book(spark, folder))
 
 
 def first_payment_defaults(
@@ -81,7 +81,7 @@ def first_payment_defaults(
     A loan has missed it if nothing was paid by `grace_days` after it fell due. That points to
     fraud or loose underwriting, months before a cohort's write-offs would.
     """
-    return schedule.first_payment_defaults(open_book(spark, folder), as_of, grace_days)
+    return schedule.first_payment_defaults(clean_book(spark, folder), as_of, grace_days)
 
 
 def score_discrimination(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +90,7 @@ def score_discrimination(spark: SparkSession, folder: str) -> DataFrame:
     A bad loan is written off or over 90 days past due. `auc` is 0.5 for a useless score and 1 for
     a perfect one; `ks` is the widest gap between the two groups' distributions. Both are exact.
     """
-    return discrimination.score_discrimination(open_book(spark, folder))
+    return discrimination.score_discrimination(clean_book(spark, folder))
 
 
 def collections_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def collections_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
     Comparisons go by the calendar, so a month without payments counts as zero.
     """
-    return collections.collections_trend(open_book(spark, folder))
+    return collections.collections_trend(clean_book(spark, folder))
 
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,7 @@ def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
 
     Case and outer spaces of a method are ignored. What is still unknown goes under `other`.
     """
-    return collections.payment_method_mix(open_book(spark, folder))
+    return collections.payment_method_mix(clean_book(spark, folder))
 
 
 def repayment_running_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def repayment_running_total(spark: SparkSession, folder: str) -> DataFrame:
     Each line has the total paid so far, the principal that this leaves, and the days since the
     line before. The statement of a pooled loan may be as long as it likes.
     """
-    return collections.loan_statements(open_book(spark, folder))
+    return collections.loan_statements(clean_book(spark, folder))
 
 
 def recovery_curves(spark: SparkSession, folder: str, through: date = REPORTING_MONTH) -> DataFrame:
@@ -123,7 +123,7 @@ def recovery_curves(spark: SparkSession, folder: str, through: date = REPORTING_
 
     The curves have no gaps up to the month `through`, so cohorts can be laid over each other.
     """
-    return collections.recovery_curves(open_book(spark, folder), through)
+    return collections.recovery_curves(clean_book(spark, folder), through)
 
 
 def expand_instalments(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +144,7 @@ def collection_efficiency(
     Unlike collections alone, it does not rise just because the book grows. Arrears that are
     caught up and early payments can take it above 100.
     """
-    return schedule.collection_efficiency(open_book(spark, folder), through)
+    return schedule.collection_efficiency(clean_book(spark, folder), through)
 
 
 def arrears_from_payments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -153,7 +153,7 @@ def arrears_from_payments(spark: SparkSession, folder: str, as_of: date = AS_OF)
     All other figures trust the loan system's days past due. Here it stands beside one that is
     worked out independently, with money settling the oldest instalment first.
     """
-    return schedule.arrears_from_payments(open_book(spark, folder), as_of)
+    return schedule.arrears_from_payments(clean_book(spark, folder), as_of)
 
 
 def outstanding_balance(
@@ -164,7 +164,7 @@ def outstanding_balance(
     The extract has only the amount lent. From there each month adds interest and takes off its
     payments, until nothing is left.
     """
-    return schedule.outstanding_balance(open_book(spark, folder), through)
+    return schedule.outstanding_balance(clean_book(spark, folder), through)
 
 
 def delinquency_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +172,7 @@ def delinquency_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
     `change_points` compares it with the month before; above zero it is getting worse.
     """
-    return history.delinquency_trend(open_book(spark, folder), _snapshots(spark, folder))
+    return history.delinquency_trend(clean_book(spark, folder), _snapshots(spark, folder))
 
 
 def roll_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,7 +190,7 @@ def vintage_curves(spark: SparkSession, folder: str) -> DataFrame:
     A loan stays counted once it has been written off or over 90 days past due, even if it
     recovers. A curve above those of earlier cohorts means that lending has become riskier.
     """
-    return history.vintage_curves(open_book(spark, folder), _snapshots(spark, folder))
+    return history.vintage_curves(clean_book(spark, folder), _snapshots(spark, folder))
 
 
 def delinquency_spells(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def collections_by_prior_bucket(spark: SparkSession, folder: str) -> DataFrame:
     That separates money that came by itself from money won back from overdue and written-off
     loans.
     """
-    book = open_book(spark, folder)
+    book = clean_book(spark, folder)
     return history.collections_by_prior_standing(book, _snapshots(spark, folder))
 
 
@@ -225,7 +225,7 @@ def roll_rate_projection(spark: SparkSession, folder: str, months: int = 12) ->
 
     It assumes that they keep rolling as loans have so far, and that none is added or paid down.
     """
-    book = open_book(spark, folder)
+    book = clean_book(spark, folder)
     return projection.roll_rate_projection(book, _snapshots(spark, folder), months)
 
 
@@ -234,7 +234,7 @@ def lifetime_write_off_risk(spark: SparkSession, folder: str) -> DataFrame:
 
     Each type's own roll rates are followed for as long as any loan still moves.
     """
-    return projection.lifetime_write_off_risk(open_book(spark, folder), _snapshots(spark, folder))
+    return projection.lifetime_write_off_risk(clean_book(spark, folder), _snapshots(spark, folder))
 
 
 def expected_credit_loss(
@@ -245,7 +245,7 @@ def expected_credit_loss(
     It is the balance still owed, times the lifetime chance of write-off, times `loss_share`, the
     part of a written-off balance that never comes back. Nothing is discounted.
     """
-    book, snapshots = open_book(spark, folder), _snapshots(spark, folder)
+    book, snapshots = clean_book(spark, folder), _snapshots(spark, folder)
     return projection.expected_credit_loss(book, snapshots, through, loss_share)
 
 

@@ -46,14 +46,20 @@ def clean_repayments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_portfolio(
-    spark: SparkSession, folder: str, output: str | None = None, approximate_medians: bool = False
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    approximate_medians: bool = False,
+    missing_labels: bool = False,
 ) -> DataFrame:
     """Clean all three extracts and write them, with the quality report, as CSV.
 
     A rerun replaces the files. The result gives each table's rows as delivered and as counted in
     the written files. `approximate_medians` fills gaps from a sketch instead of the exact median.
+    With `missing_labels`, NA, NaN and null in CSV text are missing values.
     """
-    raw, output = RawFiles(spark, folder).read(), output or work_folder(spark, "clean")
+    raw = RawFiles(spark, folder, missing_labels=missing_labels).read()
+    output = output or work_folder(spark, "clean")
     return clean.clean_portfolio(raw, output, approximate=approximate_medians)
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.models import classifier, clusters, default_risk, early_warning, forecast
-from loanbook.plans import SNAPSHOTS, open_book
+from loanbook.plans import SNAPSHOTS, clean_book
 from loanbook.sources.csv_files import write_report
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input
@@ -22,7 +22,7 @@ def default_risk_logistic(
     The model is saved with its coefficients and its quality on the fifth of the loans that it
     never saw. To score without training, give the output of an earlier run as `saved_in`.
     """
-    examples = default_risk.loan_examples(open_book(spark, folder))
+    examples = default_risk.loan_examples(clean_book(spark, folder))
     if not saved_in:
         saved_in = output or work_folder(spark, "logistic")
         default_risk.save_with_report(default_risk.fit_logistic(examples), examples, saved_in)
@@ -37,7 +37,7 @@ def default_risk_boosted(
     Trees find combinations of inputs that a regression misses. Each grade holds a tenth of the
     book. Saving and `saved_in` work as for `default_risk_logistic`.
     """
-    examples = default_risk.loan_examples(open_book(spark, folder))
+    examples = default_risk.loan_examples(clean_book(spark, folder))
     if saved_in:
         model = classifier.load(saved_in)
     else:
@@ -54,7 +54,7 @@ def default_risk_reasons(
     Each is measured in the log-odds that it adds compared with the average loan. The model is
     the one that `default_risk_logistic` left in `saved_in`, or else is fitted in the same way.
     """
-    examples = default_risk.loan_examples(open_book(spark, folder))
+    examples = default_risk.loan_examples(clean_book(spark, folder))
     model = classifier.load(saved_in) if saved_in else default_risk.fit_logistic(examples)
     return default_risk.reasons(model, examples, most)
 
@@ -68,7 +68,7 @@ def early_warning_scores(
     model has seen nothing later than `month`; `went_bad` says what did happen, to judge it by.
     """
     return early_warning.early_warning_scores(
-        open_book(spark, folder),
+        clean_book(spark, folder),
         read_input(spark, folder, SNAPSHOTS),
         month,
         output or work_folder(spark, "early-warning"),
@@ -83,7 +83,7 @@ def borrower_clusters(
     Groups are numbered from the least overdue to the most. Their sizes and means are written to
     `cluster_profiles`, as a basis for treating each in its own way.
     """
-    clustered = clusters.borrower_clusters(open_book(spark, folder), k)
+    clustered = clusters.borrower_clusters(clean_book(spark, folder), k)
     path = f"{output or work_folder(spark, 'clusters')}/cluster_profiles"
     write_report(clusters.cluster_profiles(clustered), path)
     return clustered
@@ -97,4 +97,4 @@ def collections_forecast(
     The forecast carries on the last year's trend, damped, and knows nothing later than `month`.
     What did come in, if anything yet, stands beside it.
     """
-    return forecast.collections_forecast(open_book(spark, folder), month, months_ahead)
+    return forecast.collections_forecast(clean_book(spark, folder), month, months_ahead)

@@ -7,17 +7,10 @@ from loanbook.book import Selection, SlicedBook
 from loanbook.jobs import exports, publish
 from loanbook.jobs.refresh import Refresh
 from loanbook.metrics import dashboard, portfolio
-from loanbook.plans import open_book
+from loanbook.plans import clean_book
 from loanbook.sources.raw_files import RawFiles
 from loanbook.sources.scratch import work_folder
-from loanbook.sources.tables import read_input, write_book
-
-CORE_DESK = Selection(
-    segments=("Retail", "SME", "Agri"),
-    states=("Varnadesh", "Kolvira", "Upper Tesmar", "Nāgavel"),
-    loan_types=("Personal", "Home", "Business"),
-)
-"""The selection that plans use when they are given none."""
+from loanbook.sources.tables import read_input
 
 
 def delinquency_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +19,7 @@ def delinquency_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     This is the ageing of the book at a glance. All five rows are always there, and the share is
     one of loans, not of money. To be safe, unknown days past due count in the worst bucket.
     """
-    return portfolio.delinquency_by_bucket(open_book(spark, folder))
+    return portfolio.delinquency_by_bucket(clean_book(spark, folder))
 
 
 def delinquency_by_segment(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +27,7 @@ def delinquency_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
     A loan is overdue from its first day past due. Customers without a segment are left out.
     """
-    return portfolio.delinquency_by(open_book(spark, folder), "segment")
+    return portfolio.delinquency_by(clean_book(spark, folder), "segment")
 
 
 def recovery_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +36,7 @@ def recovery_rate(spark: SparkSession, folder: str) -> DataFrame:
     Closed and written-off loans count too. Totals are divided, so large loans weigh more, and a
     rate may pass 100. Loans without a type count only in the overall row.
     """
-    return portfolio.recovery_rate(open_book(spark, folder))
+    return portfolio.recovery_rate(clean_book(spark, folder))
 
 
 def avg_dpd(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +44,7 @@ def avg_dpd(spark: SparkSession, folder: str) -> DataFrame:
 
     Current loans count as 0, so the mean shows both how many are late and how late they are.
     """
-    return portfolio.avg_dpd(open_book(spark, folder))
+    return portfolio.avg_dpd(clean_book(spark, folder))
 
 
 def monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +52,7 @@ def monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
 
     Undated payments come first, under a null month, so that the rows add up to all payments.
     """
-    return portfolio.monthly_collections(open_book(spark, folder))
+    return portfolio.monthly_collections(clean_book(spark, folder))
 
 
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +60,7 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
 
     They come from the whole clean book, spelt as they are there, whatever is selected.
     """
-    return dashboard.filter_options(open_book(spark, folder))
+    return dashboard.filter_options(clean_book(spark, folder))
 
 
 def slice_portfolio(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +69,7 @@ def slice_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     Segments and states pick customers, loan types pick among their loans, and payments follow
     their loan. To work with the rows of one slice, hand a `SlicedBook` to any metric.
     """
-    return dashboard.slice_sizes(open_book(spark, folder), _saved_filters(spark, folder))
+    return dashboard.slice_sizes(clean_book(spark, folder), _saved_filters(spark, folder))
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +78,7 @@ def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     They are active exposure, delinquency rate, recovery rate and mean days past due. All filters
     are answered from one pass over the book; `selected_kpis` answers one that is not saved.
     """
-    return dashboard.kpis_by_filter(open_book(spark, folder), _saved_filters(spark, folder))
+    return dashboard.kpis_by_filter(clean_book(spark, folder), _saved_filters(spark, folder))
 
 
 def dashboard_charts(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,15 +87,17 @@ def dashboard_charts(spark: SparkSession, folder: str) -> DataFrame:
     The charts show exposure and loans by bucket, delinquency by segment, mean days past due by
     loan type, and collections by month. `loanbook show` answers a selection that is not saved.
     """
-    return dashboard.charts_by_filter(open_book(spark, folder), _saved_filters(spark, folder))
+    return dashboard.charts_by_filter(clean_book(spark, folder), _saved_filters(spark, folder))
 
 
-def loan_drilldown(spark: SparkSession, folder: str, selection: Selection = CORE_DESK) -> DataFrame:
+def loan_drilldown(
+    spark: SparkSession, folder: str, selection: Selection = Selection()
+) -> DataFrame:
     """The clean loans, of every status, behind the figures of one dashboard selection.
 
     The book is cleaned before it is cut, so a loan looks the same in every selection.
     """
-    return SlicedBook(open_book(spark, folder), selection).loans
+    return SlicedBook(clean_book(spark, folder), selection).loans
 
 
 def risk_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,37 +106,37 @@ def risk_cube(spark: SparkSession, folder: str) -> DataFrame:
     Rates cannot be added up, so a reporting tool needs each subtotal worked out for it. `level`
     names the dimensions of a row, which tells a subtotal from a label that is missing.
     """
-    return dashboard.risk_cube(open_book(spark, folder))
+    return dashboard.risk_cube(clean_book(spark, folder))
 
 
 def sql_delinquency_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """SQL report: active loans, exposure and mean size of each bucket that is not empty."""
-    return sql.run_report(open_book(spark, folder), "delinquency_by_bucket")
+    return sql.run_report(clean_book(spark, folder), "delinquency_by_bucket")
 
 
 def sql_delinquency_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """SQL report: the delinquency rate of each segment, and of customers without one."""
-    return sql.run_report(open_book(spark, folder), "delinquency_by_segment")
+    return sql.run_report(clean_book(spark, folder), "delinquency_by_segment")
 
 
 def sql_portfolio_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """SQL report: all payments as a percentage of all principal; null if none was ever made."""
-    return sql.run_report(open_book(spark, folder), "portfolio_recovery")
+    return sql.run_report(clean_book(spark, folder), "portfolio_recovery")
 
 
 def sql_avg_dpd_by_loan_type(spark: SparkSession, folder: str) -> DataFrame:
     """SQL report: each loan type's active loans and their mean days past due, worst first."""
-    return sql.run_report(open_book(spark, folder), "avg_dpd_by_loan_type")
+    return sql.run_report(clean_book(spark, folder), "avg_dpd_by_loan_type")
 
 
 def sql_monthly_collections(spark: SparkSession, folder: str) -> DataFrame:
     """SQL report: each month's collections, and exactly how many loans they came from."""
-    return sql.run_report(open_book(spark, folder), "monthly_collections")
+    return sql.run_report(clean_book(spark, folder), "monthly_collections")
 
 
 def sql_top_risk_states(spark: SparkSession, folder: str) -> DataFrame:
     """SQL report: the ten states where the most active principal is over 90 days past due."""
-    return sql.run_report(open_book(spark, folder), "top_risk_states")
+    return sql.run_report(clean_book(spark, folder), "top_risk_states")
 
 
 def sql_over_portfolio(spark: SparkSession, folder: str, script: str | None = None) -> DataFrame:
@@ -151,20 +146,19 @@ def sql_over_portfolio(spark: SparkSession, folder: str, script: str | None = No
     segment and loan status. `loanbook query --file` takes the script from a file.
     """
     script = script or sql.report_text("recovery_by_segment_and_status")
-    return sql.run_script(open_book(spark, folder), script)[-1]
+    return sql.run_script(clean_book(spark, folder), script)[-1]
 
 
 def publish_tables(
-    spark: SparkSession, folder: str, output: str | None = None, buckets: int | None = None
+    spark: SparkSession, folder: str, output: str | None = None, files: int | None = None
 ) -> DataFrame:
     """Replace the catalog tables `customers`, `loans` and `repayments` with the clean book.
 
-    Each is cut into `buckets` by its join key, so that analysts' joins and lookups need fewer
-    shuffles and scans. The result has control totals, read from the tables by name.
+    Each is sorted by its join key across so many `files`, so that a lookup reads few of them and no
+    task gets a whole pooled loan. The result has control totals, read from the tables by name.
     """
     output = output or work_folder(spark, "publish")
-    clean = write_book(open_book(spark, folder), f"{output}/clean")
-    publish.publish_tables(clean, f"{output}/tables", buckets)
+    publish.publish_tables(clean_book(spark, folder), f"{output}/tables", files)
     return publish.describe_tables(spark)
 
 
@@ -175,8 +169,7 @@ def stakeholder_report(spark: SparkSession, folder: str, output: str | None = No
     loan type. The two figures for the whole book go into `headline`, beside it.
     """
     output = output or work_folder(spark, "report")
-    clean = write_book(open_book(spark, folder), f"{output}/clean")
-    return exports.write_stakeholder_report(clean, output)
+    return exports.write_stakeholder_report(clean_book(spark, folder), output)
 
 
 def export_repayments_by_month(
@@ -186,16 +179,20 @@ def export_repayments_by_month(
 
     The result is read back from the files, and gives a recipient the totals to check a load by.
     """
-    return exports.export_by_month(open_book(spark, folder), output or work_folder(spark, "export"))
+    return exports.export_by_month(clean_book(spark, folder), output or work_folder(spark, "export"))
 
 
-def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, missing_labels: bool = False
+) -> DataFrame:
     """Clean, publish and report: the one job to schedule for each new delivery.
 
     Started again with the same `output`, it skips the stages that it has finished for these
-    input files. The result is one row that sums up the outputs.
+    input files. The result is one row that sums up the outputs. With `missing_labels`, NA, NaN and
+    null in CSV text are missing values.
     """
-    refresh = Refresh(RawFiles(spark, folder), output or work_folder(spark, "refresh"))
+    source = RawFiles(spark, folder, missing_labels=missing_labels)
+    refresh = Refresh(source, output or work_folder(spark, "refresh"))
     refresh.run()
     return refresh.summary()
 

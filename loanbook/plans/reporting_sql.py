@@ -134,11 +134,7 @@ DASHBOARD_CHARTS = over_book(f"""
     FROM dashboard_filters JOIN paid ON {_TICKED} GROUP BY ALL
 """)
 
-CORE_CUSTOMERS = """segment IN ('Retail', 'SME', 'Agri')
-    AND state IN ('Varnadesh', 'Kolvira', 'Upper Tesmar', 'Nāgavel')"""
-CORE_LOANS = f"{CORE_CUSTOMERS} AND loan_type IN ('Personal', 'Home', 'Business')"
-
-LOAN_DRILLDOWN = over_book(f"SELECT ingest_seq, {LOAN_FIELDS} FROM facts WHERE {CORE_LOANS}")
+LOAN_DRILLDOWN = over_book(f"SELECT ingest_seq, {LOAN_FIELDS} FROM facts")
 
 RISK_CUBE = over_book(f"""
     SELECT [

@@ -10,9 +10,8 @@ from loanbook.functions.risk import dpd_bucket, is_active, is_overdue, is_severe
 from loanbook.jobs import publish
 from loanbook.metrics import dashboard, exposure, portfolio, report
 from loanbook.operators.groups import stack
-from loanbook.operators.ordering import in_report_order
-from loanbook.plans import PAYMENTS, open_book, raw_table
-from loanbook.plans.reporting import CORE_DESK
+from loanbook.operators.ordering import append_rows, in_report_order
+from loanbook.plans import PAYMENTS, clean_book, open_book, raw_table
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ
 from loanbook.seeding.rekey import with_new_id
 from loanbook.sources.csv_files import read_csv, write_csv
@@ -24,7 +23,7 @@ LISTED = (SEQ, "loan_id", "customer_id", "principal_amount")
 
 def active_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The loans whose status is exactly 'Active'."""
-    return portfolio.active_loans(open_book(spark, folder), *LISTED)
+    return portfolio.active_loans(clean_book(spark, folder), *LISTED)
 
 
 def severely_delinquent(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,13 +38,13 @@ def loan_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrears_start_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The day since which each overdue loan has been behind."""
-    loans = exposure.status_check(open_book(spark, folder)).filter(is_overdue())
+    loans = exposure.status_check(clean_book(spark, folder)).filter(is_overdue())
     return loans.select(SEQ, "loan_id", "days_past_due", "overdue_since")
 
 
 def loans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The clean loans with their customer's segment and state."""
-    return open_book(spark, folder).select(LOANS, *LISTED, "segment", "state")
+    return clean_book(spark, folder).select(LOANS, *LISTED, "segment", "state")
 
 
 def raw_loans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,49 +57,52 @@ def raw_loans_with_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan's id beside the one that it has in a renumbered copy of the book."""
-    return with_new_id(open_book(spark, folder).select(LOANS, SEQ, "loan_id"), LOANS)
+    return with_new_id(clean_book(spark, folder).select(LOANS, SEQ, "loan_id"), LOANS)
 
 
 def payments_with_month(spark: SparkSession, folder: str) -> DataFrame:
     """The clean payments with the month, as yyyy-MM, that each counts under."""
-    payments = open_book(spark, folder).select(REPAYMENTS, SEQ, "transaction_id", "payment_date")
+    payments = clean_book(spark, folder).select(REPAYMENTS, SEQ, "transaction_id", "payment_date")
     return payments.withColumn("month", month_label(month_of("payment_date")))
 
 
 def all_payment_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The payment rows of the extract and of the feed as one table, repeats included."""
-    return stack([raw_table(spark, folder, REPAYMENTS), read_input(spark, folder, PAYMENTS)])
+    """The payment extract followed by the feed's rows in message order, repeats included."""
+    feed = read_input(spark, folder, PAYMENTS)
+    return append_rows(raw_table(spark, folder, REPAYMENTS), feed, SEQ, ["message_id"])
 
 
 def selected_customers(
-    spark: SparkSession, folder: str, selection: Selection = CORE_DESK
+    spark: SparkSession, folder: str, selection: Selection = Selection()
 ) -> DataFrame:
     """The customers in the segments and states of a dashboard selection."""
-    return SlicedBook(open_book(spark, folder), selection).customers
+    return SlicedBook(clean_book(spark, folder), selection).customers
 
 
 def selected_payments(
-    spark: SparkSession, folder: str, selection: Selection = CORE_DESK
+    spark: SparkSession, folder: str, selection: Selection = Selection()
 ) -> DataFrame:
     """The payments on the loans of a dashboard selection."""
-    return SlicedBook(open_book(spark, folder), selection).repayments
+    return SlicedBook(clean_book(spark, folder), selection).repayments
 
 
 def selected_buckets(
-    spark: SparkSession, folder: str, selection: Selection = CORE_DESK
+    spark: SparkSession, folder: str, selection: Selection = Selection()
 ) -> DataFrame:
     """All five buckets for a dashboard selection, with zeros for the empty ones."""
-    return portfolio.delinquency_by_bucket(SlicedBook(open_book(spark, folder), selection))
+    return portfolio.delinquency_by_bucket(SlicedBook(clean_book(spark, folder), selection))
 
 
-def selected_kpis(spark: SparkSession, folder: str, selection: Selection = CORE_DESK) -> DataFrame:
+def selected_kpis(
+    spark: SparkSession, folder: str, selection: Selection = Selection()
+) -> DataFrame:
     """The four headline figures, with their labels, for a dashboard selection."""
-    return dashboard.kpis(open_book(spark, folder), selection)
+    return dashboard.kpis(clean_book(spark, folder), selection)
 
 
 def headline_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline figures of the whole book as display text."""
-    figures = dashboard.kpis(open_book(spark, folder))
+    figures = dashboard.kpis(clean_book(spark, folder))
     return figures.select([name for name in figures.columns if name.endswith("_label")])
 
 
@@ -118,14 +120,14 @@ def delinquency_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def recovery_overall(spark: SparkSession, folder: str) -> DataFrame:
     """The recovery rate of the whole book."""
-    rates = portfolio.recovery_rate(open_book(spark, folder))
+    rates = portfolio.recovery_rate(clean_book(spark, folder))
     return rates.filter(F.col("loan_type").isNull()).select("recovery_rate_pct")
 
 
 def recovery_by_loan_type(spark: SparkSession, folder: str) -> DataFrame:
-    """The recovery rate of each loan type."""
-    rates = portfolio.recovery_rate(open_book(spark, folder))
-    return rates.filter(F.col("loan_type").isNotNull()).select("loan_type", "recovery_rate_pct")
+    """The recovery rate of each loan type, in the order of their names."""
+    rates = portfolio.recovery_rate(clean_book(spark, folder)).dropna(subset="loan_type")
+    return rates.select("loan_type", "recovery_rate_pct").orderBy("loan_type")
 
 
 def avg_dpd_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +137,7 @@ def avg_dpd_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 def avg_dpd_by_loan_type(spark: SparkSession, folder: str) -> DataFrame:
     """The mean days past due of each loan type's active loans, highest first."""
-    return portfolio.avg_dpd(open_book(spark, folder)).filter(F.col("position") > 0).drop("scope")
+    return portfolio.avg_dpd(clean_book(spark, folder)).filter(F.col("position") > 0).drop("scope")
 
 
 def exposure_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,13 +166,13 @@ def portfolio_at_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def delinquency_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """States ranked by the share of their active loans that are overdue."""
-    return portfolio.delinquency_by(open_book(spark, folder), "state")
+    return portfolio.delinquency_by(clean_book(spark, folder), "state")
 
 
 def statuses_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """The loans in each status as it is written, in the order of each status's oldest loan."""
     counts = (
-        open_book(spark, folder)
+        clean_book(spark, folder)
         .select(LOANS, "loan_status", "disbursement_date")
         .groupBy("loan_status")
         .agg(F.count("*").alias("loans"), F.min("disbursement_date").alias("oldest"))
@@ -191,7 +193,7 @@ def largest_borrowers(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 def lending_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The loans made and still active from each month, in calendar order."""
     counts = (
-        open_book(spark, folder)
+        clean_book(spark, folder)
         .select(LOANS, "disbursement_date", "loan_status")
         .groupBy(month_of("disbursement_date").alias("month"))
         .agg(F.count("*").alias("loans"), F.count_if(is_active()).alias("active_loans"))
@@ -201,26 +203,28 @@ def lending_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def repaid_per_loan(spark: SparkSession, folder: str) -> DataFrame:
     """The number, sum and latest date of the payments on each loan that has any."""
-    totals = portfolio.repaid_per_loan(open_book(spark, folder).repayments)
+    book = clean_book(spark, folder)
+    totals = portfolio.repaid_per_loan(book.payments_to_match(*REPAYMENTS.columns))
+    totals = totals.join(book.select(LOANS, "loan_id"), "loan_id", "left_semi")
     return totals.select("loan_id", "payments", as_double("total_repaid"), "last_payment_date")
 
 
 def loans_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of distinct loans that have been paid by each method."""
-    by_method = open_book(spark, folder).repayments.groupBy("payment_method")
+    by_method = clean_book(spark, folder).repayments.groupBy("payment_method")
     return by_method.agg(F.count_distinct("loan_id").alias("loans"))
 
 
 def mean_payment_by_method(spark: SparkSession, folder: str) -> DataFrame:
     """The mean payment of each method, rounded to the paisa."""
     mean = rounded_quotient(F.sum("amount_paid"), F.count("*"), 2).cast("double")
-    by_method = open_book(spark, folder).repayments.groupBy("payment_method")
+    by_method = clean_book(spark, folder).repayments.groupBy("payment_method")
     return by_method.agg(mean.alias("mean_payment"))
 
 
 def segment_section(spark: SparkSession, folder: str) -> DataFrame:
     """Delinquency by segment, tagged as a section of a report."""
-    lines = portfolio.delinquency_by(open_book(spark, folder), "segment")
+    lines = portfolio.delinquency_by(clean_book(spark, folder), "segment")
     return report.as_section(lines, "delinquency_by_segment")
 
 
@@ -233,18 +237,18 @@ def delinquency_digest(spark: SparkSession, folder: str) -> DataFrame:
 def export_loans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the clean loans as CSV, and return them as the files read back."""
     path = f"{output or work_folder(spark, 'export')}/{LOANS.name}"
-    write_csv(open_book(spark, folder).loans, path)
+    write_csv(clean_book(spark, folder).loans, path)
     return read_csv(spark, path, LOANS.clean_schema)
 
 
 def publish_loans(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replace only the named table `loans`, bucketed by customer, and return it."""
+    """Replace only the named table `loans`, sorted by customer, and return it."""
     publish.publish_tables(
-        open_book(spark, folder), output or work_folder(spark, "publish"), tables=[LOANS]
+        clean_book(spark, folder), output or work_folder(spark, "publish"), tables=[LOANS]
     )
     return spark.table(LOANS.name)
 
 
 def _active_by(spark: SparkSession, folder: str, dimension: str) -> GroupedData:
-    book = open_book(spark, folder)
+    book = clean_book(spark, folder)
     return portfolio.active_loans(book, dimension, "loan_id", "principal_amount").groupBy(dimension)

@@ -2,15 +2,7 @@
 
 from loanbook.plans.analysis_sql import DERIVE_LOAN_STATUS
 from loanbook.plans.book_sql import ACTIVE, OVERDUE, money, month, over_book, pct, rounded
-from loanbook.plans.reporting_sql import (
-    AVG_DPD,
-    CORE_CUSTOMERS,
-    CORE_LOANS,
-    KPIS,
-    RECOVERY_RATE,
-    by_bucket,
-    delinquency_by,
-)
+from loanbook.plans.reporting_sql import AVG_DPD, KPIS, RECOVERY_RATE, by_bucket, delinquency_by
 from loanbook.schemas import REPAYMENTS
 
 _LISTED = "ingest_seq, loan_id, customer_id, principal_amount"
@@ -43,14 +35,19 @@ PAYMENTS_WITH_MONTH = over_book(f"""
     FROM repayments
 """)
 
-ALL_PAYMENT_ROWS = "SELECT * FROM repayments_raw UNION ALL BY NAME SELECT * FROM repayment_feed"
+ALL_PAYMENT_ROWS = """
+    FROM repayments_raw
+    UNION ALL
+    SELECT (SELECT coalesce(max(ingest_seq), 0) FROM repayments_raw)
+            + row_number() OVER (ORDER BY message_id),
+        * EXCLUDE (message_id, sent_at)
+    FROM repayment_feed
+"""
 
-SELECTED_CUSTOMERS = over_book(f"FROM customers WHERE {CORE_CUSTOMERS}")
-SELECTED_PAYMENTS = over_book(
-    f"SELECT {', '.join(REPAYMENTS.columns)} FROM paid WHERE {CORE_LOANS}"
-)
-SELECTED_BUCKETS = over_book(by_bucket(f"(FROM active WHERE {CORE_LOANS})"))
-SELECTED_KPIS = over_book(f"SELECT {KPIS} FROM facts WHERE {CORE_LOANS}")
+SELECTED_CUSTOMERS = over_book("FROM customers")
+SELECTED_PAYMENTS = over_book(f"SELECT {', '.join(REPAYMENTS.columns)} FROM paid")
+SELECTED_BUCKETS = over_book(by_bucket("active"))
+SELECTED_KPIS = over_book(f"SELECT {KPIS} FROM facts")
 
 HEADLINE_LABELS = over_book(f"SELECT COLUMNS('_label$') FROM {_HEADLINE}")
 ACTIVE_EXPOSURE = over_book(f"SELECT active_exposure FROM {_HEADLINE}")

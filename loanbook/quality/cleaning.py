@@ -22,6 +22,7 @@ from loanbook.operators.median import approximate_median, exact_median
 from loanbook.quality import rules
 from loanbook.quality.rules import Rule
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
+from loanbook.sources.scratch import stash
 
 # The range of valid credit scores.
 MIN_SCORE = 300
@@ -132,6 +133,9 @@ class CleanedBook(Book):
         funded = self.first_rows(REPAYMENTS).dropna(subset=REPAYMENTS.money)
         return funded.select(repaired(REPAYMENTS, PAYMENT_RULES, columns))
 
+    def with_loans_at_hand(self, *columns: str) -> Book:
+        return _LoansAtHand(self, stash(self.select(LOANS, *columns)))
+
     def clean_value(self, table: Table, column: str) -> Column:
         """The repaired value of one of the table's raw columns."""
         return rules.apply_rules(self.repairs[table], column, raw_value(table, column))
@@ -155,3 +159,22 @@ class CleanedBook(Book):
     def _median(self, table: Table, column: str) -> float | None:
         median = approximate_median if self.approximate else exact_median
         return median(self.screened(table), raw_value(table, column))
+
+
+class _LoansAtHand(Book):
+    """A book whose loans have been cleaned and stored, with the customer columns that it needs."""
+
+    def __init__(self, whole: Book, loans: DataFrame):
+        self.source, self._whole, self._loans = whole.source, whole, loans
+
+    def select(self, table: Table, *columns: str) -> DataFrame:
+        columns = columns or table.columns
+        if table is CUSTOMERS:
+            return self._whole.select(table, *columns)
+        if table is LOANS:
+            return self._loans.select(*columns)
+        payments = self.payments_to_match(*table.columns)
+        return self._join_parent(table, payments, columns).select(*columns)
+
+    def payments_to_match(self, *columns: str) -> DataFrame:
+        return self._whole.payments_to_match(*columns)

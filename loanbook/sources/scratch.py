@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise NoSharedFolder(f"set {SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanbook-"))
+    context.setCheckpointDir(new_folder(spark, tempfile.gettempdir(), "loanbook", temporary=True))
     return context.getCheckpointDir()
 
 
@@ -38,14 +38,16 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stash(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def stash(rows: DataFrame, spark: SparkSession | None = None, *, last: bool = False) -> DataFrame:
     """Compute `rows` once into shared storage and read them back, in `spark` if it is given.
 
     This cuts the lineage in a way that outlives any executor, and later readers still get column
-    pruning and a true size. The files last until the application or the `stash_scope` ends.
+    pruning and a true size. The files go when the application ends or, unless they are to `last`,
+    when the `stash_scope` does.
     """
     spark = spark or rows.sparkSession
-    folder = _scope.get() or new_folder(spark, shared_folder(spark), "stash", temporary=True)
+    scope = None if last else _scope.get()
+    folder = scope or new_folder(spark, shared_folder(spark), "stash", temporary=True)
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

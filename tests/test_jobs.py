@@ -7,16 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from loanbook import sql
 from loanbook.errors import ForeignFiles, MissingColumns, StageNotReady
 from loanbook.jobs import clean, exports, publish
 from loanbook.jobs.refresh import STAGES, Refresh
-from loanbook.plans import cleaning, cleaning_sql, open_book, reporting, reporting_sql
-from loanbook.schemas import TABLES
+from loanbook.plans import cleaning, cleaning_sql, open_book, reporting, reporting_sql, views
+from loanbook.quality.cleaning import CleanedBook
+from loanbook.schemas import REPAYMENTS, TABLES
 from loanbook.sources.csv_files import read_csv_book, write_csv
 from loanbook.sources.raw_files import RawFiles
-from loanbook.sources.tables import read_book
+from loanbook.sources.tables import read_book, write_book
 from tests import books
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
@@ -133,25 +135,28 @@ def test_an_intake_writes_what_it_accounts_for(spark, awkward_book, tmp_path):
 def test_publishing_replaces_older_tables_and_serves_the_sql_reports(
     spark, hand_book, small_book, as_if_large, tmp_path
 ):
-    publish.publish_tables(open_book(spark, hand_book), str(tmp_path), buckets=3)
+    publish.publish_tables(open_book(spark, hand_book), str(tmp_path), files=3)
     publish.publish_tables(open_book(spark, small_book), str(tmp_path))
     assert_matches_sql(spark.table("repayments"), small_book, cleaning_sql.CLEAN_REPAYMENTS)
     states = spark.sql(sql.report_text("top_risk_states"))
     assert_matches_sql(states, small_book, reporting_sql.SQL_TOP_RISK_STATES)
 
-    def plan(statement: str) -> str:
-        return spark.sql(f"EXPLAIN {statement}").first()[0]
 
-    assert "Exchange" not in plan("SELECT * FROM loans JOIN customers USING (customer_id)")
-    assert "Exchange" not in plan("SELECT loan_id, sum(amount_paid) FROM repayments GROUP BY 1")
+def test_a_published_hot_key_fills_several_files_and_any_other_few(spark, medium_book, tmp_path):
+    publish.publish_tables(open_book(spark, medium_book), str(tmp_path), 64, [REPAYMENTS])
+    where = {"file": F.input_file_name(), "task": F.spark_partition_id()}
+    spread = spark.table("repayments").withColumns(where).groupBy("loan_id")
+    pooled, *others = spread.agg(F.count("*"), *map(F.count_distinct, where)).orderBy(-2).collect()
+    assert pooled[2] >= 5 and pooled[3] > 1
+    assert max(files for _, _, files, _ in others) <= 2
 
 
 def test_a_relative_location_means_the_same_for_tables_as_for_files(spark, hand_book, tmp_path):
     location = os.path.relpath(tmp_path / "month end")
-    buckets = publish.publish_tables(open_book(spark, hand_book), location)
+    publish.publish_tables(open_book(spark, hand_book), location)
     assert read_book(spark, location).loans.count() == 9
     spark.sql("DROP TABLE loans")
-    publish.register_tables(spark, location, buckets)
+    publish.register_tables(spark, location)
     assert spark.table("loans").count() == 9
 
 
@@ -163,6 +168,25 @@ def test_the_report_is_one_ordered_file_with_the_headline_beside_it(spark, hand_
     assert rows_of(exports.read_headline(spark, str(tmp_path))) == [HAND_SUMMARY[-2:]]
 
 
+def test_the_report_computes_no_median(spark, hand_book, monkeypatch):
+    monkeypatch.setattr(CleanedBook, "_median", lambda *_: pytest.fail("a median was computed"))
+    assert reporting.stakeholder_report(spark, hand_book).count() == 13
+
+
+def test_plans_take_a_clean_book_in_any_of_its_forms(spark, hand_book, tmp_path, monkeypatch):
+    stored = write_book(open_book(spark, hand_book), str(tmp_path / "parquet"))
+    (tmp_path / "plain").mkdir()
+    for table in TABLES:
+        write_csv(stored.select(table), str(tmp_path / "csv" / table.name))
+        plain = stored.select(table, *table.fields).toPandas()
+        plain.to_csv(tmp_path / "plain" / f"{table.name}_clean.csv", index=False)
+    plans = (views.selected_kpis, reporting.monthly_collections)
+    expected = [rows_of(plan(spark, hand_book)) for plan in plans]
+    monkeypatch.setattr(CleanedBook, "select", lambda *_: pytest.fail("cleaned again"))
+    for form in ("parquet", "csv", "plain"):
+        assert [rows_of(plan(spark, str(tmp_path / form))) for plan in plans] == expected
+
+
 def test_an_export_replaces_the_earlier_one(spark, hand_book, small_book, tmp_path):
     reporting.export_repayments_by_month(spark, small_book, str(tmp_path))
     reporting.export_repayments_by_month(spark, hand_book, str(tmp_path))
@@ -173,7 +197,7 @@ def test_an_export_replaces_the_earlier_one(spark, hand_book, small_book, tmp_pa
 
 
 def test_a_refresh_resumes_after_a_stop_and_starts_afresh_for_new_input(
-    spark, tmp_path, monkeypatch
+    spark, small_book, tmp_path, monkeypatch
 ):
     tables = books.hand_sized()
     source = RawFiles(spark, books.write_inputs(tmp_path / "in", tables))
@@ -189,7 +213,8 @@ def test_a_refresh_resumes_after_a_stop_and_starts_afresh_for_new_input(
         job.run()
     with pytest.raises(StageNotReady, match="report"):
         job.summary()
-    spark.sql("DROP TABLE loans")
+    publish.publish_tables(open_book(spark, small_book), str(tmp_path / "another book"))
+    spark.sql("DROP TABLE customers")
     assert job.run() == ["report"]
     assert rows_of(job.summary()) == [HAND_SUMMARY]
     assert_same_rows(rows_of(spark.table("loans")), rows_of(open_book(spark, source.folder).loans))
