@@ -17,6 +17,7 @@ WITH lines AS (
            regexp_replace(
                unnest(string_split({_LOWERED}, chr(10))), '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g'
            ) AS key
+    FROM documents
 ), judged AS (
     SELECT *,
            length(key) >= 20 AND count(DISTINCT doc_id) OVER same >= 3
