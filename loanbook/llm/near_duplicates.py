@@ -25,6 +25,7 @@ from loanbook.llm.staging import Store, store, workbench
 from loanbook.operators.groups import keep_first
 
 TILE_SIDE = 512
+PAIRS_AT_ONCE = 1 << 13
 
 
 def mark_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -179,10 +180,18 @@ def _search_tiles(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterato
             at_most = np.minimum(shared[a], shared[b])
             possible = (100 + method.percent) * at_most >= method.percent * (sizes[a] + sizes[b])
             possible &= roots[a] < roots[b] if low == high else roots[a] != roots[b]
-            a, b = a[possible], b[possible]
-            agreeing = signatures[a] == signatures[b]
-            # A pair that shares several bands is reported by the first of them.
-            likely = agreeing.all(axis=2).argmax(axis=1) == band
-            likely &= agreeing.sum(axis=(1, 2)) >= method.least_agreement
-            if likely.any():
-                yield pa.record_batch({"left": nodes[a[likely]], "right": nodes[b[likely]]})
+            for left, right in _agreeing(signatures, a[possible], b[possible], band, method):
+                yield pa.record_batch({"left": nodes[left], "right": nodes[right]})
+
+
+def _agreeing(
+    signatures: np.ndarray, lefts: np.ndarray, rights: np.ndarray, band: int, method: MinHash
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that pass on signatures, each reported only by the first band that it shares."""
+    for at in range(0, len(lefts), PAIRS_AT_ONCE):
+        left, right = lefts[at : at + PAIRS_AT_ONCE], rights[at : at + PAIRS_AT_ONCE]
+        equal = signatures[left] == signatures[right]
+        likely = equal.all(axis=2).argmax(axis=1) == band
+        likely &= equal.sum(axis=(1, 2)) >= method.least_agreement
+        if likely.any():
+            yield left[likely], right[likely]
