@@ -1,4 +1,4 @@
-"""The clean book as three named SQL tables, sorted across their files by the keys that they join on.
+"""The clean book as three named SQL tables, sorted across their files by their join keys.
 
 A lookup skips all files but those of its key, and an aggregate by key shrinks at once to a row per
 key. Buckets would do that too, but would put all of a pooled loan into one task, where nothing can
@@ -51,9 +51,10 @@ def publish_tables(
 def register_tables(spark: SparkSession, location: str) -> None:
     """Point the three names at already published files, wherever they pointed before."""
     for table in TABLES:
+        columns = table.clean_schema.toDDL()
         spark.sql(f"DROP TABLE IF EXISTS {table.name}")
         spark.sql(
-            f"CREATE TABLE {table.name} ({table.clean_schema.toDDL()}) USING parquet LOCATION :path",
+            f"CREATE TABLE {table.name} ({columns}) USING parquet LOCATION :path",
             args={"path": _location(spark, location, table)},
         )
 

@@ -64,7 +64,8 @@ class Features:
     def slot_labels(self, rows: DataFrame) -> DataFrame:
         """Each `slot` that `rows` use, and the most frequent `label` in it."""
         pairs = (
-            {"slot": F.expr(self._slot(name)), "label": F.expr(_level(name))} for name in self.labels
+            {"slot": F.expr(self._slot(name)), "label": F.expr(_level(name))}
+            for name in self.labels
         )
         counts = rows.select(as_rows(pairs)).groupBy("slot", "label").count()
         return keep_first(counts, ["slot"], [F.desc("count"), "label"]).drop("count")

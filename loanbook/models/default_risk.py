@@ -191,7 +191,7 @@ def _effects(model: PipelineModel, scored: DataFrame) -> dict[str, Column]:
 
     def effect(source: str) -> Column:
         shapes = NUMBERS.get(source, ())
-        own = [at for at, name in enumerate(names) if name in shapes or name.startswith(f"{source}#")]
+        own = [at for at, name in enumerate(names) if name.partition("#")[0] in (source, *shapes)]
         average = sum(weights[at] * means[at] for at in own)
         if shapes:
             return sum(F.col("x")[at] * weights[at] for at in own) - average

@@ -23,8 +23,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
-    sizes = (node.stats().sizeInBytes() for node in [plan, *map(leaves.apply, range(leaves.size()))])
-    whole, *inputs = (int(str(size)) for size in sizes)
+    nodes = [plan, *map(leaves.apply, range(leaves.size()))]
+    whole, *inputs = (int(str(node.stats().sizeInBytes())) for node in nodes)
     return min(whole, sum(inputs)) if len(inputs) > 1 else whole
 
 

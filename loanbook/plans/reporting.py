@@ -188,8 +188,8 @@ def full_refresh(
     """Clean, publish and report: the one job to schedule for each new delivery.
 
     Started again with the same `output`, it skips the stages that it has finished for these
-    input files. The result is one row that sums up the outputs. With `missing_labels`, NA, NaN and
-    null in CSV text are missing values.
+    input files. The result is one row that sums up the outputs. With `missing_labels`, NA, NaN
+    and null in CSV text are missing values.
     """
     source = RawFiles(spark, folder, missing_labels=missing_labels)
     refresh = Refresh(source, output or work_folder(spark, "refresh"))

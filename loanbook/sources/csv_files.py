@@ -80,7 +80,8 @@ def read_csv_book(spark: SparkSession, folder: str) -> StoredBook:
         plain = f"{folder}/{table.name}_clean.csv"
         if not exists(spark, plain):
             return read_csv(spark, f"{folder}/{table.name}", table.clean_schema)
-        return read_raw_csv(spark, plain, table).withColumn(table.date, parse_day(F.col(table.date)))
+        rows = read_raw_csv(spark, plain, table)
+        return rows.withColumn(table.date, parse_day(F.col(table.date)))
 
     return StoredBook(*map(read, TABLES))
 
@@ -112,7 +113,10 @@ def read_raw_csv(
     typed = [_typed(table, name, missing_labels).alias(name) for name in table.fields]
     lines = spark.read.text(path, lineSep="\n")
     spans_lines = multiline and not lines.filter(_opens_or_closes()).isEmpty()
-    rows = _parse(lines, as_text) if spans_lines else read_csv(spark, path, as_text, multiline=False)
+    if spans_lines:
+        rows = _parse(lines, as_text)
+    else:
+        rows = read_csv(spark, path, as_text, multiline=False)
     if SEQ in header:
         return stash(rows.select(F.col(SEQ).cast("bigint"), *typed))
     if spans_lines:
@@ -138,7 +142,7 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     lines = _number_as_read(lines, LINE)
     turns = number_rows(lines.filter(_opens_or_closes()).select(LINE), [LINE], "turn")
     if turns.count() % 2:
-        raise UnclosedQuote("a quoted field is not closed; if none spans lines, use --one-line-rows")
+        raise UnclosedQuote("a quote is not closed; if no field spans lines, use --one-line-rows")
     spans = turns.groupBy(F.ceil(F.col("turn") / 2)).agg(
         F.min(LINE).alias("first"), F.max(LINE).alias("last")
     )

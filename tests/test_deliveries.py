@@ -140,7 +140,7 @@ def test_a_released_payment_waits_again_when_its_loan_is_withdrawn(spark, tmp_pa
         folder = books.write_inputs(tmp_path / "in", tables)
         released = feeds.rematch_orphans(spark, folder, output)
         waiting = OrphanQuarantine(open_book(spark, folder), output).waiting()
-        amounts = [sorted(row.amount_paid for row in rows.collect()) for rows in (released, waiting)]
+        amounts = [sorted(row.amount_paid for row in own.collect()) for own in (released, waiting)]
         assert amounts == ([[], [-5, 70]] if is_deleted else [[5, 70], []])
 
 

@@ -133,7 +133,7 @@ def test_a_plan_gives_the_figures_on_paper(spark, history, name):
 
 
 def test_two_months_of_rolling_forward(spark, history):
-    # Of five moves from current, two stay, two slip and one jumps; early arrears cure half the time.
+    # Of five moves from current, two stay, two slip and one jumps; half of early arrears cure.
     projected = rows_of(analysis.roll_rate_projection(spark, history))
     assert_same_rows(
         [row[1:] for row in projected if row[0] == 2 and row[2]],
