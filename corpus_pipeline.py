@@ -20,7 +20,7 @@ from loanbook.llm.staging import store, workbench
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules or the model reject, null and empty texts too. Repeats are judged alike."""
+    """Drop what rules or model reject, null and empty texts too. Repeats are judged alike."""
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return _on_texts(docs, lambda texts: judge_quality(texts, model).filter("kept"))
 
@@ -41,7 +41,8 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten words in a row of a benchmark item. Wordless texts stay."""
     items = read_table(spark, sf_dir, "benchmark")
-    return _on_texts(docs, lambda texts: mark_contamination(texts, items).filter("NOT contaminated"))
+    is_clean = ~F.col("contaminated")
+    return _on_texts(docs, lambda texts: mark_contamination(texts, items).filter(is_clean))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,7 +68,9 @@ class _Grower:
         slopes = np.array([labels - chance, chance * (1 - chance)])
         return self._grow(slopes, np.arange(len(labels)), self.plan.depth, -np.inf, np.inf)
 
-    def _grow(self, slopes: np.ndarray, rows: np.ndarray, depth: int, low: float, high: float):
+    def _grow(
+        self, slopes: np.ndarray, rows: np.ndarray, depth: int, low: float, high: float
+    ) -> int:
         """Add a subtree whose leaves lie between `low` and `high`, and return its root."""
         split = self._best_split(slopes[:, rows], rows, low, high) if depth else None
         if split is None:
@@ -100,10 +102,11 @@ class _Grower:
         against = self.directions[:, None] * (right - left) < 0
         gain[against | (below[2] == 0) | (below[2] == len(rows))] = -np.inf
         best = np.unravel_index(gain.argmax(), gain.shape)
-        return (*best, (left[best] + right[best]) / 2) if gain[best] > self.plan.least_gain else None
+        middle = (left[best] + right[best]) / 2
+        return (*best, middle) if gain[best] > self.plan.least_gain else None
 
     def _leaf(self, sums: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
-        """The best value within bounds for summed residuals and curvature, and the loss it saves."""
+        """The best bounded value for summed residuals and curvature, and the loss it saves."""
         residual, curvature = sums[0], sums[1] + self.plan.penalty
         value = np.clip(residual / curvature, low, high)
         return value, residual * value - curvature * value**2 / 2

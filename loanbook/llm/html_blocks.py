@@ -24,9 +24,9 @@ SELF_ENDING |= {tag: set(kin) for kin in (("dd", "dt"), ("td", "th")) for tag in
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert alertdialog banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog discussion
-    disqus foot footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice pager
-    pagination popup promo related replies reply respond search share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    disqus foot footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice
+    pager pagination popup promo related replies reply respond search share sharing side sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 STATE_WORDS = frozenset("category has no tag with without".split())
 

@@ -29,7 +29,7 @@ PAIRS_AT_ONCE = 1 << 13
 
 
 def mark_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """Add `n_shingles`, `component_id`, the least id reachable by links, and `kept`: is that its own?
+    """Add `n_shingles`, the least id linked to as `component_id`, and `kept` if that is its own.
 
     Words are parted by ASCII space and have A to Z lower-cased. A null or wordless text has no
     shingles and no links; long texts are compared whole. A null id is the least of its group.
@@ -89,7 +89,7 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """Each `node` with every `bucket` that it shares, and that bucket's `band`, `size` and `pivot`."""
+    """Each `node` with every `bucket` it shares, and that one's `band`, `size` and `pivot`."""
     buckets = [
         F.xxhash64(F.lit(band), F.slice("signature", band * method.rows + 1, method.rows))
         for band in range(method.bands)
@@ -115,7 +115,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
 def _hidden_candidates(
     members: DataFrame, sets: DataFrame, method: MinHash, keep: Store
 ) -> DataFrame:
-    """Pairs of nodes in one bucket but two components that neither counts nor signatures rule out."""
+    """Pairs in one bucket but two components that neither counts nor signatures rule out."""
     members = members.filter(F.col("size") > 2).select("bucket", "band", "node", "root")
     spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
     members = keep(members.join(spans.filter("mixed"), "bucket", "left_semi"))

@@ -24,8 +24,8 @@ def text_statistics(texts: Texts) -> dict[str, np.ndarray]:
     """Each of `STATISTICS` for each text. Lines and words are compared by 64-bit hashes.
 
     `word_chars` counts code points in words. `n_lines` counts lines with a word, and `n_dup_lines`
-    those equal to an earlier one. `n_repeat_words` counts words inside any three that stand together
-    twice or more, and `n_stutters` words equal to the one before.
+    those equal to an earlier one. `n_repeat_words` counts words inside any three that stand
+    together twice or more, and `n_stutters` words equal to the one before.
     """
     words = texts.words(NOT_SPACE)
     bytes_seen = np.zeros((len(texts), 256), np.int64)

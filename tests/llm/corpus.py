@@ -19,7 +19,8 @@ Rows = list[tuple[int | None, str | None]]
 
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    parts = (chance.choices(SYLLABLES, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, parts))
 
 
 def awkward_rows() -> Rows:

@@ -9,7 +9,8 @@ from loanbook.llm.templates import Automaton
 from tests.llm.corpus import alphanumeric_words, awkward_rows, documents, records
 
 GRANT = """Use it <<beginOptional>>very <<beginOptional>>very<<endOptional>><<endOptional>> freely,
-    says <<var;name="holder";original="me";match=".{1,2}">> to <<var;name="whom";match="you|us all">>."""
+    says <<var;name="holder";original="me";match=".{1,2}">>
+    to <<var;name="whom";match="you|us all">>."""
 
 THREE_CLAUSES = """Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met:

@@ -27,7 +27,8 @@ def folder(spark, tmp_path_factory) -> str:
     labels = [(n, int(n < 20)) for n in [*range(10), *range(20, 30)]]
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", [(1, ITEM)])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 

@@ -12,7 +12,7 @@ from loanbook.llm.boosting import Boosting
 from loanbook.llm.documents import read_table
 from loanbook.llm.quality import ACCEPT_ALL, fit_quality_model, judge_quality
 from loanbook.llm.text_statistics import text_statistics
-from tests.compare import frame
+from tests.compare import frame, rows_of
 from tests.llm.corpus import awkward_rows, documents, prose, records
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -53,7 +53,7 @@ def test_the_model_is_right_about_held_out_documents(spark, medium_book):
     held_out = F.col("doc_id") % 2 == 0
     model = fit_quality_model(docs, labels.filter(~held_out))
     judged = judge_quality(docs.filter(held_out), model).filter("NOT base_failed")
-    verdicts = Counter(map(tuple, judged.join(labels, "doc_id").select("quality", "kept").collect()))
+    verdicts = Counter(rows_of(judged.join(labels, "doc_id").select("quality", "kept")))
     assert verdicts[1, True] > 50 * verdicts[1, False]
     assert verdicts[0, False] > 3 * verdicts[0, True]
 

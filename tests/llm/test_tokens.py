@@ -81,7 +81,8 @@ def test_sequences_hold_every_id_once_with_little_padding(spark):
         assert filled == sequence.n_tokens and not any(ids[filled:])
         assert len(ids) == (filled if filled.bit_count() == 1 else 512)
     whole = [(doc_id, [*plain_ids(text), 1]) for doc_id, text in ROWS]
-    assert Counter(pieces) == Counter((n, len(i), *token) for n, i in whole for token in enumerate(i))
+    expected = ((doc_id, len(ids), *token) for doc_id, ids in whole for token in enumerate(ids))
+    assert Counter(pieces) == Counter(expected)
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
     assert sum(sequence.n_tokens < 512 for sequence in sequences) <= 2
 
