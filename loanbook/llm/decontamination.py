@@ -9,7 +9,7 @@ windows that chose it, and these are compared word for word.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.documents import KEY, keyed, text_of, with_findings
+from loanbook.llm.documents import KEY, keyed, text_of, unbounded, with_findings
 from loanbook.llm.expressions import alphanumeric_words, bind, indices, sliding
 from loanbook.llm.staging import store, workbench
 
@@ -48,7 +48,7 @@ def mark_contamination(
             .agg(F.collect_set(F.struct("width", "first", "last")).alias("runs"))
         )
         hits = store(
-            _extend(texts.join(leads, KEY))
+            _extend(texts.join(unbounded(leads), KEY))
             .join(wanted.select("passage", "item_id"), "passage")
             .select(*KEY, "item_id", F.explode(F.sequence("first", "last")).alias("word"))
             .groupBy(*KEY)
