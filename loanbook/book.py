@@ -88,7 +88,8 @@ class Book(ABC):
         """Keep the rows that have a parent, and add those of `columns` that are not their own."""
         inherited = table.inherited(columns)
         parents = self.select(table.parent, table.parent.key, *inherited)
-        return self.source.link(table).join(rows, parents, "inner" if inherited else "left_semi")
+        how, widened = "inner" if inherited else "left_semi", table.parent.inherited(inherited)
+        return self.source.link(table).join(rows, parents, how, widened=bool(widened))
 
 
 class StoredBook(Book):

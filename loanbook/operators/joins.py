@@ -34,14 +34,19 @@ class Link:
     def parents_are_small(self) -> bool:
         return is_small(self.parents)
 
-    def join(self, rows: DataFrame, parents: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, parents: DataFrame, how: str = "inner", *, widened: bool = False
+    ) -> DataFrame:
         """Join child `rows` to `parents`, which has one row per key.
 
         `how` is inner, left, left_semi or left_anti. A small parent table is broadcast. Otherwise
         the children of each hot key are cut into slices, each with its own copy of the parent.
         The slice is a hash of the row, so a task that is run again deals its rows out as before.
+
+        Parents that were `widened` by another table's columns may be far larger than as stored, so
+        these are broadcast only if adaptive execution measures them to be small.
         """
-        if self.parents_are_small:
+        if self.parents_are_small and not widened:
             return rows.join(F.broadcast(parents), self.key, how)
         if not self.hot_keys:
             return rows.join(parents, self.key, how)

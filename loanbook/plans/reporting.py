@@ -179,7 +179,8 @@ def export_repayments_by_month(
 
     The result is read back from the files, and gives a recipient the totals to check a load by.
     """
-    return exports.export_by_month(clean_book(spark, folder), output or work_folder(spark, "export"))
+    output = output or work_folder(spark, "export")
+    return exports.export_by_month(clean_book(spark, folder), output)
 
 
 def full_refresh(

@@ -19,6 +19,7 @@ from loanbook.functions.numbers import known
 from loanbook.functions.risk import STATUSES
 from loanbook.operators.groups import keep_first
 from loanbook.operators.median import approximate_median, exact_median
+from loanbook.operators.skew import is_small
 from loanbook.quality import rules
 from loanbook.quality.rules import Rule
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
@@ -134,6 +135,9 @@ class CleanedBook(Book):
         return funded.select(repaired(REPAYMENTS, PAYMENT_RULES, columns))
 
     def with_loans_at_hand(self, *columns: str) -> Book:
+        # Few loans are cleaned again faster than they are stored.
+        if is_small(self.source[LOANS]):
+            return self
         return _LoansAtHand(self, stash(self.select(LOANS, *columns)))
 
     def clean_value(self, table: Table, column: str) -> Column:

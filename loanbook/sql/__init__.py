@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.book import Book
 from loanbook.errors import EmptyScript
-from loanbook.schemas import TABLES
+from loanbook.schemas import LOANS, REPAYMENTS, TABLES
 
 REPORTS = (
     "delinquency_by_bucket",
@@ -29,9 +29,6 @@ REPORTS = (
     "recovery_by_segment_and_status",
 )
 
-# No named report reads these, and a book that is cleaned on the fly runs a job to fill them.
-IMPUTED_COLUMNS = ("credit_score", "tenor_months")
-
 COMMENT = r"--[^\n]*|/\*.*?\*/"
 QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 STATEMENT = re.compile(f"(?:{COMMENT}|{QUOTED}|[^;])+", re.DOTALL)
@@ -101,5 +98,10 @@ def report_text(name: str) -> str:
 
 
 def run_report(book: Book, name: str) -> DataFrame:
-    """Run one of `REPORTS`."""
-    return run_sql(book, report_text(name), without=IMPUTED_COLUMNS)
+    """Run one of `REPORTS`, on only the columns that it names, so that no others are repaired."""
+    text = report_text(name)
+    words = set(re.findall(r"\w+", re.sub(COMMENT, "", text)))
+    unread = {column for table in TABLES for column in table.columns} - words - {LOANS.key}
+    if {LOANS.name, REPAYMENTS.name} <= words:
+        book = book.with_loans_at_hand(*(name for name in LOANS.columns if name not in unread))
+    return run_sql(book, text, without=unread)
