@@ -11,6 +11,12 @@ from loanbook.llm.arrays import changes, covered, offsets
 from loanbook.llm.batches import NOT_SPACE, Texts
 from loanbook.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, Element
 
+# Elements that structure a text, as opposed to those that lay out a page.
+TEXT_TAGS = frozenset(
+    """blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup li ol p pre
+    ul""".split()
+)
+
 
 @dataclass(frozen=True)
 class Page:
@@ -40,6 +46,18 @@ class Page:
     def holder(self, block: int) -> Element:
         return self.elements[self.blocks[block].element]
 
+    def box(self, block: int) -> int:
+        """The nearest layout element around a block; 0 if that is the whole page."""
+        return self._boxes[self.blocks[block].element]
+
+    @cached_property
+    def _boxes(self) -> list[int]:
+        boxes = []
+        for number, element in enumerate(self.elements):
+            is_box = element.tag not in TEXT_TAGS and element.tag not in ("body", "html")
+            boxes.append(number if is_box else boxes[element.parent])
+        return boxes
+
     @cached_property
     def headlines(self) -> set[int]:
         return {number for number in range(len(self.blocks)) if self.holder(number).tag == "h1"}
@@ -65,7 +83,7 @@ class Boilerplate:
 
     It belongs to the *template* if those runs are on `template_share` of the pages too, and on no
     fewer than `min_template_pages`. Template goes everywhere. Other repeated blocks go unless they
-    stand within the article, since articles do quote and copy each other.
+    stand among an article's own, since articles do quote and copy each other.
     """
 
     run_tokens: int = 8
@@ -137,28 +155,43 @@ def _pages_sharing(
 
 
 def _article(page: Page, repeated: set[int], template: set[int]) -> set[int]:
-    """The blocks to keep: those of the element in which the page's unique text gathers."""
+    """The blocks to keep: the page's own within its article, and others that stand among them."""
     content = page.content - template
-    links = {number for number in content if page.blocks[number].linked} - page.headlines
     content = content & page.inside(page.with_role(MAIN)) or content
-    unique = (content - links - repeated) or (content - links)
-    weights = page.weights(unique)
-    declared = [number for number in page.with_role(ARTICLE) if weights[number] or not unique]
-    titled = page.weights(content & page.headlines)
-    declared += [number for number in page.with_role(ARTICLE) if titled[number]]
-    best = max(declared, key=lambda n: (titled[n] > 0, weights[n], -n), default=None)
-    if best is not None and (titled[best] or not titled[0] or 2 * weights[best] > weights[0]):
-        menus = {number for number in links if page.holder(number).tag in ("li", "div")}
-        headline = set() if titled[best] else unique & page.headlines
-        return (content & page.inside({best})) - menus | headline
-
-    scope = 0
-    if unique & page.headlines:
-        headline = page.blocks[min(unique & page.headlines)]
-        scope = headline.element
-        while scope and 4 * (weights[scope] - len(headline.text)) < weights[0]:
-            scope = page.elements[scope].parent
-    unique &= page.inside({scope})
-    bodies = {page.holder(number) for number in unique if page.holder(number).tag == "p"}
-    bodies = {body for body in bodies if page.elements[body.parent].tag not in ("page", "body")}
-    return unique | {number for number in content if page.holder(number) in bodies}
+    headlines = content & page.headlines
+    links = {number for number in content if page.blocks[number].linked} - headlines
+    own = content - links - repeated
+    if not own or (headlines and headlines <= repeated):
+        # The page is a copy of another, so repeats do not tell where its article is.
+        own = content - links
+    scope = _declared_scope(page, own) or _inferred_scope(page, own)
+    inside = content & page.inside({scope})
+    text = page.weights(inside)
+    boxes = {page.box(number) for number in own & inside}
+    if page.elements[scope].role == ARTICLE:
+        boxes |= {box for box in map(page.box, inside) if 2 * text[box] > text[scope]}
+    menus = {number for number in links if page.holder(number).tag != "p"}
+    among = {number for number in inside - menus if (box := page.box(number)) and box in boxes}
+    outside = sorted(own & headlines)[-1:] if inside.isdisjoint(headlines) else []
+    return own & inside | among | set(outside)
+
+
+def _declared_scope(page: Page, own: set[int]) -> int:
+    """The article element with a headline or most of the `own` text; 0 if there is none."""
+    text, titled = page.weights(own), page.weights(own & page.headlines)
+    best = max(page.with_role(ARTICLE), key=lambda n: (titled[n] > 0, text[n], -n), default=0)
+    return best if titled[best] or text[best] > (text[0] / 2 if titled[0] else text[0] / 5) else 0
+
+
+def _inferred_scope(page: Page, own: set[int]) -> int:
+    """The least element with the headline and a fair share of the text, or else with most of it."""
+    text, by_box = page.weights(own - page.headlines), Counter()
+    for number in own:
+        by_box[page.box(number)] += len(page.blocks[number].text) * (page.holder(number).tag == "p")
+    if own & page.headlines:
+        scope = max(map(page.box, sorted(own & page.headlines)), key=by_box.__getitem__)
+    else:
+        scope = next((box for box in by_box if by_box[box] > 0.6 * text[0]), 0)
+    while scope and (text[scope] < text[0] / 4 or page.elements[scope].tag == "section"):
+        scope = page.elements[scope].parent
+    return scope

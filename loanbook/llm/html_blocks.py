@@ -38,6 +38,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Numbers far beyond Unicode, the longest of which Python refuses to convert.
+HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in OPAQUE_TAGS}
 
 ARTICLE, MAIN, HEADER, FURNITURE, UNSEEN = "article", "main", "header", "furniture", "unseen"
@@ -92,7 +94,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if text and not self._stack[-1].unseen:
-            self._parts.append(html.unescape(text))
+            self._parts.append(html.unescape(HUGE_REFERENCE.sub("\ufffd", text)))
             if self._open["a"]:
                 self._link_chars += len(" ".join(self._parts[-1].split()))
 

@@ -54,6 +54,8 @@ def test_the_suffix_array_sorts_by_prefix(symbols, depth):
         ("<form><div class='page has-sidebar'><main><p>text</main><aside>s</aside>", "text"),
         ("<div><a href=/>Home</a> | <a href=/x>News</a></div><div>text</div>", "text"),
         ("<div><h1>T</h1><p>the story</p></div><div><p>a reply</p></div>", "T\n\nthe story"),
+        ("<table><tr><td>hello<td><p>the story</p><p>goes on</table>", "the story\n\ngoes on"),
+        ("<div><section><h1>T</h1><p>a</section><section><p>b</section></div>c", "T\n\na\n\nb"),
     ],
 )
 def test_a_single_page_is_read_by_its_markup(page, text):
@@ -67,11 +69,28 @@ def test_no_markup_is_too_broken(parts):
     assert text == text.strip()
 
 
+@pytest.mark.parametrize(
+    "unit", ["<ul><li>x", '<a "', "<!--", '<p a="', "<b>x</i>", "&#" + "9" * 5000], ids=len
+)
+def test_hostile_markup_is_read_to_its_end(unit):
+    (text,) = articles("<p>start</p>" + unit * (100_000 // len(unit)))
+    assert text.startswith("start")
+
+
 def test_copies_of_an_article_keep_it():
     pages = [f"<nav>{n}</nav><div><p>{prose(1, 50)}</p></div>" for n in range(8)]
     assert articles(*pages) == [prose(1, 50)] * 8
 
 
+def test_an_unmarked_advert_goes_from_within_an_article():
+    def page(number):
+        headline, *paragraphs = story(number)
+        advert = f"<div><p>{prose(-10 - number % 4, 15)}</p></div>"
+        return f"<article><h1>{headline}</h1>{advert}<p>{'<p>'.join(paragraphs)}</article>"
+
+    assert articles(*map(page, range(12))) == ["\n\n".join(story(n)) for n in range(12)]
+
+
 def test_a_hosts_repeats_go_even_when_the_host_is_split(spark, as_if_large):
     long = prose(7, 30_000)
     rows = [(n, f"https://News.example/{n}", unmarked_page(n)) for n in range(90)]
