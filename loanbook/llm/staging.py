@@ -1,6 +1,5 @@
-"""Intermediate results and code in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, and this library's code on its workers."""
 
-import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -9,10 +8,11 @@ from functools import partial
 from pathlib import Path
 from weakref import WeakSet
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.session import settings
-from loanbook.sources.files import full_path, new_folder, passing_folder, write_bytes
+from loanbook.sources.files import new_folder, passing_folder
 from loanbook.sources.scratch import shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -41,16 +41,16 @@ def workbench(spark: SparkSession) -> Iterator[Store]:
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Let Python workers import this library even where it is not installed."""
+    """Let Python workers import this library even where it is not installed.
+
+    Spark itself serves the archive to every executor, those that join later included.
+    """
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied or not package.is_dir():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    path = Path(SparkFiles.getRootDirectory(), f"{package.name}-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = new_folder(spark, shared_folder(spark), "library", temporary=True)
-    path = full_path(spark, f"{folder}/{package.name}-{uuid.uuid4().hex}.zip")
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context.addPyFile(str(path))
     _supplied.add(context)
