@@ -30,7 +30,7 @@ HEADLINE_SCHEMA = "recovery_rate_pct double, avg_dpd double"
 def write_stakeholder_report(book: Book, folder: str) -> DataFrame:
     """Write the report, and the two overall figures beside it, as CSV. Returns the report."""
     with stash_scope(book.spark):
-        sections = stash(report_sections(book), last=True)
+        sections = stash(report_sections(book), scoped=False)
     lines = report_lines(sections)
     run_together(
         book.spark,

@@ -38,15 +38,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stash(rows: DataFrame, spark: SparkSession | None = None, *, last: bool = False) -> DataFrame:
+def stash(rows: DataFrame, spark: SparkSession | None = None, *, scoped: bool = True) -> DataFrame:
     """Compute `rows` once into shared storage and read them back, in `spark` if it is given.
 
     This cuts the lineage in a way that outlives any executor, and later readers still get column
-    pruning and a true size. The files go when the application ends or, unless they are to `last`,
-    when the `stash_scope` does.
+    pruning and a true size. The files go when the application ends or, if they are `scoped`,
+    when the enclosing `stash_scope` does.
     """
     spark = spark or rows.sparkSession
-    scope = None if last else _scope.get()
+    scope = _scope.get() if scoped else None
     folder = scope or new_folder(spark, shared_folder(spark), "stash", temporary=True)
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
