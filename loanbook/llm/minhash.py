@@ -3,9 +3,11 @@
 import hashlib
 import math
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from loanbook.llm.arrays import changes, gram_hashes, mix, offsets
 from loanbook.llm.batches import NOT_SPACE, Texts
@@ -17,6 +19,8 @@ SHINGLES = pa.struct({"shingles": pa.list_(pa.int64())})
 
 DEVIATIONS_ALLOWED = 6
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -46,6 +50,10 @@ class MinHash:
         deviation = math.sqrt(self.size * share * (1 - share))
         return math.floor(self.size * share - DEVIATIONS_ALLOWED * deviation)
 
+    def links(self, shared: Counts, both: Counts) -> Counts:
+        """Whether two sets with `shared` shingles in common and sizes that sum to `both` link."""
+        return (100 + self.percent) * shared >= self.percent * both
+
     def shingles(self, texts: Texts) -> dict:
         """The field of `SHINGLES` for each text."""
         return {"shingles": [own.view(np.int64) for own in self._sets(texts)]}

@@ -9,11 +9,8 @@
 Every link passes first on signatures and then on the full sets.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +19,10 @@ from loanbook.llm.components import connected_components
 from loanbook.llm.documents import KEY, NO_ID, document_key, keyed, unbounded, with_findings
 from loanbook.llm.minhash import SHINGLES, SKETCH, MinHash
 from loanbook.llm.staging import Store, store, workbench
+from loanbook.llm.tiles import find_suspects, link_suspects
 from loanbook.operators.groups import keep_first
 
 TILE_SIDE = 512
-PAIRS_AT_ONCE = 1 << 13
 
 
 def mark_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
@@ -65,27 +62,28 @@ def _leaders(docs: DataFrame, method: MinHash) -> DataFrame:
         nodes = keep(distinct.withColumn("node", F.monotonically_increasing_id()))
         members = keep(_shared_buckets(nodes, method))
         sets = keep(
-            nodes.join(members, "node", "left_semi")
+            nodes.join(unbounded(members), "node", "left_semi")
             .join(texts.dropDuplicates(KEY), KEY)
             .select("node", "signature", "n_shingles", shingle("text").shingles.alias("shingles"))
         )
         stars = members.filter(F.col("node") != F.col("pivot")).select("pivot", "node")
         roots = connected_components(_verified(stars, sets, method), keep)
-        hidden = _hidden_candidates(_with_root(members, roots), sets, method, keep)
-        roots = connected_components(_verified(hidden, sets, method).union(roots), keep)
+        hidden = _hidden_links(_with_root(members, roots), sets, method, keep)
+        roots = connected_components(hidden.union(roots), keep)
 
         grouped = _with_root(nodes, roots)
         least = grouped.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"))
-        by_digest = grouped.join(least, "root").select("digest", "leader")
+        by_digest = grouped.join(unbounded(least), "root").select("digest", "leader")
         return store(
-            sketches.join(by_digest, "digest", "left")
+            sketches.join(unbounded(by_digest), "digest", "left")
             .select(*KEY, "n_shingles", F.coalesce("leader", F.struct(*KEY)).alias("leader"))
             .distinct()
         )
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    joined = rows.join(unbounded(roots), "node", "left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
 
 
 def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
@@ -96,35 +94,39 @@ def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
     ]
     banded = nodes.select("node", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
-    return banded.join(sizes.filter(F.col("size") > 1), "bucket")
+    return banded.join(unbounded(sizes.filter(F.col("size") > 1)), "bucket")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
     """Those `pairs` of nodes that are links, as `left` and `right`."""
     pairs = pairs.toDF("left", "right").distinct()
     for side, name in (("left", "a"), ("right", "b")):
-        pairs = pairs.join(sets.select("node", F.struct("*")).toDF(side, name), side)
+        # Sets are bulky and a pivot may be in very many pairs, so neither side suits a hash table.
+        pairs = pairs.hint("merge").join(sets.select("node", F.struct("*")).toDF(side, name), side)
     agreeing = F.filter(F.zip_with("a.signature", "b.signature", lambda a, b: a == b), lambda x: x)
     shared = F.size(F.array_intersect("a.shingles", "b.shingles")).cast("long")
-    both = F.col("a.n_shingles") + F.col("b.n_shingles")
-    similar = (100 + method.percent) * shared >= method.percent * both
+    similar = method.links(shared, F.col("a.n_shingles") + F.col("b.n_shingles"))
     linked = (F.size(agreeing) >= method.least_agreement) & similar
     return pairs.filter(linked).select("left", "right")
 
 
-def _hidden_candidates(
-    members: DataFrame, sets: DataFrame, method: MinHash, keep: Store
-) -> DataFrame:
-    """Pairs in one bucket but two components that neither counts nor signatures rule out."""
+def _hidden_links(members: DataFrame, sets: DataFrame, method: MinHash, keep: Store) -> DataFrame:
+    """Links between the roots of nodes that are alike and share a bucket, but no component yet."""
     members = members.filter(F.col("size") > 2).select("bucket", "band", "node", "root")
     spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
-    members = keep(members.join(spans.filter("mixed"), "bucket", "left_semi"))
-    hopeful = _hopeful(sets.join(members, "node", "left_semi"), method)
-    members = keep(members.join(hopeful, "node"))
-    entries = _deal_into_tiles(members.join(sets.select("node", "signature"), "node"), members)
+    members = keep(members.join(unbounded(spans.filter("mixed")), "bucket", "left_semi"))
+    hopeful = _hopeful(keep(sets.join(unbounded(members), "node", "left_semi")), method)
     entry = F.struct("slice", "node", "root", "n_shingles", "n_shared", "signature")
-    tiles = entries.groupBy("bucket", "band", "low", "high").agg(F.collect_list(entry).alias("all"))
-    return tiles.mapInArrow(partial(_search_tiles, method), "left long, right long")
+    entries = _deal_into_tiles(keep(members.join(unbounded(hopeful), "node")))
+    suspects = _per_tile(entries, entry).mapInArrow(
+        partial(find_suspects, method), entries.select("tile", "node", "root").schema
+    )
+    in_full = _per_tile(unbounded(suspects).join(sets, "node"), F.struct("root", "shingles"))
+    return in_full.mapInArrow(partial(link_suspects, method), "left long, right long")
+
+
+def _per_tile(rows: DataFrame, entry: Column) -> DataFrame:
+    return rows.groupBy("tile").agg(F.collect_list(entry).alias("entries"))
 
 
 def _hopeful(sets: DataFrame, method: MinHash) -> DataFrame:
@@ -137,13 +139,15 @@ def _hopeful(sets: DataFrame, method: MinHash) -> DataFrame:
         .groupBy("node")
         .count()
     )
-    shared = (F.col("n_shingles") - F.coalesce("count", F.lit(0))).alias("n_shared")
-    counted = sets.join(private, "node", "left").select("node", "n_shingles", shared)
+    shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    counted = sets.join(unbounded(private), "node", "left").select(
+        "node", "signature", "n_shingles", shared.alias("n_shared")
+    )
     return counted.filter(100 * F.col("n_shared") >= method.percent * F.col("n_shingles"))
 
 
-def _deal_into_tiles(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Cut buckets into slices, and copy each row to the tiles (`low`, `high`) of its `slice`.
+def _deal_into_tiles(members: DataFrame) -> DataFrame:
+    """Cut buckets into slices, and copy each row to every `tile` of its `slice`.
 
     The largest component of a bucket takes the last slices, which are never paired with each other.
     """
@@ -159,39 +163,9 @@ def _deal_into_tiles(rows: DataFrame, members: DataFrame) -> DataFrame:
     in_main, spread = F.col("root") == F.col("main.root"), F.xxhash64("node")
     own = F.when(in_main, strays + F.pmod(spread, mains)).otherwise(F.pmod(spread, strays))
     partners = F.sequence(F.lit(0), F.when(in_main, strays).otherwise(strays + mains) - 1)
+    low, high = F.least("slice", "partner"), F.greatest("slice", "partner")
     return (
-        rows.join(shapes.filter(strays > 0), "bucket")
-        .select(*rows.columns, own.alias("slice"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
+        members.join(unbounded(shapes.filter(strays > 0)), "bucket")
+        .select(*members.columns, own.alias("slice"), F.explode(partners).alias("partner"))
+        .withColumn("tile", F.struct("bucket", "band", low.alias("low"), high.alias("high")))
     )
-
-
-def _search_tiles(method: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        entries, bounds = batch["all"].values, batch["all"].offsets.to_pylist()
-        names = ("slice", "node", "root", "n_shingles", "n_shared")
-        slices, nodes, roots, sizes, shared = (entries.field(name).to_numpy() for name in names)
-        signatures = entries.field("signature").flatten().to_numpy()
-        signatures = signatures.reshape(-1, method.bands, method.rows)
-        tiles = (batch[name].to_pylist() for name in ("band", "low", "high"))
-        for band, low, high, start, end in zip(*tiles, bounds, bounds[1:]):
-            a, b = (start + np.flatnonzero(slices[start:end] == side) for side in (low, high))
-            a, b = np.repeat(a, len(b)), np.tile(b, len(a))
-            at_most = np.minimum(shared[a], shared[b])
-            possible = (100 + method.percent) * at_most >= method.percent * (sizes[a] + sizes[b])
-            possible &= roots[a] < roots[b] if low == high else roots[a] != roots[b]
-            for left, right in _agreeing(signatures, a[possible], b[possible], band, method):
-                yield pa.record_batch({"left": nodes[left], "right": nodes[right]})
-
-
-def _agreeing(
-    signatures: np.ndarray, lefts: np.ndarray, rights: np.ndarray, band: int, method: MinHash
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs that pass on signatures, each reported only by the first band that it shares."""
-    for at in range(0, len(lefts), PAIRS_AT_ONCE):
-        left, right = lefts[at : at + PAIRS_AT_ONCE], rights[at : at + PAIRS_AT_ONCE]
-        equal = signatures[left] == signatures[right]
-        likely = equal.all(axis=2).argmax(axis=1) == band
-        likely &= equal.sum(axis=(1, 2)) >= method.least_agreement
-        if likely.any():
-            yield left[likely], right[likely]
