@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.llm.cli import main
 from loanbook.llm.decontamination import mark_contamination
 from loanbook.llm.documents import read_table
 from loanbook.llm.lines import drop_common_lines
@@ -76,3 +77,7 @@ def _on_texts(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> Da
     return result.select(
         *(name if name == "text" else result.others[name].alias(name) for name in docs.columns)
     )
+
+
+if __name__ == "__main__":
+    main({"run": run})

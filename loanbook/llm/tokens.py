@@ -50,7 +50,8 @@ class Encoder:
         slots = (words.hashes & (CACHE_SLOTS - 1)).astype(np.intp)
         entries = self._entries.take(slots)
         missed = np.flatnonzero(entries["hash"] != words.hashes)
-        hashes, first, same = np.unique(words.hashes[missed], True, True)
+        unknown = words.hashes[missed]
+        hashes, first, same = np.unique(unknown, return_index=True, return_inverse=True)
         new = missed[first]
         spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
         learnt = self._learn(hashes, [words.raw[a:b].decode(errors="replace") for a, b in spans])

@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from loanbook.llm import plans, plans_sql
+from loanbook.llm import cli, plans, plans_sql
 from loanbook.llm.tokens import ID, tokenizer_file
+from loanbook.plans.catalog import plans_of
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -53,3 +54,18 @@ def test_shards_report_the_size_and_checksum_of_each_text(spark, small_book, tex
     expected = [(n, len(text.encode()) + 8, zlib.crc32(text.encode())) for n, text in texts.items()]
     assert sorted(row[:3] for row in shards) == expected
     assert {row.shard for row in shards} == set(range(24))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("page_texts", "pages"),
+        ("repeated_strings", "documents"),
+        ("license_labels", "documents"),
+        ("quality_verdicts", "documents"),
+    ],
+)
+def test_the_command_line_stores_a_row_for_every_id(spark, small_book, tmp_path, name, table):
+    cli.main(plans_of(plans), [name, small_book, str(tmp_path / "result")])
+    stored, given = map(pq.read_table, [tmp_path / "result", f"{small_book}/{table}.parquet"])
+    assert sorted(stored[0].to_pylist()) == sorted(given[0].to_pylist())
