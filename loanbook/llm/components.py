@@ -7,6 +7,7 @@ and the number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.documents import summary_by, unbounded
 from loanbook.llm.staging import Store, store
 
 
@@ -27,16 +28,17 @@ def connected_components(links: DataFrame, keep: Store = store) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to the least of its neighbourhood."""
-    least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    moved = edges.join(least, "root", "left")
+    least = summary_by(edges, "node", F.min("root")).toDF("root", "least")
+    moved = edges.join(unbounded(least), "root", "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = summary_by(edges, "node", F.min("root").alias("least"))
     other = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(other, "least").toDF("node", "root").distinct()
+    moved = edges.join(unbounded(least), "node")
+    return moved.select(other, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -43,6 +43,16 @@ def unbounded(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash")
 
 
+def summary_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
+    """Aggregates per `key` that are to be joined back to `rows`, among which a key may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. Returning the key as
+    an aggregate hides how the summary is partitioned, so that it gets a shuffle of its own.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_group"))
+    return grouped.agg(F.min(key).alias(key), *measures).drop("_group")
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that `rows` do not have, in any letter case."""
     taken = {name.lower() for name in rows.columns}

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.batches import text_function
 from loanbook.llm.components import connected_components
-from loanbook.llm.documents import KEY, NO_ID, document_key, keyed, unbounded, with_findings
+from loanbook.llm.documents import (
+    KEY,
+    NO_ID,
+    document_key,
+    keyed,
+    summary_by,
+    unbounded,
+    with_findings,
+)
 from loanbook.llm.minhash import SHINGLES, SKETCH, MinHash
 from loanbook.llm.staging import Store, store, workbench
 from loanbook.llm.tiles import find_suspects, link_suspects
@@ -72,7 +80,7 @@ def _leaders(docs: DataFrame, method: MinHash) -> DataFrame:
         roots = connected_components(hidden.union(roots), keep)
 
         grouped = _with_root(nodes, roots)
-        least = grouped.groupBy("root").agg(F.min(F.struct(*KEY)).alias("leader"))
+        least = summary_by(grouped, "root", F.min(F.struct(*KEY)).alias("leader"))
         by_digest = grouped.join(unbounded(least), "root").select("digest", "leader")
         return store(
             sketches.join(unbounded(by_digest), "digest", "left")
@@ -93,7 +101,7 @@ def _shared_buckets(nodes: DataFrame, method: MinHash) -> DataFrame:
         for band in range(method.bands)
     ]
     banded = nodes.select("node", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
+    sizes = summary_by(banded, "bucket", F.count("*").alias("size"), F.min("node").alias("pivot"))
     return banded.join(unbounded(sizes.filter(F.col("size") > 1)), "bucket")
 
 
@@ -113,7 +121,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
 def _hidden_links(members: DataFrame, sets: DataFrame, method: MinHash, keep: Store) -> DataFrame:
     """Links between the roots of nodes that are alike and share a bucket, but no component yet."""
     members = members.filter(F.col("size") > 2).select("bucket", "band", "node", "root")
-    spans = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("mixed"))
+    spans = summary_by(members, "bucket", (F.min("root") < F.max("root")).alias("mixed"))
     members = keep(members.join(unbounded(spans.filter("mixed")), "bucket", "left_semi"))
     hopeful = _hopeful(keep(sets.join(unbounded(members), "node", "left_semi")), method)
     entry = F.struct("slice", "node", "root", "n_shingles", "n_shared", "signature")
@@ -152,9 +160,8 @@ def _deal_into_tiles(members: DataFrame) -> DataFrame:
     The largest component of a bucket takes the last slices, which are never paired with each other.
     """
     parts = members.groupBy("bucket", "root").count()
-    shapes = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("total")
-    )
+    main = F.max(F.struct("count", "root")).alias("main")
+    shapes = summary_by(parts, "bucket", main, F.sum("count").alias("total"))
 
     def slices(count: Column) -> Column:
         return F.ceil(count / TILE_SIDE)
