@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from loanbook.llm.arrays import LOW_BYTES, ODD, changes, hash_spans, octets, offsets, ranges
 from loanbook.llm.batches import Texts, text_function
-from loanbook.llm.documents import KEY, keyed, text_of, unbounded, with_findings
+from loanbook.llm.documents import KEY, keyed, summary_by, text_of, unbounded, with_findings
 from loanbook.llm.expressions import bind
 from loanbook.llm.induced_sorting import UNKNOWN, descending_suffixes
 from loanbook.llm.spill import spill_array, spill_file
@@ -115,7 +115,7 @@ def _cut(length: int, texts: Texts) -> dict:
 def _recurring(outlines: DataFrame) -> DataFrame:
     """Per document, the `parts` whose anchor occurs more than once in the corpus."""
     recurs = (F.count("*") > 1) | F.bool_or("periodic")
-    anchors = outlines.groupBy("anchor").agg(recurs.alias("recurs")).filter("recurs")
+    anchors = unbounded(summary_by(outlines, "anchor", recurs.alias("recurs")).filter("recurs"))
     parts = F.collect_set(F.struct(*FRAGMENT.names)).alias("parts")
     return outlines.join(anchors, "anchor", "left_semi").groupBy(*KEY).agg(parts)
 
