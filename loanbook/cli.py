@@ -99,7 +99,7 @@ def _raw_files(spark: SparkSession, args: Namespace) -> RawFiles:
         args.input,
         args.format,
         multiline=not args.one_line_rows,
-        missing_labels=args.missing_labels,
+        keep_text=args.keep_text,
     )
 
 
@@ -142,7 +142,7 @@ def _add_extracts(parser: ArgumentParser) -> None:
     _add_input(parser, "folder with the three tables")
     parser.add_argument("--format", choices=("parquet", "csv"), help="by default as found")
     _add_flag(parser, "--one-line-rows", "no CSV field holds a line break; skip the search for one")
-    _add_flag(parser, "--missing-labels", "read NA, NaN and null as missing in CSV text too")
+    _add_flag(parser, "--keep-text", "keep NA, NaN, null and empty text in CSV text columns")
 
 
 def _add_selection(parser: ArgumentParser) -> None:

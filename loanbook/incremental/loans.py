@@ -108,10 +108,17 @@ class LoanTable(MaintainedTable):
 
     def merge(self, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply the messages. Returns the rows that were written and those that they replaced."""
-        screened = stash(screen_updates(messages, self.store.lookup("customers", messages)))
+        return self.merge_screened(self.screen(messages))
+
+    def screen(self, messages: DataFrame) -> DataFrame:
+        """`screen_updates` against the stored customers."""
+        return stash(screen_updates(messages, self.store.lookup("customers", messages)))
+
+    def merge_screened(self, screened: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`merge` for messages that have been through `screen`."""
         refused = screened.filter(F.col("refusal").isNotNull())
         events = accepted_events(screened, self.columns, lambda: self.store.notes["median_tenor"])
-        held = self.store.lookup("loans", messages)
+        held = self.store.lookup("loans", screened)
         winners = new_winners(events, held, "loan_id", newest_first())
         written, _ = run_together(
             self.spark,

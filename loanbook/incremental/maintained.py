@@ -18,6 +18,7 @@ from loanbook.sources.store import Store
 log = logging.getLogger(__name__)
 
 DELIVERED = "delivered"
+TOTALS = "totals"
 MESSAGE_KEY = ("message_id",)
 
 
@@ -122,3 +123,17 @@ def new_winners(
     """For each key the first of `candidates` in `order`, unless a `held` row is as good."""
     entries = stack([candidates.withColumn("_new", F.lit(True)), held])
     return keep_first(entries, [key], [*order, "_new"]).filter("_new").select(candidates.columns)
+
+
+def update_totals(
+    store: Store, keys: list[str], added: DataFrame, removed: DataFrame | None = None
+) -> DataFrame:
+    """Add the other columns of `added` to the stored totals per `keys`, and subtract `removed`."""
+    measures = added.drop(*keys).columns
+    parts = [added]
+    if removed is not None:
+        parts.append(removed.withColumns({name: -F.col(name) for name in measures}))
+    if TOTALS in store:
+        parts.append(store.read(TOTALS))
+    sums = (F.sum(name).alias(name) for name in measures)
+    return store.replace(TOTALS, stack(parts).groupBy(*keys).agg(*sums))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.book import Extracts
+from loanbook.book import Extracts, StoredBook
 from loanbook.functions.numbers import total
 from loanbook.operators.groups import stack
 from loanbook.operators.reshape import constants
@@ -16,7 +16,7 @@ from loanbook.quality.audit import AuditedBook
 from loanbook.quality.cleaning import REMOVALS
 from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.session import concurrently, run_together
-from loanbook.sources.csv_files import read_csv, read_csv_book, write_csv, write_report
+from loanbook.sources.csv_files import read_csv, write_csv, write_report
 from loanbook.sources.csv_lines import ORIGIN, is_rejected, parse_lines
 from loanbook.sources.scratch import stash
 from loanbook.sources.tables import write_parquet
@@ -66,7 +66,7 @@ def write_clean_book(
 def clean_portfolio(raw: Extracts, folder: str, *, approximate: bool = False) -> DataFrame:
     """Clean a book into `folder`. Returns each table's rows before and as they were written."""
     write_clean_book(AuditedBook(raw, approximate=approximate), folder)
-    written = read_csv_book(raw.spark, folder)
+    written = _read_written(raw.spark, folder)
     counts = stack(
         written.select(table).agg(
             F.lit(table.name).alias("table_name"),
@@ -111,10 +111,14 @@ def clean_csv_book(lines: DataFrame, folder: str) -> DataFrame:
         partial(write_clean_book, AuditedBook(Extracts.of(*accepted)), folder),
         partial(write_parquet, stack(broken), f"{folder}/rejected_lines"),
     )
-    written = read_csv_book(spark, folder)
+    written = _read_written(spark, folder)
     return stack(_line_account(t, parsed[t], hits[t], written.select(t)) for t in TABLES)
 
 
+def _read_written(spark: SparkSession, folder: str) -> StoredBook:
+    return StoredBook(*(read_csv(spark, f"{folder}/{t.name}", t.clean_schema) for t in TABLES))
+
+
 def _line_account(
     table: Table, parsed: DataFrame, hits: Mapping[str, int], clean: DataFrame
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from loanbook.metrics.portfolio import STANDING_COLUMNS, active_loans, with_repa
 from loanbook.operators.groups import stack
 from loanbook.operators.ordering import cut_into_blocks, look_back
 from loanbook.operators.reshape import as_rows, one_row
-from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS
+from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, TABLES
 
 DIMENSIONS = ("segment", "state", "loan_type")
 
@@ -131,6 +131,20 @@ def charts(book: Book, selection: Selection = Selection()) -> DataFrame:
     return charts_by_filter(sliced, as_saved_filter(book.spark, Selection())).drop("filter_id")
 
 
+def opening_view(book: Book, selection: Selection = Selection()) -> DataFrame:
+    """`(panel, label, value)` for the row counts, the headline figures and the five charts."""
+    sliced = SlicedBook(book, selection)
+    names = ("active_exposure", "delinquency_rate_pct", "recovery_rate_pct", "avg_dpd")
+    figures = as_rows({"panel": "kpis", "label": name, "value": F.col(name)} for name in names)
+    size = F.count("*").cast("double")
+    counts = (
+        sliced.select(table).agg(as_rows([{"panel": "rows", "label": table.name, "value": size}]))
+        for table in TABLES
+    )
+    points = charts(book, selection).withColumnRenamed("chart", "panel")
+    return stack([*counts, kpis(book, selection).select(figures), points])
+
+
 def charts_by_filter(book: Book, filters: DataFrame) -> DataFrame:
     """`(filter_id, chart, label, value)` for every saved filter. Bucket charts have no gaps."""
     empty_buckets = as_rows(

@@ -11,9 +11,16 @@ from loanbook.book import Book
 from loanbook.functions import risk
 from loanbook.functions.dates import month_label, month_of
 from loanbook.functions.numbers import percent, total
-from loanbook.functions.risk import is_active, is_overdue
+from loanbook.functions.risk import (
+    ACTIVE,
+    CLOSED,
+    WRITTEN_OFF,
+    is_active,
+    is_overdue,
+)
 from loanbook.operators.groups import stack
 from loanbook.operators.ordering import look_back
+from loanbook.operators.reshape import as_rows
 from loanbook.quality.cleaning import month_ends
 from loanbook.schemas import LOANS
 
@@ -45,6 +52,43 @@ def delinquency_trend(book: Book, snapshots: DataFrame, dimension: str = "segmen
     )
 
 
+def exposure_bridge(book: Book, snapshots: DataFrame, dimension: str = "segment") -> DataFrame:
+    """From each month's opening active exposure to its closing one, by kind of movement.
+
+    An active snapshot closes its own month and opens the next, so it gives a line to each.
+    """
+    month, status, following = F.col("month"), F.col("loan_status"), F.col("following")
+    inflow = F.when(month_of("disbursement_date") == month, "new_lending").otherwise("other_in")
+    outflow = F.when(following == CLOSED, "closed").when(following == WRITTEN_OFF, "written_off")
+    came = F.when(F.col("was_active"), None).otherwise(inflow)
+    went = outflow.when(following == ACTIVE, None).otherwise("other_out")
+    lines = as_rows(
+        [
+            {"month": month, "balance": "closing_exposure", "movement": came},
+            {"month": month + 1, "balance": "opening_exposure", "movement": went},
+        ]
+    )
+    first, last = (snapshots.agg(end(month_of("snapshot_date"))).scalar() for end in (F.min, F.max))
+    loans = book.select(LOANS, "loan_id", "principal_amount", "disbursement_date", dimension)
+
+    def figure(name: str) -> Column:
+        counts = (F.col("balance") == name) | (F.col("movement") == name)
+        return total("principal_amount", where=counts).cast("double").alias(name)
+
+    movements = ("new_lending", "other_in", "closed", "written_off", "other_out")
+    neighbours = {"was_active": _months_away(is_active(), -1), "following": _months_away(status, 1)}
+    return (
+        month_ends(snapshots)
+        .withColumns(neighbours)
+        .filter(is_active())
+        .join(loans, "loan_id")
+        .select(dimension, "principal_amount", lines)
+        .filter((month > first) & (month <= last))
+        .groupBy(month_label(month).alias("month"), dimension)
+        .agg(*map(figure, ["opening_exposure", *movements, "closing_exposure"]))
+    )
+
+
 def moves(snapshots: DataFrame) -> DataFrame:
     """Each loan's steps between standings in consecutive months. Gaps are never bridged."""
     return (

@@ -5,6 +5,7 @@ Only `expand_instalments` lists them; the other figures get there by arithmetic.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from loanbook.functions.risk import AS_OF, REPORTING_MONTH
 from loanbook.metrics.collections import sum_by_month
 from loanbook.metrics.portfolio import active_loans
 from loanbook.operators.groups import stack
+from loanbook.operators.ordering import cut_hot_groups, look_back
 from loanbook.operators.reshape import record
 from loanbook.schemas import LOANS, MONEY, REPAYMENTS, SEQ
 
@@ -30,6 +32,7 @@ LONGEST_TERM = 600
 """A tenor above this many months is a data error, not a term."""
 
 PAID_OFF_BELOW = 0.005
+SMALLEST_COIN = Decimal("0.01")
 
 TERMS = ("principal_amount", "tenor_months", "disbursement_date")
 BALANCE_TERMS = ("principal_amount", "interest_rate", "disbursement_date")
@@ -40,13 +43,16 @@ def has_term() -> Column:
     return F.col("tenor_months") <= LONGEST_TERM
 
 
-def with_schedule(loans: DataFrame) -> DataFrame:
-    """The loans that have a schedule, with its length, `instalments`, and its `instalment`."""
+def _schedule() -> dict[str, Column]:
+    """A schedule's length, `instalments`, and its `instalment`; both null without a term."""
     term = F.when(has_term(), F.greatest("tenor_months", F.lit(1.0)))
     instalment = rounded_quotient(F.col("principal_amount"), term.cast("decimal(19,16)"), 2)
-    return loans.filter(has_term() & F.col("principal_amount").isNotNull()).withColumns(
-        {"instalments": F.ceil(term).cast("int"), "instalment": instalment.cast(MONEY)}
-    )
+    return {"instalments": F.ceil(term).cast("int"), "instalment": instalment.cast(MONEY)}
+
+
+def with_schedule(loans: DataFrame) -> DataFrame:
+    """The loans that have a schedule, with its length, `instalments`, and its `instalment`."""
+    return loans.filter(has_term() & F.col("principal_amount").isNotNull()).withColumns(_schedule())
 
 
 def _instalment_numbers() -> Column:
@@ -131,6 +137,45 @@ def arrears_from_payments(book: Book, as_of: date = AS_OF) -> DataFrame:
     )
 
 
+def payment_allocation(book: Book) -> DataFrame:
+    """How much of each payment goes to which instalment, the oldest unpaid one first.
+
+    A payment covers a stretch of its loan's running total, and division tells which instalments
+    that stretch meets, so no schedule is listed and joined.
+    """
+    day, amount, instalment = F.col("payment_date"), F.col("amount_paid"), F.col("instalment")
+    order, own = [day.isNull(), day, F.col(SEQ)], (SEQ, "loan_id", "payment_date")
+    payments = book.select(REPAYMENTS, *own, "amount_paid", *TERMS).filter(amount > 0)
+    payments = cut_hot_groups(payments, book.source.link(REPAYMENTS).hot_keys, order)
+    before, after, owed = F.col("before"), F.col("before") + amount, F.col("owed")
+
+    def number_at(paid: Column) -> Column:
+        return (whole_times(paid, instalment) + 1).cast("int")
+
+    met = F.sequence(number_at(before), number_at(F.least(after, owed) - F.lit(SMALLEST_COIN)))
+    numbers = F.concat(
+        F.when(before < owed, met).otherwise(F.array()),
+        F.when(after > owed, F.array(F.lit(None).cast("int"))).otherwise(F.array()),
+    )
+    number = F.col("instalment_no")
+    start, end = F.coalesce((number - 1) * instalment, owed), number * instalment
+    due_date = F.add_months("disbursement_date", number)
+    return (
+        look_back(payments, ["loan_id"], order, sums={"before": amount})
+        .withColumns(_schedule())
+        .withColumn("owed", F.when(instalment > 0, instalment * F.col("instalments")).otherwise(0))
+        .withColumn("instalment_no", F.explode(numbers))
+        .select(
+            *own,
+            number,
+            due_date.alias("due_date"),
+            (F.least(after, end) - F.greatest(before, start)).cast(MONEY).alias("allocated"),
+            F.datediff(day, due_date).alias("days_late"),
+            (after >= end).eqNullSafe(True).alias("settles"),
+        )
+    )
+
+
 def first_payment_defaults(book: Book, as_of: date = AS_OF, grace_days: int = 30) -> DataFrame:
     """Per cohort and loan type, the loans with nothing paid `grace_days` after the first due date.
 

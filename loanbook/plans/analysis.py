@@ -147,6 +147,15 @@ def collection_efficiency(
     return schedule.collection_efficiency(clean_book(spark, folder), through)
 
 
+def payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which instalments each payment paid, oldest first, and how many days late.
+
+    Payments count in order of date, undated ones last. Money beyond a loan's schedule, or on a loan
+    without one, is a row without an instalment, so a payment's rows always add up to its amount.
+    """
+    return schedule.payment_allocation(clean_book(spark, folder))
+
+
 def arrears_from_payments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each active loan's arrears and days past due as its schedule and payments imply them.
 
@@ -175,6 +184,15 @@ def delinquency_trend_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return history.delinquency_trend(clean_book(spark, folder), _snapshots(spark, folder))
 
 
+def exposure_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each segment's active exposure changed from one month end to the next.
+
+    New lending and other arrivals add to it; closures, write-offs and other exits take from it. A
+    loan whose snapshot is missing is such an other exit, so every row balances.
+    """
+    return history.exposure_bridge(clean_book(spark, folder), read_input(spark, folder, SNAPSHOTS))
+
+
 def roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Where the loans of each standing were a month later, in numbers and in percent.
 

@@ -203,6 +203,61 @@ EXPAND_INSTALMENTS = f"""
     SELECT ingest_seq, loan_id, instalment_no, due_date, instalment FROM ({_schedule("dated")})
 """
 
+PAYMENT_ALLOCATION = over_book(f"""
+    WITH due AS (
+        SELECT loan_id, instalment_no, due_date, instalment::DECIMAL(30, 2) * instalment_no AS high,
+            high - instalment AS low
+        FROM ({_schedule("loans")}) WHERE instalment > 0
+    ),
+    stretches AS (
+        FROM due
+        UNION ALL BY NAME
+        SELECT loan_id, coalesce(max(high), 0) AS low
+        FROM loans LEFT JOIN due USING (loan_id) GROUP BY loan_id
+    ),
+    running AS (
+        SELECT *, sum(amount_paid) OVER (
+            PARTITION BY loan_id ORDER BY payment_date NULLS LAST, ingest_seq
+        ) AS reached
+        FROM repayments
+    )
+    SELECT ingest_seq, loan_id, payment_date, instalment_no, due_date,
+        (least(reached, high) - greatest(reached - amount_paid, low))::DECIMAL(18, 2) AS allocated,
+        (payment_date - due_date)::INT AS days_late, (reached >= high) IS TRUE AS settles
+    FROM running JOIN stretches USING (loan_id)
+    WHERE least(reached, high) > greatest(reached - amount_paid, low)
+""")
+
+_CAME = "after = 'Active' AND before IS DISTINCT FROM 'Active'"
+_LENT_NOW = "date_trunc('month', disbursement_date) IS NOT DISTINCT FROM period"
+_BRIDGE = {
+    "opening_exposure": "before = 'Active'",
+    "new_lending": f"{_CAME} AND {_LENT_NOW}",
+    "other_in": f"{_CAME} AND NOT ({_LENT_NOW})",
+    "closed": "before = 'Active' AND after = 'Closed'",
+    "written_off": "before = 'Active' AND after = 'Written Off'",
+    "other_out": "before = 'Active' AND (after IN ('Active', 'Closed', 'Written Off')) IS NOT TRUE",
+    "closing_exposure": "after = 'Active'",
+}
+
+EXPOSURE_BRIDGE = over_book(
+    f"""
+    SELECT {month("period")} AS month, segment,
+        {", ".join(f"{money('principal_amount', rows)} AS {n}" for n, rows in _BRIDGE.items())}
+    FROM (SELECT loan_id, period, loan_status AS after FROM snapshots)
+    FULL JOIN (
+        SELECT loan_id, (period + INTERVAL 1 MONTH)::DATE AS period, loan_status AS before
+        FROM snapshots
+    ) USING (loan_id, period)
+    JOIN facts USING (loan_id)
+    WHERE 'Active' IN (before, after)
+        AND period > (SELECT min(snapshot_date) FROM loan_snapshots)
+        AND period <= (SELECT max(snapshot_date) FROM loan_snapshots)
+    GROUP BY ALL
+    """,
+    SNAPSHOTS,
+)
+
 COLLECTION_EFFICIENCY = over_book(f"""
     SELECT {month("due_date")} AS month, loan_type, count(instalment) AS instalments_due,
         {money("instalment")} AS amount_due, {money("amount_paid")} AS amount_collected,

@@ -50,15 +50,15 @@ def clean_portfolio(
     folder: str,
     output: str | None = None,
     approximate_medians: bool = False,
-    missing_labels: bool = False,
+    keep_text: bool = False,
 ) -> DataFrame:
     """Clean all three extracts and write them, with the quality report, as CSV.
 
     A rerun replaces the files. The result gives each table's rows as delivered and as counted in
     the written files. `approximate_medians` fills gaps from a sketch instead of the exact median.
-    With `missing_labels`, NA, NaN and null in CSV text are missing values.
+    In CSV, empty text, NA, NaN and null are missing values unless you ask to `keep_text`.
     """
-    raw = RawFiles(spark, folder, missing_labels=missing_labels).read()
+    raw = RawFiles(spark, folder, keep_text=keep_text).read()
     output = output or work_folder(spark, "clean")
     return clean.clean_portfolio(raw, output, approximate=approximate_medians)
 

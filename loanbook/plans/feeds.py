@@ -18,6 +18,7 @@ from loanbook.incremental.maintained import deliver
 from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.orphans import OrphanQuarantine
 from loanbook.incremental.payments import FeedPayments, Ledger
+from loanbook.incremental.whole_book import WholeBook, both_feeds
 from loanbook.plans import PAYMENTS, UPDATES, open_book
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input, stream_input
@@ -51,6 +52,22 @@ def append_repayments(
     return deliver(table, read_input(spark, folder, PAYMENTS), through=through)
 
 
+def daily_book_refresh(
+    spark: SparkSession, folder: str, output: str | None = None, through: date | None = None
+) -> DataFrame:
+    """Keep the whole book and its report current from both feeds, so that the two always agree.
+
+    A payment is in the ledger while its loan is in the book, and waits otherwise. The result sums
+    up the book after each delivery. SQL finds the tables in `global_temp`, as `global_temp.loans`.
+    """
+    output = output or work_folder(spark, "book")
+    book = WholeBook(open_book(spark, folder), output)
+    feed = both_feeds(read_input(spark, folder, UPDATES), read_input(spark, folder, PAYMENTS))
+    history = deliver(book, feed, through=through)
+    book.publish(f"{output}/report")
+    return history
+
+
 def loan_version_history(
     spark: SparkSession, folder: str, output: str | None = None, through: date | None = None
 ) -> DataFrame:

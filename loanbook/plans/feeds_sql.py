@@ -29,6 +29,44 @@ APPEND_REPAYMENTS = over_book(
     FEED,
 )
 
+DAILY_BOOK_REFRESH = over_book(
+    f"""
+    WITH days AS (
+        SELECT sent_at::DATE AS delivery_date FROM loan_updates
+        UNION SELECT sent_at::DATE FROM repayment_feed
+    ),
+    standing AS (
+        FROM days JOIN (
+            FROM events
+            LEFT JOIN (SELECT DISTINCT message_id, sent_at FROM loan_updates) USING (message_id)
+        ) ON coalesce(sent_at::DATE, DATE '-infinity') <= delivery_date
+        QUALIFY NOT gone AND row_number() OVER (
+            PARTITION BY delivery_date, loan_id ORDER BY changed_at DESC NULLS LAST, message_id DESC
+        ) = 1
+    ),
+    candidates AS (
+        FROM days JOIN (FROM repayments_raw UNION ALL BY NAME FROM repayment_feed)
+            ON coalesce(sent_at::DATE, DATE '-infinity') <= delivery_date
+        QUALIFY amount_paid IS NOT NULL AND row_number() OVER (
+            PARTITION BY delivery_date, transaction_id ORDER BY ingest_seq NULLS LAST, message_id
+        ) = 1
+    ),
+    lines AS (
+        SELECT delivery_date, principal_amount FROM standing
+        UNION ALL BY NAME
+        SELECT delivery_date, abs(amount_paid) AS paid, gone IS NULL AS waits
+        FROM candidates LEFT JOIN standing USING (delivery_date, loan_id)
+    )
+    SELECT delivery_date, count(principal_amount) AS loans,
+        {money("principal_amount")} AS total_principal,
+        count(*) FILTER (NOT waits) AS repayments, {money("paid", "NOT waits")} AS total_repaid,
+        count(*) FILTER (waits) AS waiting_payments,
+        {pct("total_repaid", "total_principal")} AS recovery_rate_pct
+    FROM days LEFT JOIN lines USING (delivery_date) GROUP BY delivery_date
+    """,
+    CHANGES,
+)
+
 LOAN_VERSION_HISTORY = over_book(
     f"""
     WITH instants AS (

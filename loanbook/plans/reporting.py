@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook import sql
-from loanbook.book import Selection, SlicedBook
+from loanbook.book import Selection, SlicedBook, StoredBook
 from loanbook.jobs import exports, publish
 from loanbook.jobs.refresh import Refresh
 from loanbook.metrics import dashboard, portfolio
 from loanbook.plans import clean_book
+from loanbook.sources.csv_files import write_csv_book
 from loanbook.sources.raw_files import RawFiles
 from loanbook.sources.scratch import work_folder
 from loanbook.sources.tables import read_input
@@ -100,6 +101,20 @@ def loan_drilldown(
     return SlicedBook(clean_book(spark, folder), selection).loans
 
 
+def serve_clean_book(
+    spark: SparkSession, folder: str, output: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
+    """The dashboard's opening view, from a stored clean book: row counts, figures and charts.
+
+    Raw extracts are first cleaned into three CSV tables in `output`. Give that folder as the input
+    of this or any other report from then on, and nothing is cleaned again.
+    """
+    book = clean_book(spark, folder)
+    if not isinstance(book, StoredBook):
+        book = write_csv_book(book, output or work_folder(spark, "book"))
+    return dashboard.opening_view(book, selection)
+
+
 def risk_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures by segment, state and loan type, alone and in every combination.
 
@@ -184,15 +199,15 @@ def export_repayments_by_month(
 
 
 def full_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, missing_labels: bool = False
+    spark: SparkSession, folder: str, output: str | None = None, keep_text: bool = False
 ) -> DataFrame:
     """Clean, publish and report: the one job to schedule for each new delivery.
 
     Started again with the same `output`, it skips the stages that it has finished for these
-    input files. The result is one row that sums up the outputs. With `missing_labels`, NA, NaN
-    and null in CSV text are missing values.
+    input files. The result is one row that sums up the outputs. In CSV, empty text, NA, NaN and
+    null are missing values unless you ask to `keep_text`.
     """
-    source = RawFiles(spark, folder, missing_labels=missing_labels)
+    source = RawFiles(spark, folder, keep_text=keep_text)
     refresh = Refresh(source, output or work_folder(spark, "refresh"))
     refresh.run()
     return refresh.summary()

@@ -134,6 +134,26 @@ DASHBOARD_CHARTS = over_book(f"""
     FROM dashboard_filters JOIN paid ON {_TICKED} GROUP BY ALL
 """)
 
+_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT 'rows' AS panel, '{table}' AS label, count(*)::DOUBLE AS value FROM {table}"
+    for table in ("customers", "loans", "repayments")
+)
+
+SERVE_CLEAN_BOOK = f"""
+    WITH dashboard_filters AS (
+        SELECT 0 AS filter_id, '' AS filter_name,
+            NULL::TEXT[] AS segments, NULL::TEXT[] AS states, NULL::TEXT[] AS loan_types
+    )
+    FROM ({over_book(_ROW_COUNTS)})
+    UNION ALL
+    SELECT 'kpis',
+        unnest(['active_exposure', 'delinquency_rate_pct', 'recovery_rate_pct', 'avg_dpd']),
+        unnest([active_exposure, delinquency_rate_pct, recovery_rate_pct, avg_dpd])
+    FROM ({DASHBOARD_KPIS})
+    UNION ALL
+    SELECT chart, label, value FROM ({DASHBOARD_CHARTS})
+"""
+
 LOAN_DRILLDOWN = over_book(f"SELECT ingest_seq, {LOAN_FIELDS} FROM facts")
 
 RISK_CUBE = over_book(f"""

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from loanbook.book import StoredBook
+from loanbook.book import Book, StoredBook
 from loanbook.errors import UnclosedQuote
 from loanbook.functions.dates import parse_day
 from loanbook.operators.ordering import BLOCK, number_in_place, number_rows
 from loanbook.schemas import SEQ, TABLES, Table
+from loanbook.session import concurrently
 from loanbook.sources.files import exists, replaceable
 from loanbook.sources.scratch import stash
 from loanbook.sources.tables import require_columns
@@ -74,16 +75,31 @@ def read_csv(
 
 
 def read_csv_book(spark: SparkSession, folder: str) -> StoredBook:
-    """The clean tables: folders that the cleaning job wrote, or plain `<table>_clean.csv` files."""
+    """Clean tables, in folders named `<table>` or files named `<table>_clean.csv`, as they are.
+
+    They need no `ingest_seq`. Nothing is removed or repaired, and all text is kept.
+    """
 
     def read(table: Table) -> DataFrame:
-        plain = f"{folder}/{table.name}_clean.csv"
-        if not exists(spark, plain):
-            return read_csv(spark, f"{folder}/{table.name}", table.clean_schema)
-        rows = read_raw_csv(spark, plain, table)
+        path = f"{folder}/{table.name}"
+        if not exists(spark, path):
+            path += "_clean.csv"
+        elif csv_header(spark, path) == list(table.columns):
+            return read_csv(spark, path, table.clean_schema)
+        rows = read_raw_csv(spark, path, table, keep_text=True)
         return rows.withColumn(table.date, parse_day(F.col(table.date)))
 
-    return StoredBook(*map(read, TABLES))
+    return StoredBook(*concurrently(spark, read, TABLES))
+
+
+def write_csv_book(book: Book, folder: str) -> StoredBook:
+    """Store the clean tables as plain CSV, without `ingest_seq`, and open them again."""
+
+    def write(table: Table) -> None:
+        write_csv(book.select(table, *table.fields), f"{folder}/{table.name}")
+
+    concurrently(book.spark, write, TABLES)
+    return read_csv_book(book.spark, folder)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -97,12 +113,13 @@ def read_raw_csv(
     table: Table,
     *,
     multiline: bool = True,
-    missing_labels: bool = False,
+    keep_text: bool = False,
 ) -> DataFrame:
     """A raw table from CSV files, parsed once and typed as declared. Columns go by their names.
 
     Without an `ingest_seq` column the order of the files, by name, and of their rows stands for
-    it. NA, NaN and null are missing numbers; with `missing_labels` they are missing text too.
+    it. Empty fields, NA, NaN and null are missing, but with `keep_text` text columns keep such
+    words and quoted empty text.
 
     Many tasks share a large file. `multiline=False` promises that no field holds a line break,
     which saves the search for one.
@@ -110,9 +127,11 @@ def read_raw_csv(
     header = csv_header(spark, path)
     require_columns(path, table.fields, header)
     as_text = StructType([StructField(name, StringType()) for name in header])
-    typed = [_typed(table, name, missing_labels).alias(name) for name in table.fields]
+    typed = [_typed(table, name, keep_text).alias(name) for name in table.fields]
     lines = spark.read.text(path, lineSep="\n")
-    spans_lines = multiline and not lines.filter(_opens_or_closes()).isEmpty()
+    # Spark's line reader would also break at a lone carriage return.
+    has_break = _opens_or_closes() | F.col("value").rlike(r'(?d)"[^"\r]*+\r.')
+    spans_lines = multiline and not lines.filter(has_break).isEmpty()
     if spans_lines:
         rows = _parse(lines, as_text)
     else:
@@ -157,11 +176,11 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     return data.select(LINE, fields).select(LINE, "fields.*")
 
 
-def _typed(table: Table, name: str, missing_labels: bool) -> Column:
+def _typed(table: Table, name: str, keep_text: bool) -> Column:
     text, kind = F.col(name), table.types[name]
     present = ~text.isin(*MISSING_WORDS)
     if name not in table.numeric_fields:
-        return F.when(present, text) if missing_labels else text
+        return text if keep_text else F.when(present, text)
     # Whole numbers are often written as 24.0.
     number = (text.try_cast("double") if kind == IntegerType() else text).try_cast(kind)
     failure = F.raise_error(F.format_string(f"{table.name}.{name}: '%s' is not a number", text))

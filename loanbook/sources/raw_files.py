@@ -27,7 +27,7 @@ class RawFiles:
     folder: str
     format: str | None = None
     multiline: bool = True
-    missing_labels: bool = False
+    keep_text: bool = False
 
     @cached_property
     def is_csv(self) -> bool:
@@ -55,7 +55,7 @@ class RawFiles:
         if not self.is_csv:
             return self.spark.read.schema(table.raw_schema).parquet(path)
         return read_raw_csv(
-            self.spark, path, table, multiline=self.multiline, missing_labels=self.missing_labels
+            self.spark, path, table, multiline=self.multiline, keep_text=self.keep_text
         )
 
     def read(self) -> Extracts:
@@ -67,7 +67,7 @@ class RawFiles:
         """A digest of the files' names, sizes and times, which changes with any new delivery."""
         listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = listing.load([self.path(table) for table in TABLES])
-        described = F.xxhash64("path", "length", "modificationTime", F.lit(self.missing_labels))
+        described = F.xxhash64("path", "length", "modificationTime", F.lit(self.keep_text))
         return files.agg(F.hex(F.bit_xor(described))).first()[0]
 
     def _has(self, name: str) -> bool:

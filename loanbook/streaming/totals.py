@@ -8,30 +8,12 @@ from loanbook.functions.dates import delivery_day, parse_day
 from loanbook.functions.numbers import as_double, percent
 from loanbook.functions.risk import dpd_bucket, is_active
 from loanbook.incremental.loans import LoanTable
-from loanbook.incremental.maintained import MaintainedTable, store_unseen
+from loanbook.incremental.maintained import TOTALS, MaintainedTable, store_unseen, update_totals
 from loanbook.incremental.payments import FeedPayments, with_loan
 from loanbook.incremental.timeline import STANDING
 from loanbook.metrics.portfolio import all_buckets, share_of_total
-from loanbook.operators.groups import stack
 from loanbook.quality.audit import is_kept
 from loanbook.schemas import LOANS
-from loanbook.sources.store import Store
-
-TOTALS = "totals"
-
-
-def update_totals(
-    store: Store, keys: list[str], added: DataFrame, removed: DataFrame | None = None
-) -> DataFrame:
-    """Add the other columns of `added` to the stored totals per `keys`, and subtract `removed`."""
-    measures = added.drop(*keys).columns
-    parts = [added]
-    if removed is not None:
-        parts.append(removed.withColumns({name: -F.col(name) for name in measures}))
-    if TOTALS in store:
-        parts.append(store.read(TOTALS))
-    sums = (F.sum(name).alias(name) for name in measures)
-    return store.replace(TOTALS, stack(parts).groupBy(*keys).agg(*sums))
 
 
 def _one_if(condition: Column) -> Column:

@@ -48,12 +48,18 @@ def test_one_file_with_quoted_line_breaks_is_read_in_many_tasks(spark, tmp_path,
         file.write(f'{line_end}last,SME,a 5" gap,700,')
     small_splits = settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"})
     with small_splits, recorded_stages(spark) as stages:
-        customers = read_raw_csv(spark, str(tmp_path / "one.csv"), CUSTOMERS)
+        customers = read_raw_csv(spark, str(tmp_path / "one.csv"), CUSTOMERS, keep_text=True)
     expected = numbered([(state,) for state in [*states, 'a 5" gap']])
     assert sorted(rows_of(customers.select("ingest_seq", "state"))) == expected
     assert max(stage.numTasks() for stage in stages if stage.outputRecords()) > 10
 
 
+def test_a_lone_carriage_return_in_quotes_ends_no_row(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(f'{HEADER}\nC1,"","a\rb",700,"NA"\n', newline="")
+    customers = read_raw_csv(spark, str(tmp_path), CUSTOMERS)
+    assert rows_of(customers) == [(1, "C1", None, "a\rb", 700, None)]
+
+
 def test_a_quote_that_is_never_closed_stops_the_load(spark, tmp_path):
     (tmp_path / "one.csv").write_text(f'{HEADER}\nC1,"SME,Delhi,700,\nC2,SME,Delhi,700,\n')
     with pytest.raises(UnclosedQuote):
@@ -65,9 +71,9 @@ def test_raw_files_may_reorder_columns_and_spell_out_missing_values(spark, tmp_p
     header = ",".join(reversed(LOANS.fields)).encode()
     path.write_bytes(header + b"\r\nActive,24.0,junk,NaN,null,10.005,NA,,L1\r\n")
     row = [1, "L1", None, "NA", Decimal("10.01"), None, None, "junk", 24, "Active"]
-    assert rows_of(read_raw_csv(spark, str(path), LOANS)) == [tuple(row)]
+    assert rows_of(read_raw_csv(spark, str(path), LOANS, keep_text=True)) == [tuple(row)]
     row[3] = None
-    assert rows_of(read_raw_csv(spark, str(path), LOANS, missing_labels=True)) == [tuple(row)]
+    assert rows_of(read_raw_csv(spark, str(path), LOANS)) == [tuple(row)]
 
 
 def test_a_malformed_number_stops_the_load(spark, tmp_path):

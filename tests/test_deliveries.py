@@ -12,6 +12,8 @@ from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.orphans import OrphanQuarantine
 from loanbook.incremental.payments import Ledger
 from loanbook.incremental.timeline import VersionHistory
+from loanbook.incremental.whole_book import WholeBook
+from loanbook.jobs.exports import read_headline
 from loanbook.plans import feeds, feeds_sql, open_book
 from loanbook.sources.files import Journal
 from loanbook.sources.tables import read_input
@@ -154,3 +156,26 @@ def test_a_delivery_shuffles_its_own_rows_and_not_the_stored_book(
     with recorded_stages(spark) as stages:
         deliver(table, delivery)
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+
+
+def test_the_whole_book_agrees_with_itself_after_late_messages_and_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    tables, output = books.awkward(seed=3), str(tmp_path / "out")
+    early = {feed: tables[feed][::2] for feed in (feeds.UPDATES, feeds.PAYMENTS)}
+    folder = books.write_inputs(tmp_path / "in", tables | early)
+    feeds.daily_book_refresh(spark, folder, output, through=date(2026, 7, 5))
+    books.write_inputs(tmp_path / "in", tables)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(WholeBook, "_claim", stop)
+        feeds.daily_book_refresh(spark, folder, output)
+    history = feeds.daily_book_refresh(spark, folder, output)
+    assert_matches_sql(history, folder, feeds_sql.DAILY_BOOK_REFRESH)
+
+    last = max(history.collect())
+    assert spark.table("global_temp.loans").count() == last.loans
+    assert spark.table("global_temp.repayments").count() == last.repayments
+    unbooked = WholeBook(open_book(spark, folder), output).unbooked()
+    assert unbooked.filter("reason = 'waiting_for_loan'").count() == last.waiting_payments
+    headline = read_headline(spark, f"{output}/report").first()
+    assert headline.recovery_rate_pct == pytest.approx(last.recovery_rate_pct)

@@ -64,6 +64,24 @@ EXPECTED = {
         ("2026-06", "Closed", 1, 1, 400.0),
         ("2026-07", CURRENT, 1, 1, 100.0),
     ],
+    "payment_allocation": [
+        (1, "A", date(2026, 3, 15), 1, date(2026, 4, 10), 100, -26, True),
+        (2, "A", date(2026, 4, 30), 2, date(2026, 5, 10), 100, -10, True),
+        (3, "A", date(2026, 5, 1), 3, date(2026, 6, 10), 100, -40, True),
+        (4, "A", date(2026, 7, 2), 4, date(2026, 7, 10), 100, -8, True),
+        (5, "B", date(2026, 4, 20), 1, date(2026, 4, 20), 300, 0, True),
+        (6, "C", date(2026, 6, 10), 1, date(2026, 5, 5), 200, 36, False),
+        (7, "D", date(2026, 6, 15), 1, date(2026, 5, 15), 100, 31, True),
+        (7, "D", date(2026, 6, 15), 2, date(2026, 6, 15), 100, 0, True),
+        (7, "D", date(2026, 6, 15), 3, date(2026, 7, 15), 100, -30, True),
+        (7, "D", date(2026, 6, 15), 4, date(2026, 8, 15), 100, -61, True),
+        (8, "D", None, 5, date(2026, 9, 15), 50, None, False),
+    ],
+    "exposure_bridge": [
+        ("2026-04", "Retail", 1800.0, 3000.0, 0.0, 0.0, 0.0, 0.0, 4800.0),
+        ("2026-05", "Retail", 4800.0, 0.0, 0.0, 0.0, 0.0, 0.0, 4800.0),
+        ("2026-06", "Retail", 4800.0, 0.0, 1000.0, 0.0, 3000.0, 0.0, 2800.0),
+    ],
     "cure_rates": [
         (EARLY, 1, 1, 0, 0, 100.0, 1.0),
         (LATE, 1, 0, 0, 0, None, None),

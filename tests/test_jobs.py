@@ -47,7 +47,7 @@ def test_written_tables_keep_every_value_and_cleaning_them_changes_nothing(
 ):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     cleaning.clean_portfolio(spark, awkward_book, once)
-    counts = clean.clean_portfolio(RawFiles(spark, once, "csv").read(), twice)
+    counts = clean.clean_portfolio(RawFiles(spark, once, "csv", keep_text=True).read(), twice)
     assert [row[-1] for row in rows_of(counts)] == [0, 0, 0]
     for table in TABLES:
         statement = getattr(cleaning_sql, f"CLEAN_{table.name.upper()}")
