@@ -57,7 +57,7 @@ def defect_drill(book: Book, folder: str, seed: int = SEED) -> DataFrame:
         for counts in concurrently(book.spark, write, TABLES)
         for rule, rows in counts.items()
     )
-    delivered = RawFiles(book.spark, f"{folder}/dirty", "csv").read()
+    delivered = RawFiles(book.spark, f"{folder}/dirty", "csv", keep_text=True).read()
     write_clean_book(AuditedBook(delivered), f"{folder}/clean")
     audit = read_quality_report(book.spark, f"{folder}/clean")
     found = audit.select("rule", F.col("rows_affected").alias("found"))
