@@ -10,6 +10,8 @@ KEY = ["id", "variant"]
 
 NO_ID = -(1 << 63)
 
+MOST_BROADCAST_ROWS = 1 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table `<folder>/<name>.parquet`, with whatever columns it has."""
@@ -43,6 +45,11 @@ def unbounded(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash")
 
 
+def measured(numbers: DataFrame) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast, if its row count allows."""
+    return F.broadcast(numbers) if numbers.count() <= MOST_BROADCAST_ROWS else unbounded(numbers)
+
+
 def summary_by(rows: DataFrame, key: str, *measures: Column) -> DataFrame:
     """Aggregates per `key` that are to be joined back to `rows`, among which a key may be hot.
 

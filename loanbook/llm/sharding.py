@@ -4,15 +4,21 @@ import operator
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.documents import document_key
+from loanbook.llm.documents import KEY, document_key, measured, text_of
 from loanbook.llm.expressions import bind
-from loanbook.operators.ordering import cut_into_blocks, look_back, number_rows
-from loanbook.session import concurrently
+from loanbook.llm.staging import store, workbench
+from loanbook.operators.ordering import cut_into_blocks, look_back
+from loanbook.session import concurrently, partitions_for
 from loanbook.sources.scratch import stash_scope
 
+# What a row weighs in a sort besides its text.
+ROW_BYTES = 64
+# Ties are broken by a hash that a double holds exactly.
+LOT_BITS = 53
+
 
 def assign_shards(
     docs: DataFrame, dimensions: Sequence[Column | str], shards: int, bits: int = 6
@@ -21,26 +27,43 @@ def assign_shards(
 
     Each dimension, of any sortable type, is cut at exact quantiles into up to `2 ** bits` cells.
     Rows are sorted along the curve through these cells, and cut into runs whose lengths differ by
-    at most one. Ties go by id and text, so a cell with most of the rows is split like any other.
+    at most one. Ties go by a hash of id and text. Every task sorts a stretch of the curve with
+    about equal bytes, so a cell with most of the rows, or all long texts, is split like any other.
 
-    A null in a dimension falls in the lowest cell, and a null id sorts first. Texts are only
-    carried, whether null, empty or long. Repeated rows each get a slot of their own. Other columns
-    pass through, unless named like a result, and an empty table stays empty.
+    A null in a dimension falls in the lowest cell, and a null id is an id like any other. Texts are
+    only carried, whether null, empty or long. Repeated rows each get a slot of their own. Other
+    columns pass through, unless named like a result, and an empty table stays empty.
     """
     if shards < 1 or bits < 1 or not 0 < len(dimensions) * bits < 64:
         raise ValueError("need at least one shard, and 1 to 63 bits over all dimensions")
-    values = [F.col(value) if isinstance(value, str) else value for value in dimensions]
-    total = max(docs.count(), 1)
-    with stash_scope(docs.sparkSession):
-        cells = concurrently(docs.sparkSession, partial(_cell, docs, total, 1 << bits), values)
-    key = document_key()
-    placed = docs.select(hilbert_index(cells, bits), *key.values(), F.struct("*"))
-    ranked = number_rows(placed.toDF("curve", *key, "row"), ["curve", *key], "rank")
-    shard = _divide((F.col("rank") - 1) * shards, total)
+    spark, key = docs.sparkSession, document_key().values()
+    axes = [f"axis{number}" for number in range(len(dimensions))]
+    lot = F.shiftrightunsigned(F.xxhash64(*key), 64 - LOT_BITS)
+    weight = F.octet_length(text_of()).cast("long") + ROW_BYTES
+    points = docs.select(*dimensions, *key, lot, weight, F.struct("*"))
+    points = points.toDF(*axes, *KEY, "lot", "weight", "row")
+
+    with workbench(spark) as keep, stash_scope(spark):
+        outline = keep(points.select(*axes, "lot", "weight"))
+        total, size = (n or 1 for n in outline.agg(F.count("*"), F.sum("weight")).first())
+        cells = concurrently(spark, partial(_cell, outline, total, 1 << bits), map(F.col, axes))
+        curve = hilbert_index(cells, bits).alias("curve")
+        outline = keep(outline.select(curve, "lot", "weight"))
+        tasks = partitions_for(size, spark.sparkContext.defaultParallelism)
+        deal = partial(_with_stretch, measured(store(_extents(outline))), size // tasks + 1)
+        # One row for each task, so one task can sum them up and they can be broadcast.
+        earlier = F.sum("count").over(Window.orderBy("stretch")) - F.col("count")
+        starts = store(deal(outline).groupBy("stretch").count().withColumn("earlier", earlier))
+
+    dealt = deal(points.select("*", curve)).repartitionById(tasks, "stretch")
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("curve", "lot", *KEY))
+    ranked = dealt.withColumn("place", place).join(F.broadcast(starts), "stretch")
+    rank = F.col("earlier") + F.col("place") - 1
+    shard = _divide(rank * shards, total)
     results = {
         "curve_index": F.col("curve"),
         "shard": shard.cast("int"),
-        "slot": F.col("rank") - 1 - _divide(shard * total + shards - 1, shards),
+        "slot": rank - _divide(shard * total + shards - 1, shards),
     }
     carried = {name: F.col("row")[name] for name in docs.columns if name.lower() not in results}
     return ranked.select(*(value.alias(name) for name, value in (carried | results).items()))
@@ -100,6 +123,26 @@ def _undo_gray_code(shift: int, code: Column) -> Column:
     return code.bitwiseXOR(F.shiftright(code, shift))
 
 
+def _extents(outline: DataFrame) -> DataFrame:
+    """For each occupied place on the `curve`, the bytes `within` it and `before` it."""
+    sizes = outline.groupBy("curve").agg(F.sum("weight").alias("within"))
+    running = look_back(
+        cut_into_blocks(sizes, ["curve"]), [], ["curve"], sums={"before": F.col("within")}
+    )
+    return running.select("curve", "within", "before")
+
+
+def _with_stretch(extents: DataFrame, stretch_bytes: int, points: DataFrame) -> DataFrame:
+    """Add the `stretch` of each row, which never falls along the order of `curve` and `lot`.
+
+    Lots are uniform, so a row's lot tells what share of its cell's bytes come before it.
+    """
+    offset = F.col("before") + F.floor(F.col("lot") / (1 << LOT_BITS) * F.col("within"))
+    stretch = F.coalesce(_divide(offset, stretch_bytes).cast("int"), F.lit(0))
+    # Every row has its extent, but an inner join would compute the curve twice, to test for null.
+    return points.join(extents, "curve", "left").withColumn("stretch", stretch)
+
+
 def _cell(docs: DataFrame, total: int, cells: int, value: Column) -> Column:
     """The quantile of `value` among `docs`, from 0 to `cells - 1`. Only the cuts are collected."""
     counts = docs.select(value.alias("value")).groupBy("value").count()

@@ -42,3 +42,25 @@ def test_counts_are_level_and_slots_gapless_whatever_the_rows(spark, rows):
     places = [(shard, slot) for shard in range(7) for slot in range(counts[shard])]
     assert [(row["shard"], row["slot"]) for row in found] == places
     assert all(a["curve_index"] <= b["curve_index"] for a, b in pairwise(found))
+
+
+def test_long_texts_in_one_cell_are_sorted_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr("loanbook.llm.sharding.partitions_for", lambda size, cores: 8)
+    text = F.repeat(F.lit("x"), F.when(F.col("id") < 800, 20_000).otherwise(5))
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assigned = assign_shards(docs, [F.length("text")], 3)
+    loads = Counter()
+    for task, length in rows_of(assigned.select(F.spark_partition_id(), F.length("text"))):
+        loads[task] += length
+    assert max(loads.values()) < 1.4 * loads.total() / 8
+
+
+def test_places_depend_on_neither_partitioning_nor_broadcasts(spark, monkeypatch):
+    def places(docs):
+        assigned = assign_shards(docs, [F.col("doc_id") % 5, F.length("text")], 4)
+        return sorted(rows_of(assigned.select("doc_id", "shard", "slot")))
+
+    docs = documents(spark, [(n, "x" * (n % 7)) for n in range(200)])
+    expected = places(docs)
+    monkeypatch.setattr("loanbook.llm.documents.MOST_BROADCAST_ROWS", 0)
+    assert places(docs.repartition(5, "text")) == expected
