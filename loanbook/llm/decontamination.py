@@ -9,12 +9,20 @@ windows that chose it, and these are compared word for word.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.documents import KEY, keyed, text_of, unbounded, with_findings
-from loanbook.llm.expressions import alphanumeric_words, bind, indices, sliding
+from loanbook.llm.documents import KEY, keyed, measured, text_of, unbounded, with_findings
+from loanbook.llm.expressions import (
+    alphanumeric_words,
+    bind,
+    count_alphanumeric_words,
+    indices,
+    rolling,
+    sliding,
+)
 from loanbook.llm.staging import store, workbench
 
-# The same words as `alphanumeric_words` finds, for counting them without lower-casing first.
-WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+MOST_BROADCAST_BYTES = 64 << 20
+# What a window takes in a hash table besides its words and its item's id.
+ROW_BYTES = 64
 
 
 def mark_contamination(
@@ -31,25 +39,29 @@ def mark_contamination(
     count once, and every document row is returned, whatever its id. Other columns pass through,
     unless named like a result. Either table may be empty.
 
-    The benchmark may be of any size: it is stored first, so Spark broadcasts it only if its
-    measured size allows, and otherwise splits the skewed partitions of a shuffled join.
+    The benchmark may be of any size. Its fingerprints and windows are broadcast only if their
+    counted rows and bytes allow; otherwise Spark splits the skewed partitions of a shuffled join.
     """
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be at least one word")
     texts = keyed(docs)
     with workbench(docs.sparkSession) as keep:
-        wanted = keep(_item_windows(benchmark, window, gram))
-        prints = keep(wanted.select("width", "fingerprint").distinct())
-        widths = sorted(prints.agg(F.collect_set("width")).first()[0]) or [window]
+        wanted = keep(_item_windows(benchmark, window))
+        weight = F.octet_length(F.concat_ws(" ", "passage", "item_id")) + ROW_BYTES
+        widths, size = wanted.agg(F.collect_set("width"), F.sum(weight)).first()
+        widths = sorted(widths) or [window]
+        prints = keep(_item_fingerprints(wanted, widths, gram))
+        passages = wanted.select("passage", "item_id")
+        is_small = (size or 0) <= MOST_BROADCAST_BYTES
         leads = keep(
             _fingerprints(texts, widths, gram)
-            .join(prints, ["width", "fingerprint"], "left_semi")
+            .join(measured(prints), ["width", "fingerprint"], "left_semi")
             .groupBy(*KEY)
             .agg(F.collect_set(F.struct("width", "first", "last")).alias("runs"))
         )
         hits = store(
             _extend(texts.join(unbounded(leads), KEY))
-            .join(wanted.select("passage", "item_id"), "passage")
+            .join(F.broadcast(passages) if is_small else unbounded(passages), "passage")
             .select(*KEY, "item_id", F.explode(F.sequence("first", "last")).alias("word"))
             .groupBy(*KEY)
             .agg(
@@ -57,9 +69,8 @@ def mark_contamination(
                 F.sort_array(F.collect_set("item_id")).alias("item_ids"),
             )
         )
-    n_words = F.regexp_count(text_of(), F.lit(WORD_IN_ANY_CASE)).cast("long")
     return with_findings(
-        docs.withColumn("n_words", n_words),
+        docs.withColumn("n_words", count_alphanumeric_words(text_of())),
         hits,
         lambda found: {
             "hit_words": F.coalesce(found.words, F.array()),
@@ -71,8 +82,6 @@ def mark_contamination(
 
 def winnow(words: Column, width: int, gram: int) -> Column:
     """One `(width, fingerprint, first, last)` for each run of windows with the same fingerprint."""
-    gram = min(gram, width)
-    minima = sliding(sliding(words, gram, F.xxhash64), width - gram + 1, F.array_min)
 
     def runs(least: Column) -> Column:
         def describe(firsts: Column) -> Column:
@@ -90,10 +99,17 @@ def winnow(words: Column, width: int, gram: int) -> Column:
         changes = F.filter(windows, lambda at: ~least[at].eqNullSafe(F.get(least, at - 1)))
         return bind(changes, describe)
 
-    return bind(minima, runs)
+    return bind(_minima(words, width, gram), runs)
+
+
+def _minima(words: Column, width: int, gram: int) -> Column:
+    """The fingerprint of every window of `width` words."""
+    gram = min(gram, width)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return rolling(rolling(hashes, gram, F.xxhash64), width - gram + 1, F.least)
 
 
-def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     def windows(words: Column) -> Column:
         width = F.greatest(F.least(F.size(words), F.lit(window)), F.lit(1))
         return sliding(words, width, lambda part: part)
@@ -101,15 +117,17 @@ def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     parts = benchmark.select(
         "item_id", F.explode(bind(alphanumeric_words(text_of()), windows)).alias("words")
     )
-    grams = sliding(F.col("words"), F.least(F.size("words"), F.lit(gram)), F.xxhash64)
     return parts.select(
-        "item_id",
-        F.size("words").alias("width"),
-        F.array_min(grams).alias("fingerprint"),
-        F.array_join("words", " ").alias("passage"),
+        "item_id", F.size("words").alias("width"), F.array_join("words", " ").alias("passage")
     ).distinct()
 
 
+def _item_fingerprints(windows: DataFrame, widths: list[int], gram: int) -> DataFrame:
+    words = F.split("passage", " ")
+    each = (F.when(F.col("width") == width, _minima(words, width, gram)[0]) for width in widths)
+    return windows.select("width", F.coalesce(*each).alias("fingerprint")).distinct()
+
+
 def _fingerprints(texts: DataFrame, widths: list[int], gram: int) -> DataFrame:
     runs = bind(
         alphanumeric_words(F.col("text")),

@@ -2,12 +2,16 @@
 
 import string
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+# Java looks up single characters of a class in a table, but tests ranges one after the other.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+ALPHANUMERIC_WORD = f"[^{SEPARATORS}]+"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -20,6 +24,11 @@ def alphanumeric_words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(text), F.lit(ALPHANUMERIC_WORD), 0)
 
 
+def count_alphanumeric_words(text: Column) -> Column:
+    """How many `alphanumeric_words` a text has."""
+    return F.regexp_count(text, F.lit(ALPHANUMERIC_WORD)).cast("long")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once.
 
@@ -41,3 +50,22 @@ def sliding(values: Column, width: int | Column, summary: Callable[[Column], Col
             indices(F.size(items) - width + 1), lambda at: summary(F.slice(items, at + 1, width))
         ),
     )
+
+
+def rolling(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One value for every run of `width` consecutive elements, which depends on that run alone.
+
+    Each pass applies `combine` to the values of two shorter runs, which may overlap. That takes a
+    logarithmic number of passes, where `sliding` copies every run.
+    """
+
+    def merge(step: int, items: Column) -> Column:
+        count = F.greatest(F.size(items) - step, F.lit(0))
+        left, right = F.slice(items, 1, count), F.slice(items, step + 1, count)
+        return F.zip_with(left, right, lambda a, b: combine(a, b))
+
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values, span = bind(values, partial(merge, step)), span + step
+    return values

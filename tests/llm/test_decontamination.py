@@ -59,12 +59,21 @@ def test_ten_words_contaminate_and_nine_do_not(spark):
 
 
 @pytest.mark.parametrize("gram", [1, 3, 9])
-def test_no_window_is_missed_in_text_full_of_ties(spark, as_if_large, gram):
+def test_no_window_is_missed_in_text_full_of_ties(spark, as_if_large, monkeypatch, gram):
+    monkeypatch.setattr("loanbook.llm.documents.MOST_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("loanbook.llm.decontamination.MOST_BROADCAST_BYTES", 0)
     chance = random.Random(gram)
     texts = [(n, " ".join(chance.choices("aabc", k=chance.randint(4, 40)))) for n in range(70)]
     assert_matches_brute_force(spark, texts[6:], texts[:6], window=7, gram=gram)
 
 
+def test_items_of_every_shorter_length_are_found_whole(spark):
+    items = [(length, prose(length, length)) for length in range(1, 12)]
+    whole = [(length, f"before {text} after") for length, text in items]
+    cut = [(-length, text.rpartition(" ")[0]) for length, text in items[:10]]
+    assert assert_matches_brute_force(spark, whole + cut, items) == set(range(1, 12))
+
+
 def test_winnowing_keeps_about_two_in_seven_grams(spark):
     text = frame(spark, "text string", [(prose(3, 5000),)])
     (kept,) = text.select(F.size(winnow(F.split("text", " "), 10, 5))).first()
