@@ -20,7 +20,15 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from loanbook.llm.arrays import LOW_BYTES, ODD, changes, hash_spans, octets, offsets, ranges
 from loanbook.llm.batches import Texts, text_function
-from loanbook.llm.documents import KEY, keyed, summary_by, text_of, unbounded, with_findings
+from loanbook.llm.documents import (
+    KEY,
+    keyed,
+    measured,
+    summary_by,
+    text_of,
+    unbounded,
+    with_findings,
+)
 from loanbook.llm.expressions import bind
 from loanbook.llm.induced_sorting import UNKNOWN, descending_suffixes
 from loanbook.llm.spill import spill_array, spill_file
@@ -59,7 +67,7 @@ def remove_repeats(
         fragments = keep(_fill(texts, keep(_recurring(outlines))))
         distinct = keep(_earliest(fragments))
         sizes = distinct.groupBy("anchor").count()
-        crowded = keep(sizes.filter(F.col("count") > crowd))
+        crowded = measured(keep(sizes.filter(F.col("count") > crowd)))
         windows = _windows(distinct.join(crowded, "anchor", "left_semi"), length)
         sorted_out = (
             distinct.join(crowded, "anchor", "left_anti")
