@@ -4,11 +4,12 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 
-from loanbook.llm.arrays import changes, covered, offsets
-from loanbook.llm.batches import NOT_SPACE, Texts
+from loanbook.llm.arrays import changes, covered, gram_hashes, offsets
+from loanbook.llm.batches import NOT_SPACE, Texts, Words
 from loanbook.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, Element
 
 # Elements that structure a text, as opposed to those that lay out a page.
@@ -76,6 +77,26 @@ class Page:
         }
         return everything - self.inside(furniture)
 
+    @cached_property
+    def identity(self) -> int:
+        """A 64-bit hash of the content, which copies of the page share."""
+        text = "\n".join(self.blocks[number].text for number in sorted(self.content))
+        return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+@dataclass(frozen=True)
+class Host:
+    """A whole host's number of distinct pages, and on how many the sorted hashes `runs` stand."""
+
+    pages: int
+    runs: np.ndarray
+    counts: np.ndarray
+
+    def support(self, runs: np.ndarray) -> np.ndarray:
+        """The count of each of `runs`; 0 if it is not listed."""
+        at = np.searchsorted(self.runs, runs)
+        return np.where(np.append(self.runs, 0)[at] == runs, np.append(self.counts, 0)[at], 0)
+
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -92,28 +113,37 @@ class Boilerplate:
     template_share: float = 0.5
     min_template_pages: int = 5
 
-    def articles(self, pages: Sequence[Page]) -> list[str]:
-        """The main text of each of a host's pages. Pages with the same content count as one."""
-        seen: dict[tuple, int] = {}
-        contents = (tuple(page.blocks[n].text for n in sorted(page.content)) for page in pages)
-        identities = np.array([seen.setdefault(content, len(seen)) for content in contents])
+    def articles(self, pages: Sequence[Page], host: Host | None = None) -> list[str]:
+        """The main text of each of a host's pages. Pages with the same content count as one.
+
+        If `pages` are only part of a host, `host` counts the runs that they share with the rest.
+        """
+        seen, identities = np.unique([page.identity for page in pages], return_inverse=True)
+        host_pages = host.pages if host else len(seen)
         per_page = np.array([len(page.blocks) for page in pages])
-        streams = [_stream(page, block) for page in pages for block in page.blocks]
-        tokens = Texts(streams).words(NOT_SPACE)
-        page_of = np.repeat(np.arange(len(pages)), per_page)[tokens.owners]
+        tokens, page_of = _tokens(pages)
         support = _pages_sharing(tokens.hashes, page_of, identities, self.run_tokens)
+        if host:
+            firsts, runs = _runs(tokens, page_of, self.run_tokens)
+            support[firsts] = np.maximum(support[firsts], host.support(runs))
 
         def blocks_on(least_pages: float) -> list[set[int]]:
             starts = np.flatnonzero(support >= least_pages)
             inside = covered(starts, starts + self.run_tokens, len(support))
-            share = np.bincount(tokens.owners[inside], minlength=len(streams)) / tokens.counts
+            share = np.bincount(tokens.owners[inside], minlength=per_page.sum()) / tokens.counts
             each = np.split(share >= self.min_cover, offsets(per_page)[1:-1])
             return [set(np.flatnonzero(flags).tolist()) for flags in each]
 
-        template = blocks_on(max(self.min_template_pages, self.template_share * len(seen)))
+        template = blocks_on(max(self.min_template_pages, self.template_share * host_pages))
         kept = map(_article, pages, blocks_on(self.min_pages), template)
         return ["\n\n".join(p.blocks[n].text for n in sorted(own)) for p, own in zip(pages, kept)]
 
+    def runs(self, pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
+        """The page and the hash of every run of `run_tokens`."""
+        tokens, page_of = _tokens(pages)
+        firsts, runs = _runs(tokens, page_of, self.run_tokens)
+        return page_of[firsts], runs
+
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes sorted by their first `depth` symbols, and where in that order these change.
@@ -140,6 +170,20 @@ def _stream(page: Page, block: Block) -> bytes:
     return f"{tags} {block.text} </{own.tag}>".encode()
 
 
+def _tokens(pages: Sequence[Page]) -> tuple[Words, np.ndarray]:
+    """The tokens of all blocks, and the page that each stands on."""
+    streams = [_stream(page, block) for page in pages for block in page.blocks]
+    tokens, per_page = Texts(streams).words(NOT_SPACE), [len(page.blocks) for page in pages]
+    return tokens, np.repeat(np.arange(len(pages)), per_page)[tokens.owners]
+
+
+def _runs(tokens: Words, page_of: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first token and the hash of every `run` tokens on one page."""
+    hashes = gram_hashes(tokens.hashes, run).view(np.int64)
+    firsts = np.flatnonzero(page_of[: len(hashes)] == page_of[run - 1 :])
+    return firsts, hashes[firsts]
+
+
 def _pages_sharing(
     tokens: np.ndarray, page_of: np.ndarray, identities: np.ndarray, run: int
 ) -> np.ndarray:

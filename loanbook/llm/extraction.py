@@ -1,16 +1,14 @@
-"""The main text of web pages, found by comparing each page with others of its host."""
-
-import json
-import zlib
+"""The main text of web pages, found by comparing each page with all others of its host."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.boilerplate import Boilerplate, Page
+from loanbook.llm.boilerplate import Boilerplate
 from loanbook.llm.documents import text_of
-from loanbook.llm.html_blocks import Block, Element, read_blocks
-from loanbook.llm.staging import store, supply_library
+from loanbook.llm.host_counts import host_counts, host_of
+from loanbook.llm.page_groups import GROUP, page_groups, unpack
+from loanbook.llm.staging import supply_library
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)"
 
@@ -25,8 +23,9 @@ def extract_main_text(
 
     Pages are cut into blocks where they are read, and only those are shuffled. The token streams of
     a host's pages then share one suffix array, which shows what they repeat. A host beyond
-    `group_pages` or `group_bytes` is dealt by hash into several groups, each of which sees its
-    template. Character references are decoded, and white space in a block becomes one space.
+    `group_pages` or `group_bytes` is dealt by hash into several groups. Their counts are summed
+    over the host before any block is chosen, so neither size changes the result. Character
+    references are decoded, and white space in a block becomes one space.
 
     Null, empty or textless HTML gives the empty text, and long or broken pages are read whole.
     Pages without a host form a host of their own. Every row is returned, also a repeated one or
@@ -35,31 +34,15 @@ def extract_main_text(
     supply_library(pages.sparkSession)
     host = F.regexp_extract(F.lower(text_of("url")), HOST, 1)
     rows = pages.select("page_id", "url", text_of("html").alias("html"), host.alias("host"))
-    needed = F.greatest(F.count("*") / group_pages, F.sum(F.octet_length("html")) / group_bytes)
-    sizes = rows.groupBy("host").agg(F.ceil(needed).alias("groups"))
-    large = store(sizes.filter(F.col("groups") > 1))
-    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    outline = F.arrow_udf(_outlines, "binary")("html")
+    groups = page_groups(rows, group_pages, group_bytes)
 
-    def extract(table: pa.Table) -> pa.Table:
-        texts = method.articles([_page(packed) for packed in table["outline"].to_pylist()])
-        return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    def extract(group: pa.Table, counts: pa.Table) -> pa.Table:
+        texts = method.articles(unpack(group["outlines"][0]), host_of(counts))
+        names = {name: group[name][0].values for name in ("page_id", "url")}
+        return pa.table(names | {"text": pa.array(texts, pa.string())})
 
     return (
-        rows.join(large, "host", "left")
-        .select("page_id", "url", "host", group.alias("group"), outline.alias("outline"))
-        .groupBy("host", "group")
+        groups.groupBy(*GROUP)
+        .cogroup(host_counts(groups, method).groupBy(*GROUP))
         .applyInArrow(extract, rows.select("page_id", "url").schema.add("text", "string"))
     )
-
-
-def _outlines(pages: pa.Array) -> pa.Array:
-    """Each page's elements and blocks, packed for the shuffle."""
-    sources = (page.as_buffer().to_pybytes().decode(errors="replace") for page in pages)
-    outlines = (json.dumps(read_blocks(source), ensure_ascii=False) for source in sources)
-    return pa.array([zlib.compress(outline.encode(), 1) for outline in outlines], pa.binary())
-
-
-def _page(packed: bytes) -> Page:
-    elements, blocks = json.loads(zlib.decompress(packed))
-    return Page(list(map(Element._make, elements)), list(map(Block._make, blocks)))

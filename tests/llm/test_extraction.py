@@ -108,5 +108,43 @@ def test_a_hosts_repeats_go_even_when_the_host_is_split(spark, as_if_large):
     assert in_any_order(rows_of(found)) == in_any_order(expected)
 
 
+def texts_of_hosts(spark, hosts, **sizes):
+    pages = [(f"https://{host}.example/", page) for host, own in hosts.items() for page in own]
+    rows = [(n, url, page) for n, (url, page) in enumerate(pages)]
+    found = rows_of(extract_main_text(frame(spark, PAGES, rows), **sizes))
+    return [text for _, _, text in sorted(found)]
+
+
+def page_with(number, extra=""):
+    headline, *paragraphs = story(number)
+    return f"<article><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}</p>{extra}</article>"
+
+
+@pytest.mark.parametrize(
+    "sizes", [{}, {"group_pages": 1}, {"group_pages": 7}, {"group_bytes": 2000}], ids=str
+)
+def test_the_size_of_groups_changes_nothing(spark, as_if_large, sizes):
+    line = prose(-5, 15)
+    advert, notice = f"<div><p>{line}</p></div>", f"<p>{line}</p>"
+    copies = [f"<nav>{n}</nav>{page_with(1, advert)}" for n in range(9)]
+    hosts = {
+        "two": [page_with(n, advert * (n < 2)) for n in range(20)],
+        "half": [page_with(n, notice * (n < 10)) for n in [*range(20), *[19] * 9]],
+        "fewer": [page_with(n, notice * (n < 9)) for n in [*range(20), *[1] * 9]],
+        "copies": [*copies, page_with(2)],
+        "copies-and-one": [*copies, page_with(2, advert)],
+        "textless": ["", None, "<p>"] * 3,
+    }
+    expected = [
+        *map(story, range(20)),
+        *map(story, [*range(20), *[19] * 9]),
+        *(story(n) + [line] * (n < 9) for n in [*range(20), *[1] * 9]),
+        *[story(1) + [line]] * 9 + [story(2)],
+        *[story(1)] * 9 + [story(2)],
+        *[[]] * 9,
+    ]
+    assert texts_of_hosts(spark, hosts, **sizes) == list(map("\n\n".join, expected))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(extract_main_text(frame(spark, PAGES, []))) == []
