@@ -104,7 +104,8 @@ class Boilerplate:
 
     It belongs to the *template* if those runs are on `template_share` of the pages too, and on no
     fewer than `min_template_pages`. Template goes everywhere. Other repeated blocks go unless they
-    stand among an article's own, since articles do quote and copy each other.
+    stand among an article's own, since articles do quote and copy each other. On a host too small
+    for a template, what all its pages have goes too, unless they are versions of one article.
     """
 
     run_tokens: int = 8
@@ -135,7 +136,10 @@ class Boilerplate:
             return [set(np.flatnonzero(flags).tolist()) for flags in each]
 
         template = blocks_on(max(self.min_template_pages, self.template_share * host_pages))
-        kept = map(_article, pages, blocks_on(self.min_pages), template)
+        repeated = blocks_on(self.min_pages)
+        kept = map(_article, pages, repeated, template)
+        if self.min_pages <= host_pages < self.min_template_pages:
+            kept = map(_without_common, pages, kept, repeated, blocks_on(host_pages))
         return ["\n\n".join(p.blocks[n].text for n in sorted(own)) for p, own in zip(pages, kept)]
 
     def runs(self, pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
@@ -220,6 +224,12 @@ def _article(page: Page, repeated: set[int], template: set[int]) -> set[int]:
     return own & inside | among | set(outside)
 
 
+def _without_common(page: Page, kept: set[int], repeated: set[int], common: set[int]) -> set[int]:
+    """`kept` less the `common` blocks, unless those hold its headline or outweigh its own text."""
+    own, shared = page.weights(kept - repeated)[0], page.weights(kept & common)[0]
+    return kept if shared >= own or kept & common & page.headlines else kept - common
+
+
 def _declared_scope(page: Page, own: set[int]) -> int:
     """The article element with a headline or most of the `own` text; 0 if there is none."""
     text, titled = page.weights(own), page.weights(own & page.headlines)

@@ -146,5 +146,18 @@ def test_the_size_of_groups_changes_nothing(spark, as_if_large, sizes):
     assert texts_of_hosts(spark, hosts, **sizes) == list(map("\n\n".join, expected))
 
 
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_a_notice_on_every_page_of_a_small_host_goes(size):
+    pages = [page_with(n, f"<p>{prose(-5, 15)}</p>") for n in range(size)]
+    assert articles(*pages) == ["\n\n".join(story(n)) for n in range(size)]
+
+
+@pytest.mark.parametrize(("headline", "added_words"), [("h1", 200), ("p", 20)])
+def test_versions_of_one_article_keep_what_they_share(headline, added_words):
+    versions = [[prose(1, 9), prose(2, 60), prose(3 + n, added_words)] for n in range(2)]
+    pages = [f"<article><{headline}>{a}</{headline}><p>{b}<p>{c}</article>" for a, b, c in versions]
+    assert articles(*pages) == list(map("\n\n".join, versions))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(extract_main_text(frame(spark, PAGES, []))) == []
