@@ -1,7 +1,9 @@
 """What the classifiers share: feature preparation that is saved with the model, and scoring."""
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
@@ -22,6 +24,9 @@ from loanbook.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
+VALUES_PER_TASK = 1 << 24
+"""How many feature values, rows times slots, a task holds while a model is fitted."""
+
 
 def bounded(sql: str, low: float, high: float) -> str:
     """SQL that clips an expression, so that one wild value cannot tilt a fit. Null stays null."""
@@ -41,19 +46,29 @@ class Features:
     labels: dict[str, int]
 
     def fit(
-        self, examples: DataFrame, outcome: Column, learn: Callable[[DataFrame], Model]
+        self,
+        examples: DataFrame,
+        outcome: Column,
+        learn: Callable[[DataFrame], Model],
+        spread_by: Sequence[str] = (),
     ) -> PipelineModel:
         """A model that scores any row, whatever is missing in it.
 
         `learn` gets the examples with a `features` vector and the `outcome` as their `label`.
         Without any example nothing is learnt: the result gives even odds and is not `is_trained`.
+
+        A learner caches its partitions and reads each whole in every step, so many examples are
+        dealt to more tasks. `spread_by` names columns that tell them apart, by default all.
         """
         training = examples.withColumn("label", outcome.cast("double"))
         averages = (f"avg({sql})" for sql in self.numbers.values())
         count, *means = training.selectExpr("count(*)", *averages).first()
         preparation = self._preparation(means)
         if count:
-            return PipelineModel([*preparation.stages, learn(preparation.transform(training))])
+            width = len(self.numbers) + sum(self.labels.values())
+            tasks = math.ceil(count * width / VALUES_PER_TASK)
+            with _dealt(training, tasks, spread_by or examples.columns) as dealt:
+                return PipelineModel([*preparation.stages, learn(preparation.transform(dealt))])
         log.warning("no known outcome to learn from; every score will be 0.5")
         even_odds = [
             SQLTransformer(statement="SELECT *, 0.5D AS odds_against, 0.5D AS odds FROM __THIS__"),
@@ -92,6 +107,20 @@ class Features:
         )
 
 
+@contextmanager
+def _dealt(rows: DataFrame, tasks: int, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """`rows` in at least so many `tasks`, cached so that a learner's passes share one shuffle."""
+    if tasks == 1:
+        yield rows
+        return
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.repartition(max(tasks, cores), *keys).persist()
+    try:
+        yield dealt
+    finally:
+        dealt.unpersist()
+
+
 def _level(name: str) -> str:
     return f"concat_ws('=', '{name}', lower(trim({name})))"
 

@@ -65,7 +65,7 @@ def loan_examples(book: Book) -> DataFrame:
 
 
 def _fit(examples: DataFrame, learn: Callable[[DataFrame], Model]) -> PipelineModel:
-    return FEATURES.fit(examples.filter(~F.col("holdout")), F.col("defaulted"), learn)
+    return FEATURES.fit(examples.filter(~F.col("holdout")), F.col("defaulted"), learn, [SEQ])
 
 
 def fit_logistic(examples: DataFrame) -> PipelineModel:
