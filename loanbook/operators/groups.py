@@ -26,23 +26,26 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_per_group(rows, keys, order, 1).drop("position")
 
 
-def with_group_values(rows: DataFrame, hot: HotKeys, values: dict[str, Column]) -> DataFrame:
+def with_group_values(
+    rows: DataFrame, hot: HotKeys, values: dict[str, Column], tasks: int | None = None
+) -> DataFrame:
     """Add aggregates of each row's group, the groups being those of `hot.columns`.
 
     Ordinary groups go through a window. The few hot ones are aggregated in two phases and the
     results, one row for each, are broadcast to their rows, which are not shuffled at all.
+    The window runs in so many `tasks`, by default as many as Spark chooses.
     """
     group = Window.partitionBy(*hot.columns)
     windowed = {name: value.over(group) for name, value in values.items()}
+    ordinary = rows.filter(~hot.matches()) if hot else rows
+    if tasks:
+        ordinary = ordinary.repartition(tasks, *hot.columns)
+    ordinary = ordinary.withColumns(windowed)
     if not hot:
-        return rows.withColumns(windowed)
+        return ordinary
     large = rows.filter(hot.matches()).withColumn("_group", F.struct(*hot.columns))
     results = large.groupBy("_group").agg(*(value.alias(name) for name, value in values.items()))
-    return (
-        rows.filter(~hot.matches())
-        .withColumns(windowed)
-        .unionByName(large.join(F.broadcast(results), "_group").drop("_group"))
-    )
+    return ordinary.unionByName(large.join(F.broadcast(results), "_group").drop("_group"))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 Both only steer how work is spread. A wrong guess costs time and never changes a result.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MIN_PARTITIONS = 100
 
+LARGE_BYTES = 8 << 20
+ROWS_PER_TASK = 1 << 19
+
 BYTES_PER_UNIT = {unit: 1024**power for power, unit in enumerate(["", *"kmgtp"])}
 
 
@@ -40,6 +44,20 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether `rows` are so many that it pays to run further jobs to shuffle or sort fewer."""
+    return estimated_bytes(rows) > LARGE_BYTES
+
+
+def tasks_for(*sources: DataFrame) -> int:
+    """How many tasks can sort the rows of `sources`, which should be plain scans, in memory.
+
+    Spark itself goes by compressed bytes, and never makes more tasks than the session allows.
+    """
+    rows = sum(source.count() for source in sources)
+    return max(math.ceil(rows / ROWS_PER_TASK), shuffle_partitions(sources[0].sparkSession))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions a shuffle is cut before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

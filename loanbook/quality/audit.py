@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanbook.functions.numbers import total
-from loanbook.operators.groups import stack, with_group_values
+from loanbook.operators.groups import stack
 from loanbook.operators.reshape import as_rows, record
-from loanbook.operators.skew import find_hot_keys
 from loanbook.quality.cleaning import REMOVALS, REPORTED_RULES, CleanedBook, raw_value, repaired
 from loanbook.quality.rules import REMOVED, apply_rules
 from loanbook.schemas import LOANS, REPAYMENTS, SEQ, TABLES, Table
@@ -46,13 +45,11 @@ class AuditedBook(CleanedBook):
 
     def verdicts(self, table: Table) -> DataFrame:
         """Every raw row, unchanged, with `removed_by`: the first rule that removes it, or null."""
-        raw, names = self.source[table], REMOVALS[table]
-        rows = with_group_values(raw, find_hot_keys(raw, table.key), {"first_seq": F.min(SEQ)})
-        verdict = F.when(F.col(SEQ) != F.col("first_seq"), names.duplicate)
+        rows, names = self.mark_copies(table, "is_copy"), REMOVALS[table]
+        verdict = F.when(F.col("is_copy"), names.duplicate)
         if table.parent:
-            parents = self.select(table.parent, table.parent.key).withColumn("found", F.lit(True))
-            rows = self.source.link(table).join(rows, parents, "left")
-            verdict = verdict.when(F.col("found").isNull(), names.orphan)
+            rows = self.mark_orphans(table, rows, "is_orphan")
+            verdict = verdict.when(F.col("is_orphan"), names.orphan)
             verdict = verdict.when(F.col(table.money).isNull(), names.null_money)
         return rows.select(*table.columns, verdict.alias(REMOVED_BY))
 

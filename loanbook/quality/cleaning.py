@@ -3,9 +3,13 @@
 Each table is screened and then repaired, parents before children, so removals cascade. Screening
 keeps the first row of each id, then drops orphans, then rows without money. Repairs see only the
 rows that screening kept. Ids and labels are compared exactly.
+
+Of a large table only ids and positions are shuffled, to find its duplicates and its orphans. These
+are found once per book, and the whole rows are then screened where they are read.
 """
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -17,9 +21,10 @@ from loanbook.book import Book, Extracts
 from loanbook.functions.dates import month_of
 from loanbook.functions.numbers import known
 from loanbook.functions.risk import STATUSES
-from loanbook.operators.groups import keep_first
+from loanbook.operators.groups import keep_first, with_group_values
 from loanbook.operators.median import approximate_median, exact_median
-from loanbook.operators.skew import is_small
+from loanbook.operators.positions import Positions
+from loanbook.operators.skew import find_hot_keys, is_large, is_small, tasks_for
 from loanbook.quality import rules
 from loanbook.quality.rules import Rule
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
@@ -108,6 +113,17 @@ def month_ends(snapshots: DataFrame) -> DataFrame:
     return keep_first(dated, ["loan_id", "month"], [SEQ])
 
 
+def _once(find: Callable[[], Positions]) -> Callable[[], Positions]:
+    """Like `cache`, but a thread waits for the answer that another is already working on."""
+    find, finding = cache(find), threading.Lock()
+
+    def found() -> Positions:
+        with finding:
+            return find()
+
+    return found
+
+
 class CleanedBook(Book):
     """The clean view of raw extracts, computed when it is read.
 
@@ -120,6 +136,8 @@ class CleanedBook(Book):
         self.approximate = approximate
         self.median_score = cache(partial(self._median, CUSTOMERS, "credit_score"))
         self.median_tenor = cache(partial(self._median, LOANS, "tenor_months"))
+        self._copies = {table: _once(partial(self._find_copies, table)) for table in TABLES}
+        self._orphans = {table: _once(partial(self._find_orphans, table)) for table in TABLES}
         self.repairs = {
             CUSTOMERS: customer_rules(self.median_score),
             LOANS: loan_rules(self.median_tenor),
@@ -146,8 +164,24 @@ class CleanedBook(Book):
 
     def first_rows(self, table: Table) -> DataFrame:
         """The earliest raw row of each id, even if a later one is better. Null is one id."""
+        if is_large(self.source[table]):
+            return self._copies[table]().remove_from(self.source[table])
         return keep_first(self.source[table], [table.key], [SEQ])
 
+    def mark_copies(self, table: Table, name: str) -> DataFrame:
+        """Every raw row with the boolean `name`: whether an earlier row has its id."""
+        raw = self.source[table]
+        if is_large(raw):
+            return self._copies[table]().mark(raw, name)
+        return self._with_is_copy(table, raw, name)
+
+    def mark_orphans(self, table: Table, rows: DataFrame, name: str) -> DataFrame:
+        """Add the boolean `name` to some of the raw rows: whether they lack a clean parent."""
+        if is_large(self.source[table]):
+            return self._orphans[table]().mark(rows, name)
+        parents = self.select(table.parent, table.parent.key).withColumn(name, F.lit(False))
+        return self.source.link(table).join(rows, parents, "left").fillna({name: True})
+
     def screened(self, table: Table, columns: Sequence[str] = ()) -> DataFrame:
         """The rows that stay, with their raw values and any of the parents' clean `columns`."""
         # Every customer id keeps a row, so where only the ids matter no row has to be chosen.
@@ -156,10 +190,29 @@ class CleanedBook(Book):
         if table is CUSTOMERS:
             return self.first_rows(table)
         funded = self.first_rows(table).filter(F.col(table.money).isNotNull())
+        if is_large(self.source[table]) and not table.inherited(columns):
+            return self._orphans[table]().remove_from(funded)
         if table is LOANS and not table.inherited(columns):
             return self.source.link(table).keep_known(funded)
         return self._join_parent(table, funded, columns)
 
+    def _with_is_copy(
+        self, table: Table, rows: DataFrame, name: str, tasks: int | None = None
+    ) -> DataFrame:
+        hot = find_hot_keys(self.source[table], table.key)
+        with_first = with_group_values(rows, hot, {name: F.min(SEQ)}, tasks)
+        return with_first.withColumn(name, F.col(SEQ) != F.col(name))
+
+    def _find_copies(self, table: Table) -> Positions:
+        raw = self.source[table]
+        ids = self._with_is_copy(table, raw.select(SEQ, table.key), "is_copy", tasks_for(raw))
+        return Positions(ids.filter("is_copy"))
+
+    def _find_orphans(self, table: Table) -> Positions:
+        key = table.parent.key
+        children, parents = self.source[table].select(SEQ, key), self.select(table.parent, key)
+        return Positions(self.source.link(table).join(children, parents, "left_anti"))
+
     def _median(self, table: Table, column: str) -> float | None:
         median = approximate_median if self.approximate else exact_median
         return median(self.screened(table), raw_value(table, column))
