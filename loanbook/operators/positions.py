@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.operators.ordering import cut_into_blocks, look_back
 from loanbook.schemas import SEQ
 from loanbook.sources.scratch import stash
 
@@ -32,8 +33,8 @@ class Positions:
     def __init__(self, rows: DataFrame, column: str = SEQ):
         self._page = F.shiftright(column, PAGE_BITS)
         self._word = F.pmod(F.shiftright(column, WORD_BITS), F.lit(WORDS_PER_PAGE)).cast("int")
-        place = F.pmod(column, F.lit(1 << WORD_BITS)).cast("int")
-        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        self._place = F.pmod(column, F.lit(1 << WORD_BITS)).cast("int")
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), self._place)
         words = (
             F.bit_or(F.when(self._word == at, self._bit).otherwise(0))
             for at in range(WORDS_PER_PAGE)
@@ -50,6 +51,23 @@ class Positions:
         """Those of `rows` that are not in the set."""
         return self.mark(rows, "_member").filter(~F.col("_member")).drop("_member")
 
+    def number(self, members: DataFrame, name: str) -> DataFrame:
+        """Add the bigint `name` to rows of the set: their rank in it by position, from 1."""
+        words = F.col(WORDS)
+        in_earlier_words = sum(
+            F.when(self._word > at, F.bit_count(words[at])).otherwise(0)
+            for at in range(WORDS_PER_PAGE - 1)
+        )
+        up_to_own = F.call_function("shiftleft", words[self._word], 63 - self._place)
+        rank = F.col("_before") + in_earlier_words + F.bit_count(up_to_own)
+        return self._look_up(members, self._counted_pages, rank.alias(name))
+
+    @cached_property
+    def _counted_pages(self) -> DataFrame:
+        size = sum(F.bit_count(F.col(WORDS)[at]) for at in range(WORDS_PER_PAGE))
+        counted = look_back(cut_into_blocks(self._pages, [PAGE]), [], [PAGE], {"_before": size})
+        return stash(counted.select(PAGE, WORDS, "_before"), scoped=False)
+
     @cached_property
     def _few_pages(self) -> bool:
         return self._pages.count() <= MOST_BROADCAST_PAGES

@@ -1,36 +1,52 @@
 """A copy of a book under fresh, consecutive ids, with every link kept."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.book import Book, StoredBook
 from loanbook.functions.text import format_id
 from loanbook.operators.ordering import number_rows
+from loanbook.operators.positions import Positions
+from loanbook.operators.skew import is_large
 from loanbook.schemas import CUSTOMERS, LOANS, REPAYMENTS, SEQ, TABLES, Table
-from loanbook.session import concurrently
 
 # The prefix of each table's ids, and their least number of digits.
 ID_FORMATS = {CUSTOMERS: ("CUST", 5), LOANS: ("LN", 6), REPAYMENTS: ("TXN", 7)}
 
 
-def with_new_id(rows: DataFrame, table: Table) -> DataFrame:
-    """Add `new_id`, numbering the rows from 1 in the order of the extract."""
+def with_new_id(
+    rows: DataFrame, table: Table, reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Add `new_id`, numbering the rows from 1 in the order of the extract.
+
+    `reshape` may change their business columns. A large table is not sorted but looks its numbers
+    up, and only after `reshape`, so that they add nothing to what that shuffles.
+    """
     prefix, width = ID_FORMATS[table]
-    numbered = number_rows(rows, [SEQ], "new_id")
+    if is_large(rows):
+        numbered = Positions(rows).number(reshape(rows), "new_id")
+    else:
+        numbered = reshape(number_rows(rows, [SEQ], "new_id"))
     return numbered.withColumn("new_id", format_id(prefix, F.col("new_id"), width))
 
 
 def renumbered(book: Book) -> StoredBook:
     """The book under new ids. It lies in working space, so store it with `write_book`."""
-    tables = concurrently(book.spark, lambda table: with_new_id(book.select(table), table), TABLES)
-    numbered = dict(zip(TABLES, tables))
+    numbered: dict[Table, DataFrame] = {}
 
-    def rekeyed(table: Table) -> DataFrame:
-        rows = numbered[table].drop(table.key).withColumnRenamed("new_id", table.key)
+    def relinked(table: Table, rows: DataFrame) -> DataFrame:
         if parent := table.parent:
-            new_ids = numbered[parent].select(parent.key, "new_id")
+            new_ids = numbered[parent].select(parent.key, F.col("new_id").alias("new_parent"))
             rows = book.source.link(table).join(rows, new_ids)
-            rows = rows.withColumn(parent.key, F.col("new_id"))
-        return rows.select(table.columns)
+            rows = rows.drop(parent.key).withColumnRenamed("new_parent", parent.key)
+        return rows
+
+    def rekeyed(table: Table) -> DataFrame:
+        return numbered[table].withColumn(table.key, F.col("new_id")).select(table.columns)
 
+    for table in TABLES:
+        numbered[table] = with_new_id(book.select(table), table, partial(relinked, table))
     return StoredBook(*map(rekeyed, TABLES))

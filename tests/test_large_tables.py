@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.operators import positions, skew
-from loanbook.plans import cleaning_sql
+from loanbook.plans import cleaning_sql, seeding_sql
 from loanbook.plans.catalog import PLANS
 from loanbook.sources.tables import INPUTS
 from tests.compare import assert_matches_sql, frame, recorded_stages, rows_of
@@ -76,3 +76,15 @@ def test_cleaning_shuffles_no_whole_payments(spark, wide_book):
 
 def test_awkward_rows_get_the_same_verdicts(spark, awkward_book):
     checked_stages(spark, awkward_book, "quality_report", cleaning_sql.QUALITY_REPORT)
+
+
+def test_positions_are_numbered_across_words_pages_and_gaps(spark):
+    members = [-(2**63), *range(-1100, 1100), *range(2000, 90_000, 63), 2**63 - 1]
+    rows = frame(spark, "ingest_seq long", [(n,) for n in members])
+    numbered = positions.Positions(rows).number(rows, "rank")
+    assert sorted(rows_of(numbered)) == [(n, rank) for rank, n in enumerate(members, 1)]
+
+
+def test_renumbering_shuffles_whole_payments_once(spark, wide_book):
+    stages = checked_stages(spark, wide_book, "renumber_keys", seeding_sql.RENUMBER_KEYS)
+    assert times_shuffled(stages) < 1.5
