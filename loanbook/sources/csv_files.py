@@ -12,6 +12,8 @@ from loanbook.book import Book, StoredBook
 from loanbook.errors import UnclosedQuote
 from loanbook.functions.dates import parse_day
 from loanbook.operators.ordering import BLOCK, number_in_place, number_rows
+from loanbook.operators.positions import Positions
+from loanbook.operators.skew import is_large
 from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.session import concurrently
 from loanbook.sources.files import exists, replaceable
@@ -138,6 +140,9 @@ def read_raw_csv(
         rows = read_csv(spark, path, as_text, multiline=False)
     if SEQ in header:
         return stash(rows.select(F.col(SEQ).cast("bigint"), *typed))
+    if spans_lines and is_large(lines):
+        numbered = Positions(rows, LINE).number(rows.select(LINE, *typed), SEQ)
+        return stash(numbered.select(table.columns))
     if spans_lines:
         return number_rows(rows.select(LINE, *typed), [LINE], SEQ).select(table.columns)
     return _number_as_read(rows.select(typed), SEQ).select(table.columns)
@@ -158,7 +163,7 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     Spark's own reader would give each such file to one task. But the lines that open and close a
     field take turns, so numbering just these tells which lines belong together.
     """
-    lines = _number_as_read(lines, LINE)
+    many, lines = is_large(lines), _number_as_read(lines, LINE)
     turns = number_rows(lines.filter(_opens_or_closes()).select(LINE), [LINE], "turn")
     if turns.count() % 2:
         raise UnclosedQuote("a quote is not closed; if no field spans lines, use --one-line-rows")
@@ -167,8 +172,13 @@ def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     spanned = stash(spans.select("first", F.explode(F.sequence("first", "last")).alias(LINE)))
     text = F.array_join(F.sort_array(F.collect_list(F.struct(LINE, "value"))).value, "\n")
-    joined = lines.join(spanned, LINE).groupBy("first").agg(text).toDF(LINE, "value")
-    records = lines.join(spanned, LINE, "left_anti").unionByName(joined)
+    if many:
+        marked = Positions(spanned, LINE).mark(lines, "is_piece")
+        pieces, whole = marked.filter("is_piece"), marked.filter("NOT is_piece").drop("is_piece")
+    else:
+        pieces, whole = lines, lines.join(spanned, LINE, "left_anti")
+    joined = pieces.join(spanned, LINE).groupBy("first").agg(text).toDF(LINE, "value")
+    records = whole.unionByName(joined)
     record = F.regexp_replace("value", r"\r\z", "")
     is_header = F.replace(record, F.lit('"')) == ",".join(schema.names)
     fields = F.from_csv(record, schema.toDDL(), PARSING).alias("fields")

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 SETTING = "spark.checkpoint.dir"
 
+CODEC = "zstd"
+
 _scope: ContextVar[str | None] = ContextVar("stash_scope", default=None)
 
 
@@ -49,7 +51,7 @@ def stash(rows: DataFrame, spark: SparkSession | None = None, *, scoped: bool =
     scope = _scope.get() if scoped else None
     folder = scope or new_folder(spark, shared_folder(spark), "stash", temporary=True)
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

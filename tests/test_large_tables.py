@@ -1,11 +1,14 @@
 """The plans for large tables give the same rows, with few shuffles and in small tasks."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loanbook.operators import positions, skew
 from loanbook.plans import cleaning_sql, seeding_sql
 from loanbook.plans.catalog import PLANS
+from loanbook.schemas import REPAYMENTS
+from loanbook.sources.csv_files import read_raw_csv
 from loanbook.sources.tables import INPUTS
 from tests.compare import assert_matches_sql, frame, recorded_stages, rows_of
 
@@ -88,3 +91,14 @@ def test_positions_are_numbered_across_words_pages_and_gaps(spark):
 def test_renumbering_shuffles_whole_payments_once(spark, wide_book):
     stages = checked_stages(spark, wide_book, "renumber_keys", seeding_sql.RENUMBER_KEYS)
     assert times_shuffled(stages) < 1.5
+
+
+def test_one_quoted_line_break_does_not_shuffle_the_file(spark, wide_book, tmp_path):
+    methods = pq.read_table(f"{wide_book}/repayments_raw.parquet")["payment_method"].to_pylist()
+    methods[7] = "on\nthree\nlines"
+    lines = [",".join(REPAYMENTS.fields), *(f'T,L,,1,"{method}"' for method in methods)]
+    (tmp_path / "one.csv").write_text("\n".join(lines))
+    with recorded_stages(spark) as stages:
+        rows = read_raw_csv(spark, str(tmp_path), REPAYMENTS).select("ingest_seq", "payment_method")
+        assert sorted(rows_of(rows)) == list(enumerate(methods, 1))
+    assert times_shuffled(stages) < 0.5
