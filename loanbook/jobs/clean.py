@@ -40,12 +40,13 @@ def read_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_clean_book(
-    book: AuditedBook, folder: str, parquet_folder: str | None = None
+    book: AuditedBook, folder: str, parquet_folder: str | None = None, **csv_options: str
 ) -> dict[Table, dict[str, int]]:
     """Write the three clean tables and the quality report as CSV. Returns each rule's hits.
 
     The hits are counted while a table is written, so the report costs no pass of its own.
-    With `parquet_folder` the tables are stored there first, for `read_book`.
+    With `parquet_folder` the tables are stored there first, for `read_book`. `csv_options`, such as
+    `compression`, go to `write_csv` for the tables.
     """
 
     def write_table(table: Table) -> dict[str, int]:
@@ -53,7 +54,7 @@ def write_clean_book(
         rows = book.observed(table, counts)
         if parquet_folder:
             rows = write_parquet(rows, f"{parquet_folder}/{table.name}")
-        write_csv(rows, f"{folder}/{table.name}")
+        write_csv(rows, f"{folder}/{table.name}", **csv_options)
         log.info("wrote clean %s: %s", table.name, counts.get)
         return counts.get
 

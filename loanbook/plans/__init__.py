@@ -33,7 +33,7 @@ def clean_book(spark: SparkSession, folder: str) -> Book:
     if not matches_any(spark, f"{loans}_raw.*"):
         if matches_any(spark, f"{loans}/*.parquet"):
             return read_book(spark, folder)
-        if matches_any(spark, f"{loans}{{/*.csv,_clean.csv}}"):
+        if matches_any(spark, f"{loans}{{/*.csv,/*.csv.gz,_clean.csv}}"):
             return read_csv_book(spark, folder)
     return open_book(spark, folder)
 

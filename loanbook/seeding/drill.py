@@ -25,6 +25,8 @@ from loanbook.sources.scratch import stash
 DUPLICATES = {CUSTOMERS: 15, LOANS: 8, REPAYMENTS: 20}
 ORPHAN_LOANS = 3
 
+MOST_BROADCAST_IDS = 1 << 20
+
 # Which values are spoiled, how and at what rate, under the rule that should find them.
 SPOILED = {
     CUSTOMERS: {
@@ -43,7 +45,10 @@ SPOILED = {
 
 
 def defect_drill(book: Book, folder: str, seed: int = SEED) -> DataFrame:
-    """Write a dirty copy of `book` as CSV, clean that, and return `(rule, injected, found)`."""
+    """Write a dirty copy of `book` as CSV, clean that, and return `(rule, injected, found)`.
+
+    The tables cleaned again are a third copy of the book, so their CSV files are gzipped.
+    """
 
     def write(table: Table) -> dict[str, int]:
         dirty, counts = dirty_table(book, table, seed), Observation()
@@ -58,7 +63,7 @@ def defect_drill(book: Book, folder: str, seed: int = SEED) -> DataFrame:
         for rule, rows in counts.items()
     )
     delivered = RawFiles(book.spark, f"{folder}/dirty", "csv", keep_text=True).read()
-    write_clean_book(AuditedBook(delivered), f"{folder}/clean")
+    write_clean_book(AuditedBook(delivered), f"{folder}/clean", compression="gzip")
     audit = read_quality_report(book.spark, f"{folder}/clean")
     found = audit.select("rule", F.col("rows_affected").alias("found"))
     return one_row(book.spark, injected).join(found, "rule")
@@ -83,10 +88,19 @@ def _spoiled(book: Book, table: Table, seed: int) -> DataFrame:
     """The table with its spoiled values, and `stays`: whether cleaning will keep the row."""
     rows = book.select(table).withColumn("stays", F.lit(True))
     if table is REPAYMENTS:
-        loans = _spoiled(book, LOANS, seed).select(LOANS.key, "stays")
-        rows = book.source.link(table).join(rows.drop("stays"), loans)
+        rows = _with_loan_stays(book, rows.drop("stays"), seed)
     stays = F.col("stays") & F.col(table.money).isNotNull() if table.money else F.col("stays")
     for rule, (inject, column, rate) in SPOILED[table].items():
         shows = F.col(column) > 0 if inject is inject_negatives else F.col(column).isNotNull()
         rows = inject(rows, column, rate, seed, where=stays & shows, mark=rule)
     return rows.withColumn("stays", stays)
+
+
+def _with_loan_stays(book: Book, payments: DataFrame, seed: int) -> DataFrame:
+    """Add the loan's `stays`. Every clean payment has a loan, so only those that go are joined."""
+    going = stash(_spoiled(book, LOANS, seed).filter(~F.col("stays")).select(LOANS.key, "stays"))
+    if going.count() <= MOST_BROADCAST_IDS:
+        matched = payments.join(F.broadcast(going), LOANS.key, "left")
+    else:
+        matched = book.source.link(REPAYMENTS).join(payments, going, "left")
+    return matched.fillna({"stays": True})

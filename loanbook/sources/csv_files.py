@@ -42,12 +42,14 @@ QUOTED_TEXT = '(?:[^"]++|"")*+'
 OPENS_OR_CLOSES = rf'(?:^|,)"{QUOTED_TEXT}\z|^{QUOTED_TEXT}"(?:,|\r?\z)'
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None
+) -> None:
     """Replace the folder at `path` with one CSV file per task."""
     writer = rows.write.mode("overwrite").options(**DIALECT, partitionOverwriteMode="static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.csv(replaceable(rows.sparkSession, path))
+    writer.csv(replaceable(rows.sparkSession, path), compression=compression)
 
 
 def write_report(lines: DataFrame, path: str, numbered_by: str | None = None) -> None:

@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook.book import StoredBook
 from loanbook.operators import positions, skew
 from loanbook.plans import cleaning_sql, seeding_sql
 from loanbook.plans.catalog import PLANS
-from loanbook.schemas import REPAYMENTS
+from loanbook.schemas import REPAYMENTS, TABLES
+from loanbook.seeding.drill import dirty_table
 from loanbook.sources.csv_files import read_raw_csv
-from loanbook.sources.tables import INPUTS
+from loanbook.sources.tables import INPUTS, read_input
 from tests.compare import assert_matches_sql, frame, recorded_stages, rows_of
 
 PAYMENTS = 4000
@@ -102,3 +104,10 @@ def test_one_quoted_line_break_does_not_shuffle_the_file(spark, wide_book, tmp_p
         rows = read_raw_csv(spark, str(tmp_path), REPAYMENTS).select("ingest_seq", "payment_method")
         assert sorted(rows_of(rows)) == list(enumerate(methods, 1))
     assert times_shuffled(stages) < 0.5
+
+
+def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
+    book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
+    with recorded_stages(spark) as stages:
+        dirty_table(book, REPAYMENTS).write.format("noop").mode("overwrite").save()
+    assert times_shuffled(stages) < 0.5
