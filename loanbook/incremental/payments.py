@@ -104,10 +104,8 @@ class Ledger(FeedPayments):
 
     def start(self) -> None:
         super().start()
-        loans = self.store.read("loans").withColumn("has_loan", F.lit(True))
-        matched = self.book.source.link(REPAYMENTS).join(
-            self.book.first_rows(REPAYMENTS), loans, "left"
-        )
+        first = self.book.mark_orphans(REPAYMENTS, self.book.first_rows(REPAYMENTS), "is_orphan")
+        matched = first.withColumn("has_loan", ~F.col("is_orphan"))
         columns = repaired(REPAYMENTS, PAYMENT_RULES, REPAYMENTS.fields)
         no_message = F.lit(None).cast("bigint").alias("message_id")
         self.store.replace("extract", matched.select(*columns, no_message, _verdict()))

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.book import StoredBook
+from loanbook.incremental.payments import Ledger
 from loanbook.operators import positions, skew
-from loanbook.plans import cleaning_sql, seeding_sql
+from loanbook.plans import cleaning_sql, open_book, seeding_sql
 from loanbook.plans.catalog import PLANS
 from loanbook.schemas import REPAYMENTS, TABLES
 from loanbook.seeding.drill import dirty_table
@@ -106,6 +107,14 @@ def test_one_quoted_line_break_does_not_shuffle_the_file(spark, wide_book, tmp_p
     assert times_shuffled(stages) < 0.5
 
 
+def test_a_ledger_starts_with_one_shuffle_of_whole_payments(spark, wide_book, tmp_path):
+    with recorded_stages(spark) as stages:
+        ledger = Ledger(open_book(spark, wide_book), str(tmp_path))
+    assert times_shuffled(stages) < 1.5
+    expected = f"SELECT {', '.join(REPAYMENTS.fields)} FROM ({cleaning_sql.CLEAN_REPAYMENTS})"
+    assert_matches_sql(ledger.result().drop("message_id"), wide_book, expected)
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
