@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanbook.sources.files import full_path
+from loanbook.sources.scratch import CODEC
 
 
 def write_buckets(rows: DataFrame, path: str, column: str, buckets: int, sort_by: str) -> None:
@@ -19,7 +20,7 @@ def write_buckets(rows: DataFrame, path: str, column: str, buckets: int, sort_by
     spark = rows.sparkSession
     writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(sort_by)
     with _passing_name(spark) as name:
-        writer.saveAsTable(name, format="parquet", path=full_path(spark, path))
+        writer.saveAsTable(name, format="parquet", path=full_path(spark, path), compression=CODEC)
 
 
 def read_buckets(

@@ -22,7 +22,7 @@ from loanbook.operators.joins import Link, filter_by_keys
 from loanbook.operators.skew import find_hot_keys, shuffle_partitions
 from loanbook.sources.buckets import read_buckets, write_buckets
 from loanbook.sources.files import Journal, list_names, total_bytes
-from loanbook.sources.scratch import stash_scope
+from loanbook.sources.scratch import CODEC, stash_scope
 
 MOST_PARTS = 16
 """When a table has more parts than this, they are folded together."""
@@ -185,7 +185,7 @@ class Store:
             buckets = self._buckets[part] = shuffle_partitions(self.spark)
             write_buckets(rows, f"{self.folder}/{part}", self.lookups[name], buckets, bucket_order)
         else:
-            rows.write.parquet(f"{self.folder}/{part}")
+            rows.write.parquet(f"{self.folder}/{part}", compression=CODEC)
         return part
 
     def _schema(self, name: str) -> StructType:

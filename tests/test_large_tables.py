@@ -1,10 +1,13 @@
 """The plans for large tables give the same rows, with few shuffles and in small tasks."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loanbook.book import StoredBook
+from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.payments import Ledger
 from loanbook.operators import positions, skew
 from loanbook.plans import cleaning_sql, open_book, seeding_sql
@@ -115,6 +118,18 @@ def test_a_ledger_starts_with_one_shuffle_of_whole_payments(spark, wide_book, tm
     assert_matches_sql(ledger.result().drop("message_id"), wide_book, expected)
 
 
+def codecs(folder: Path) -> set[str]:
+    files = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
+
+
+def test_monthly_collections_start_with_one_shuffle_and_small_files(spark, wide_book, tmp_path):
+    with recorded_stages(spark) as stages:
+        MonthlyCollections(open_book(spark, wide_book), str(tmp_path))
+    assert times_shuffled(stages) < 1.5
+    assert codecs(tmp_path) == {"ZSTD"}
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
