@@ -17,6 +17,7 @@ from loanbook.operators.skew import shuffle_partitions
 from loanbook.schemas import SEQ, TABLES, Table
 from loanbook.session import concurrently
 from loanbook.sources.files import full_path, replaceable
+from loanbook.sources.scratch import CODEC
 
 
 def join_key(table: Table) -> str:
@@ -43,7 +44,7 @@ def publish_tables(
         order = join_key(table), SEQ
         path = replaceable(book.spark, _location(book.spark, location, table))
         rows = book.select(table).repartitionByRange(files, *order).sortWithinPartitions(*order)
-        rows.write.saveAsTable(table.name, format="parquet", mode="overwrite", path=path)
+        rows.write.saveAsTable(table.name, "parquet", "overwrite", path=path, compression=CODEC)
 
     concurrently(book.spark, publish, tables)
 

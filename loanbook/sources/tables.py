@@ -14,6 +14,7 @@ from loanbook.errors import MissingColumns
 from loanbook.schemas import TABLES, Table
 from loanbook.session import concurrently
 from loanbook.sources.files import is_folder, replaceable, total_bytes
+from loanbook.sources.scratch import CODEC
 
 INPUTS: dict[str, StructType] = {
     **{f"{table.name}_raw": table.raw_schema for table in TABLES},
@@ -68,7 +69,7 @@ def read_book(spark: SparkSession, folder: str) -> StoredBook:
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder at `path` with `rows`, and return them as they were stored."""
     spark = rows.sparkSession
-    rows.write.parquet(replaceable(spark, path), mode="overwrite")
+    rows.write.parquet(replaceable(spark, path), mode="overwrite", compression=CODEC)
     return spark.read.schema(rows.schema).parquet(path)
 
 

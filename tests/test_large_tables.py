@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from loanbook.book import StoredBook
 from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.payments import Ledger
+from loanbook.jobs import publish
 from loanbook.operators import positions, skew
 from loanbook.plans import cleaning_sql, open_book, seeding_sql
 from loanbook.plans.catalog import PLANS
 from loanbook.schemas import REPAYMENTS, TABLES
 from loanbook.seeding.drill import dirty_table
 from loanbook.sources.csv_files import read_raw_csv
-from loanbook.sources.tables import INPUTS, read_input
+from loanbook.sources.tables import INPUTS, read_input, write_book
 from tests.compare import assert_matches_sql, frame, recorded_stages, rows_of
 
 PAYMENTS = 4000
@@ -130,6 +131,15 @@ def test_monthly_collections_start_with_one_shuffle_and_small_files(spark, wide_
     assert codecs(tmp_path) == {"ZSTD"}
 
 
+def test_storing_and_publishing_shuffle_whole_payments_once(spark, wide_book, tmp_path):
+    with recorded_stages(spark) as stages:
+        book = write_book(open_book(spark, wide_book), f"{tmp_path}/book")
+        publish.publish_tables(book, f"{tmp_path}/tables", tables=[REPAYMENTS])
+    spark.sql("DROP TABLE repayments")
+    assert times_shuffled(stages) < 1.5
+    assert codecs(tmp_path) == {"ZSTD"}
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
