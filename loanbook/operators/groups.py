@@ -1,12 +1,12 @@
 """Per-group work that never sends a large group to one task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.operators.skew import HotKeys
+from loanbook.operators.skew import HotKeys, find_hot_keys, is_large, tasks_for
 
 
 def top_per_group(
@@ -48,6 +48,21 @@ def with_group_values(
     return ordinary.unionByName(large.join(F.broadcast(results), "_group").drop("_group"))
 
 
+def reduce_within(
+    rows: DataFrame, source: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`shrink(rows)`, where that works within each `key` and may be applied to its own result.
+
+    Spark would first apply it to each whole file split, however many rows that holds. So the rows
+    of a large `source` are dealt by `key` to tasks of bounded size. Only hot keys shrink before.
+    """
+    if not is_large(source):
+        return shrink(rows)
+    if hot := find_hot_keys(source, key):
+        rows = stack([rows.filter(~hot.matches()), shrink(rows.filter(hot.matches()))])
+    return shrink(rows.repartition(tasks_for(source), key))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. Columns come in the order first seen and are null where absent."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

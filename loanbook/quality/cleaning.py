@@ -21,7 +21,7 @@ from loanbook.book import Book, Extracts
 from loanbook.functions.dates import month_of
 from loanbook.functions.numbers import known
 from loanbook.functions.risk import STATUSES
-from loanbook.operators.groups import keep_first, with_group_values
+from loanbook.operators.groups import keep_first, reduce_within, with_group_values
 from loanbook.operators.median import approximate_median, exact_median
 from loanbook.operators.positions import Positions
 from loanbook.operators.skew import find_hot_keys, is_large, is_small, tasks_for
@@ -110,7 +110,8 @@ def month_ends(snapshots: DataFrame) -> DataFrame:
     dated = snapshots.filter(F.col("loan_id").isNotNull()).withColumns(
         {"month": month_of("snapshot_date"), "days_past_due": DPD_FLOOR.fix(F.col("days_past_due"))}
     )
-    return keep_first(dated, ["loan_id", "month"], [SEQ])
+    first_of_month = partial(keep_first, keys=["loan_id", "month"], order=[SEQ])
+    return reduce_within(dated, snapshots, "loan_id", first_of_month)
 
 
 def _once(find: Callable[[], Positions]) -> Callable[[], Positions]:

@@ -11,7 +11,7 @@ from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.payments import Ledger
 from loanbook.jobs import publish
 from loanbook.operators import positions, skew
-from loanbook.plans import cleaning_sql, open_book, seeding_sql
+from loanbook.plans import analysis_sql, cleaning_sql, open_book, seeding_sql
 from loanbook.plans.catalog import PLANS
 from loanbook.schemas import REPAYMENTS, TABLES
 from loanbook.seeding.drill import dirty_table
@@ -140,6 +140,15 @@ def test_storing_and_publishing_shuffle_whole_payments_once(spark, wide_book, tm
     assert codecs(tmp_path) == {"ZSTD"}
 
 
+def most_rows_per_task(stages) -> float:
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
+def test_vintage_curves_sort_a_bounded_number_of_rows_per_task(spark, wide_book):
+    stages = checked_stages(spark, wide_book, "vintage_curves", analysis_sql.VINTAGE_CURVES)
+    assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
