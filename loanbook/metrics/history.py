@@ -18,11 +18,12 @@ from loanbook.functions.risk import (
     is_active,
     is_overdue,
 )
-from loanbook.operators.groups import stack
+from loanbook.operators.groups import reduce_within, stack
 from loanbook.operators.ordering import look_back
 from loanbook.operators.reshape import as_rows
+from loanbook.operators.skew import is_large, tasks_for
 from loanbook.quality.cleaning import month_ends
-from loanbook.schemas import LOANS
+from loanbook.schemas import LOANS, REPAYMENTS
 
 
 def _months_away(value: Column, months: int, within: str = "loan_id") -> Column:
@@ -202,26 +203,44 @@ def cure_rates(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def paid_per(book: Book, name: str, period: Column) -> DataFrame:
+    """The `payments` and their `amount` per loan and `period`, for a caller that joins loans."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(measure).alias(measure) for measure in ("payments", "amount"))
+        return rows.groupBy("loan_id", name).agg(*sums)
+
+    single = book.payments_to_match("loan_id", "payment_date", "amount_paid").withColumns(
+        {name: period, "payments": F.lit(1), "amount": F.col("amount_paid")}
+    )
+    single = single.select("loan_id", name, "payments", "amount")
+    return reduce_within(single, book.source[REPAYMENTS], "loan_id", summed)
+
+
+def loan_events(book: Book, snapshots: DataFrame, paid: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows derived from payments and from snapshots in one table, ready for windows by loan."""
+    events, sources = stack([paid, seen]), (book.source[REPAYMENTS], snapshots)
+    if any(map(is_large, sources)):
+        return events.repartition(tasks_for(*sources), "loan_id")
+    return events
+
+
 def collections_by_prior_standing(book: Book, snapshots: DataFrame) -> DataFrame:
     """Monthly collections by where the loan stood at its last snapshot before the payment.
 
     This is an as-of join done as one sorted pass over both tables. Payments are summed per day
     first, so even a pooled loan has one row per day.
     """
-    paid = (
-        book.payments_to_match("loan_id", "payment_date", "amount_paid")
-        .groupBy("loan_id", F.col("payment_date").alias("day"))
-        .agg(F.count("*").alias("payments"), F.sum("amount_paid").alias("amount"))
-    )
+    paid = paid_per(book, "day", F.col("payment_date"))
     seen = month_ends(snapshots).select(
         "loan_id",
         F.col("snapshot_date").alias("day"),
         F.coalesce(risk.standing(), F.lit("Other")).alias("standing"),
     )
+    events = loan_events(book, snapshots, paid, seen)
     # Payments have no standing, so they sort before a snapshot of the same day.
-    timeline = look_back(
-        stack([paid, seen]), ["loan_id"], ["day", "standing"], lasts={"prior": F.col("standing")}
-    )
+    order = ["day", "standing"]
+    timeline = look_back(events, ["loan_id"], order, lasts={"prior": F.col("standing")})
     return (
         timeline.filter(F.col("payments").isNotNull() & F.col("day").isNotNull())
         .groupBy("loan_id", month_of("day").alias("month"), "prior")

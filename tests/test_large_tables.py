@@ -149,6 +149,12 @@ def test_vintage_curves_sort_a_bounded_number_of_rows_per_task(spark, wide_book)
     assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
 
 
+def test_payments_meet_their_snapshots_in_tasks_of_bounded_size(spark, wide_book):
+    statement = analysis_sql.COLLECTIONS_BY_PRIOR_BUCKET
+    stages = checked_stages(spark, wide_book, "collections_by_prior_bucket", statement)
+    assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
