@@ -17,9 +17,9 @@ from loanbook.book import Book
 from loanbook.functions.dates import month_number, month_of
 from loanbook.functions.numbers import or_zero
 from loanbook.functions.risk import SEVERE_DPD, dpd_bucket, has_defaulted, is_active
+from loanbook.metrics.history import loan_events, paid_per
 from loanbook.models import classifier
 from loanbook.models.classifier import Features, bounded, probability
-from loanbook.operators.groups import stack
 from loanbook.quality.cleaning import month_ends
 from loanbook.schemas import LOANS
 from loanbook.sources.scratch import stash
@@ -55,10 +55,8 @@ def conduct_examples(book: Book, snapshots: DataFrame) -> DataFrame:
 
     dpd = F.col("days_past_due")
     seen = month_ends(snapshots).select("loan_id", "month", "days_past_due", "loan_status")
-    paid = (
-        book.payments_to_match("loan_id", "payment_date", "amount_paid")
-        .groupBy("loan_id", month_of("payment_date").alias("month"))
-        .agg(F.sum("amount_paid").cast("double").alias("paid"))
+    paid = paid_per(book, "month", month_of("payment_date")).select(
+        "loan_id", "month", F.col("amount").cast("double").alias("paid")
     )
     conduct = {
         "previous_dpd": F.max(dpd).over(months(-1, -1)),
@@ -70,7 +68,7 @@ def conduct_examples(book: Book, snapshots: DataFrame) -> DataFrame:
         "bucket": dpd_bucket(),
     }
     return (
-        stack([seen, paid])
+        loan_events(book, snapshots, paid, seen)
         .withColumns(conduct)
         .filter(is_active() & (dpd <= SEVERE_DPD))
         .join(book.select(LOANS, "loan_id", "segment", "credit_score", *TERMS), "loan_id")
@@ -88,7 +86,8 @@ def early_warning_scores(
     past = examples.filter(month < now).withColumn("months_watched", watched)
     regression = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
     known_bad = (F.col("bad_month") <= now).eqNullSafe(True)
-    model = FEATURES.fit(past, known_bad, partial(classifier.fit_regression, regression))
+    learn = partial(classifier.fit_regression, regression)
+    model = FEATURES.fit(past, known_bad, learn, spread_by=["loan_id", "month"])
     classifier.save(model, book.spark, folder)
     current = examples.filter(month == now).withColumn("months_watched", F.lit(HORIZON))
     went_bad = F.col("bad_month").isNotNull().alias("went_bad")

@@ -10,6 +10,7 @@ from loanbook.book import StoredBook
 from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.payments import Ledger
 from loanbook.jobs import publish
+from loanbook.models.early_warning import conduct_examples
 from loanbook.operators import positions, skew
 from loanbook.plans import analysis_sql, cleaning_sql, open_book, seeding_sql
 from loanbook.plans.catalog import PLANS
@@ -155,6 +156,18 @@ def test_payments_meet_their_snapshots_in_tasks_of_bounded_size(spark, wide_book
     assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
 
 
+def test_conduct_is_the_same_when_gathered_in_tasks_of_bounded_size(spark, wide_book, monkeypatch):
+    def examples() -> list[tuple]:
+        snapshots = read_input(spark, wide_book, "loan_snapshots")
+        return sorted(rows_of(conduct_examples(open_book(spark, wide_book), snapshots)))
+
+    with recorded_stages(spark) as stages:
+        found = examples()
+    assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
+    monkeypatch.setattr(skew, "LARGE_BYTES", 1 << 40)
+    assert found == examples()
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
