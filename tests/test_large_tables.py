@@ -12,7 +12,7 @@ from loanbook.incremental.payments import Ledger
 from loanbook.jobs import publish
 from loanbook.models.early_warning import conduct_examples
 from loanbook.operators import positions, skew
-from loanbook.plans import analysis_sql, cleaning_sql, open_book, seeding_sql
+from loanbook.plans import analysis_sql, cleaning_sql, open_book, reporting_sql, seeding_sql
 from loanbook.plans.catalog import PLANS
 from loanbook.schemas import REPAYMENTS, TABLES
 from loanbook.seeding.drill import dirty_table
@@ -168,6 +168,12 @@ def test_conduct_is_the_same_when_gathered_in_tasks_of_bounded_size(spark, wide_
     assert found == examples()
 
 
+def test_the_export_shuffles_whole_payments_only_by_month(spark, wide_book):
+    statement = reporting_sql.EXPORT_REPAYMENTS_BY_MONTH
+    stages = checked_stages(spark, wide_book, "export_repayments_by_month", statement)
+    assert times_shuffled(stages) < 1.5
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
