@@ -6,7 +6,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.operators.skew import HotKeys, find_hot_keys, is_small, shuffle_partitions
+from loanbook.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    is_large,
+    is_small,
+    shuffle_partitions,
+    tasks_for,
+)
 
 SALT = "_salt"
 SLICES_PER_PARTITION = 8
@@ -34,6 +41,11 @@ class Link:
     def parents_are_small(self) -> bool:
         return is_small(self.parents)
 
+    @cached_property
+    def tasks(self) -> int | None:
+        """In how many tasks a large child table is joined. Other joins are left to Spark."""
+        return tasks_for(self.children) if is_large(self.children) else None
+
     def join(
         self, rows: DataFrame, parents: DataFrame, how: str = "inner", *, widened: bool = False
     ) -> DataFrame:
@@ -49,17 +61,21 @@ class Link:
         if self.parents_are_small and not widened:
             return rows.join(F.broadcast(parents), self.key, how)
         if not self.hot_keys:
-            return rows.join(parents, self.key, how)
+            return rows.join(self._dealt(parents, self.key), self.key, how)
         slices = self._slices(shuffle_partitions(rows.sparkSession))
         salted = rows.withColumn(SALT, F.pmod(F.hash(*self.spread_by), slices))
         copies = parents.withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return salted.join(copies, [self.key, SALT], how).drop(SALT)
+        return salted.join(self._dealt(copies, self.key, SALT), [self.key, SALT], how).drop(SALT)
 
     def keep_known(self, rows: DataFrame) -> DataFrame:
         """The child `rows` whose key occurs in the parent table as stored, however often."""
         keys = self.parents.select(self.key)
         return self.join(rows, keys if self.parents_are_small else keys.distinct(), "left_semi")
 
+    def _dealt(self, parents: DataFrame, *keys: str) -> DataFrame:
+        """`parents` in `tasks` partitions, to which Spark then deals the children too."""
+        return parents.repartition(self.tasks, *keys) if self.tasks else parents
+
     def _slices(self, partitions: int) -> Column:
         """How many slices a row's key is cut into: in proportion to its share, or one."""
         hot = self.hot_keys

@@ -168,6 +168,14 @@ def test_conduct_is_the_same_when_gathered_in_tasks_of_bounded_size(spark, wide_
     assert found == examples()
 
 
+def test_payments_join_their_loans_in_tasks_of_bounded_size(spark, wide_book):
+    expected = f"SELECT ingest_seq, 'Retail' AS segment FROM ({cleaning_sql.CLEAN_REPAYMENTS})"
+    with recorded_stages(spark) as stages:
+        payments = open_book(spark, wide_book).select(REPAYMENTS, "ingest_seq", "segment")
+        assert_matches_sql(payments, wide_book, expected)
+    assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
 def test_the_export_shuffles_whole_payments_only_by_month(spark, wide_book):
     statement = reporting_sql.EXPORT_REPAYMENTS_BY_MONTH
     stages = checked_stages(spark, wide_book, "export_repayments_by_month", statement)
