@@ -36,7 +36,7 @@ def orphan_keys(book: CleanedBook) -> DataFrame:
 
 def _missing_parents(book: CleanedBook, table: Table) -> DataFrame:
     key, found = table.parent.key, F.lit(True)
-    clean_ids = book.select(table.parent, key).withColumn("clean", found)
+    clean_ids = book.select(table.parent, key)
     raw_ids = book.source[table.parent].select(key, found.alias("extracted")).distinct()
     folded = fold_ascii(F.col(key))
     similar_ids = clean_ids.select(folded.alias("folded"), found.alias("similar")).distinct()
@@ -47,12 +47,10 @@ def _missing_parents(book: CleanedBook, table: Table) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        book.first_rows(table)
+        book.mark_orphans(table, book.first_rows(table), "is_orphan")
+        .filter("is_orphan")
         .groupBy(key)
         .agg(F.count("*").alias("orphan_rows"), total(table.money).alias("amount"))
-        # Spark may move an anti join below the aggregate, where a pooled loan would skew it.
-        .join(clean_ids, key, "left")
-        .filter(F.col("clean").isNull())
         .join(raw_ids, key, "left")
         .withColumn("folded", folded)
         .join(similar_ids, "folded", "left")

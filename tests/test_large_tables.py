@@ -176,6 +176,11 @@ def test_payments_join_their_loans_in_tasks_of_bounded_size(spark, wide_book):
     assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
 
 
+def test_orphans_are_found_in_tasks_of_bounded_size(spark, wide_book):
+    stages = checked_stages(spark, wide_book, "orphan_keys", cleaning_sql.ORPHAN_KEYS)
+    assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
 def test_the_export_shuffles_whole_payments_only_by_month(spark, wide_book):
     statement = reporting_sql.EXPORT_REPAYMENTS_BY_MONTH
     stages = checked_stages(spark, wide_book, "export_repayments_by_month", statement)
