@@ -1,9 +1,11 @@
 """On how many distinct pages of a whole host each run of tokens stands, however it is grouped.
 
-Every group reports the hashes of all its runs, also those that it has only once. The reports are
-summed in buckets of hashes, and a group hears back about the runs that other pages have too.
+Every group first reports a short prefix of the hash of each of its runs, which shows that no other
+group has most of them. Of the rest it reports the whole hashes. The reports are summed in buckets
+of hashes, and a group hears back about the runs that other pages have too.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -20,8 +22,15 @@ from loanbook.llm.documents import MOST_BROADCAST_ROWS, summary_by, unbounded
 from loanbook.llm.page_groups import GROUP, unpack
 from loanbook.llm.staging import Store, store, workbench
 
-PASSES = 3
-"""The hashes are larger than the pages, so only a share of them is on disk at a time."""
+MOST_PASSES = 3
+"""Where the hashes are larger than the pages, only a share of them is on disk at a time."""
+
+HASH_BYTES = 8
+
+PREFIX_BITS = 23
+"""A prefix has so many bits more than the number of its host's groups. Fewer only cost space."""
+
+MOST_BROADCAST_BYTES = 16 << 20
 
 GROUPS_PER_BUCKET = 8
 
@@ -30,6 +39,9 @@ TALLY = {"group": pa.int64(), "runs": LONGS, "counts": LONGS}
 REPORT = pa.schema({"host": pa.string(), "bucket": pa.int64(), **TALLY})
 PACKED = pa.schema([*list(REPORT)[:3], ("tally", pa.binary())])
 ANSWER = pa.schema({"host": pa.string(), **TALLY})
+SHARED = pa.schema(
+    {"host": pa.string(), "group": pa.int64(), "prefixes": pa.int32(), "tally": pa.binary()}
+)
 COPY = pa.schema({"host": pa.string(), "buckets": pa.int64(), "copy": pa.int64(), "runs": LONGS})
 
 Batches = Iterator[pa.RecordBatch]
@@ -43,10 +55,13 @@ def host_counts(groups: DataFrame, method: Boilerplate) -> DataFrame:
     sizes = summary_by(contents, "host", F.count_distinct("identity").alias("pages"))
     parts = [split.select(*GROUP).join(unbounded(sizes), "host")]
     with workbench(groups.sparkSession) as keep:
+        shared, passes = _shared(split, method, keep)
         split = split.join(_copied(contents, keep), GROUP, "left")
-        copies = keep(_copy_counts(split.filter(F.col("copied").isNotNull()), method))
-        for turn in range(PASSES):
-            reports = split.mapInArrow(partial(_reports, method, turn), from_arrow_schema(PACKED))
+        copies = keep(_copy_counts(split.filter(F.col("copied").isNotNull()), method, passes))
+        split = split.join(shared, GROUP)
+        for turn in range(passes):
+            report = partial(_reports, method, turn, passes)
+            reports = split.mapInArrow(report, from_arrow_schema(PACKED))
             due = copies.filter(F.col("turn") == turn).sortWithinPartitions("host", "bucket", "run")
             reports = reports.union(due.mapInArrow(_copy_reports, from_arrow_schema(PACKED)))
             buckets = reports.groupBy("host", "bucket")
@@ -63,6 +78,44 @@ def host_of(rows: pa.Table) -> Host | None:
     return Host(pc.max(rows["pages"]).as_py(), runs[order], counts[order])
 
 
+def _shared(groups: DataFrame, method: Boilerplate, keep: Store) -> tuple[DataFrame, int]:
+    """Per group, the prefixes `shared` with another, and how many passes their hashes need."""
+    reports = groups.mapInArrow(partial(_prefix_reports, method), from_arrow_schema(PACKED))
+    buckets = reports.groupBy("host", "bucket")
+    shared = keep(buckets.applyInArrow(_shared_prefixes, from_arrow_schema(SHARED)))
+    prefixes, size = shared.agg(F.sum("prefixes"), F.sum(F.octet_length("tally"))).first()
+    (page_bytes,) = groups.agg(F.sum(F.octet_length("outlines"))).first()
+    passes = min(math.ceil(prefixes * HASH_BYTES / page_bytes), MOST_PASSES) if prefixes else 1
+    lists = shared.groupBy(*GROUP).agg(F.collect_list("tally").alias("shared"))
+    return F.broadcast(lists) if (size or 0) <= MOST_BROADCAST_BYTES else unbounded(lists), passes
+
+
+def _prefix_bits(row: dict) -> int:
+    return PREFIX_BITS + row["groups"].as_py().bit_length()
+
+
+def _prefixes(row: dict, runs: np.ndarray) -> np.ndarray:
+    return (runs.view(np.uint64) >> (64 - _prefix_bits(row))).view(np.int64)
+
+
+def _prefix_reports(method: Boilerplate, batches: Batches) -> Batches:
+    """Each group's distinct prefixes. A bucket is a range of them, which keeps their gaps short."""
+    for row in _rows(batches):
+        _, runs = method.runs(unpack(row["outlines"]))
+        prefixes = np.sort(_prefixes(row, runs))
+        prefixes = prefixes[changes(prefixes)]
+        buckets = prefixes // math.ceil((1 << _prefix_bits(row)) / row["buckets"].as_py())
+        yield _packed(row, buckets, prefixes, np.ones_like(prefixes))
+
+
+def _shared_prefixes(reports: pa.Table) -> pa.Table:
+    """For each group, those of its prefixes that another group reported too."""
+    answers = _answers(reports)
+    columns = {name: answers[name] for name in GROUP}
+    columns["prefixes"] = pc.list_value_length(answers["runs"])
+    return pa.table(columns | {"tally": _tallies(answers["runs"], answers["counts"])}, SHARED)
+
+
 def _copied(contents: DataFrame, keep: Store) -> DataFrame:
     """Per group, the identities that are `copied` in another group, where they must not add up."""
     contents = contents.withColumn("content", F.xxhash64("host", "identity"))
@@ -72,12 +125,12 @@ def _copied(contents: DataFrame, keep: Store) -> DataFrame:
     return F.broadcast(lists) if copied.count() <= MOST_BROADCAST_ROWS else unbounded(lists)
 
 
-def _copy_counts(groups: DataFrame, method: Boilerplate) -> DataFrame:
+def _copy_counts(groups: DataFrame, method: Boilerplate, passes: int) -> DataFrame:
     """Per run, a `count` in which each content that several groups have counts once."""
     copies = groups.mapInArrow(partial(_copy_runs, method), from_arrow_schema(COPY))
     visits = copies.select("host", "buckets", "copy", F.explode("runs").alias("run")).distinct()
     counts = visits.groupBy("host", "buckets", "run").count()
-    turn = F.pmod(F.shiftright("run", 32), F.lit(PASSES)).alias("turn")
+    turn = F.pmod(F.shiftright("run", 32), F.lit(passes)).alias("turn")
     return counts.select("host", F.pmod("run", "buckets").alias("bucket"), turn, "run", "count")
 
 
@@ -99,18 +152,24 @@ def _copy_runs(method: Boilerplate, batches: Batches) -> Batches:
         yield _listed(COPY, row, "copy", copies[once], runs=runs[once])
 
 
-def _reports(method: Boilerplate, turn: int, batches: Batches) -> Batches:
-    """The runs of one pass, each with the number of its pages that only this group has."""
+def _reports(method: Boilerplate, turn: int, passes: int, batches: Batches) -> Batches:
+    """The shared runs of one pass, each with the number of its pages that only this group has."""
     for row, identities, copied in _groups(batches):
         page_of, runs = method.runs(unpack(row["outlines"]))
-        due = np.flatnonzero((runs >> 32) % PASSES == turn)
+        shared = np.concatenate([_tally(packed)[0] for packed in row["shared"].values])
+        is_shared = np.isin(_prefixes(row, runs), shared)
+        due = np.flatnonzero(is_shared & ((runs >> 32) % passes == turn))
         due = due[_distinct(runs[due], identities[page_of[due]])]
         heads = np.flatnonzero(changes(runs[due]))
         runs, counts = runs[due[heads]], np.add.reduceat(~copied[page_of[due]], heads, dtype=int)
-        buckets = runs % row["buckets"].as_py()
-        report = _listed(REPORT, row, "bucket", buckets, runs=runs, counts=counts)
-        tallies = _tallies(report["runs"], report["counts"])
-        yield report.drop_columns(["runs", "counts"]).append_column("tally", tallies)
+        yield _packed(row, runs % row["buckets"].as_py(), runs, counts)
+
+
+def _packed(row: dict, buckets: np.ndarray, runs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """A group's report to each of its buckets."""
+    report = _listed(REPORT, row, "bucket", buckets, runs=runs, counts=counts)
+    tallies = _tallies(report["runs"], report["counts"])
+    return report.drop_columns(["runs", "counts"]).append_column("tally", tallies)
 
 
 def _tallies(runs: pa.Array, counts: pa.Array) -> pa.Array:
@@ -142,14 +201,17 @@ def _answers(reports: pa.Table) -> pa.Table:
     return pa.table(_listed(ANSWER, row, "group", groups[news], runs=runs[news], counts=sums[news]))
 
 
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        yield from (dict(zip(batch.schema.names, values)) for values in zip(*batch.columns))
+
+
 def _groups(batches: Batches) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
     """Each group's row, its pages' identities, and which of those another group has too."""
-    for batch in batches:
-        for values in zip(*batch.columns):
-            row = dict(zip(batch.schema.names, values))
-            identities = row["identity"].values.to_numpy()
-            copied = np.array(row["copied"].as_py() or [], np.int64)
-            yield row, identities, np.isin(identities, copied)
+    for row in _rows(batches):
+        identities = row["identity"].values.to_numpy()
+        copied = np.array(row["copied"].as_py() or [], np.int64)
+        yield row, identities, np.isin(identities, copied)
 
 
 def _distinct(runs: np.ndarray, identities: np.ndarray) -> np.ndarray:

@@ -7,8 +7,11 @@ from numpy import array
 
 from loanbook.llm.boilerplate import Boilerplate, Page, suffix_array
 from loanbook.llm.extraction import extract_main_text
+from loanbook.llm.host_counts import host_counts
 from loanbook.llm.html_blocks import read_blocks
-from tests.compare import frame, rows_of
+from loanbook.llm.page_groups import page_groups
+from loanbook.llm.staging import supply_library
+from tests.compare import frame, recorded_stages, rows_of
 from tests.llm.corpus import in_any_order, prose
 
 PAGES = "page_id long, url string, html string, text string, host string"
@@ -161,3 +164,15 @@ def test_versions_of_one_article_keep_what_they_share(headline, added_words):
 
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(extract_main_text(frame(spark, PAGES, []))) == []
+
+
+def test_runs_that_no_other_group_has_are_not_shuffled_as_whole_hashes(spark):
+    pages, words = 40, 2000
+    texts = (" ".join(f"w{n}x{at}" for at in range(words)) for n in range(pages))
+    rows = [(n, "", f"<p>{text}</p>", "one") for n, text in enumerate(texts)]
+    supply_library(spark)
+    table = frame(spark, "page_id long, url string, html string, host string", rows)
+    groups = page_groups(table, group_pages=10, group_bytes=1 << 20)
+    with recorded_stages(spark) as stages:
+        host_counts(groups, Boilerplate())
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 3 * pages * words
