@@ -32,11 +32,12 @@ from loanbook.llm.documents import (
 from loanbook.llm.expressions import bind
 from loanbook.llm.induced_sorting import UNKNOWN, descending_suffixes
 from loanbook.llm.spill import spill_array, spill_file
-from loanbook.llm.staging import store, workbench
+from loanbook.llm.staging import Store, store, workbench
 
 PLACE = [*KEY, "start"]
 SPAN = {"start": pa.int32(), "end": pa.int32()}
 FRAGMENT = pa.struct({"anchor": pa.int64(), **SPAN, "periodic": pa.bool_()})
+PARTS = pa.struct({"parts": pa.list_(FRAGMENT)})
 EXCISION = pa.struct({"spans": pa.list_(pa.struct(SPAN)), "rest": pa.binary()})
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,7 +53,8 @@ def remove_repeats(
     cut can fall inside a character, which is why bytes are returned.
 
     A sort holds `block` suffixes in memory and the rest on disk. An anchor with more than `crowd`
-    different fragments is a hot key and is split by whole windows. Neither changes the result.
+    different fragments is a hot key. These are cut again by far longer anchors, and only what
+    crowds even those is split by whole windows. Neither number changes the result.
 
     A null text is empty, and long texts are treated whole. A null id comes first, and texts that
     share an id go by their hash. Repeated rows are one document and get the same result. Other
@@ -61,21 +63,20 @@ def remove_repeats(
     if not 0 < length < UNKNOWN:
         raise ValueError(f"length must be from 1 to {UNKNOWN - 1} bytes")
     spark, texts = docs.sparkSession, keyed(docs)
-    cut = text_function(spark, partial(_cut, length), pa.struct({"parts": pa.list_(FRAGMENT)}))
+    cut = text_function(spark, partial(_cut, length, max(length // 3, 1)), PARTS)
     with workbench(spark) as keep:
         outlines = keep(texts.select(*KEY, F.inline(cut("text").parts)))
         fragments = keep(_fill(texts, keep(_recurring(outlines))))
-        distinct = keep(_earliest(fragments))
-        sizes = distinct.groupBy("anchor").count()
-        crowded = measured(keep(sizes.filter(F.col("count") > crowd)))
-        windows = _windows(distinct.join(crowded, "anchor", "left_semi"), length)
+        copies, ordinary, hot = _triage(fragments, crowd, keep)
+        short_copies, short, hot = _triage(keep(_cut_again(hot, length)), crowd, keep)
+        windows = _windows(hot, length)
         sorted_out = (
-            distinct.join(crowded, "anchor", "left_anti")
+            ordinary.unionByName(short)
             .repartition(F.xxhash64("anchor"))
             .sortWithinPartitions("anchor", *PLACE)
             .mapInArrow(partial(_sort_shards, length, block), outlines.select(*PLACE, "end").schema)
         )
-        spans = sorted_out.union(_copies(fragments, distinct))
+        spans = sorted_out.union(copies).union(short_copies)
         spans = spans.union(_copies(windows, _earliest(windows)))
         found = store(spans.groupBy(*KEY).agg(F.collect_set(F.struct(*SPAN)).alias("spans")))
 
@@ -92,9 +93,8 @@ def remove_repeats(
     return with_findings(docs, found, results)
 
 
-def _cut(length: int, texts: Texts) -> dict:
+def _cut(length: int, anchor_bytes: int, texts: Texts) -> dict:
     """Each text's fragments. One is `periodic` if its anchor stands in it more than once."""
-    anchor_bytes = max(length // 3, 1)
     choices, span = length - anchor_bytes + 1, 1
     # A hash in the high half and the position in the low, so that the leftmost minimum wins.
     least = (octets(texts.raw) & LOW_BYTES[min(anchor_bytes, 8)]) * ODD & ~LOW_BYTES[4]
@@ -141,6 +141,26 @@ def _fill(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.join(unbounded(wanted), KEY).select(*KEY, F.inline(parts))
 
 
+def _triage(fragments: DataFrame, crowd: int, keep: Store) -> tuple[DataFrame, ...]:
+    """The spans of copied fragments, then the other fragments of ordinary and of hot anchors."""
+    distinct = keep(_earliest(fragments))
+    sizes = distinct.groupBy("anchor").count()
+    crowded = measured(keep(sizes.filter(F.col("count") > crowd)))
+    ordinary, hot = (distinct.join(crowded, "anchor", how) for how in ("left_anti", "left_semi"))
+    return _copies(fragments, distinct), ordinary, hot
+
+
+def _cut_again(fragments: DataFrame, length: int) -> DataFrame:
+    """The same windows in fragments whose anchor is most of a window, not just a common phrase."""
+    cut = text_function(fragments.sparkSession, partial(_cut, length, length - length // 8), PARTS)
+    start, end, base = F.col("start"), F.col("end"), F.col("base")
+    parts = fragments.select(*KEY, "content", start.alias("base"), cut("content").alias("cut"))
+    content = F.substring("content", start + 1, end - start)
+    return parts.select(*KEY, "content", base, F.inline("cut.parts")).withColumns(
+        {"start": base + start, "end": base + end, "content": content}
+    )
+
+
 def _windows(fragments: DataFrame, length: int) -> DataFrame:
     """Fragments cut into their single windows."""
     shifts = F.sequence(F.lit(0), F.col("end") - F.col("start") - length)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanbook.llm import repeats
 from loanbook.llm.induced_sorting import descending_suffixes
 from loanbook.llm.repeats import remove_repeats
 from loanbook.llm.spill import SpillQueue
@@ -99,5 +100,23 @@ def test_spilling_and_splitting_hot_anchors_change_nothing(spark, as_if_large, c
     assert removed(spark, rows, length=7, block=512, crowd=crowd) == removed_by_brute_force(rows, 7)
 
 
+def test_a_common_phrase_is_not_cut_into_single_windows(spark, monkeypatch):
+    cut_up, windows = [], repeats._windows
+
+    def counted(fragments, length):
+        cut_up.append(fragments.count())
+        return windows(fragments, length)
+
+    monkeypatch.setattr(repeats, "_windows", counted)
+    # Random letters around a phrase, all made up for the test.
+    chance = random.Random(3)
+    phrase = "the very same seventy bytes of text stand in each of these documents. "
+    sides = ["".join(chance.choices("abcdefghijklmnopé", k=70)) for _ in range(61)]
+    rows = [(n, sides[n] + phrase + sides[n + 1]) for n in range(60)]
+    rows += [(100 + n, rows[n][1][5 * n :][:130]) for n in range(12)]
+    assert removed(spark, rows, crowd=10) == removed_by_brute_force(rows, 100)
+    assert cut_up == [0]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removed(spark, []) == []
