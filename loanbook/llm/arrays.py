@@ -39,6 +39,21 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edges[:size]) > 0
 
 
+def find(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of those `hashes` that are among the sorted `known` ones, and their places there.
+
+    A table of the lowest bits spares most other hashes the binary search.
+    """
+    low = (8 << len(known).bit_length()) - 1
+    possible = np.zeros(low + 1, bool)
+    possible[known & low] = True
+    places = np.flatnonzero(possible[hashes & low])
+    places = places[np.argsort(hashes[places])]
+    at = np.searchsorted(known[:-1], hashes[places])
+    found = known[at] == hashes[places]
+    return places[found], at[found]
+
+
 def octets(raw: bytes) -> np.ndarray:
     """The eight bytes from every position on, as one number; zeros continue the buffer."""
     return np.ndarray(len(raw) + 1, "<u8", raw + bytes(8), strides=(1,))

@@ -1,14 +1,14 @@
 """Which blocks of a host's pages are repeated across them, and which make up each article."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import blake2b
 
 import numpy as np
 
-from loanbook.llm.arrays import changes, covered, gram_hashes, offsets
+from loanbook.llm.arrays import changes, covered, find, gram_hashes, offsets
 from loanbook.llm.batches import NOT_SPACE, Texts, Words
 from loanbook.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, Element
 
@@ -26,19 +26,23 @@ class Page:
 
     def inside(self, outer: set[int]) -> set[int]:
         """The blocks at any depth within the `outer` elements."""
+        if not outer:
+            return set()
         within = set(outer)
         for number, element in enumerate(self.elements):
             if element.parent in within:
                 within.add(number)
         return {number for number, block in enumerate(self.blocks) if block.element in within}
 
-    def weights(self, blocks: set[int]) -> Counter:
+    def weights(self, blocks: set[int]) -> list[int]:
         """How many characters of `blocks` each element holds, at any depth."""
-        weights = Counter()
+        weights = [0] * len(self.elements)
         for number in blocks:
-            weights[self.blocks[number].element] += len(self.blocks[number].text)
+            block = self.blocks[number]
+            weights[block.element] += len(block.text)
         for number in range(len(self.elements) - 1, 0, -1):
-            weights[self.elements[number].parent] += weights[number]
+            if weights[number]:
+                weights[self.elements[number].parent] += weights[number]
         return weights
 
     def with_role(self, role: str) -> set[int]:
@@ -61,7 +65,7 @@ class Page:
 
     @cached_property
     def headlines(self) -> set[int]:
-        return {number for number in range(len(self.blocks)) if self.holder(number).tag == "h1"}
+        return {n for n, own in enumerate(self.blocks) if self.elements[own.element].tag == "h1"}
 
     @cached_property
     def content(self) -> set[int]:
@@ -94,8 +98,10 @@ class Host:
 
     def support(self, runs: np.ndarray) -> np.ndarray:
         """The count of each of `runs`; 0 if it is not listed."""
-        at = np.searchsorted(self.runs, runs)
-        return np.where(np.append(self.runs, 0)[at] == runs, np.append(self.counts, 0)[at], 0)
+        listed, at = find(runs, self.runs)
+        support = np.zeros(len(runs), np.int64)
+        support[listed] = self.counts[at]
+        return support
 
 
 @dataclass(frozen=True)
@@ -142,7 +148,7 @@ class Boilerplate:
             kept = map(_without_common, pages, kept, repeated, blocks_on(host_pages))
         return ["\n\n".join(p.blocks[n].text for n in sorted(own)) for p, own in zip(pages, kept)]
 
-    def runs(self, pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
+    def runs(self, pages: Iterable[Page]) -> tuple[np.ndarray, np.ndarray]:
         """The page and the hash of every run of `run_tokens`."""
         tokens, page_of = _tokens(pages)
         firsts, runs = _runs(tokens, page_of, self.run_tokens)
@@ -156,8 +162,8 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     """
     keys, sorted_by = symbols, 1
     while True:
-        order = np.argsort(keys)
-        heads = changes(keys[order])
+        order, keys = _sort(keys)
+        heads = changes(keys)
         if sorted_by >= depth:
             return order, heads
         step = min(sorted_by, depth - sorted_by)
@@ -166,19 +172,32 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         keys, sorted_by = ranks[:-step] * (len(order) + 1) + ranks[step:], sorted_by + step
 
 
-def _stream(page: Page, block: Block) -> bytes:
-    """A block's words between the tags around it, which lengthen the repeats of short blocks."""
-    own = page.elements[block.element]
-    parent = page.elements[own.parent]
-    tags = f"<{page.elements[parent.parent].tag}> <{parent.tag}> <{own.tag}>"
-    return f"{tags} {block.text} </{own.tag}>".encode()
+def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order and the sorted `keys`. Narrow keys carry their places along, which is faster."""
+    bits = len(keys).bit_length()
+    if keys.min(initial=0) < 0 or int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return order, keys[order]
+    packed = keys.astype(np.int64, copy=False) << bits
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed & (1 << bits) - 1, packed >> bits
+
+
+def _streams(page: Page) -> list[bytes]:
+    """Each block's words between the tags around it, which lengthen the repeats of short blocks."""
+    tag, up, _ = zip(*page.elements)
+    return [
+        f"<{tag[up[up[own]]]}> <{tag[up[own]]}> <{tag[own]}> {text} </{tag[own]}>".encode()
+        for text, own, _ in page.blocks
+    ]
 
 
-def _tokens(pages: Sequence[Page]) -> tuple[Words, np.ndarray]:
+def _tokens(pages: Iterable[Page]) -> tuple[Words, np.ndarray]:
     """The tokens of all blocks, and the page that each stands on."""
-    streams = [_stream(page, block) for page in pages for block in page.blocks]
-    tokens, per_page = Texts(streams).words(NOT_SPACE), [len(page.blocks) for page in pages]
-    return tokens, np.repeat(np.arange(len(pages)), per_page)[tokens.owners]
+    streams = list(map(_streams, pages))
+    tokens = Texts([stream for own in streams for stream in own]).words(NOT_SPACE)
+    return tokens, np.arange(len(streams)).repeat(list(map(len, streams))).repeat(tokens.counts)
 
 
 def _runs(tokens: Words, page_of: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:

@@ -37,7 +37,7 @@ def extract_main_text(
     groups = page_groups(rows, group_pages, group_bytes)
 
     def extract(group: pa.Table, counts: pa.Table) -> pa.Table:
-        texts = method.articles(unpack(group["outlines"][0]), host_of(counts))
+        texts = method.articles(list(unpack(group["outlines"][0])), host_of(counts))
         names = {name: group[name][0].values for name in ("page_id", "url")}
         return pa.table(names | {"text": pa.array(texts, pa.string())})
 

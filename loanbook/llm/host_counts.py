@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loanbook.llm.arrays import changes
+from loanbook.llm.arrays import changes, find
 from loanbook.llm.boilerplate import Boilerplate, Host
 from loanbook.llm.documents import MOST_BROADCAST_ROWS, summary_by, unbounded
 from loanbook.llm.page_groups import GROUP, unpack
@@ -157,8 +157,8 @@ def _reports(method: Boilerplate, turn: int, passes: int, batches: Batches) -> B
     for row, identities, copied in _groups(batches):
         page_of, runs = method.runs(unpack(row["outlines"]))
         shared = np.concatenate([_tally(packed)[0] for packed in row["shared"].values])
-        is_shared = np.isin(_prefixes(row, runs), shared)
-        due = np.flatnonzero(is_shared & ((runs >> 32) % passes == turn))
+        due, _ = find(_prefixes(row, runs), np.sort(shared))
+        due = due[(runs[due] >> 32) % passes == turn]
         due = due[_distinct(runs[due], identities[page_of[due]])]
         heads = np.flatnonzero(changes(runs[due]))
         runs, counts = runs[due[heads]], np.add.reduceat(~copied[page_of[due]], heads, dtype=int)
@@ -177,7 +177,7 @@ def _tallies(runs: pa.Array, counts: pa.Array) -> pa.Array:
     packed = []
     for hashes, numbers in zip(runs, counts):
         values = np.stack([np.diff(hashes.values.to_numpy(), prepend=0), numbers.values.to_numpy()])
-        planes = values.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)
+        planes = values.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).copy()
         packed.append(pa.compress(planes.tobytes(), "zstd", asbytes=True))
     return pa.array(packed, pa.binary())
 

@@ -2,7 +2,7 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
@@ -72,7 +72,8 @@ def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
     """The elements and non-empty blocks of any text, however broken its markup."""
     reader, at = _Reader(), 0
     while found := MARKUP.search(page, at):
-        reader.text(page[at : found.start()])
+        if text := page[at : found.start()]:
+            reader.text(text)
         closing, tag, attributes = found.groups("")
         tag, at = tag.lower(), found.end()
         if closing:
@@ -89,37 +90,42 @@ def read_blocks(page: str) -> tuple[list[Element], list[Block]]:
 class _Reader:
     def __init__(self):
         self.elements, self.blocks = [Element("page", 0, "")], []
-        self._stack, self._open = [_Open("", 0, False)], Counter()
+        self._stack, self._open = [_Open("", 0, False)], defaultdict(int)
         self._parts, self._link_chars = [], 0
 
     def text(self, text: str) -> None:
         if text and not self._stack[-1].unseen:
-            self._parts.append(html.unescape(HUGE_REFERENCE.sub("\ufffd", text)))
+            if "&" in text:
+                text = html.unescape(HUGE_REFERENCE.sub("\ufffd", text))
+            self._parts.append(text)
             if self._open["a"]:
-                self._link_chars += len(" ".join(self._parts[-1].split()))
+                self._link_chars += len(_single_spaced(text))
 
     def flush(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        if not self._parts:
+            return
+        if text := _single_spaced("".join(self._parts)):
             linked = self._link_chars > 0.6 * len(text)
             self.blocks.append(Block(text, self._stack[-1].element, linked))
         self._parts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
+        is_block = tag in BLOCK_TAGS
         if tag == "br":
             self.text(" ")
-        elif tag in BLOCK_TAGS:
+        elif is_block:
             self.flush()
             while (around := self._around()) == "p" or around in SELF_ENDING.get(tag, ()):
                 self.end(around)
-        if tag in VOID_TAGS or (attributes.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
+        if tag in VOID_TAGS or (not is_block and tag != "a" and attributes.endswith("/")):
             return
         role, outer = _role(tag, attributes), self._stack[-1]
         if role == HEADER:
             role = "" if self._open["article"] or self._open["main"] else FURNITURE
-        element = len(self.elements) if tag in BLOCK_TAGS else outer.element
-        if tag in BLOCK_TAGS:
+        element = len(self.elements) if is_block else outer.element
+        if is_block:
             self.elements.append(Element(tag, outer.element, role))
-        unseen = outer.unseen or role == UNSEEN or (role == FURNITURE and tag not in BLOCK_TAGS)
+        unseen = outer.unseen or role == UNSEEN or (role == FURNITURE and not is_block)
         self._stack.append(_Open(tag, element, unseen))
         self._open[tag] += 1
 
@@ -138,6 +144,11 @@ class _Reader:
         return self.elements[self._stack[-1].element].tag
 
 
+def _single_spaced(text: str) -> str:
+    # The plain space is the only printable white space, so most texts need not be split.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 @lru_cache(maxsize=1024)
 def _role(tag: str, attributes: str) -> str:
     if tag in ("html", "body"):

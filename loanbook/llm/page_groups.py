@@ -1,9 +1,8 @@
 """A host's pages in groups that fit a task, each group packed into one row."""
 
 import json
-import zlib
-from collections.abc import Iterable
-from itertools import compress
+from collections.abc import Iterable, Iterator
+from itertools import compress, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +14,8 @@ from loanbook.llm.staging import store
 
 GROUP = ["host", "group"]
 
+LAYOUT = json.JSONEncoder(separators=(",", ":"), check_circular=False)
+
 
 def page_groups(rows: DataFrame, group_pages: int, group_bytes: int) -> DataFrame:
     """A stored row per `GROUP`, with how many `groups` its host has and the packed `outlines`.
@@ -36,30 +37,47 @@ def page_groups(rows: DataFrame, group_pages: int, group_bytes: int) -> DataFram
     return store(dealt.groupBy(*GROUP).applyInArrow(_pack, schema))
 
 
-def unpack(outlines: pa.BinaryScalar, wanted: Iterable[bool] | None = None) -> list[Page]:
+def unpack(outlines: pa.BinaryScalar, wanted: Iterable[bool] | None = None) -> Iterator[Page]:
     """The pages of a group, or only the `wanted` ones."""
-    lines = pa.input_stream(outlines.as_buffer(), compression="zstd").read().split(b"\n")
-    return [_page(line) for line in (lines if wanted is None else compress(lines, wanted))]
+    lines = _expand(outlines.as_buffer()).split(b"\n")[:-1]
+    return map(_page, lines if wanted is None else compress(lines, wanted))
 
 
 def _outlines(pages: pa.Array) -> pa.Array:
     """Each page's elements and blocks, packed for the shuffle."""
     sources = (page.as_buffer().to_pybytes().decode(errors="replace") for page in pages)
-    outlines = (json.dumps(read_blocks(source), ensure_ascii=False) for source in sources)
-    return pa.array([zlib.compress(outline.encode()) for outline in outlines], pa.binary())
+    lines, codec = (_line(*read_blocks(source)) for source in sources), pa.Codec("zstd", 3)
+    return pa.array([codec.compress(line, asbytes=True) for line in lines], pa.binary())
 
 
 def _pack(pages: pa.Table) -> pa.Table:
     """Pages of one host compress far better together than one by one."""
-    lines = [zlib.decompress(packed) for packed in pages["outlines"].to_pylist()]
+    lines = _expand(pa.py_buffer(b"".join(pages["outlines"].to_pylist())))
     row = {name: pages[name][:1] for name in (*GROUP, "groups")}
     for name in ("page_id", "url"):
         row[name] = pa.ListArray.from_arrays([0, len(pages)], pages[name].combine_chunks())
-    row["identity"] = [[_page(line).identity for line in lines]]
-    row["outlines"] = [pa.Codec("zstd", 6).compress(b"\n".join(lines), asbytes=True)]
+    row["identity"] = [[_page(line).identity for line in lines.split(b"\n")[:-1]]]
+    row["outlines"] = [pa.Codec("zstd", 6).compress(lines, asbytes=True)]
     return pa.table(row)
 
 
+def _expand(frames: pa.Buffer) -> bytes:
+    return pa.input_stream(frames, compression="zstd").read()
+
+
+def _line(elements: list[Element], blocks: list[Block]) -> bytes:
+    """A page's layout and then its texts. These hold no tab or line break, so none is escaped."""
+    texts, holders, linked = zip(*blocks) if blocks else [()] * 3
+    layout = LAYOUT.encode([*zip(*elements), holders, list(map(int, linked))])
+    return "\t".join([layout, *texts]).encode() + b"\n"
+
+
 def _page(line: bytes) -> Page:
-    elements, blocks = json.loads(line)
-    return Page(list(map(Element._make, elements)), list(map(Block._make, blocks)))
+    layout, *texts = line.decode().split("\t")
+    *elements, holders, linked = json.loads(layout)
+    return Page(_records(Element, *elements), _records(Block, texts, holders, map(bool, linked)))
+
+
+def _records(kind: type, *columns: Iterable) -> list:
+    """Named tuples from their columns, without a Python call for each."""
+    return list(map(tuple.__new__, repeat(kind), zip(*columns)))

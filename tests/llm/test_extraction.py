@@ -1,21 +1,25 @@
 """All pages, hosts and reader comments here are made up for the tests."""
 
+import cProfile
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy import array
 
+from loanbook.llm.arrays import find
 from loanbook.llm.boilerplate import Boilerplate, Page, suffix_array
 from loanbook.llm.extraction import extract_main_text
 from loanbook.llm.host_counts import host_counts
 from loanbook.llm.html_blocks import read_blocks
-from loanbook.llm.page_groups import page_groups
+from loanbook.llm.page_groups import page_groups, unpack
 from loanbook.llm.staging import supply_library
 from tests.compare import frame, recorded_stages, rows_of
 from tests.llm.corpus import in_any_order, prose
 
 PAGES = "page_id long, url string, html string, text string, host string"
 QUOTED = prose(-1, 20)
+HASHES = st.sampled_from([-(2**63), -1, 0, 1, 2**40, 2**40 + 1, 2**63 - 1])
 
 
 def articles(*pages):
@@ -176,3 +180,39 @@ def test_runs_that_no_other_group_has_are_not_shuffled_as_whole_hashes(spark):
     with recorded_stages(spark) as stages:
         host_counts(groups, Boilerplate())
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 3 * pages * words
+
+
+def test_a_plain_paragraph_costs_few_calls():
+    paragraphs = 500
+    page = "".join(f"<p>{prose(n, 20)}</p>" for n in range(paragraphs))
+    with cProfile.Profile() as profile:
+        articles(page)
+    assert sum(entry.callcount for entry in profile.getstats()) < 55 * paragraphs
+
+
+@given(st.text("ab \t\n\x00\x1c\x85\xa0\u200b\u2028\u3000"))
+def test_white_space_of_any_kind_becomes_one_space(text):
+    assert articles(f"<p>{text}</p>") == [" ".join(text.split())]
+
+
+@given(st.lists(st.sampled_from([-1, 0, 2**57, 2**59, 2**63 - 1]), min_size=1, max_size=40))
+def test_the_suffix_array_takes_symbols_of_any_width(symbols):
+    order, _ = suffix_array(array(symbols), 3)
+    prefixes = [symbols[at : at + 3] for at in range(len(symbols))]
+    assert [prefixes[at] for at in order] == sorted(prefixes)
+
+
+@given(st.lists(HASHES), st.sets(HASHES).map(sorted))
+def test_hashes_with_equal_low_bits_are_told_apart(hashes, known):
+    found = zip(*find(array(hashes, "int64"), array(known, "int64")))
+    assert sorted(found) == [(n, known.index(h)) for n, h in enumerate(hashes) if h in known]
+
+
+def test_packed_pages_come_back_as_they_were_read(spark):
+    pages = ["", '<p>"a"\t\\n&#10;é\0<li><a>link</a>', "<nav></nav>", unmarked_page(1), ""]
+    supply_library(spark)
+    rows = [(n, "", page, "one") for n, page in enumerate(pages)]
+    table = frame(spark, "page_id long, url string, html string, host string", rows)
+    group = page_groups(table, group_pages=10, group_bytes=1 << 20).toArrow()
+    expected = [Page(*read_blocks(pages[n])) for n in group["page_id"][0].as_py()]
+    assert list(unpack(group["outlines"][0])) == expected
