@@ -9,8 +9,9 @@ from loanbook.book import Book
 from loanbook.functions.dates import month_label, month_of
 from loanbook.functions.numbers import total
 from loanbook.metrics.report import report_headline, report_lines, report_sections
+from loanbook.operators.skew import is_large, tasks_for
 from loanbook.schemas import REPAYMENTS
-from loanbook.session import run_together
+from loanbook.session import SHUFFLE_PARTITIONS, run_together, settings
 from loanbook.sources.csv_files import read_csv, write_csv, write_report
 from loanbook.sources.scratch import stash, stash_scope
 
@@ -26,6 +27,13 @@ REPORT_SCHEMA = """
 HEADLINE = "headline"
 HEADLINE_SCHEMA = "recovery_rate_pct double, avg_dpd double"
 
+WRITE_IN_PLACE = {
+    # A task keeps a file open for each month. It sorts its rows only if it meets more months.
+    "spark.sql.maxConcurrentOutputFileWriters": "256",
+    # Each file is read back by one task.
+    "spark.sql.files.maxRecordsPerFile": "1000000",
+}
+
 
 def write_stakeholder_report(book: Book, folder: str) -> DataFrame:
     """Write the report, and the two overall figures beside it, as CSV. Returns the report."""
@@ -54,13 +62,25 @@ def export_by_month(book: Book, folder: str) -> DataFrame:
     """Replace `repayments_by_month` in `folder` with one CSV folder per month of payment.
 
     Returns control totals for each month, taken from the files as a recipient would read them.
+
+    A small book is gathered by month, which makes few files. A large one is written by the tasks
+    that read it, without a shuffle, and its loans are counted in tasks of bounded size.
     """
     path = f"{folder}/repayments_by_month"
     month = F.coalesce(month_label(month_of("payment_date")), F.lit("undated"))
     payments = book.select(REPAYMENTS, *REPAYMENTS.fields).withColumn("month", month)
-    write_csv(payments.hint("rebalance", "month"), path, partition_by="month")
+    source = book.source[REPAYMENTS]
+    if not is_large(source):
+        return _write_months(payments.hint("rebalance", "month"), path)
+    with settings(book.spark, WRITE_IN_PLACE | {SHUFFLE_PARTITIONS: str(tasks_for(source))}):
+        return stash(_write_months(payments, path), scoped=False)
+
+
+def _write_months(payments: DataFrame, path: str) -> DataFrame:
+    """Write a folder per `month`, and return the control totals of the files."""
+    write_csv(payments, path, partition_by="month")
     return (
-        read_csv(book.spark, path, payments.schema)
+        read_csv(payments.sparkSession, path, payments.schema)
         .groupBy("month")
         .agg(
             F.count("*").alias("row_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanbook.book import StoredBook
 from loanbook.incremental.months import MonthlyCollections
 from loanbook.incremental.payments import Ledger
-from loanbook.jobs import publish
+from loanbook.jobs import exports, publish
 from loanbook.models.early_warning import conduct_examples
 from loanbook.operators import positions, skew
 from loanbook.plans import analysis_sql, cleaning_sql, open_book, reporting_sql, seeding_sql
@@ -187,6 +187,19 @@ def test_the_export_shuffles_whole_payments_only_by_month(spark, wide_book):
     assert times_shuffled(stages) < 1.5
 
 
+def test_a_large_export_is_written_in_place_and_counted_in_bounded_tasks(spark, wide_book):
+    statement = reporting_sql.EXPORT_REPAYMENTS_BY_MONTH
+    stages = checked_stages(spark, wide_book, "export_repayments_by_month", statement)
+    assert times_shuffled(stages) < 0.5
+    assert most_rows_per_task(stages) < 2 * ROWS_PER_TASK
+
+
+def test_an_export_with_more_months_than_open_files_is_whole(spark, awkward_book, monkeypatch):
+    monkeypatch.setitem(exports.WRITE_IN_PLACE, "spark.sql.maxConcurrentOutputFileWriters", "2")
+    statement = reporting_sql.EXPORT_REPAYMENTS_BY_MONTH
+    checked_stages(spark, awkward_book, "export_repayments_by_month", statement)
+
+
 def test_seeding_defects_shuffles_no_whole_payments(spark, wide_book):
     book = StoredBook(*(read_input(spark, wide_book, f"{table}_raw") for table in TABLES))
     with recorded_stages(spark) as stages:
